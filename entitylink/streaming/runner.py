@@ -1,0 +1,51 @@
+"""Feeding a stream to a job that keeps stored tables current.
+
+Each job commits a micro-batch's effects in one step, and ignores rows that its tables already reflect. A batch
+that Spark replays after a stop therefore changes nothing, and neither does a row that is sent again much later.
+There is no watermark, because no row may be dropped for being late.
+"""
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from entitylink.sources.table_set import TableSet
+
+
+class IncrementalJob(Protocol):
+    """A job that absorbs rows into its tables."""
+
+    tables: TableSet
+
+    def absorb(self, rows: DataFrame) -> None:
+        """Bring the tables up to date with these rows. Absorbing rows again must change nothing."""
+
+
+def read_file_stream(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file, or the files arriving in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark streams a single file only if it is named by a pattern.
+    parent, name = location.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def start(stream: DataFrame, job: IncrementalJob, interval: str | None = None) -> StreamingQuery:
+    """Start or resume a job: for ever, every `interval` such as "1 minute", or else until it has caught up."""
+    writer = stream.writeStream.foreachBatch(lambda rows, _: job.absorb(rows))
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{job.tables.location}/_progress").trigger(**trigger).start()
+
+
+def catch_up(stream: DataFrame, job: IncrementalJob) -> TableSet:
+    """Absorb all that has arrived since the job last ran, and return its tables."""
+    start(stream, job).awaitTermination()
+    return job.tables
+
+
+def unseen(rows: DataFrame, key: str, tables: TableSet, table: str) -> DataFrame:
+    """One row for each key that is not yet in the table. Rows with equal keys are taken to be copies."""
+    rows = rows.dropDuplicates([key])
+    return rows.join(tables.read(table), key, "left_anti") if table in tables else rows
