@@ -1,4 +1,4 @@
-"""Ways to reduce a cleaned text to block keys. Each returns an array of distinct, non-empty keys, never null."""
+"""Ways to reduce a cleaned text to one block key, or to an array of several. A null or empty key means none."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,63 +11,63 @@ MODEL_CODE_LENGTH = 7
 
 def whole(text: Column) -> Column:
     """The text itself."""
-    return _one(text)
+    return text
 
 
 def prefix(text: Column) -> Column:
     """The first seven characters."""
-    return _one(F.left(text, F.lit(AFFIX_LENGTH)))
+    return F.left(text, F.lit(AFFIX_LENGTH))
 
 
 def suffix(text: Column) -> Column:
     """The last seven characters."""
-    return _one(F.right(text, F.lit(AFFIX_LENGTH)))
+    return F.right(text, F.lit(AFFIX_LENGTH))
 
 
 def first_token(text: Column) -> Column:
     """The first word."""
-    return _one(F.regexp_extract(text, TOKEN_PATTERN, 0))
+    return F.regexp_extract(text, TOKEN_PATTERN, 0)
 
 
 def sorted_tokens(text: Column) -> Column:
     """All words in sorted order, which hides their order."""
-    return _one(F.array_join(F.sort_array(tokens(text)), " "))
+    return F.array_join(F.sort_array(tokens(text)), " ")
 
 
 def soundex(text: Column) -> Column:
     """How the first word sounds, if it is spelled with a to z alone."""
     word = F.regexp_extract(text, TOKEN_PATTERN, 0)
-    return _one(F.soundex(F.regexp_extract(word, r"\A[a-z]+\z", 0)))
+    return F.soundex(F.regexp_extract(word, r"\A[a-z]+\z", 0))
 
 
 def digits(text: Column) -> Column:
     """All ASCII digits in order, which hides the layout of a phone number."""
-    return _one(F.regexp_replace(text, "[^0-9]+", ""))
+    return F.regexp_replace(text, "[^0-9]+", "")
 
 
 def integers(text: Column) -> Column:
     """Each run of ASCII digits, such as a house number."""
-    return _many(F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0)))
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
 
 
 def bigrams(text: Column) -> Column:
     """Each two neighbouring words."""
-    return _many(F.regexp_extract_all(_words(text), F.lit("(?=([^ ]++ [^ ]++))[^ ]++ "), F.lit(1)))
+    return F.regexp_extract_all(_words(text), F.lit("(?=([^ ]++ [^ ]++))[^ ]++ "), F.lit(1))
 
 
 def leading_words(text: Column) -> Column:
     """The first two words, if there are two: in a product title, usually brand and line."""
-    return _one(F.regexp_extract(_words(text), r"\A[^ ]+ [^ ]+", 0))
+    return F.regexp_extract(_words(text), r"\A[^ ]+ [^ ]+", 0)
 
 
 def model_codes(text: Column) -> Column:
     """Each word of seven or more characters that holds an ASCII digit."""
     pattern = f"(?<![^ ])(?=[^ ]*[0-9])[^ ]{{{MODEL_CODE_LENGTH},}}"
-    return _many(F.regexp_extract_all(_words(text), F.lit(pattern), F.lit(0)))
+    return F.regexp_extract_all(_words(text), F.lit(pattern), F.lit(0))
 
 
 # The names under which saved models refer to the functions above.
-KEY_FUNCTIONS = {
+ONE_KEY = {
     "whole": whole,
     "prefix": prefix,
     "suffix": suffix,
@@ -75,20 +75,10 @@ KEY_FUNCTIONS = {
     "sorted_tokens": sorted_tokens,
     "soundex": soundex,
     "digits": digits,
-    "integers": integers,
-    "bigrams": bigrams,
     "leading_words": leading_words,
-    "model_codes": model_codes,
 }
+SEVERAL_KEYS = {"integers": integers, "bigrams": bigrams, "model_codes": model_codes}
 
 
 def _words(text: Column) -> Column:
     return F.array_join(tokens(text), " ")
-
-
-def _one(key: Column) -> Column:
-    return F.array_remove(F.array(F.coalesce(key, F.lit(""))), "")
-
-
-def _many(keys: Column) -> Column:
-    return F.coalesce(F.array_distinct(keys), F.array())

@@ -34,3 +34,8 @@ def weight_to_probability(weight: Column) -> Column:
 def pairs_among(count: Column) -> Column:
     """The number of unordered pairs among `count` records, as a `WIDE_INTEGER`."""
     return (count.cast("decimal(15,0)") * (count - 1).cast("decimal(15,0)") / 2).cast(WIDE_INTEGER)
+
+
+def pairs_across(first: Column, second: Column) -> Column:
+    """The number of pairs between two sets of records with these sizes, as a `WIDE_INTEGER`."""
+    return first.cast(WIDE_INTEGER) * second

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entitylink.jobs.inputs import KEY, PAIR_KEYS, STORE_RECORD, output_folder, table
+from entitylink.jobs.registry import job
 from entitylink.operators.labels import DISTINCT, MATCH, VERDICTS, count_votes, unanimous, unordered, with_status
 from entitylink.runtime import concurrently, materialize, spread, union_all
 from entitylink.sources.label_files import (
@@ -49,6 +50,7 @@ def parsed_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(parse_documents(documents, StructType.fromDDL(PRODUCT_RECORD)))
 
 
+@job
 def consolidate_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per judged pair of listings, with its votes and whether it is settled, in conflict or unknown."""
 
@@ -61,6 +63,7 @@ def consolidate_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, consolidated, [DEDUPE, LINK])).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def read_label_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The labelled pairs in the JSON training files, each once. Unreadable files are listed in `skipped_files`."""
     parsed = parsed_label_files(spark, data_dir)
@@ -71,6 +74,7 @@ def read_label_files(spark: SparkSession, data_dir: str, output: str | None = No
     return pairs.selectExpr("label", *_flattened(pairs), "times", "conflicting")
 
 
+@job
 def export_label_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the judged store pairs as JSON training files, one folder per task, and return what those files hold."""
     location = f"{output_folder(spark, output)}/labels"

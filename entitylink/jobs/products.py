@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from entitylink.functions.text import clean_product_text, parse_price
 from entitylink.jobs.inputs import output_folder, saved_matcher, table
+from entitylink.jobs.registry import job
 from entitylink.operators.blocking import pairs_by_rules, pairs_sharing_key
 from entitylink.operators.classifier import cross_validate, training_examples
 from entitylink.operators.copies import first_copies
@@ -69,6 +70,7 @@ def cleaned_products(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**cleaned, "price": parse_price(cleaned["price"])})
 
 
+@job
 def load_product_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers (source 0) and products (source 1) stacked and cleaned, each numbered from 0 within its source."""
 
@@ -80,12 +82,14 @@ def load_product_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("source_file", RECORD_NO, "id", *PRODUCT_FIELDS)
 
 
+@job
 def build_catalog_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the block index through which offers find products: by a title's first two words and by model code."""
     index = block_index(_keyed_titles(raw_products(spark, data_dir)), RECORD_NO).toDF("block_key", "product_no")
     return write_parquet(index.sortWithinPartitions("block_key"), f"{output_folder(spark, output)}/block_index")
 
 
+@job
 def offer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, the products that share a block key with it."""
     sources = [raw_offers(spark, data_dir), raw_products(spark, data_dir)]
@@ -97,6 +101,7 @@ def offer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def offer_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers and their candidate products compared by edit similarity, TF-IDF cosine and price."""
     market = Market.load(spark, data_dir)
@@ -104,6 +109,7 @@ def offer_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.candidates().withColumns(features).selectExpr(*_PAIR_NUMBERS, *features)
 
 
+@job
 def known_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true links: each offer with every product that carries the same verified code."""
     sources = raw_offers(spark, data_dir), raw_products(spark, data_dir)
@@ -111,6 +117,7 @@ def known_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs_by_rules(offers, RECORD_NO, [Rule.on("unique_id")], products).selectExpr(*_PAIR_NUMBERS, "l.unique_id")
 
 
+@job
 def cross_validate_offer_matcher(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Score each candidate pair with verified codes by a classifier that never saw its offer."""
     market = Market.load(spark, data_dir)
@@ -122,6 +129,7 @@ def cross_validate_offer_matcher(spark: SparkSession, data_dir: str, folds: int
     return scored.selectExpr("offer_no", "product_no", "label = 1 AS is_match", "fold", "score")
 
 
+@job
 def approx_catalog_text_search(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Each offer's most similar title in the whole catalogue, to recover matches that the block index misses."""
     market = Market.load(spark, data_dir)

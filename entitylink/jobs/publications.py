@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entitylink.functions.scores import rounded
 from entitylink.jobs.inputs import KEY, PAIR_KEYS, linkage_settings, output_folder, table
+from entitylink.jobs.registry import job
 from entitylink.operators.blocking import pairs_from_ids
 from entitylink.operators.clusters import number_clusters, with_cluster_size
 from entitylink.operators.comparisons import Comparison
@@ -45,6 +46,7 @@ def clerical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_clerical_scores(judgements)
 
 
+@job
 def probabilistic_dedupe_publications(
     spark: SparkSession, data_dir: str, output: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def probabilistic_dedupe_publications(
     return scored
 
 
+@job
 def strongest_publication_pairs(spark: SparkSession, data_dir: str, size: int = 40) -> DataFrame:
     """The pairs with the highest match weights, with their titles and authors, for a first check by eye."""
     settings = linkage_settings(spark, "publication_linkage")
@@ -68,6 +71,7 @@ def strongest_publication_pairs(spark: SparkSession, data_dir: str, size: int =
     return strongest.select("pair_rank", *PAIR_KEYS, *shown).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def unblocked_linkage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all pairs, with no blocking, and score each pattern of agreement. The pairs are counted, not made."""
     comparisons = tuple(map(Comparison, ["title", "pub_year", "venue"]))
@@ -77,12 +81,14 @@ def unblocked_linkage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return linker.model.score(small_table(spark, rows, schema))
 
 
+@job
 def link_and_dedupe_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs within and across both bibliographies, scored by one model."""
     linker = _bibliography_linker(spark, data_dir)
     return linker.as_result(linker.scored_pairs())
 
 
+@job
 def cross_source_entities(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """One shared entity key for the records of both bibliographies, with each entity's records per source."""
     members = materialize(_bibliography_linker(spark, data_dir).clusters({"entity": threshold}))
@@ -93,6 +99,7 @@ def cross_source_entities(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
+@job
 def score_citations_with_saved_model(
     spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.9
 ) -> DataFrame:
@@ -110,6 +117,7 @@ def score_citations_with_saved_model(
     )
 
 
+@job
 def publication_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clerical labels beside the unsupervised model's probability, which is 0 for a pair that blocking misses."""
     linker = ProbabilisticLinker(linkage_settings(spark, "publication_linkage"), table(spark, data_dir, "publications"))
@@ -123,18 +131,21 @@ def publication_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def publication_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and false positive rates of the unsupervised model against clerical labels, at every threshold."""
     curve = threshold_curve(publication_label_scores(spark, data_dir).withColumnRenamed("match_probability", "score"))
     return curve.drop("missed", "pair_precision").withColumnRenamed("pair_recall", "true_positive_rate")
 
 
+@job
 def rule_dedupe_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters by a plain rule: same venue, same year, similar title."""
     members = SAME_PAPER.clusters(rule_input(table(spark, data_dir, "publications")), KEY)
     return with_cluster_size(members).withColumnRenamed("id", KEY)
 
 
+@job
 def supervised_dedupe_publications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on clerical labels or reload `model`, and write every publication with its cluster and confidence."""
     output = output_folder(spark, output)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import both_sides
 from entitylink.jobs.inputs import KEY, MATCH_THRESHOLD, PAIR_KEYS, saved_matcher, table
 from entitylink.jobs.labels import settled_store_pairs
+from entitylink.jobs.registry import job
 from entitylink.jobs.store_records import cleaned_listings
 from entitylink.operators.assignment import MANY_TO_MANY, MANY_TO_ONE, ONE_TO_ONE
 from entitylink.operators.blocking import pairs_from_ids
@@ -31,6 +32,7 @@ def store_matcher(spark: SparkSession) -> Matcher:
     return saved_matcher(spark, "store_matcher")
 
 
+@job
 def store_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pairs compared field by field, with indicators for missing values, as a classifier sees them."""
     matcher = store_matcher(spark)
@@ -39,6 +41,7 @@ def store_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(*both_sides(KEY), *[features[name].alias(alias) for name, alias in FEATURE_COLUMNS.items()])
 
 
+@job
 def score_store_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate pair with its score from the saved classifier."""
     matcher = store_matcher(spark)
@@ -46,11 +49,14 @@ def score_store_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matcher.scored_pairs(records, KEY).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def best_store_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds that best balance expected precision and recall, weighing recall once and twice. No labels."""
-    return best_thresholds(Deduplication(cleaned_listings(spark, data_dir), KEY, store_matcher(spark)).scored, [1, 2])
+    deduplication = Deduplication(cleaned_listings(spark, data_dir), KEY, store_matcher(spark))
+    return best_thresholds(deduplication.scores(), recall_weights=[1, 2])
 
 
+@job
 def store_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against settled labels at every threshold. A pair that blocking misses scores 0."""
     matcher = store_matcher(spark)
@@ -61,11 +67,13 @@ def store_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.drop("false_positive_rate")
 
 
+@job
 def link_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a store listing and a registry record that reaches the threshold."""
     return _registry_links(spark, data_dir, MANY_TO_MANY)
 
 
+@job
 def link_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw store row with the best registry record of its listing, or nulls."""
     links = _registry_links(spark, data_dir, MANY_TO_ONE).withColumnRenamed("store_id", KEY)
@@ -73,6 +81,7 @@ def link_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(rows, links, [KEY], "left").select(*rows.columns, "registry_id", "score")
 
 
+@job
 def link_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and registry records paired off, best scores first, so that none is used twice."""
     return _registry_links(spark, data_dir, ONE_TO_ONE)

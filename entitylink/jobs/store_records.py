@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitylink.jobs.inputs import KEY, table
+from entitylink.jobs.registry import job
 from entitylink.operators.frequencies import TermFrequencies
 from entitylink.operators.pair_counts import heaviest_blocks, pair_budget
 from entitylink.operators.profiling import profile_fields
@@ -27,11 +28,13 @@ def cleaned_listings(spark: SparkSession, data_dir: str, source: str = "stores")
     return materialize(clean_records(current_listings(spark, data_dir, source), STORE_FIELDS).drop(SEQUENCE))
 
 
+@job
 def clean_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of each store listing, with its text normalised for comparison."""
     return clean_records(current_listings(spark, data_dir), STORE_FIELDS).select(KEY, SEQUENCE, *STORE_FIELDS)
 
 
+@job
 def profile_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the commonest value of each column of both store sources, as they were sent."""
     return union_all(
@@ -40,18 +43,21 @@ def profile_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def store_name_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each store name is, and how many bits of evidence agreeing on it gains or loses for that."""
     records = blanks_as_null(current_listings(spark, data_dir), ["store_name"])
     return TermFrequencies.of(records, "store_name").table().withColumnRenamed("value", "store_name")
 
 
+@job
 def blocking_pair_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons that blocking on name, zip code, phone or nothing would cause, counted before making any."""
     rules = [*map(Rule.on, BLOCKING_COLUMNS), Rule()]
     return pair_budget(cleaned_listings(spark, data_dir), rules, PAIRS_PER_RECORD)
 
 
+@job
 def block_size_report(spark: SparkSession, data_dir: str, blocks: int = 20) -> DataFrame:
     """The heaviest blocks of each blocking column, to find skew before it stalls a run."""
     return heaviest_blocks(cleaned_listings(spark, data_dir), BLOCKING_COLUMNS, blocks)

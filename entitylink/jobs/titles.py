@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entitylink.functions.alignment import affine_gap_distance, jaro_winkler
 from entitylink.functions.columns import both_sides, left, right
 from entitylink.jobs.inputs import KEY, PAIR_KEYS, linkage_settings, output_folder, table
+from entitylink.jobs.registry import job
 from entitylink.operators.blocking import pairs_by_rules
 from entitylink.operators.comparisons import DEFAULT_CUTOFFS, equality_level, similarity_level
 from entitylink.operators.evaluation import score_histogram
@@ -21,6 +22,7 @@ from entitylink.sources.tables import write_csv
 NEAR_CERTAIN = 0.95
 
 
+@job
 def title_comparison_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate pair's title similarity, graded at two, three and four levels."""
     titles, similarity = (left("title"), right("title")), F.col("title_similarity")
@@ -29,6 +31,7 @@ def title_comparison_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(*both_sides(KEY), similarity, equality_level(*titles).alias("gamma_title_2"), *graded)
 
 
+@job
 def affine_gap_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate pair's title distance, under which one dropped subtitle costs less than scattered errors."""
     titles = left("title"), right("title")
@@ -38,6 +41,7 @@ def affine_gap_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(*both_sides(KEY), "gap_distance", relative)
 
 
+@job
 def probabilistic_dedupe_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Near-certain duplicates side by side, found without labels. All scored pairs are written as CSV."""
     linker = _linker(spark, data_dir, shown=["title", "director"])
@@ -47,6 +51,7 @@ def probabilistic_dedupe_titles(spark: SparkSession, data_dir: str, output: str
     return duplicates.withColumnRenamed("director_l", "director").drop("director_r", "gamma_director")
 
 
+@job
 def explain_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each near-certain duplicate's weight, taken apart into the prior and the evidence of each column."""
     linker = _linker(spark, data_dir)
@@ -54,17 +59,20 @@ def explain_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return linker.model.explain(duplicates, list(PAIR_KEYS)).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def title_clusters_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's cluster at a loose and at a strict threshold."""
     return _linker(spark, data_dir).clusters({"cluster_0_5": 0.5, "cluster_0_9": 0.9}).withColumnRenamed("id", KEY)
 
 
+@job
 def title_score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """How the match probabilities are spread, as an aid to choosing a threshold."""
     scored = _linker(spark, data_dir).scored_profile_pairs()
     return score_histogram(scored.withColumnRenamed("match_probability", "score"), bins)
 
 
+@job
 def clerical_label_sample(spark: SparkSession, data_dir: str, size: int = 300, seed: int = 0) -> DataFrame:
     """Quick stand-in labels: all pairs of a small random sample, called matches if they have the same director."""
     sample = materialize(sample_records(_records(spark, data_dir).select(KEY, "director"), KEY, size, seed))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from entitylink.jobs.inputs import KEY, output_folder, table
+from entitylink.jobs.registry import job
 from entitylink.sources.csv_uploads import records_needing_escapes, special_column_names, upload_cells
 from entitylink.sources.tables import read_written_csv, write_csv
 
 
+@job
 def ingest_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every field of every upload as text, its first column renamed to the key, written as CSV and read back."""
     location = f"{output_folder(spark, output)}/records"
@@ -15,11 +17,13 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, output: str | None =
     return read_written_csv(spark, location, cells.schema)
 
 
+@job
 def audit_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of uploads that hold special characters."""
     return special_column_names(table(spark, data_dir, "csv_uploads"))
 
 
+@job
 def audit_escaped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of uploaded records that need escapes when written as ASCII JSON."""
     return records_needing_escapes(table(spark, data_dir, "csv_uploads"))

@@ -8,6 +8,7 @@ from entitylink.functions.similarity import jaccard, shared_count
 from entitylink.functions.text import clean_text, family_names
 from entitylink.jobs.inputs import KEY, PAIR_KEYS, linkage_settings, output_folder, table
 from entitylink.jobs.publications import citations, clerical_labels
+from entitylink.jobs.registry import job
 from entitylink.jobs.store_records import STORE_FIELDS, clean_store_records
 from entitylink.operators.blocking import pairs_by_rules, pairs_from_ids, sorted_neighbours
 from entitylink.operators.evaluation import count_candidates
@@ -32,52 +33,61 @@ PUBLICATION_FIELDS = ["venue", "pub_year", "title", "authors"]
 NEIGHBOURS = 5
 
 
+@job
 def token_blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications that share an uncommon word in any column, weighted by the blocks they share."""
     return weighted_pairs(_publication_blocks(spark, data_dir)).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def meta_blocking_mean_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-sharing pairs that share at least the average number of blocks."""
     pairs = materialize(co_occurrences(_publication_blocks(spark, data_dir)))
     return at_least_mean_weight(pairs).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def meta_blocking_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-sharing pairs that are among the five strongest of either record."""
     pairs = weighted_pairs(_publication_blocks(spark, data_dir))
     return top_neighbours(pairs, NEIGHBOURS).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def sorted_neighbourhood_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications at most five places apart when sorted by cleaned title."""
     return _title_neighbours(spark, data_dir).withColumnsRenamed(PAIR_KEYS)
 
 
+@job
 def schema_agnostic_resolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster publications as bags of words, whatever column a word stands in, and write the clusters as CSV."""
     members = resolve_by_terms(_paper_terms(table(spark, data_dir, "publications")), prune=True)
     return _written(members.withColumnRenamed("id", KEY), output, "clusters")
 
 
+@job
 def schema_based_resolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster store listings by the words they share within the same column, and write the clusters as CSV."""
     terms = term_sets(clean_store_records(spark, data_dir), KEY, STORE_FIELDS, per_column=True)
     return _written(resolve_by_terms(terms, prune=False).withColumnRenamed("id", KEY), output, "clusters")
 
 
+@job
 def progressive_resolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Spend one comparison per publication, most promising pairs first, and write how the matches accumulate."""
     terms = _paper_terms(table(spark, data_dir, "publications"))
     return _written(resolve_progressively(terms, terms.count()).withColumnsRenamed(PAIR_KEYS), output, "comparisons")
 
 
+@job
 def token_link_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citation with the publication whose words are most like its own, if any is close enough."""
     sources = [citations(spark, data_dir), table(spark, data_dir, "publications")]
     return link_by_terms(*concurrently(spark, _paper_terms, sources)).toDF("citation_id", "publication_id", "similarity")
 
 
+@job
 def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five ways of proposing pairs, compared by the labelled matches they keep and the comparisons they save."""
     settings = linkage_settings(spark, "publication_linkage")
@@ -105,12 +115,14 @@ def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_similar_titles(spark: SparkSession, data_dir: str, threshold: float = 0.94) -> DataFrame:
     """Nearly equal titles anywhere in the bibliography, whatever their venue and year. A few may be missed."""
     titles = table(spark, data_dir, "publications").select(clean_text(F.col("title")).alias("text"))
     return similar_texts(titles, threshold).toDF("title_l", "title_r", "similarity")
 
 
+@job
 def custom_author_comparator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap of family names between papers of one venue and year, as an example of a comparator of one's own."""
     register_comparator(

@@ -17,12 +17,12 @@ SINGLE_RECORD_LAYOUTS = ("null", "zero", "drop")
 
 def members_of(records: DataFrame, key: str, labels: DataFrame) -> DataFrame:
     """Every record as `id` with its `cluster_id` from `labels`. A record without a label stands alone."""
-    return _alone_if_unlabelled(records.select(column(key).alias("id")).join(labels, "id", "left"))
+    return _alone_if_unlabelled(records.select(column(key).alias("id")).join(labels, "id", "left"), ["cluster_id"])
 
 
-def members_of_profiles(folded: FoldedRecords, labels: DataFrame) -> DataFrame:
-    """As `members_of`, for labels given to profiles. The copies of an unlabelled profile each stand alone."""
-    return _alone_if_unlabelled(folded.unfold(labels, "left"))
+def members_of_profiles(folded: FoldedRecords, labels: DataFrame, names: Sequence[str] = ("cluster_id",)) -> DataFrame:
+    """As `members_of`, for the label columns `names` of profiles. Copies of an unlabelled profile each stand alone."""
+    return _alone_if_unlabelled(folded.unfold(labels, "left"), names)
 
 
 def cluster_sizes(members: DataFrame) -> DataFrame:
@@ -38,7 +38,6 @@ def with_cluster_size(members: DataFrame) -> DataFrame:
 
 def with_confidence(labels: DataFrame, scored: DataFrame) -> DataFrame:
     """Add to each labelled profile the mean score of its records' compared pairs inside their cluster."""
-    labels = materialize(labels)
     clusters = labels.select("id", "cluster_id")
     partners = (
         scored.join(clusters.toDF("id_l", "cluster_id"), "id_l")
@@ -113,5 +112,5 @@ def canonical_records(members: DataFrame, fields: Sequence[str]) -> DataFrame:
     return distances.groupBy("cluster_id").agg(*closest)
 
 
-def _alone_if_unlabelled(members: DataFrame) -> DataFrame:
-    return members.withColumn("cluster_id", F.coalesce("cluster_id", "id"))
+def _alone_if_unlabelled(members: DataFrame, names: Sequence[str]) -> DataFrame:
+    return members.withColumns({name: F.coalesce(column(name), F.col("id")) for name in names})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
-from entitylink.functions.scores import WIDE_INTEGER, pairs_among
+from entitylink.functions.scores import pairs_across, pairs_among
 from entitylink.operators.ordering import top_per_group
 from entitylink.operators.skew import lookup
 from entitylink.runtime import materialize
@@ -43,8 +43,8 @@ class FoldedRecords:
 
 def record_pair_count() -> Column:
     """How many record pairs a profile pair with columns `id_l`, `id_r`, `copies_l` and `copies_r` stands for."""
-    across = F.col("copies_l").cast("decimal(18,0)") * F.col("copies_r").cast("decimal(18,0)")
-    return F.when(F.expr("id_l = id_r"), pairs_among(F.col("copies_l"))).otherwise(across.cast(WIDE_INTEGER))
+    copies = F.col("copies_l"), F.col("copies_r")
+    return F.when(F.expr("id_l = id_r"), pairs_among(copies[0])).otherwise(pairs_across(*copies))
 
 
 def first_copies(records: DataFrame, key: str, fields: Sequence[str], count: int) -> DataFrame:

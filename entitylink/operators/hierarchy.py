@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylink.functions.scores import MILLION, WIDE_INTEGER, millionths, pairs_among
+from entitylink.functions.scores import MILLION, millionths, pairs_across, pairs_among
 from entitylink.operators.component_tasks import COMPONENT, MAX_COMPONENT_EDGES, solve_small_components
 from entitylink.operators.components import connected_components
 from entitylink.operators.skew import lookup
@@ -24,16 +24,17 @@ from entitylink.runtime import materialize
 _EDGE_COLUMNS = ["id_l", "id_r", "copies_l", "copies_r", "total"]
 
 
-def average_linkage(scored: DataFrame, threshold: float, max_edges: int = MAX_COMPONENT_EDGES) -> DataFrame:
-    """For each linked profile `id`: its `component_id` at the threshold, and its refined `cluster_id`.
+def average_linkage(
+    scored: DataFrame, components: DataFrame, threshold: float, max_edges: int = MAX_COMPONENT_EDGES
+) -> DataFrame:
+    """For each profile `id` in `components`, those at the threshold: its `component_id` and refined `cluster_id`.
 
-    `scored` holds profile pairs (`id_l`, `id_r`, `copies_l`, `copies_r`, `score`), low scores included, and is read
-    twice. The copies of a profile start as one group.
+    `scored` holds profile pairs (`id_l`, `id_r`, `copies_l`, `copies_r`, `score`), low scores included. The copies
+    of a profile start as one group.
     """
     floor = round(threshold * MILLION)
-    record_pairs = F.col("copies_l").cast(WIDE_INTEGER) * F.col("copies_r")
+    record_pairs = pairs_across(F.col("copies_l"), F.col("copies_r"))
     is_strong = F.col("total") >= record_pairs * floor
-    components = materialize(connected_components(scored.where(millionths(F.col("score")) >= floor)))
     groups = components.selectExpr("id", "cluster_id AS component_id", "id AS cluster_id")
     edges = scored.where("id_l <> id_r").withColumn("total", record_pairs * millionths(F.col("score")))
     schema = components.selectExpr("id AS cluster_id", "id AS merged_into").schema

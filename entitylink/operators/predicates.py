@@ -1,23 +1,16 @@
-"""Blocking predicates, and learning from labelled matches which of them to use (Bilenko et al. 2006)."""
+"""Blocking predicates: named ways of giving a record its block keys."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
-from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitylink.functions.block_keys import KEY_FUNCTIONS
-from entitylink.functions.columns import column, quoted
-from entitylink.functions.scores import pairs_among
+from entitylink.functions.block_keys import ONE_KEY, SEVERAL_KEYS
+from entitylink.functions.columns import literal, quoted
+from entitylink.functions.scores import pairs_across, pairs_among
 from entitylink.operators.blocking import BLOCK_KEYS
-
-# Labelled matches are summarised by which predicates cover them. Up to this many predicates, the summary is certain
-# to be small enough to collect.
-MAX_CANDIDATES = 20
+from entitylink.operators.records import stack_sources
 
 
 @dataclass(frozen=True)
@@ -26,12 +19,17 @@ class Predicate:
 
     name: str
     parts: tuple[tuple[str, str], ...]
-    """Each part is a column and the name of one of `KEY_FUNCTIONS`."""
+    """Each part is a column and the name of a function in `functions.block_keys`."""
+
+    def __post_init__(self):
+        usable = {**ONE_KEY, **SEVERAL_KEYS} if len(self.parts) == 1 else ONE_KEY
+        if not all(function in usable for _, function in self.parts):
+            raise ValueError(f"{self.name}: choose its functions from {', '.join(usable)}.")
 
     @classmethod
-    def of(cls, name: str, column_name: str, function: str) -> "Predicate":
+    def of(cls, name: str, column: str, function: str) -> "Predicate":
         """A predicate with one part."""
-        return cls(name, ((column_name, function),))
+        return cls(name, ((column, function),))
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> "Predicate":
@@ -42,72 +40,36 @@ class Predicate:
         return Predicate(f"{self.name}&{other.name}", self.parts + other.parts)
 
 
-class Step(NamedTuple):
-    """One greedy choice of `learn_predicates`."""
-
-    predicate: Predicate
-    new_matches: int
-    comparisons: int
-    recall_so_far: float
-
-
-def candidate_predicates(text_columns: Sequence[str], exact_columns: Sequence[str] = ()) -> list[Predicate]:
-    """A general family to learn from. Its two-column members stay selective where one column's blocks grow large."""
-
-    def simple(name: str, function: str) -> Predicate:
-        return Predicate.of(f"{name}:{function}", name, function)
-
-    functions = ("sorted_tokens", "prefix", "suffix", "leading_words", "digits", "model_codes")
-    singles = [simple(name, function) for name in text_columns for function in functions]
-    wholes = [simple(name, "whole") for name in exact_columns]
-    ends = [simple(name, function) for name in text_columns for function in ("prefix", "suffix")] + wholes
-    return singles + wholes + [a & b for a, b in combinations(ends, 2) if a.parts[0][0] != b.parts[0][0]]
-
-
-def fingerprints(records: DataFrame, predicates: Sequence[Predicate], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record, `predicate` and `block_key`, with the record's columns named in `keep`."""
-    keys = ", ".join(f"_keys_{number}" for number in range(len(predicates)))
-    names = F.lit([predicate.name for predicate in predicates])
-    return (
-        _with_keys(records, predicates)
-        .selectExpr(*map(quoted, keep), f"posexplode(array({keys})) AS (_number, _keys)")
-        .select(*map(quoted, keep), names[F.col("_number")].alias("predicate"), F.explode("_keys").alias("block_key"))
-    )
+def fingerprints(records: DataFrame, predicates: Sequence[Predicate], key: str) -> DataFrame:
+    """One row per record, `predicate` and `block_key`."""
+    names = ", ".join(literal(predicate.name) for predicate in predicates)
+    return _numbered_keys(records, predicates).selectExpr(quoted(key), f"array({names})[_number] predicate", "block_key")
 
 
 def with_block_keys(records: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
     """Add the array `BLOCK_KEYS`: every key of every predicate, after the predicate's name and a colon."""
-
-    def labelled(number: int, label: str) -> Column:
-        return F.transform(f"_keys_{number}", lambda key: F.concat(F.lit(label), key))
-
-    keys = [labelled(number, f"{predicate.name}:") for number, predicate in enumerate(predicates)]
-    all_keys = F.concat(F.array().cast("array<string>"), *keys).alias(BLOCK_KEYS)
-    return _with_keys(records, predicates).select(*map(quoted, records.columns), all_keys)
+    with_parts, keys = _key_arrays(records, predicates, labelled=True)
+    return with_parts.selectExpr(*map(quoted, records.columns), f"concat({', '.join(keys)}) AS {BLOCK_KEYS}")
 
 
 def comparison_counts(
     first: DataFrame, predicates: Sequence[Predicate], second: DataFrame | None = None
 ) -> dict[Predicate, int]:
     """How many comparisons each predicate causes within `first`, or between the two tables, from block sizes."""
-    records = first.withColumn("_is_left", F.lit(True))
-    pairs = pairs_among(F.col("size_l"))
-    if second is not None:
-        records = records.unionByName(second.withColumn("_is_left", F.lit(False)))
-        pairs = F.expr("CAST(size_l AS decimal(18,0)) * CAST(size_r AS decimal(18,0))")
-    blocks = fingerprints(records, predicates, ["_is_left"]).groupBy("predicate", "block_key")
-    sizes = blocks.agg(F.expr("count_if(_is_left) AS size_l"), F.expr("count_if(NOT _is_left) AS size_r"))
-    totals = dict(sizes.groupBy("predicate").agg(F.sum(pairs)).collect())
-    return {predicate: int(totals.get(predicate.name, 0)) for predicate in predicates}
+    records = stack_sources({0: first} if second is None else {0: first, 1: second}, "_side")
+    blocks = _numbered_keys(records, predicates).groupBy("_number", "block_key")
+    sizes = blocks.agg(F.expr("count_if(_side = 0) AS size_l"), F.expr("count_if(_side = 1) AS size_r"))
+    pairs = pairs_among(F.col("size_l")) if second is None else pairs_across(F.col("size_l"), F.col("size_r"))
+    totals = dict(sizes.where("size_l + size_r > 1").groupBy("_number").agg(F.sum(pairs)).collect())
+    return {predicate: int(totals.get(number, 0)) for number, predicate in enumerate(predicates)}
 
 
 def with_coverage(pairs: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
     """Replace the records `l` and `r` by the array `covered`: for each predicate, whether they share a key."""
-    for side in "lr":
-        pairs = _with_keys(pairs, predicates, side)
-    covered = ", ".join(f"arrays_overlap(_keys_l{number}, _keys_r{number})" for number in range(len(predicates)))
-    others = [quoted(name) for name in pairs.columns if name not in ("l", "r") and not name.startswith("_keys_")]
-    return pairs.selectExpr(*others, f"array({covered}) AS covered")
+    with_left, keys_l = _key_arrays(pairs, predicates, "l.")
+    with_both, keys_r = _key_arrays(with_left, predicates, "r.")
+    covered = ", ".join(f"arrays_overlap({first}, {second})" for first, second in zip(keys_l, keys_r))
+    return with_both.selectExpr(*map(quoted, pairs.drop("l", "r").columns), f"array({covered}) AS covered")
 
 
 def covered_counts(coverage: DataFrame, predicates: Sequence[Predicate]) -> tuple[int, dict[Predicate, int]]:
@@ -117,46 +79,29 @@ def covered_counts(coverage: DataFrame, predicates: Sequence[Predicate]) -> tupl
     return total, dict(zip(predicates, covered))
 
 
-def learn_predicates(
-    coverage: DataFrame, costs: Mapping[Predicate, int], max_comparisons: int, recall: float
-) -> list[Step]:
-    """Greedy set cover of the labelled matches: take the affordable predicate with most new matches per comparison.
-
-    `coverage` comes from `with_coverage` for the matches, with the predicates in the order of `costs`. Choosing ends
-    when `recall` is reached or nothing is gained. Only the `MAX_CANDIDATES` widest affordable predicates compete.
-    """
-    predicates = list(costs)
-    total, covered = covered_counts(coverage, predicates)
-    affordable = [each for each in predicates if covered[each] and costs[each] <= max_comparisons]
-    widest = sorted(affordable, key=lambda each: (-covered[each], each.name))[:MAX_CANDIDATES]
-    bits = {each: 1 << place for place, each in enumerate(sorted(widest, key=lambda each: each.name))}
-    mask = " + ".join(f"IF(covered[{predicates.index(each)}], {bit}, 0)" for each, bit in bits.items())
-    uncovered = dict(coverage.groupBy(F.expr(mask)).count().collect()) if bits else {}
-
-    steps, reached = [], 0
-    while bits and reached < Fraction(str(recall)) * total:
-        gains = {each: sum(count for mask, count in uncovered.items() if mask & bit) for each, bit in bits.items()}
-        best = max(gains, key=lambda each: Fraction(gains[each], max(costs[each], 1)))
-        if not gains[best]:
-            break
-        reached += gains[best]
-        steps.append(Step(best, gains[best], costs[best], reached / total))
-        uncovered = {mask: count for mask, count in uncovered.items() if not mask & bits[best]}
-    return steps
-
-
-def _with_keys(rows: DataFrame, predicates: Sequence[Predicate], side: str = "") -> DataFrame:
-    """Add `_keys_<side><number>` per predicate. A part that several predicates share is computed once."""
-    parts = {part: None for predicate in predicates for part in predicate.parts}
-    names = {part: f"_part_{number}" for number, part in enumerate(parts)}
-    values = {name: F.expr(f"{side}.{quoted(name)}") if side else column(name) for name, _ in parts}
-    part_keys = {names[name, function]: KEY_FUNCTIONS[function](values[name].cast("string")) for name, function in parts}
-    keys = {
-        f"_keys_{side}{number}": F.expr(reduce(_combinations, [names[part] for part in predicate.parts]))
-        for number, predicate in enumerate(predicates)
-    }
-    return rows.withColumns(part_keys).withColumns(keys).drop(*part_keys)
-
-
-def _combinations(first: str, second: str) -> str:
-    return f"array_distinct(flatten(transform({first}, a -> transform({second}, b -> concat(a, '|', b)))))"
+def _numbered_keys(records: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
+    with_parts, keys = _key_arrays(records, predicates)
+    per_predicate = with_parts.selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (_number, _keys)")
+    return per_predicate.withColumn("block_key", F.explode("_keys"))
+
+
+def _key_arrays(
+    rows: DataFrame, predicates: Sequence[Predicate], scope: str = "", labelled: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """`rows` with a column for each distinct part, and per predicate the SQL for its array of distinct keys."""
+    parts = dict.fromkeys(part for predicate in predicates for part in predicate.parts)
+    names = {part: f"_part_{scope[:1]}{number}" for number, part in enumerate(parts)}
+
+    def value(column: str, function: str) -> Column:
+        return {**ONE_KEY, **SEVERAL_KEYS}[function](F.expr(f"string({scope}{quoted(column)})"))
+
+    def keys(predicate: Predicate) -> str:
+        label = literal(f"{predicate.name}:" if labelled else "")
+        values = [names[part] for part in predicate.parts]
+        if predicate.parts[0][1] in SEVERAL_KEYS:
+            distinct = f"coalesce(array_distinct({values[0]}), array())"
+            return f"transform({distinct}, key -> {label} || key)" if labelled else distinct
+        present = " AND ".join(f"{each} <> ''" for each in values)
+        return f"IF({present}, array({label} || concat_ws('|', {', '.join(values)})), array())"
+
+    return rows.withColumns({names[part]: value(*part) for part in parts}), list(map(keys, predicates))

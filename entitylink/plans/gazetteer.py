@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column
+from entitylink.functions.scores import pairs_across
 from entitylink.operators.assignment import best_partners
 from entitylink.operators.blocking import BLOCK_KEYS
 from entitylink.operators.copies import FoldedRecords, first_copies
@@ -69,7 +70,7 @@ def match_at_best_threshold(
 
     (folded_messy, lefts), (_, rights) = concurrently(messy.sparkSession, fold, [messy, canonical])
     scored = materialize(matcher.scored_pairs(lefts, key, rights))
-    pair_count = F.expr("CAST(copies_l AS decimal(18,0)) * CAST(copies_r AS decimal(18,0))")
+    pair_count = pairs_across(F.col("copies_l"), F.col("copies_r"))
     best = best_thresholds(scored.withColumn("pair_count", pair_count), [recall_weight]).first()
     threshold = best["threshold"] if best else None
     log.info("Threshold for recall weight %s: %s", recall_weight, threshold)

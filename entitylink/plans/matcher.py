@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,10 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import both_sides, left, quoted, right
 from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_sharing_key
 from entitylink.operators.classifier import NotEnoughLabels, PairClassifier, training_examples
-from entitylink.operators.copies import COPIES, record_pair_count
+from entitylink.operators.copies import COPIES
 from entitylink.operators.features import TEXT, Field, prepare_records
-from entitylink.operators.predicates import (
-    Predicate,
-    candidate_predicates,
-    comparison_counts,
-    learn_predicates,
-    with_block_keys,
-    with_coverage,
-)
+from entitylink.operators.predicate_learning import PredicateLearner, Step, candidate_predicates
+from entitylink.operators.predicates import Predicate, comparison_counts, with_block_keys
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.operators.tfidf import Corpus
 from entitylink.runtime import concurrently, materialize, spread, union_all
@@ -31,6 +26,8 @@ log = logging.getLogger(__name__)
 
 BLOCKING_RECALL = 0.97
 PAIRS_PER_RECORD = 100
+# Thresholds are chosen by reading scores as probabilities, and a strong penalty would pull them all towards one half.
+WEIGHT_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -79,20 +76,23 @@ class Matcher:
         identical = Rule.on(*[field.name for field in self.classifier.fields])
         return F.when(F.expr(identical.sql), 1.0).otherwise(self.classifier.score())
 
-    def scored_pairs(self, first: DataFrame, key: str, second: DataFrame | None = None) -> DataFrame:
-        """Every candidate as `id_l`, `id_r` and `score`; for folded records also `copies_l` and `copies_r`."""
-        folded = COPIES in first.columns and (second is None or COPIES in second.columns)
-        copies = both_sides(COPIES, "copies") if folded else []
-        return self.candidates(first, key, second).select(*both_sides(key, "id"), *copies, self.score().alias("score"))
+    def scored_pairs(
+        self, first: DataFrame, key: str, second: DataFrame | None = None, only: Column | None = None
+    ) -> DataFrame:
+        """The candidates, or those that meet `only`, as `id_l`, `id_r` and `score`.
+
+        Pairs of folded records also have `copies_l` and `copies_r`.
+        """
+        pairs = self.candidates(first, key, second)
+        if only is not None:
+            pairs = pairs.where(only)
+        copies = both_sides(COPIES, "copies") if COPIES in first.columns else []
+        return pairs.select(*both_sides(key, "id"), *copies, self.score().alias("score"))
 
     def matches(self, first: DataFrame, key: str, threshold: float, second: DataFrame | None = None) -> DataFrame:
         """The `scored_pairs` that reach the threshold."""
         return self.scored_pairs(first, key, second).where(F.col("score") >= threshold)
 
-    def scored_profile_pairs(self, profiles: DataFrame, key: str) -> DataFrame:
-        """`scored_pairs` within one table of folded records, with the `pair_count` that each row stands for."""
-        return self.scored_pairs(self.prepare(profiles, key), key).withColumn("pair_count", record_pair_count())
-
     @classmethod
     def from_dict(cls, saved: Mapping, corpus: Corpus | None = None) -> "Matcher":
         """From a matcher's JSON document."""
@@ -140,7 +140,7 @@ def train_matcher(
     if corpus is None and _names(fields, TEXT):
         corpus = Corpus.of(union_all(tables), *_names(fields, TEXT))
     steps = [
-        lambda: PairClassifier.train(training_examples(_prepared(labels, fields, corpus), fields), fields),
+        lambda: _learn_score(labels, fields, corpus),
         lambda: _learn_blocking(labels.where("label = 1"), fields, tables),
     ]
     classifier, predicates = concurrently(labels.sparkSession, lambda step: step(), steps)
@@ -185,16 +185,29 @@ def _identical(fields: Sequence[Field]) -> Predicate:
     return Predicate("identical", tuple((name, "whole") for name in _names(fields)))
 
 
+def _learn_score(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> PairClassifier:
+    return PairClassifier.train(training_examples(_prepared(labels, fields, corpus), fields), fields, WEIGHT_PENALTY)
+
+
 def _learn_blocking(matches: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame]) -> list[Predicate]:
+    """Spend at most `PAIRS_PER_RECORD` in all: a predicate may take the share of that which it adds in recall.
+
+    Copies count once, so that one huge group of them does not make every predicate look unaffordable.
+    """
     exact = _names(fields, "Exact", "Price")
     candidates = candidate_predicates([name for name in _names(fields) if name not in exact], exact)
-    costs = comparison_counts(tables[0], candidates, *tables[1:])
-    budget = PAIRS_PER_RECORD * union_all(tables).count()
-    coverage = materialize(with_coverage(spread(matches, "l"), candidates))
-    steps = learn_predicates(coverage, costs, budget, BLOCKING_RECALL)
-    for step in steps:
-        log.info("Blocking on %s: %d comparisons, recall %.3f", step.predicate.name, step.comparisons, step.recall_so_far)
-    return [step.predicate for step in steps]
+    first, *second = [materialize(spread(table.distinct(), *map(quoted, table.columns))) for table in tables]
+    budget = PAIRS_PER_RECORD * union_all([first, *second]).count()
+    learner = PredicateLearner(matches, comparison_counts(first, candidates, *second), budget)
+
+    def worthwhile(step: Step) -> bool:
+        return step.comparisons * learner.match_count <= budget * step.new_matches
+
+    steps = list(takewhile(worthwhile, learner.steps(BLOCKING_RECALL)))
+    chosen = learner.without_redundant([step.predicate for step in steps])
+    recall = steps[-1].recall_so_far if steps else 0
+    log.info("Blocking on %s keeps %.1f%% of the labelled matches", [each.name for each in chosen], 100 * recall)
+    return chosen
 
 
 def _prepared(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import both_sides, column, left, quoted, right
 from entitylink.functions.scores import rounded
 from entitylink.operators.blocking import first_rule_met, pairs_by_rules, pairs_from_ids
+from entitylink.operators.clusters import members_of_profiles
 from entitylink.operators.comparisons import Comparison, with_levels
 from entitylink.operators.components import components_by_level
 from entitylink.operators.copies import COPIES, FoldedRecords, record_pair_count
@@ -177,8 +178,7 @@ class ProbabilisticLinker:
         """Each record's `id` and, under each name, the smallest id connected to it by pairs above that threshold."""
         links = self.scored_profile_pairs(min(thresholds.values()))
         labels = components_by_level(links, {name: exceeds(threshold) for name, threshold in thresholds.items()})
-        members = self._folded.unfold(labels, "left")
-        return members.withColumns({name: F.coalesce(column(name), F.col("id")) for name in thresholds})
+        return members_of_profiles(self._folded, labels, list(thresholds))
 
     def as_result(self, scored: DataFrame) -> DataFrame:
         """Scored pairs laid out for output. Source tags and `match_key` appear only where they can vary."""

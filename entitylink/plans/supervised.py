@@ -2,22 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
 from entitylink.functions.text import clean_product_text, clean_text, parse_price
-from entitylink.operators.assignment import (
-    MANY_TO_MANY,
-    MANY_TO_ONE,
-    constrain,
-    one_to_one_contenders,
-)
+from entitylink.operators.assignment import MANY_TO_MANY, MANY_TO_ONE, constrain, one_to_one_contenders
 from entitylink.operators.clusters import members_of_profiles, with_confidence
 from entitylink.operators.components import components_by_level, connected_components
-from entitylink.operators.copies import FoldedRecords, first_copies
+from entitylink.operators.copies import FoldedRecords, first_copies, record_pair_count
 from entitylink.operators.evaluation import best_thresholds
 from entitylink.operators.features import Field
 from entitylink.operators.hierarchy import average_linkage
@@ -48,38 +42,52 @@ class Deduplication:
     """
 
     def __init__(self, records: DataFrame, key: str, matcher: Matcher):
-        self._folded = FoldedRecords(records, key, matcher.columns)
+        self._key = key
         self._matcher = matcher
+        self._folded = FoldedRecords(records, key, matcher.columns)
+        self._profiles = matcher.prepare(self._folded.profiles, key)
 
-    @cached_property
-    def scored(self) -> DataFrame:
-        """All compared pairs of profiles."""
-        return materialize(self._matcher.scored_profile_pairs(self._folded.profiles, self._folded.key))
+    def scores(self) -> DataFrame:
+        """The `score` of each compared pair of profiles, with the `pair_count` of record pairs that share it."""
+        return self._matcher.scored_pairs(self._profiles, self._key).withColumn("pair_count", record_pair_count())
 
     def best_threshold(self, recall_weight: float) -> float:
         """The threshold with the best expected F-measure, or the default if no pair has a positive score."""
-        best = best_thresholds(self.scored, [recall_weight]).first()
+        best = best_thresholds(self.scores(), [recall_weight]).first()
         threshold = best["threshold"] if best else DEFAULT_THRESHOLD
         log.info("Threshold for recall weight %s: %s", recall_weight, threshold)
         return threshold
 
     def components(self, threshold: float, confidence: bool = False) -> DataFrame:
         """Clusters joined by any chain of pairs that reach the threshold."""
-        return self._members(connected_components(self.scored.where(F.col("score") >= threshold)), confidence)
+        labels = connected_components(self._links(threshold))
+        if confidence:
+            labels = materialize(labels)
+            labels = with_confidence(labels, self._inner_pairs(labels))
+        return members_of_profiles(self._folded, labels)
 
     def components_at(self, thresholds: Mapping[str, float]) -> DataFrame:
         """`components` at several thresholds at once, one cluster column under each name."""
         levels = {name: F.col("score") >= threshold for name, threshold in thresholds.items()}
-        members = self._folded.unfold(components_by_level(self.scored, levels), "left")
-        return members.withColumns({name: F.coalesce(column(name), F.col("id")) for name in thresholds})
+        labels = components_by_level(self._links(min(thresholds.values())), levels)
+        return members_of_profiles(self._folded, labels, list(thresholds))
 
     def refined(self, threshold: float, confidence: bool = False) -> DataFrame:
         """Clusters by average linkage, with the `component_id` that each was cut from."""
-        members = self._members(average_linkage(self.scored, threshold), confidence)
-        return members.withColumn("component_id", F.coalesce("component_id", "id"))
-
-    def _members(self, labels: DataFrame, confidence: bool) -> DataFrame:
-        return members_of_profiles(self._folded, with_confidence(labels, self.scored) if confidence else labels)
+        components = materialize(connected_components(self._links(threshold)))
+        inner = materialize(self._inner_pairs(components))
+        labels = average_linkage(inner, components, threshold)
+        if confidence:
+            labels = with_confidence(materialize(labels), inner)
+        return members_of_profiles(self._folded, labels, ["component_id", "cluster_id"])
+
+    def _links(self, threshold: float) -> DataFrame:
+        return self._matcher.matches(self._profiles, self._key, threshold)
+
+    def _inner_pairs(self, labels: DataFrame) -> DataFrame:
+        """All scores inside clusters, low ones too. Scoring these few again is cheaper than storing every pair."""
+        labelled = materialize(self._profiles.join(labels.toDF(self._key, "_cluster"), self._key))
+        return self._matcher.scored_pairs(labelled, self._key, only=F.expr("l._cluster = r._cluster"))
 
 
 def link(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entitylink.functions.columns import column
+from entitylink.operators.records import latest_records
 from entitylink.sources.files import has_match
 
 # RFC 4180: a header, doubled quotes and no backslash escapes, with white space kept.
@@ -27,16 +28,21 @@ def read_table(spark: SparkSession, location: str, multi_line: bool = True) -> D
     return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(location)
 
 
-def arrival_order(rows: DataFrame, sequence: str | None) -> Column:
-    """What makes one row of `read_table` later than another: the column `sequence`, or its place in the files.
+def read_records(
+    spark: SparkSession, location: str, key: str, sequence: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """`read_table` with one row per key: the greatest by the column `sequence`, or else the last in the files.
 
     A sequence that was read as text is ordered by its numeric value where it has one.
     """
+    rows = read_table(spark, location, multi_line)
     if sequence is None:
-        return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    if dict(rows.dtypes)[sequence] == "string":
-        return F.struct(column(sequence).try_cast("decimal(38,9)").alias("number"), column(sequence).alias("text"))
-    return column(sequence)
+        arrival = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    elif dict(rows.dtypes).get(sequence) == "string":
+        arrival = F.struct(column(sequence).try_cast("decimal(38,9)").alias("number"), column(sequence).alias("text"))
+    else:
+        arrival = column(sequence)
+    return latest_records(rows.withColumn("_arrival", arrival), key, "_arrival").drop("_arrival")
 
 
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
