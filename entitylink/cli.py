@@ -7,9 +7,12 @@ import sys
 from collections.abc import Sequence
 
 from entitylink.jobs.registry import all_jobs
+from entitylink.operators.features import Field
+from entitylink.plans.labelling import LabellingSession, console_annotator, labelling_pool
 from entitylink.plans.probabilistic import LinkageSettings, ProbabilisticLinker
 from entitylink.plans.request import RequestError
 from entitylink.plans.runner import SUCCEEDED, run_request
+from entitylink.plans.supervised import cleaned_fields
 from entitylink.runtime import build_session
 from entitylink.sources.files import read_json
 from entitylink.sources.tables import read_records, write_csv, write_parquet
@@ -43,6 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     linking.add_argument("--output", required=True, help="folder for the scored pairs")
     linking.add_argument("--threshold", type=float, help="keep only pairs with a higher match probability")
 
+    labelling = command("label", _label)
+    labelling.add_argument("fields", help="location of the JSON field list")
+    labelling.add_argument("input", help="a table: CSV, Parquet or ORC")
+    labelling.add_argument("--output", required=True, help="folder of the session, with training files in `labels`")
+    labelling.add_argument("--key", default="unique_id", help="the key column (default: %(default)s)")
+    labelling.add_argument("--steps", type=int, default=5, help="how often to retrain (default: %(default)s)")
+    labelling.add_argument("--questions", type=int, default=10, help="pairs per step (default: %(default)s)")
+
     running = command("job", _run_job)
     running.add_argument("name", choices=all_jobs(), metavar="name", help="see the command `jobs`")
     running.add_argument("data_dir", help="folder with the Parquet tables")
@@ -72,6 +83,17 @@ def _link(options: argparse.Namespace) -> None:
     write_csv(linker.as_result(linker.scored_pairs(options.threshold)), options.output)
 
 
+def _label(options: argparse.Namespace) -> None:
+    """Label the most uncertain pairs of a table in the terminal, to train the supervised method on."""
+    spark = build_session()
+    fields = [Field.from_dict(each) for each in read_json(spark, options.fields)]
+    records = cleaned_fields(read_records(spark, options.input, options.key), options.key, fields)
+    session = LabellingSession(labelling_pool(records, options.key, fields), fields, options.output)
+    for _ in range(options.steps):
+        session.step(console_annotator(records.columns[1:], input), options.questions)
+    session.export_labels()
+
+
 def _run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job. Without --output, print its first rows."""
     function = all_jobs()[options.name]

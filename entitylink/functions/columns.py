@@ -32,3 +32,11 @@ def right(name: str) -> Column:
 def both_sides(name: str, alias: str | None = None) -> list[Column]:
     """A field of both records of a pair, as columns suffixed `_l` and `_r`."""
     return [left(name).alias(f"{alias or name}_l"), right(name).alias(f"{alias or name}_r")]
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column, wrapped so that a filter on it stays where it is written.
+
+    Catalyst would otherwise copy the computation into the join below, and run it before the join's cheap conditions.
+    """
+    return F.explode(F.array(value))

@@ -15,6 +15,25 @@ def edit_similarity(first: Column, second: Column) -> Column:
     return F.when(first == second, 1.0).otherwise(1.0 - share_edited)
 
 
+def character_bag(text: Column) -> Column:
+    """A text's `length` and `bits`: bit c if a character has code point c modulo 32, and bit 32 + c if two have."""
+
+    def add(bag: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.expr("1L"), F.ascii(character) % 32)
+        return bag.bitwiseOR(bit).bitwiseOR(F.shiftleft(bag.bitwiseAND(bit), 32))
+
+    bag = F.aggregate(F.split(text, ""), F.expr("0L"), add)
+    return F.struct(bag.alias("bits"), F.length(text).alias("length"))
+
+
+def edit_similarity_ceiling(first: Column, second: Column) -> Column:
+    """An upper bound of `edit_similarity` from two `character_bag`s: a character without a partner needs an edit."""
+    unrecorded = F.least(*[bag["length"] - F.bit_count(bag["bits"]) for bag in (first, second)])
+    with_partner = F.bit_count(first["bits"].bitwiseAND(second["bits"])) + unrecorded
+    longer = F.greatest(first["length"], second["length"])
+    return 1.0 - (longer - with_partner) / F.greatest(longer, F.lit(1))
+
+
 def log_gap(first: Column, second: Column) -> Column:
     """How far two positive numbers lie apart on a logarithmic scale."""
     return F.abs(F.ln(first) - F.ln(second))

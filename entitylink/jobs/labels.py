@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from entitylink.jobs.inputs import KEY, PAIR_KEYS, STORE_RECORD, output_folder, table
 from entitylink.jobs.registry import job
 from entitylink.operators.labels import DISTINCT, MATCH, VERDICTS, count_votes, unanimous, unordered, with_status
-from entitylink.runtime import concurrently, materialize, spread, union_all
+from entitylink.runtime import map_concurrently, materialize, spread, union_all
 from entitylink.sources.label_files import (
     labelled_pairs,
     parse_documents,
@@ -60,7 +60,7 @@ def consolidate_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         votes = count_votes(store_judgements(spark, data_dir, task))
         return with_status(votes, *known_ids).select(F.lit(task).alias("task"), "*")
 
-    return union_all(concurrently(spark, consolidated, [DEDUPE, LINK])).withColumnsRenamed(PAIR_KEYS)
+    return union_all(map_concurrently(spark, consolidated, [DEDUPE, LINK])).withColumnsRenamed(PAIR_KEYS)
 
 
 @job

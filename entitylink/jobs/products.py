@@ -1,6 +1,7 @@
 """Sellers' offers and the product catalogue: loading them, indexing the catalogue, and comparing candidates."""
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from entitylink.operators.similar_text import nearest_by_cosine
 from entitylink.operators.tfidf import Corpus
 from entitylink.plans.gazetteer import block_index
 from entitylink.plans.matcher import Matcher
-from entitylink.runtime import concurrently, materialize
+from entitylink.runtime import map_concurrently, materialize
 from entitylink.sources.tables import write_parquet
 
 RECORD_NO = "record_no"
@@ -42,7 +43,7 @@ class Market(NamedTuple):
     def load(cls, spark: SparkSession, data_dir: str) -> "Market":
         """Read and clean both tables."""
         raw = [raw_offers(spark, data_dir).drop("batch_no", "listed_at"), raw_products(spark, data_dir)]
-        offers, products = concurrently(spark, lambda rows: materialize(cleaned_products(rows)), raw)
+        offers, products = map_concurrently(spark, lambda rows: materialize(cleaned_products(rows)), raw)
         matcher = saved_matcher(spark, "offer_matcher")
         corpus = matcher.corpus or Corpus.of(offers.unionByName(products), "description")
         return cls(offers, products, replace(matcher, corpus=corpus))
@@ -50,7 +51,8 @@ class Market(NamedTuple):
     def candidates(self, condition: str = "true") -> DataFrame:
         """The prepared pairs of an offer `l` and a product `r`, among the records that meet `condition`."""
         sources = [self.offers.where(condition), self.products.where(condition)]
-        offers, products = concurrently(self.offers.sparkSession, lambda s: self.matcher.prepare(s, RECORD_NO), sources)
+        prepare = partial(self.matcher.prepare, key=RECORD_NO)
+        offers, products = map_concurrently(self.offers.sparkSession, prepare, sources)
         return self.matcher.candidates(offers, RECORD_NO, products)
 
 
@@ -77,7 +79,7 @@ def load_product_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     def numbered(rows: DataFrame) -> DataFrame:
         return cleaned_products(with_position(rows.select(RECORD_NO, *PRODUCT_FIELDS), [RECORD_NO], "id"))
 
-    offers, products = concurrently(spark, numbered, [raw_offers(spark, data_dir), raw_products(spark, data_dir)])
+    offers, products = map_concurrently(spark, numbered, [raw_offers(spark, data_dir), raw_products(spark, data_dir)])
     stacked = stack_sources({OFFER_SOURCE: offers, PRODUCT_SOURCE: products}, "source_file")
     return stacked.select("source_file", RECORD_NO, "id", *PRODUCT_FIELDS)
 
@@ -93,7 +95,7 @@ def build_catalog_index(spark: SparkSession, data_dir: str, output: str | None =
 def offer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, the products that share a block key with it."""
     sources = [raw_offers(spark, data_dir), raw_products(spark, data_dir)]
-    offers, products = concurrently(spark, lambda rows: materialize(_keyed_titles(rows)), sources)
+    offers, products = map_concurrently(spark, lambda rows: materialize(_keyed_titles(rows)), sources)
     pairs = pairs_sharing_key(offers.drop("title"), RECORD_NO, products).selectExpr(*_PAIR_NUMBERS, "r.title")
     grouped = pairs.groupBy("offer_no").agg(F.expr("sort_array(collect_list(struct(product_no, title))) AS found"))
     return grouped.selectExpr(
@@ -139,7 +141,7 @@ def approx_catalog_text_search(spark: SparkSession, data_dir: str, threshold: fl
         return materialize(market.matcher.corpus.with_vectors(titles, RECORD_NO, {"vector": "title"}).drop("title"))
 
     distinct_titles = first_copies(market.products, RECORD_NO, ["title"], 1)
-    offers, products = concurrently(spark, with_vector, [market.offers, distinct_titles])
+    offers, products = map_concurrently(spark, with_vector, [market.offers, distinct_titles])
     nearest = nearest_by_cosine(offers, products, RECORD_NO, "vector", threshold)
     return nearest.toDF("offer_no", "product_no", "title_cosine")
 

@@ -94,9 +94,8 @@ def cross_source_entities(spark: SparkSession, data_dir: str, threshold: float =
     members = materialize(_bibliography_linker(spark, data_dir).clusters({"entity": threshold}))
     names = "publication_count", "citation_count"
     counts = [F.count_if(F.col("id.source") == tag).alias(name) for tag, name in zip(SOURCE_TAGS, names)]
-    return lookup(members, members.groupBy("entity").agg(*counts), ["entity"]).selectExpr(
-        "id.source AS source_dataset", f"id.key AS {KEY}", "entity.source AS entity_source", "entity.key entity_id", *names
-    )
+    counted = lookup(members, members.groupBy("entity").agg(*counts), ["entity"])
+    return counted.select("id.*", "entity.*", *names).toDF("source_dataset", KEY, "entity_source", "entity_id", *names)
 
 
 @job
@@ -111,7 +110,8 @@ def score_citations_with_saved_model(
     if fitted is None:
         ProbabilisticLinker(settings, papers).fitted.save(spark, location)
         fitted = FittedLinkage.load(spark, location)
-    linker = ProbabilisticLinker(replace(settings, link_type=LINK_ONLY), citations(spark, data_dir), papers, fitted=fitted)
+    linking = replace(settings, link_type=LINK_ONLY)
+    linker = ProbabilisticLinker(linking, citations(spark, data_dir), papers, fitted=fitted)
     return linker.scored_pairs(threshold).selectExpr(
         "id_l.key AS citation_id", "id_r.key AS publication_id", "gamma_title", "match_weight", "match_probability"
     )
@@ -153,9 +153,11 @@ def supervised_dedupe_publications(spark: SparkSession, data_dir: str, output: s
     records = cleaned_fields(papers, KEY, LEARNED_FIELDS)
 
     def read_labels() -> DataFrame:
-        return pairs_from_ids(clerical_labels(spark, data_dir), records, KEY).withColumn("label", F.expr("int(is_match)"))
+        labels = clerical_labels(spark, data_dir).selectExpr(*PAIR_KEYS, "int(is_match) AS label")
+        return pairs_from_ids(labels, records, KEY)
 
-    deduplication = Deduplication(records, KEY, load_or_train(f"{output}/model", read_labels, LEARNED_FIELDS, [records]))
+    matcher = load_or_train(f"{output}/model", read_labels, LEARNED_FIELDS, [records])
+    deduplication = Deduplication(records, KEY, matcher)
     members = deduplication.refined(deduplication.best_threshold(recall_weight=2), confidence=True)
     numbered = number_clusters(members, singles="zero")
     clusters = numbered.selectExpr(f"id AS {KEY}", "cluster_id", "round(confidence_score, 2) AS confidence_score")

@@ -7,7 +7,7 @@ from entitylink.functions.columns import both_sides
 from entitylink.jobs.inputs import KEY, MATCH_THRESHOLD, PAIR_KEYS, saved_matcher, table
 from entitylink.jobs.labels import settled_store_pairs
 from entitylink.jobs.registry import job
-from entitylink.jobs.store_records import cleaned_listings
+from entitylink.jobs.store_records import STORE_SOURCES, cleaned_listings
 from entitylink.operators.assignment import MANY_TO_MANY, MANY_TO_ONE, ONE_TO_ONE
 from entitylink.operators.blocking import pairs_from_ids
 from entitylink.operators.evaluation import best_thresholds, threshold_curve
@@ -15,7 +15,7 @@ from entitylink.operators.features import pair_features
 from entitylink.operators.skew import lookup
 from entitylink.plans.matcher import Matcher
 from entitylink.plans.supervised import Deduplication, link
-from entitylink.runtime import concurrently
+from entitylink.runtime import map_concurrently
 
 FEATURE_COLUMNS = {
     "store_name_sim": "name_sim",
@@ -88,6 +88,6 @@ def link_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _registry_links(spark: SparkSession, data_dir: str, constraint: str) -> DataFrame:
-    sources = concurrently(spark, lambda name: cleaned_listings(spark, data_dir, name), ["stores", "registry_stores"])
+    sources = map_concurrently(spark, lambda name: cleaned_listings(spark, data_dir, name), STORE_SOURCES)
     links = link(*sources, KEY, store_matcher(spark), MATCH_THRESHOLD, constraint)
     return links.toDF("store_id", "registry_id", "score")

@@ -1,18 +1,18 @@
 """Store listings before matching: cleaning, profiling, and the cost of blocking them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from entitylink.jobs.inputs import KEY, table
 from entitylink.jobs.registry import job
 from entitylink.operators.frequencies import TermFrequencies
 from entitylink.operators.pair_counts import heaviest_blocks, pair_budget
 from entitylink.operators.profiling import profile_fields
-from entitylink.operators.records import blanks_as_null, clean_records, latest_records
+from entitylink.operators.records import blanks_as_null, clean_records, latest_records, stack_sources
 from entitylink.operators.rules import Rule
 from entitylink.plans.matcher import PAIRS_PER_RECORD
-from entitylink.runtime import materialize, union_all
+from entitylink.runtime import materialize
 
+STORE_SOURCES = ["stores", "registry_stores"]
 STORE_FIELDS = ["store_name", "address", "zip_code", "phone"]
 BLOCKING_COLUMNS = ["store_name", "zip_code", "phone"]
 SEQUENCE = "row_no"
@@ -37,10 +37,8 @@ def clean_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def profile_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the commonest value of each column of both store sources, as they were sent."""
-    return union_all(
-        profile_fields(table(spark, data_dir, source), [KEY, *STORE_FIELDS]).select(F.lit(source).alias("table_name"), "*")
-        for source in ("stores", "registry_stores")
-    )
+    profiles = {name: profile_fields(table(spark, data_dir, name), [KEY, *STORE_FIELDS]) for name in STORE_SOURCES}
+    return stack_sources(profiles, "table_name")
 
 
 @job
@@ -54,10 +52,11 @@ def store_name_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocking_pair_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons that blocking on name, zip code, phone or nothing would cause, counted before making any."""
     rules = [*map(Rule.on, BLOCKING_COLUMNS), Rule()]
-    return pair_budget(cleaned_listings(spark, data_dir), rules, PAIRS_PER_RECORD)
+    records = materialize(clean_store_records(spark, data_dir).select(*BLOCKING_COLUMNS))
+    return pair_budget(records, rules, PAIRS_PER_RECORD)
 
 
 @job
 def block_size_report(spark: SparkSession, data_dir: str, blocks: int = 20) -> DataFrame:
     """The heaviest blocks of each blocking column, to find skew before it stalls a run."""
-    return heaviest_blocks(cleaned_listings(spark, data_dir), BLOCKING_COLUMNS, blocks)
+    return heaviest_blocks(clean_store_records(spark, data_dir), BLOCKING_COLUMNS, blocks)

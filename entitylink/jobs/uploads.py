@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from entitylink.jobs.inputs import KEY, output_folder, table
 from entitylink.jobs.registry import job
 from entitylink.sources.csv_uploads import records_needing_escapes, special_column_names, upload_cells
-from entitylink.sources.tables import read_written_csv, write_csv
+from entitylink.sources.tables import write_csv
 
 
 @job
 def ingest_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every field of every upload as text, its first column renamed to the key, written as CSV and read back."""
-    location = f"{output_folder(spark, output)}/records"
+    """Every field of every upload as text, with each upload's first column renamed to the key, written as CSV."""
     cells = upload_cells(table(spark, data_dir, "csv_uploads"), KEY)
-    write_csv(cells, location)
-    return read_written_csv(spark, location, cells.schema)
+    write_csv(cells, f"{output_folder(spark, output)}/records")
+    return cells
 
 
 @job

@@ -26,7 +26,7 @@ from entitylink.operators.token_blocking import (
     weighted_pairs,
 )
 from entitylink.plans.token_resolution import MAX_BLOCK_SIZE, link_by_terms, resolve_by_terms, resolve_progressively
-from entitylink.runtime import concurrently, materialize, small_table
+from entitylink.runtime import map_concurrently, materialize, small_table
 from entitylink.sources.tables import write_csv
 
 PUBLICATION_FIELDS = ["venue", "pub_year", "title", "authors"]
@@ -84,7 +84,8 @@ def progressive_resolution(spark: SparkSession, data_dir: str, output: str | Non
 def token_link_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citation with the publication whose words are most like its own, if any is close enough."""
     sources = [citations(spark, data_dir), table(spark, data_dir, "publications")]
-    return link_by_terms(*concurrently(spark, _paper_terms, sources)).toDF("citation_id", "publication_id", "similarity")
+    links = link_by_terms(*map_concurrently(spark, _paper_terms, sources))
+    return links.toDF("citation_id", "publication_id", "similarity")
 
 
 @job

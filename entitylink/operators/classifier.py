@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.scores import logistic, rounded
-from entitylink.operators.features import Field, pair_features
-from entitylink.runtime import concurrently, materialize
+from entitylink.operators.features import Field, feature_ceilings, pair_features
+from entitylink.runtime import map_concurrently, materialize
 
 EXAMPLES_PER_TASK = 200_000
 
@@ -37,9 +37,10 @@ class PairClassifier:
         count, matches = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         if matches in (0, count):
             raise NotEnoughLabels(f"Found {matches} matching and {count - matches} distinct labelled pairs.")
-        vectors = examples.select("label", array_to_vector(F.col("features")).alias("features"))
+        # Sorting keeps the order in which shuffled rows happened to arrive out of the sums, and so out of the weights.
+        ordered = examples.coalesce(math.ceil(count / EXAMPLES_PER_TASK)).sortWithinPartitions("features", "label")
         regression = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-12, maxIter=500)
-        fitted = regression.fit(vectors.coalesce(math.ceil(count / EXAMPLES_PER_TASK)))
+        fitted = regression.fit(ordered.select("label", array_to_vector(F.col("features")).alias("features")))
         weights = dict(zip(pair_features(fields), fitted.coefficients.toArray().tolist()))
         return cls(tuple(fields), fitted.intercept, weights)
 
@@ -47,6 +48,11 @@ class PairClassifier:
         """The match probability of a pair of prepared records, at six decimals."""
         return rounded(self._probability(pair_features(self.fields)))
 
+    def score_ceiling(self) -> Column:
+        """A cheap upper bound of `score`, for records that also have their ceiling inputs."""
+        bounds = {name: bound for name, bound in feature_ceilings(self.fields).items() if self.weights.get(name, 0) > 0}
+        return rounded(self._probability({**pair_features(self.fields), **bounds}))
+
     def example_probability(self) -> Column:
         """The unrounded match probability of a row of `training_examples`."""
         names = pair_features(self.fields)
@@ -86,5 +92,5 @@ def cross_validate(examples: DataFrame, fields: Sequence[Field], folds: int) ->
         except NotEnoughLabels:
             return F.lit(others.selectExpr("coalesce(avg(label), 0.5D)").first()[0])
 
-    scores = concurrently(examples.sparkSession, score_without, range(folds))
+    scores = map_concurrently(examples.sparkSession, score_without, range(folds))
     return examples.withColumn("score", F.coalesce(*[F.when(F.col("fold") == n, s) for n, s in enumerate(scores)]))

@@ -37,8 +37,9 @@ def best_thresholds(scores: DataFrame, recall_weights: Sequence[float]) -> DataF
         test = f"level * (taken * {MILLION * bottom} + {top * int(total)}BD) > mass * {MILLION * bottom}"
         return taken.where(test).withColumn("recall_weight", F.lit(weight))
 
-    lowest = union_all(map(improving, recall_weights)).groupBy("recall_weight")
-    return lowest.agg(F.min("level").alias("level"), F.max("taken").alias("taken"), F.max("mass").alias("mass")).selectExpr(
+    last_step = F.min("level").alias("level"), F.max("taken").alias("taken"), F.max("mass").alias("mass")
+    best = union_all(map(improving, recall_weights)).groupBy("recall_weight").agg(*last_step)
+    return best.selectExpr(
         "recall_weight",
         f"level / {MILLION} AS threshold",
         "bigint(taken) AS pairs_taken",
@@ -63,7 +64,8 @@ def score_histogram(scores: DataFrame, bins: int) -> DataFrame:
 def threshold_curve(labelled: DataFrame) -> DataFrame:
     """ROC and precision-recall figures of pairs with a `score` and `is_match`, at each distinct score."""
     levels = labelled.groupBy(millionths(F.col("score")).cast("int").alias("threshold_millionths"))
-    histogram = materialize(levels.agg(F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) others")))
+    kinds = F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) AS others")
+    histogram = materialize(levels.agg(*kinds))
     matches, others = histogram.selectExpr("coalesce(sum(matches), 0)", "coalesce(sum(others), 0)").first()
     totals = {"true_positives": F.col("matches"), "false_positives": F.col("others")}
     curve = with_running_totals(histogram, [F.desc("threshold_millionths")], totals)
@@ -87,7 +89,8 @@ def evaluate_links(found: DataFrame, first: DataFrame, second: DataFrame, key: s
     judged = pairs_from_ids(materialize(found.select("id_l", "id_r").distinct()), first, key, second)
     stacked = stack_sources({0: first, 1: second}, "_side")
     true_pairs = sum(count for _, count in count_agreements(stacked, [], [Rule.on(code)], F.expr("_side = 0")))
-    counts = judged.agg(F.count("*").alias("found_pairs"), F.count_if(left(code) == right(code)).alias("true_positives"))
+    is_true = left(code) == right(code)
+    counts = judged.agg(F.count("*").alias("found_pairs"), F.count_if(is_true).alias("true_positives"))
     return counts.selectExpr(
         "found_pairs",
         f"{true_pairs}L AS true_pairs",
@@ -101,8 +104,9 @@ def evaluate_clusterings(members: DataFrame, clusterings: Sequence[str], labelle
     """One row per `clustering`, a cluster column of `members`, measured against pairs with a `label`."""
     members = materialize(members)
     clusters = members.unpivot([], list(clusterings), "clustering", "cluster_id").groupBy("clustering", "cluster_id")
-    sets = clusters.count().where("count > 1").groupBy("clustering").agg(F.count("*"), F.sum(pairs_among(F.col("count"))))
-    sizes = {name: (count, int(pairs)) for name, count, pairs in sets.collect()}
+    sets = clusters.count().where("count > 1").groupBy("clustering")
+    totals = sets.agg(F.count("*"), F.sum(pairs_among(F.col("count")))).collect()
+    sizes = {name: (count, int(pairs)) for name, count, pairs in totals}
     outcomes = [
         f"struct(count_if(label = 1 AND l.{name} = r.{name}), count_if(label = 0 AND l.{name} = r.{name}),"
         f" count_if(label = 1 AND l.{name} <> r.{name})) AS {name}"

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from entitylink.functions.alignment import affine_gap_distance, jaro_winkler
 from entitylink.functions.columns import column, left, right
-from entitylink.functions.similarity import cosine, edit_similarity, equality, log_gap
+from entitylink.functions.similarity import (
+    character_bag,
+    cosine,
+    edit_similarity,
+    edit_similarity_ceiling,
+    equality,
+    log_gap,
+)
 from entitylink.operators.tfidf import Corpus
 
 TEXT = "Text"
@@ -26,6 +33,8 @@ class Comparator:
     measures: Mapping[str, Measure]
     prepare: Callable[[Column], Column] | None = None
     """Work done once per record and not once per pair. Returning null marks the value as missing."""
+    ceiling: "Comparator | None" = None
+    """A much cheaper comparator whose measures are never lower, for discarding hopeless pairs early."""
 
 
 def _relative_affine_gap(first: Column, second: Column) -> Column:
@@ -33,7 +42,7 @@ def _relative_affine_gap(first: Column, second: Column) -> Column:
 
 
 _COMPARATORS = {
-    "String": Comparator({"sim": edit_similarity}),
+    "String": Comparator({"sim": edit_similarity}, ceiling=Comparator({"sim": edit_similarity_ceiling}, character_bag)),
     "Exact": Comparator({"equal": equality}),
     TEXT: Comparator({"cosine": cosine}),
     "Price": Comparator({"gap": log_gap}, prepare=lambda price: F.when(price > 0, price)),
@@ -103,3 +112,21 @@ def pair_features(fields: Sequence[Field], zero_if_missing: bool = True) -> dict
         if field.has_missing:
             features[f"{field.name}_missing"] = (first.isNull() | second.isNull()).cast("int")
     return features
+
+
+def with_ceiling_inputs(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the per-record columns that `feature_ceilings` reads."""
+    return records.withColumns({f"_{name}_ceiling": each.prepare(column(name)) for name, each in _ceilings(fields)})
+
+
+def feature_ceilings(fields: Sequence[Field]) -> dict[str, Column]:
+    """Cheap upper bounds for those of the `pair_features` that have one."""
+    return {
+        f"{name}_{measure}": F.coalesce(bound(left(f"_{name}_ceiling"), right(f"_{name}_ceiling")), F.lit(0))
+        for name, ceiling in _ceilings(fields)
+        for measure, bound in ceiling.measures.items()
+    }
+
+
+def _ceilings(fields: Sequence[Field]) -> list[tuple[str, Comparator]]:
+    return [(field.name, field.comparator.ceiling) for field in fields if field.comparator.ceiling]

@@ -5,8 +5,9 @@ Fitting iterates over that table, whose size depends on the comparisons and not
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,20 +35,11 @@ class LinkageModel:
     u: tuple[tuple[float, ...], ...]
 
     @classmethod
-    def fit(
-        cls, counts: PatternCounts, comparisons: Sequence[Comparison], convergence: float, max_iterations: int
-    ) -> "LinkageModel":
-        """Iterate from a fixed start until no parameter moves by `convergence`, or `max_iterations` times."""
+    def start(cls, comparisons: Sequence[Comparison]) -> "LinkageModel":
+        """The guess that fitting starts from: matches tend to high levels, and other pairs to low ones."""
         rising = [1 + START_SLOPE * np.arange(each.levels) for each in comparisons]
         m = tuple(tuple((shape / shape.sum()).tolist()) for shape in rising)
-        model = cls(tuple(comparisons), START_MATCH_SHARE, m, tuple(levels[::-1] for levels in m))
-        patterns = np.array(sorted(counts), dtype=int).reshape(len(counts), len(comparisons))
-        pairs = np.array([float(counts[pattern]) for pattern in sorted(counts)])
-        for _ in range(max_iterations):
-            previous, model = model, model._improved(patterns, pairs)
-            if np.abs(model._parameters() - previous._parameters()).max() < convergence:
-                break
-        return model
+        return cls(tuple(comparisons), START_MATCH_SHARE, m, tuple(levels[::-1] for levels in m))
 
     @property
     def prior_weight(self) -> float:
@@ -102,21 +94,45 @@ class LinkageModel:
                 terms.append((f"{each.column}_frequency", column(each.frequency_weight)))
         return terms
 
-    def _parameters(self) -> np.ndarray:
-        return np.concatenate([[self.match_share], *self.m, *self.u])
 
-    def _improved(self, patterns: np.ndarray, pairs: np.ndarray) -> "LinkageModel":
-        if not pairs.any():
-            return self
-        as_match = self.match_share * _likelihood(self.m, patterns)
-        as_other = (1 - self.match_share) * _likelihood(self.u, patterns)
+class Iteration(NamedTuple):
+    """A model on the way of a fit, how well it explains the pairs, and how far its parameters just moved."""
+
+    model: LinkageModel
+    log_likelihood: float
+    largest_change: float | None
+
+
+def fit_iterations(
+    counts: PatternCounts, comparisons: Sequence[Comparison], convergence: float, max_iterations: int
+) -> Iterator[Iteration]:
+    """The start and each improvement on it, until no parameter moves by `convergence` or `max_iterations` are done."""
+    patterns = np.array(sorted(counts), dtype=int).reshape(len(counts), len(comparisons))
+    pairs = np.array([float(counts[pattern]) for pattern in sorted(counts)])
+    model, change = LinkageModel.start(comparisons), None
+    for number in range(max_iterations + 1):
+        as_match = model.match_share * _likelihood(model.m, patterns)
+        as_other = (1 - model.match_share) * _likelihood(model.u, patterns)
+        yield Iteration(model, float(pairs @ np.log(as_match + as_other)), change)
+        if not counts or (number > 0 and change < convergence):
+            return
         matches, others = (pairs * part / (as_match + as_other) for part in (as_match, as_other))
-        return LinkageModel(
-            self.comparisons,
-            float(_clamped(matches.sum() / pairs.sum())),
-            tuple(_level_shares(levels, matches, old) for levels, old in zip(patterns.T, self.m)),
-            tuple(_level_shares(levels, others, old) for levels, old in zip(patterns.T, self.u)),
-        )
+        previous, model = model, _estimated(model, patterns, matches, others)
+        change = float(np.abs(_parameters(model) - _parameters(previous)).max())
+
+
+def _estimated(previous: LinkageModel, patterns: np.ndarray, matches: np.ndarray, others: np.ndarray) -> LinkageModel:
+    """The model that best explains the expected numbers of matches and other pairs per pattern."""
+    return LinkageModel(
+        previous.comparisons,
+        float(_clamped(matches.sum() / (matches.sum() + others.sum()))),
+        tuple(_level_shares(levels, matches, old) for levels, old in zip(patterns.T, previous.m)),
+        tuple(_level_shares(levels, others, old) for levels, old in zip(patterns.T, previous.u)),
+    )
+
+
+def _parameters(model: LinkageModel) -> np.ndarray:
+    return np.concatenate([[model.match_share], *model.m, *model.u])
 
 
 def _likelihood(probabilities: Sequence[Sequence[float]], patterns: np.ndarray) -> np.ndarray:

@@ -72,9 +72,8 @@ def _certain_merges(strong: DataFrame) -> DataFrame:
     )
     # Quotient and remainder order the fractions total / partner_size without rounding them.
     preference = "struct(-(total DIV partner_size), -double(total % partner_size) / partner_size, partner)"
-    best = materialize(directed.groupBy(COMPONENT, "id", "size").agg(
-        F.expr(f"min({preference}).partner AS partner"), F.count("*").alias("degree")
-    ))
+    choice = F.expr(f"min({preference}).partner AS partner"), F.count("*").alias("degree")
+    best = materialize(directed.groupBy(COMPONENT, "id", "size").agg(*choice))
     cliques = (
         best.groupBy(COMPONENT)
         .agg(F.min("id").alias("clique"), (F.sum("degree") == 2 * pairs_among(F.count("*"))).alias("complete"))

@@ -16,7 +16,9 @@ from entitylink.operators.rules import Rule
 
 # Requirements multiply, so only the most telling columns get one. The others are assumed to be at their best.
 MAX_REQUIRED_COLUMNS = 3
-_ANY, _EQUAL, _LEFT_MISSING, _RIGHT_MISSING = _REQUIREMENTS = ("any", "equal", "l", "r")
+# What can be required of a column: nothing, equal values, or a missing value on the side named.
+_ANY, _EQUAL = "any", "equal"
+_REQUIREMENTS = (_ANY, _EQUAL, "l", "r")
 
 Requirements = dict[Comparison, str]
 

@@ -10,7 +10,7 @@ from entitylink.functions.columns import column, quoted
 from entitylink.functions.scores import pairs_among
 from entitylink.operators.ordering import top_per_group
 from entitylink.operators.rules import Rule
-from entitylink.runtime import small_table
+from entitylink.runtime import materialize, small_table
 
 MISSING, DIFFERENT, EQUAL = -1, 0, 1
 # The work doubles with each column that is not a key of every rule.
@@ -79,7 +79,7 @@ def pair_budget(records: DataFrame, rules: Sequence[Rule], pairs_per_record: int
 def heaviest_blocks(records: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """The `count` largest blocks that each column would make, with their share of the column's pairs."""
     texts = [column(name).cast("string").alias(name) for name in columns]
-    blocks = (
+    blocks = materialize(
         records.unpivot([], texts, "block_column", "block_value")
         .where("block_value IS NOT NULL")
         .groupBy("block_column", "block_value")

@@ -43,7 +43,8 @@ class Predicate:
 def fingerprints(records: DataFrame, predicates: Sequence[Predicate], key: str) -> DataFrame:
     """One row per record, `predicate` and `block_key`."""
     names = ", ".join(literal(predicate.name) for predicate in predicates)
-    return _numbered_keys(records, predicates).selectExpr(quoted(key), f"array({names})[_number] predicate", "block_key")
+    keys = _numbered_keys(records, predicates)
+    return keys.selectExpr(quoted(key), f"array({names})[_number] AS predicate", "block_key")
 
 
 def with_block_keys(records: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:

@@ -28,8 +28,8 @@ def blanks_as_null(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def stack_sources(sources: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
-    """All rows of several tables with the same columns, each marked in `tag` with the name of its table."""
-    return union_all(table.withColumn(tag, F.lit(name)) for name, table in sources.items())
+    """All rows of several tables with the same columns, led by a column `tag` with the name of their table."""
+    return union_all(table.select(F.lit(name).alias(tag), "*") for name, table in sources.items())
 
 
 def fill_missing(rows: DataFrame, value: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylink.functions.alignment import jaro_winkler
-from entitylink.functions.columns import column, left, right
+from entitylink.functions.columns import both_sides, column, left, right
+from entitylink.functions.minhash import minhash_bands
 from entitylink.functions.scores import rounded
 from entitylink.functions.similarity import cosine
 from entitylink.operators.assignment import best_partners
@@ -12,7 +13,6 @@ from entitylink.operators.blocking import BLOCK_KEYS, pairs_sharing_key
 from entitylink.operators.skew import lookup
 from entitylink.runtime import materialize, spread
 
-SHINGLE_LENGTH = 3
 # One typo destroys most shingles of a text this short, so such texts get further keys.
 SHORT_TEXT = 12
 ROUNDING_MARGIN = 1e-9
@@ -21,19 +21,13 @@ ROUNDING_MARGIN = 1e-9
 def similar_texts(texts: DataFrame, threshold: float, bands: int = 24, band_width: int = 5) -> DataFrame:
     """Pairs of different values of the column `text` whose Jaro-Winkler `similarity` reaches a high threshold.
 
-    Candidates share a band of their MinHash signatures (Broder 1997), and each is checked, so a pair may be missed
-    but none is wrong. More `bands` miss fewer pairs; a greater `band_width` makes fewer candidates.
+    Candidates share a band of their MinHash signatures, and each is checked, so a pair may be missed but none is
+    wrong. More `bands` miss fewer pairs; a greater `band_width` makes fewer candidates.
     """
-    distinct = materialize(spread(texts.select("text").where("text IS NOT NULL").distinct(), "text"))
-    keyed = _with_signature(distinct, bands * band_width)
-    band_keys = f"transform(sequence(0, {bands - 1}), b -> xxhash64(b, slice(signature, b * {band_width} + 1, {band_width})))"
-    keys = F.array_union(F.expr(band_keys), _deletion_keys(F.col("text"))).alias(BLOCK_KEYS)
-    pairs = pairs_sharing_key(materialize(keyed.select("text", keys)), "text")
-    scored = pairs.select(
-        left("text").alias("text_l"),
-        right("text").alias("text_r"),
-        jaro_winkler(left("text"), right("text")).alias("similarity"),
-    )
+    distinct = spread(texts.select("text").where("text IS NOT NULL").distinct(), "text")
+    keys = F.array_union(minhash_bands(F.col("text"), bands, band_width), _deletion_keys(F.col("text")))
+    pairs = pairs_sharing_key(materialize(distinct.withColumn(BLOCK_KEYS, keys)), "text")
+    scored = pairs.select(*both_sides("text"), jaro_winkler(left("text"), right("text")).alias("similarity"))
     return scored.where(rounded(F.col("similarity")) >= threshold)
 
 
@@ -57,18 +51,8 @@ def nearest_by_cosine(queries: DataFrame, targets: DataFrame, key: str, vector:
         return materialize(vectors.join(keys, "id"))
 
     pairs = pairs_sharing_key(with_leading_terms(queries), "id", with_leading_terms(targets))
-    scored = pairs.select("l.id", "r.id", cosine(left("vector"), right("vector"))).toDF("id_l", "id_r", "score")
-    return best_partners(scored.where(F.col("score") >= threshold - ROUNDING_MARGIN)).drop("match_rank")
-
-
-def _with_signature(texts: DataFrame, length: int) -> DataFrame:
-    """Add `signature`: for each of `length` hash functions, the smallest hash of the text's shingles."""
-    padded = texts.withColumn("padded", F.concat(F.lit("^" * (SHINGLE_LENGTH - 1)), "text"))
-    shingles = F.regexp_extract_all("padded", F.lit(f"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."), F.lit(1))
-    hashed = padded.select("text", F.transform(shingles, lambda shingle: F.hash(shingle)).alias("shingles"))
-    minima = ", ".join(f"min(hash(shingle, {number}))" for number in range(length))
-    exploded = hashed.select("text", F.explode_outer("shingles").alias("shingle"))
-    return exploded.groupBy("text").agg(F.expr(f"array({minima}) AS signature"))
+    scored = pairs.select(*both_sides("id"), cosine(left("vector"), right("vector")).alias("score"))
+    return best_partners(scored).where(F.col("score") >= threshold - ROUNDING_MARGIN).drop("match_rank")
 
 
 def _deletion_keys(text: Column) -> Column:

@@ -60,6 +60,6 @@ class Corpus:
         ]
         joined = records.join(per_record.select(F.col("id").alias(key), *units), key, "left")
         empty = F.create_map().cast("map<bigint,double>")
-        return joined.withColumns(
-            {name: F.when(column(field).isNotNull(), F.coalesce(column(name), empty)) for name, field in vectors.items()}
-        )
+        for name, field in vectors.items():
+            joined = joined.withColumn(name, F.when(column(field).isNotNull(), F.coalesce(column(name), empty)))
+        return joined

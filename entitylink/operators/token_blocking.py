@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitylink.functions.columns import column
+from entitylink.functions.columns import column, computed_once
 from entitylink.functions.similarity import jaccard
 from entitylink.functions.text import tokens
 from entitylink.operators.ordering import top_per_group
@@ -50,7 +50,8 @@ def weighted_pairs(blocks: DataFrame) -> DataFrame:
         co_occurrences(blocks)
         .join(per_record.toDF("id_l", "blocks_l"), "id_l")
         .join(per_record.toDF("id_r", "blocks_r"), "id_r")
-        .selectExpr("id_l", "id_r", "shared_blocks", "shared_blocks / (blocks_l + blocks_r - shared_blocks) block_jaccard")
+        .withColumn("block_jaccard", F.expr("shared_blocks / (blocks_l + blocks_r - shared_blocks)"))
+        .select("id_l", "id_r", "shared_blocks", "block_jaccard")
     )
 
 
@@ -72,4 +73,4 @@ def top_neighbours(pairs: DataFrame, count: int) -> DataFrame:
 def with_term_similarity(pairs: DataFrame, terms: DataFrame) -> DataFrame:
     """Add the Jaccard `similarity` of the two records' full term sets."""
     joined = pairs.join(terms.toDF("id_l", "terms_l"), "id_l").join(terms.toDF("id_r", "terms_r"), "id_r")
-    return joined.select(*pairs.columns, jaccard(F.col("terms_l"), F.col("terms_r")).alias("similarity"))
+    return joined.select(*pairs.columns, computed_once(jaccard(F.col("terms_l"), F.col("terms_r"))).alias("similarity"))

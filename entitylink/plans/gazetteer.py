@@ -14,7 +14,7 @@ from entitylink.operators.copies import FoldedRecords, first_copies
 from entitylink.operators.evaluation import best_thresholds
 from entitylink.operators.skew import lookup
 from entitylink.plans.matcher import Matcher
-from entitylink.runtime import concurrently, materialize
+from entitylink.runtime import concurrently, map_concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +54,9 @@ def search(
     matcher: Matcher, messy: DataFrame, canonical: DataFrame, key: str, threshold: float, count: int = 1
 ) -> DataFrame:
     """`search_prepared` for cleaned records."""
-    steps = [lambda: matcher.prepare(messy, key), lambda: searchable(matcher, canonical, key, count)]
-    messy, canonical = concurrently(messy.sparkSession, lambda step: step(), steps)
+    messy, canonical = concurrently(
+        messy.sparkSession, lambda: matcher.prepare(messy, key), lambda: searchable(matcher, canonical, key, count)
+    )
     return search_prepared(matcher, messy, canonical, key, threshold, count)
 
 
@@ -68,7 +69,7 @@ def match_at_best_threshold(
         folded = FoldedRecords(records, key, matcher.columns)
         return folded, matcher.prepare(folded.profiles, key)
 
-    (folded_messy, lefts), (_, rights) = concurrently(messy.sparkSession, fold, [messy, canonical])
+    (folded_messy, lefts), (_, rights) = map_concurrently(messy.sparkSession, fold, [messy, canonical])
     scored = materialize(matcher.scored_pairs(lefts, key, rights))
     pair_count = pairs_across(F.col("copies_l"), F.col("copies_r"))
     best = best_thresholds(scored.withColumn("pair_count", pair_count), [recall_weight]).first()

@@ -8,11 +8,11 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylink.functions.columns import both_sides, left, quoted, right
+from entitylink.functions.columns import both_sides, computed_once, left, quoted, right
 from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_sharing_key
 from entitylink.operators.classifier import NotEnoughLabels, PairClassifier, training_examples
 from entitylink.operators.copies import COPIES
-from entitylink.operators.features import TEXT, Field, prepare_records
+from entitylink.operators.features import TEXT, Field, prepare_records, with_ceiling_inputs
 from entitylink.operators.predicate_learning import PredicateLearner, Step, candidate_predicates
 from entitylink.operators.predicates import Predicate, comparison_counts, with_block_keys
 from entitylink.operators.rules import Rule, rules_from_sql
@@ -71,27 +71,29 @@ class Matcher:
 
     def score(self) -> Column:
         """The match probability of a candidate pair, at six decimals."""
-        if not self.identical_is_certain:
-            return self.classifier.score()
-        identical = Rule.on(*[field.name for field in self.classifier.fields])
-        return F.when(F.expr(identical.sql), 1.0).otherwise(self.classifier.score())
+        return self._unless_certain(self.classifier.score())
 
-    def scored_pairs(
-        self, first: DataFrame, key: str, second: DataFrame | None = None, only: Column | None = None
-    ) -> DataFrame:
-        """The candidates, or those that meet `only`, as `id_l`, `id_r` and `score`.
+    def scored(self, pairs: DataFrame, key: str) -> DataFrame:
+        """Candidates as `id_l`, `id_r` and `score`. Pairs of folded records also get `copies_l` and `copies_r`."""
+        return _with_ids(pairs, key, self.score())
 
-        Pairs of folded records also have `copies_l` and `copies_r`.
-        """
-        pairs = self.candidates(first, key, second)
-        if only is not None:
-            pairs = pairs.where(only)
-        copies = both_sides(COPIES, "copies") if COPIES in first.columns else []
-        return pairs.select(*both_sides(key, "id"), *copies, self.score().alias("score"))
+    def scored_pairs(self, first: DataFrame, key: str, second: DataFrame | None = None) -> DataFrame:
+        """All candidates, `scored`."""
+        return self.scored(self.candidates(first, key, second), key)
 
     def matches(self, first: DataFrame, key: str, threshold: float, second: DataFrame | None = None) -> DataFrame:
-        """The `scored_pairs` that reach the threshold."""
-        return self.scored_pairs(first, key, second).where(F.col("score") >= threshold)
+        """The `scored_pairs` that reach the threshold.
+
+        Rules admit mostly hopeless pairs, and a ceiling on the score discards those before any edit distance is
+        computed. Learned predicates admit too few of them for that to pay.
+        """
+        score = self.score()
+        if not self.predicates:
+            first = with_ceiling_inputs(first, self.classifier.fields)
+            second = None if second is None else with_ceiling_inputs(second, self.classifier.fields)
+            score = F.when(self._unless_certain(self.classifier.score_ceiling()) >= threshold, score)
+        scored = _with_ids(self.candidates(first, key, second), key, computed_once(score))
+        return scored.where(F.col("score") >= threshold)
 
     @classmethod
     def from_dict(cls, saved: Mapping, corpus: Corpus | None = None) -> "Matcher":
@@ -123,6 +125,10 @@ class Matcher:
             return cls.from_dict(saved)
         return cls.from_dict(saved, Corpus(spark.read.parquet(f"{location}/corpus"), saved["corpus_size"]))
 
+    def _unless_certain(self, score: Column) -> Column:
+        identical = Rule.on(*_names(self.classifier.fields))
+        return F.when(F.expr(identical.sql), 1.0).otherwise(score) if self.identical_is_certain else score
+
 
 def usable_labels(labelled: DataFrame) -> DataFrame:
     """Each labelled pair (`l`, `r`, `label`) once, without those labelled both ways."""
@@ -139,12 +145,12 @@ def train_matcher(
     tables = [table.select(*[quoted(name) for name in _names(fields)]) for table in tables]
     if corpus is None and _names(fields, TEXT):
         corpus = Corpus.of(union_all(tables), *_names(fields, TEXT))
-    steps = [
+    classifier, predicates = concurrently(
+        labels.sparkSession,
         lambda: _learn_score(labels, fields, corpus),
         lambda: _learn_blocking(labels.where("label = 1"), fields, tables),
-    ]
-    classifier, predicates = concurrently(labels.sparkSession, lambda step: step(), steps)
-    return Matcher(classifier, (), (*predicates, _identical(fields)), corpus, identical_is_certain=True)
+    )
+    return Matcher(classifier, (), _covering_identical(predicates, fields), corpus, identical_is_certain=True)
 
 
 def load_or_train(
@@ -177,12 +183,20 @@ def load_or_train(
     return matcher
 
 
+def _with_ids(pairs: DataFrame, key: str, score: Column) -> DataFrame:
+    copies = both_sides(COPIES, "copies") if COPIES in pairs.schema["l"].dataType.names else []
+    return pairs.select(*both_sides(key, "id"), *copies, score.alias("score"))
+
+
 def _names(fields: Sequence[Field], *types: str) -> list[str]:
     return list(dict.fromkeys(field.name for field in fields if not types or field.type in types))
 
 
-def _identical(fields: Sequence[Field]) -> Predicate:
-    return Predicate("identical", tuple((name, "whole") for name in _names(fields)))
+def _covering_identical(predicates: Sequence[Predicate], fields: Sequence[Field]) -> tuple[Predicate, ...]:
+    """Identical records share every key they have, so they need a predicate only if they might have none."""
+    if any(all(function in ("whole", "prefix", "suffix") for _, function in each.parts) for each in predicates):
+        return tuple(predicates)
+    return (*predicates, Predicate("identical", tuple((name, "whole") for name in _names(fields))))
 
 
 def _learn_score(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> PairClassifier:

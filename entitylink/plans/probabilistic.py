@@ -21,7 +21,7 @@ from entitylink.operators.clusters import members_of_profiles
 from entitylink.operators.comparisons import Comparison, with_levels
 from entitylink.operators.components import components_by_level
 from entitylink.operators.copies import COPIES, FoldedRecords, record_pair_count
-from entitylink.operators.fellegi_sunter import LinkageModel, PatternCounts
+from entitylink.operators.fellegi_sunter import Iteration, LinkageModel, PatternCounts, fit_iterations
 from entitylink.operators.frequencies import TermFrequencies
 from entitylink.operators.narrowing import narrowed_rules
 from entitylink.operators.pair_counts import EQUAL, can_count, count_agreements
@@ -77,6 +77,10 @@ class LinkageSettings:
         """The columns in which every admitted pair agrees."""
         return set.intersection(*(set(rule.equal_columns) for rule in self.rules))
 
+    def fit(self, counts: PatternCounts) -> list[Iteration]:
+        """The course of a fit on these counts. The last iteration holds the fitted model."""
+        return list(fit_iterations(counts, self.comparisons, self.convergence, self.max_iterations))
+
 
 @dataclass(frozen=True)
 class FittedLinkage:
@@ -269,8 +273,7 @@ class ProbabilisticLinker:
         return {tuple(levels): int(count) for *levels, count in graded.groupBy(*gammas).agg(pairs).collect()}
 
     def _fit(self, counts: PatternCounts) -> LinkageModel:
-        settings = self.settings
-        self._model = LinkageModel.fit(counts, settings.comparisons, settings.convergence, settings.max_iterations)
+        self._model = self.settings.fit(counts)[-1].model
         return self._model
 
     def _score(self, graded: DataFrame, threshold: float | None = None) -> DataFrame:

@@ -87,7 +87,8 @@ class Deduplication:
     def _inner_pairs(self, labels: DataFrame) -> DataFrame:
         """All scores inside clusters, low ones too. Scoring these few again is cheaper than storing every pair."""
         labelled = materialize(self._profiles.join(labels.toDF(self._key, "_cluster"), self._key))
-        return self._matcher.scored_pairs(labelled, self._key, only=F.expr("l._cluster = r._cluster"))
+        pairs = self._matcher.candidates(labelled, self._key).where("l._cluster = r._cluster")
+        return self._matcher.scored(pairs, self._key)
 
 
 def link(

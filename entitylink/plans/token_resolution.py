@@ -38,7 +38,7 @@ def resolve_by_terms(
 def resolve_progressively(
     terms: DataFrame, budget: int, max_block_size: int = MAX_BLOCK_SIZE, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Compare only the `budget` most promising pairs, best first, and count matches on the way (Simonini et al. 2018)."""
+    """Compare the `budget` most promising pairs, best first, counting matches on the way (Simonini et al. 2018)."""
     weighted = materialize(weighted_pairs(rare_term_blocks(terms, max_block_size)).drop("shared_blocks"))
     taken = with_position(weighted, [F.desc("block_jaccard"), "id_l", "id_r"], "place").where(F.col("place") < budget)
     compared = with_term_similarity(taken, terms).withColumn("is_match", F.col("similarity") >= min_similarity)

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -83,13 +83,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(table, struct)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply `work` to a few independent items at once, so that their Spark jobs share the cluster."""
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [each.result() for each in running]
 
 
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply `work` to each item `concurrently`."""
+    return concurrently(spark, *[partial(work, item) for item in items])
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

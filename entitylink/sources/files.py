@@ -24,7 +24,7 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def read_json(spark: SparkSession, location: str) -> dict:
+def read_json(spark: SparkSession, location: str) -> dict | list:
     """The JSON document in one file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)

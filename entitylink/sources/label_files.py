@@ -7,13 +7,16 @@ A file is `{"match": [entry, ...], "distinct": [entry, ...]}`, and an entry is
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from entitylink.runtime import materialize, small_table, spread
+from entitylink.sources.files import has_match
 from entitylink.sources.tables import replacing
 
 LABELS = {"match": 1, "distinct": 0}
@@ -23,7 +26,9 @@ PAIRS_PER_FILE = 1_000
 def read_documents(spark: SparkSession, location: str, groups: Sequence[str] = ()) -> DataFrame:
     """Each file at a location as one `json_text`, with the `groups` that `write_label_files` split it by."""
     schema = StructType([StructField(name, StringType()) for name in ["value", *groups]])
-    return spark.read.schema(schema).text(location, wholetext=True).withColumnRenamed("value", "json_text")
+    no_folders = groups and not has_match(spark, f"{location}/*=*")
+    files = small_table(spark, [], schema) if no_folders else spark.read.schema(schema).text(location, wholetext=True)
+    return files.withColumnRenamed("value", "json_text")
 
 
 def inline_document(spark: SparkSession, labels: Mapping[str, Sequence]) -> DataFrame:
@@ -36,35 +41,35 @@ def inline_document(spark: SparkSession, labels: Mapping[str, Sequence]) -> Data
 
 
 def parse_documents(documents: DataFrame, record: StructType, strict: bool = True) -> DataFrame:
-    """Replace `json_text` by `entries` and `readable`.
+    """Replace `json_text` by `readable` and the arrays `match` and `distinct`, which hold each entry's records.
 
     A document is unreadable if it is null, cut off or shaped otherwise. With `strict`, a number in a text field of
     `record`, or the reverse, also makes it unreadable; without, such values are converted.
     """
     # The parser stops after the first complete value, so a marker behind the text reveals anything that follows it.
     wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), F.col("json_text"), F.lit(',"complete":true}')))
-    parsed = documents.withColumn("json", wrapped).drop("json_text")
-    loose = StructType([StructField(name, VariantType()) for name in record.names])
-    entry = f"array<struct<__value__: array<struct<{loose.toDDL()}>>>>"
-    lists = {verdict: F.try_variant_get("json", f"$.document.{verdict}", entry) for verdict in LABELS}
-    entries = F.concat(*[_labelled(lists[verdict], label) for verdict, label in LABELS.items()])
-    shaped = parsed.withColumns({"entries": entries, "readable": _is_well_shaped()}).drop("json")
+    parsed = documents.withColumn("json", wrapped)
 
-    def well_typed(side: Column) -> Column:
-        return F.array_min(F.array(*[_has_type(side[field.name], _json_types(field)) for field in record]))
+    def has_declared_types(side: Column) -> Column:
+        return reduce(and_, [_is_null_or(_member(side, field.name), _json_types(field)) for field in record])
 
-    def converted(side: Column) -> Column:
-        values = [side[field.name].try_cast(field.dataType).alias(field.name) for field in record]
-        return F.when(side.isNotNull(), F.struct(*values))
+    def lists_records(entry: Column) -> Column:
+        return _is_list_of_objects(_member(entry, "__value__"), has_declared_types if strict else lambda _: F.lit(True))
 
-    types_fit = F.forall("entries", lambda each: F.forall(each["sides"], well_typed).eqNullSafe(False) == F.lit(False))
-    typed = F.transform("entries", lambda each: each.withField("sides", F.transform(each["sides"], converted)))
-    return shaped.withColumns({"readable": F.col("readable") & types_fit if strict else F.col("readable"), "entries": typed})
+    document = _member(F.col("json"), "document")
+    readable = _member(F.col("json"), "complete").isNotNull() & document.try_cast("map<string,variant>").isNotNull()
+    for verdict in LABELS:
+        readable &= _is_list_of_objects(_member(document, verdict), lists_records)
+    entries = f"array<struct<__value__: array<struct<{record.toDDL()}>>>>"
+    lists = {verdict: _member(document, verdict).try_cast(entries)["__value__"] for verdict in LABELS}
+    return parsed.withColumns({"readable": readable, **lists}).drop("json_text", "json")
 
 
 def labelled_pairs(parsed: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One row per entry of a readable document that lists exactly two records."""
-    entries = parsed.selectExpr(*groups, "inline_outer(IF(readable, entries, NULL))")
+    lists = ", ".join(f"{label}, IF(readable, `{verdict}`, NULL)" for verdict, label in LABELS.items())
+    by_label = parsed.selectExpr(*groups, f"stack({len(LABELS)}, {lists}) AS (label, entries)")
+    entries = by_label.withColumn("sides", F.explode("entries"))
     complete = entries.where("size(sides) = 2 AND get(sides, 0) IS NOT NULL AND get(sides, 1) IS NOT NULL")
     return complete.selectExpr(*groups, "sides[0] AS l", "sides[1] AS r", "label")
 
@@ -87,33 +92,20 @@ def write_label_files(pairs: DataFrame, location: str, groups: Sequence[str] = (
     replacing(texts, location).option("maxRecordsPerFile", 1).partitionBy(*groups).text(location)
 
 
-def _labelled(entries: Column, label: int) -> Column:
-    listed = F.transform(entries, lambda each: F.struct(each["__value__"].alias("sides"), F.lit(label).alias("label")))
-    return F.coalesce(listed, F.array())
-
-
-def _json_types(field: StructField) -> str:
-    return "STRING" if isinstance(field.dataType, StringType) else "BIGINT|DECIMAL|DOUBLE"
+def _member(value: Column, name: str) -> Column:
+    return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
-def _has_type(value: Column, types: str) -> Column:
-    """Whether a JSON value is absent, null or of one of the types, given as alternatives of a pattern."""
-    return value.isNull() | F.schema_of_variant(value).rlike(f"^(VOID|{types})")
+def _json_types(field: StructField) -> Sequence[str]:
+    return ["STRING"] if isinstance(field.dataType, StringType) else ["BIGINT", "DECIMAL", "DOUBLE"]
 
 
-def _is_list_of_objects(value: Column, test=None) -> Column:
-    def fits(element: Column) -> Column:
-        return _has_type(element, "OBJECT") & test(element) if test else _has_type(element, "OBJECT")
+def _is_null_or(value: Column, types: Sequence[str]) -> Column:
+    """Whether a JSON value is absent, null or of one of the types."""
+    return F.coalesce(F.schema_of_variant(value).rlike(f"^({'|'.join(['VOID', *types])})"), F.lit(True))
 
-    return F.coalesce(F.forall(value.try_cast("array<variant>"), fits), value.isNull() | F.is_variant_null(value))
 
-
-def _is_well_shaped() -> Column:
-    def lists_records(entry: Column) -> Column:
-        return _is_list_of_objects(F.try_variant_get(entry, "$.__value__", "variant"))
-
-    shaped = F.try_variant_get("json", "$.complete", "boolean").isNotNull()
-    shaped &= F.try_variant_get("json", "$.document", "map<string,variant>").isNotNull()
-    for verdict in LABELS:
-        shaped &= _is_list_of_objects(F.try_variant_get("json", f"$.document.{verdict}", "variant"), lists_records)
-    return shaped
+def _is_list_of_objects(value: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether a JSON value is absent, null, or a list of nulls and of objects that pass the test."""
+    all_fit = F.forall(value.try_cast("array<variant>"), lambda each: _is_null_or(each, ["OBJECT"]) & test(each))
+    return F.coalesce(all_fit, _is_null_or(value, []))

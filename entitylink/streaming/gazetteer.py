@@ -1,109 +1,119 @@
 """Matching arriving records against a gazetteer that is fixed, or that grows by what fails to match."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
 from entitylink.operators.copies import first_copies
-from entitylink.plans.gazetteer import block_index, reachable, search_prepared, searchable
+from entitylink.plans.gazetteer import block_index, reachable, search_prepared
 from entitylink.plans.matcher import Matcher
 from entitylink.runtime import materialize
 from entitylink.sources.table_set import Change, TableSet, append, replace
 from entitylink.streaming.runner import unseen
 
-Clean = Callable[[DataFrame], DataFrame]
+CANONICAL, BLOCK_INDEX, OUTCOMES, COUNTS = "canonical", "block_index", "outcomes", "counts"
+_ID = "_id"
 
 
+def set_up_gazetteer(tables: TableSet, matcher: Matcher, canonical: DataFrame, key: str) -> None:
+    """Store the matcher with its token weights, the prepared canonical records and their block index.
+
+    The searches below use only what is stored, so a record scores the same whenever it arrives.
+    """
+    matcher.save(tables.spark, tables.location)
+    prepared = matcher.prepare(_identified(canonical, key, matcher, promoted=False), _ID)
+    tables.commit(_additions(prepared, matcher, delivery=None))
+
+
+@dataclass(frozen=True)
 class GazetteerSearch:
     """Appends each arriving record's best match to the table `outcomes`, once.
 
-    The first run stores the matcher with its token weights, the prepared gazetteer as `canonical`, and its
-    `block_index`. Later runs use those, so a record scores the same whenever it arrives.
-
-    `outcomes` has the record's key, and `match` and `score`, which are null without a match. `match` is a struct of
-    `promoted`, 0 for an original canonical record, and that record's `key`.
+    An outcome has the record's key, and `match` and `score`, which are null without a match. `match` is a struct of
+    the canonical record's `key` and whether it is a `promoted` arrival.
     """
 
-    def __init__(
-        self, tables: TableSet, matcher: Matcher, canonical: DataFrame, key: str, clean: Clean, threshold: float
-    ):
-        self.tables = tables
-        self._matcher = matcher if "canonical" not in tables else Matcher.load(tables.spark, tables.location)
-        self._key = key
-        self._clean = clean
-        self._threshold = threshold
-        if "canonical" not in tables:
-            matcher.save(tables.spark, tables.location)
-            prepared = searchable(matcher, self._identified(canonical, promoted=0), "_id")
-            tables.commit(self._additions(prepared, delivery=None))
+    tables: TableSet
+    key: str
+    clean: Callable[[DataFrame], DataFrame]
+    threshold: float
 
     def absorb(self, rows: DataFrame) -> None:
         """Match the records that have no outcome yet."""
-        arrivals = self._arrivals(rows)
-        self.tables.commit({"outcomes": append(self._outcomes(arrivals, self.tables.read("block_index")))})
+        self.tables.commit({OUTCOMES: append(self._outcomes(self._arrivals(rows), self.tables.read(BLOCK_INDEX)))})
 
-    def _identified(self, records: DataFrame, promoted: int, *kept: Column) -> DataFrame:
-        identity = F.struct(F.lit(promoted).alias("promoted"), column(self._key).alias("key")).alias("_id")
-        return records.select(identity, *map(quoted, self._matcher.columns), *kept)
+    @cached_property
+    def _matcher(self) -> Matcher:
+        return Matcher.load(self.tables.spark, self.tables.location)
 
     def _arrivals(self, rows: DataFrame, *kept: Column) -> DataFrame:
-        cleaned = self._clean(unseen(rows, self._key, self.tables, "outcomes"))
-        return self._matcher.prepare(materialize(self._identified(cleaned, 1, *kept)), "_id")
+        cleaned = self.clean(unseen(rows, self.key, self.tables, OUTCOMES))
+        records = _identified(cleaned, self.key, self._matcher, *kept, promoted=True)
+        return self._matcher.prepare(materialize(records), _ID)
 
     def _outcomes(self, arrivals: DataFrame, index: DataFrame, *kept: Column) -> DataFrame:
-        canonical = reachable(self.tables.read("canonical"), index, arrivals, "_id")
-        best = search_prepared(self._matcher, arrivals, canonical, "_id", self._threshold)
-        matched = arrivals.join(best.selectExpr("id_l AS _id", "id_r AS match", "score"), "_id", "left")
-        return matched.select(F.col("_id.key").alias(self._key), *kept, "match", "score")
-
-    def _additions(self, prepared: DataFrame, delivery: int | None) -> dict[str, Change]:
-        index = block_index(prepared, "_id").withColumn("added_in", F.lit(delivery).cast("bigint"))
-        return {"canonical": append(prepared), "block_index": append(index)}
+        canonical = reachable(self.tables.read(CANONICAL), index, arrivals, _ID)
+        best = search_prepared(self._matcher, arrivals, canonical, _ID, self.threshold)
+        matched = arrivals.join(best.selectExpr(f"id_l AS {_ID}", "id_r AS match", "score"), _ID, "left")
+        return matched.select(F.col(f"{_ID}.key").alias(self.key), *kept, "match", "score")
 
 
+@dataclass(frozen=True)
 class CountedGazetteerSearch(GazetteerSearch):
-    """Also keeps `counts`: `matched_count` and `unmatched_count` per value of the cleaned column `group`."""
+    """Also keeps the table `counts`: `matched_count` and `unmatched_count` per value of the cleaned column `group`."""
 
-    def __init__(self, *search_arguments, group: str):
-        super().__init__(*search_arguments)
-        self._group = group
+    group: str
 
     def absorb(self, rows: DataFrame) -> None:
         """Match the new records and add them to the counts of their groups, however old those are."""
-        group = column(self._group)
-        outcomes = materialize(self._outcomes(self._arrivals(rows, group), self.tables.read("block_index"), group))
-        counts = outcomes.select(group, F.expr("bigint(match IS NOT NULL)"), F.expr("bigint(match IS NULL)"))
-        counts = counts.toDF(self._group, "matched_count", "unmatched_count")
-        if "counts" in self.tables:
-            counts = counts.unionByName(self.tables.read("counts"))
-        totals = counts.groupBy(group).agg(*[F.sum(name).alias(name) for name in ("matched_count", "unmatched_count")])
-        self.tables.commit({"outcomes": append(outcomes), "counts": replace(totals)})
+        group = column(self.group)
+        outcomes = materialize(self._outcomes(self._arrivals(rows, group), self.tables.read(BLOCK_INDEX), group))
+        tests = {"matched_count": F.isnotnull("match"), "unmatched_count": F.isnull("match")}
+        counts = outcomes.select(group, *[test.cast("bigint").alias(name) for name, test in tests.items()])
+        if COUNTS in self.tables:
+            counts = counts.unionByName(self.tables.read(COUNTS))
+        totals = counts.groupBy(group).agg(*[F.sum(name).alias(name) for name in tests])
+        self.tables.commit({OUTCOMES: append(outcomes), COUNTS: replace(totals)})
 
 
+@dataclass(frozen=True)
 class GrowingGazetteer(GazetteerSearch):
-    """Adds unmatched records to the gazetteer, where later deliveries can find them, with `promoted` 1.
+    """Promotes unmatched records to the gazetteer, where later deliveries can find them.
 
     The whole-number column `delivery` orders the deliveries. Records see the gazetteer as it was when their
     delivery began, even if the delivery is split over micro-batches or shares one with others.
     """
 
-    def __init__(self, *search_arguments, delivery: str):
-        super().__init__(*search_arguments)
-        self._delivery = delivery
+    delivery: str
 
     def absorb(self, rows: DataFrame) -> None:
         """Match delivery by delivery. The outcomes and additions of each take effect together."""
-        delivery = column(self._delivery)
+        delivery = column(self.delivery)
         arrivals = self._arrivals(rows, delivery)
         numbers = sorted(number for (number,) in arrivals.select(delivery).distinct().collect())
-        # An empty batch still passes once, so that the tables exist afterwards.
+        # An empty batch still passes once, so that the table of outcomes exists afterwards.
         for number in numbers or [0]:
             delivered = arrivals.where(delivery == number)
-            index = self.tables.read("block_index").where(f"added_in IS NULL OR added_in < {number}")
+            index = self.tables.read(BLOCK_INDEX).where(f"added_in IS NULL OR added_in < {number}")
             outcomes = materialize(self._outcomes(delivered, index, delivery))
-            unmatched = outcomes.where("match IS NULL").select(column(self._key).alias("_unmatched"))
-            promoted = delivered.join(unmatched, F.expr("_id.key = _unmatched"), "left_semi").drop(self._delivery)
-            additions = self._additions(materialize(first_copies(promoted, "_id", self._matcher.columns, 1)), number)
-            self.tables.commit({"outcomes": append(outcomes), **additions})
+            unmatched = outcomes.where("match IS NULL").select(column(self.key).alias("_unmatched"))
+            promoted = delivered.join(unmatched, F.expr(f"{_ID}.key = _unmatched"), "left_semi").drop(self.delivery)
+            additions = _additions(materialize(promoted), self._matcher, number)
+            self.tables.commit({OUTCOMES: append(outcomes), **additions})
+
+
+def _identified(records: DataFrame, key: str, matcher: Matcher, *kept: Column, promoted: bool) -> DataFrame:
+    """Records under an id that keeps the two sources apart and puts original canonical records first in a tie."""
+    identity = F.struct(F.lit(promoted).alias("promoted"), column(key).alias("key"))
+    return records.select(identity.alias(_ID), *map(quoted, matcher.columns), *kept)
+
+
+def _additions(prepared: DataFrame, matcher: Matcher, delivery: int | None) -> dict[str, Change]:
+    """All records join the gazetteer, but of identical ones only the first is indexed, as it wins every tie."""
+    index = block_index(first_copies(prepared, _ID, matcher.columns, 1), _ID)
+    dated = index.withColumn("added_in", F.lit(delivery).cast("bigint"))
+    return {CANONICAL: append(prepared), BLOCK_INDEX: append(dated)}

@@ -177,8 +177,9 @@ def average_linkage(nodes, scores, floor):
     groups = {node: [node] for node in nodes}
     totals = {pair: scores.get(pair, 0) for pair in combinations(sorted(nodes), 2)}
     while totals:
-        minus_mean, low, high = min((-Fraction(t, len(groups[a]) * len(groups[b])), a, b) for (a, b), t in totals.items())
-        if -minus_mean < floor:
+        means = {(a, b): Fraction(total, len(groups[a]) * len(groups[b])) for (a, b), total in totals.items()}
+        low, high = min(means, key=lambda pair: (-means[pair], pair))
+        if means[low, high] < floor:
             break
         groups[low] += groups.pop(high)
         del totals[low, high]
@@ -233,7 +234,8 @@ class FellegiSunter:
         self.share = 0.3
         self.m = [[(1 + 8 * g) / sum(1 + 8 * h for h in range(n)) for g in range(n)] for n in levels]
         self.u = [column[::-1] for column in self.m]
-        for _ in range(iterations):
+        self.history = [(self.share, self._log_likelihood(patterns), None)]
+        for _ in range(iterations if patterns else 0):
             before = self._flat()
             matches = {g: count * probability(self.weight(g)) for g, count in patterns.items()}
             others = {g: count * probability(-self.weight(g)) for g, count in patterns.items()}
@@ -243,7 +245,9 @@ class FellegiSunter:
                     observed = sum(value for g, value in mass.items() if g[k] >= 0)
                     for v, old in enumerate(column):
                         column[v] = self._estimate(sum(value for g, value in mass.items() if g[k] == v), observed, old)
-            if max(abs(a - b) for a, b in zip(before, self._flat())) < convergence:
+            change = max(abs(a - b) for a, b in zip(before, self._flat()))
+            self.history.append((self.share, self._log_likelihood(patterns), change))
+            if change < convergence:
                 break
 
     def terms(self, pattern):
@@ -253,6 +257,13 @@ class FellegiSunter:
     def weight(self, pattern):
         return sum(self.terms(pattern))
 
+    def _log_likelihood(self, patterns):
+        def chance(table, pattern):
+            return math.prod(column[g] for column, g in zip(table, pattern) if g >= 0)
+
+        mixed = {g: self.share * chance(self.m, g) + (1 - self.share) * chance(self.u, g) for g in patterns}
+        return math.fsum(count * math.log(mixed[g]) for g, count in patterns.items())
+
     def _flat(self):
         return [self.share, *sum(self.m + self.u, [])]
 

@@ -26,7 +26,7 @@ def label_entries(text):
     for label, name in enumerate(("distinct", "match")):
         for entry in checked(document.get(name), list) or []:
             sides = [checked(side, dict) for side in checked((checked(entry, dict) or {}).get("__value__"), list) or []]
-            values = [checked((side or {}).get(field), *types) for side in sides for field, types in LABEL_FIELDS.items()]
+            values = [checked((side or {}).get(key), *types) for side in sides for key, types in LABEL_FIELDS.items()]
             if len(sides) == 2 and None not in sides:
                 yield label, *(float(value) if type(value) is int else value for value in values)
 

@@ -39,17 +39,17 @@ class Products:
     def __init__(self, folder):
         self.raw_offers = {row.offer_no: row for row in b.read(folder, "offers")}
         self.raw_products = {row.product_no: row for row in b.read(folder, "catalog_products")}
-        self.offers, self.products = (
-            {number: self._cleaned(row) for number, row in rows.items()} for rows in (self.raw_offers, self.raw_products)
-        )
+        self.offers = {number: self._cleaned(row) for number, row in self.raw_offers.items()}
+        self.products = {number: self._cleaned(row) for number, row in self.raw_products.items()}
         records = [*self.offers.values(), *self.products.values()]
         corpus = [row.description for row in records if row.description]
         texts = Counter(word for text in corpus for word in set(b.tokens(text)))
+
+        def weights(text):
+            return {w: n * math.log(1 + len(corpus) / (texts[w] or 1)) for w, n in Counter(b.tokens(text)).items()}
+
         for row in records:
-            row.title_weights, row.description_weights = (
-                {word: n * math.log(1 + len(corpus) / (texts[word] or 1)) for word, n in Counter(b.tokens(text)).items()}
-                for text in (row.title, row.description)
-            )
+            row.title_weights, row.description_weights = weights(row.title), weights(row.description)
 
     @staticmethod
     def _cleaned(row):
@@ -93,7 +93,8 @@ class Products:
 
     def gazetteer_evaluation(self):
         true = {row[:2] for row in self.known_product_links()}
-        found = {(n, p) for n, _, p, _ in self.search_catalog() if self.offers[n].unique_id and self.products[p].unique_id}
+        matches = [(offer, product) for offer, _, product, _ in self.search_catalog()]
+        found = {(n, p) for n, p in matches if self.offers[n].unique_id and self.products[p].unique_id}
         hits = len(found & true)
         ratios = b.ratio(hits, len(found)), b.ratio(hits, len(true))
         return [(len(found), len(true), hits, len(found - true), len(true - found), *ratios)]

@@ -12,7 +12,8 @@ COMPARISONS = {"title": 3, "venue": 2}
 
 
 def words(paper):
-    return {word for text in (paper.venue, paper.pub_year, paper.title, paper.authors) for word in b.tokens(b.clean(text))}
+    texts = paper.venue, paper.pub_year, paper.title, paper.authors
+    return {word for text in texts for word in b.tokens(b.clean(text))}
 
 
 def rare_blocks(word_sets):

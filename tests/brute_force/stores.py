@@ -15,7 +15,7 @@ COMPARISONS = {"store_name": 4, "address": 2, "zip_code": 2}
 
 
 def features(x, y):
-    similarities = [b.edit_similarity(getattr(x, name), getattr(y, name)) for name in ("store_name", "address", "phone")]
+    similarities = map(b.edit_similarity, (x.store_name, x.address, x.phone), (y.store_name, y.address, y.phone))
     zips, phones = (x.zip_code, y.zip_code), (x.phone, y.phone)
     return (*similarities, int(None not in zips and x.zip_code == y.zip_code), int(None in zips), int(None in phones))
 
@@ -45,9 +45,8 @@ class Stores:
         self.rows, self.registry_rows = b.read(folder, "stores"), b.read(folder, "registry_stores")
         self.labels = b.read(folder, "store_labels")
         self.raw, self.raw_registry = self._latest(self.rows), self._latest(self.registry_rows)
-        self.records, self.registry = (
-            {id_: b.changed(row, b.clean, FIELDS) for id_, row in rows.items()} for rows in (self.raw, self.raw_registry)
-        )
+        self.records = {id_: b.changed(row, b.clean, FIELDS) for id_, row in self.raw.items()}
+        self.registry = {id_: b.changed(row, b.clean, FIELDS) for id_, row in self.raw_registry.items()}
 
     @staticmethod
     def _latest(rows):
@@ -143,7 +142,8 @@ class Stores:
     def predicate_coverage(self):
         matches, covered, costs = self._coverage()
         for name, pairs in covered.items():
-            yield name, len(pairs & matches), len(pairs - matches), b.ratio(len(pairs & matches), len(matches)), costs[name]
+            kept = len(pairs & matches)
+            yield name, kept, len(pairs - matches), b.ratio(kept, len(matches)), costs[name]
 
     def learn_blocking_predicates(self):
         matches, covered, costs = self._coverage()
@@ -179,7 +179,8 @@ class Stores:
 
     def link_many_to_one(self):
         best = {x: link for x, *link in b.greedy_links(self.link_many_to_many(), both_sides=False)}
-        return [(row.row_no, row.unique_id, row.store_name, *best.get(row.unique_id, (None, None))) for row in self.rows]
+        for row in self.rows:
+            yield row.row_no, row.unique_id, row.store_name, *best.get(row.unique_id, (None, None))
 
     def link_one_to_one(self):
         return b.greedy_links(self.link_many_to_many(), both_sides=True)
@@ -228,6 +229,9 @@ class Stores:
         for name, ms, us in zip(COMPARISONS, model.m, model.u):
             yield from ((name, g, m, u, math.log2(m / u), model.share) for g, (m, u) in enumerate(zip(ms, us)))
 
+    def store_linkage_convergence(self):
+        return [(number, *step) for number, step in enumerate(self.linkage.model.history)]
+
     def compare_dedupe_methods(self):
         first = {(p.a, p.b): p.p for p in self.linkage.above(0.5)}
         second = {pair: value for pair, value in self.scores.items() if value >= 0.5}

@@ -47,7 +47,8 @@ def _odd_rows() -> dict[str, list[tuple]]:
     papers += [(None, None, None, None), ("", "2001", "Editorial", None)] * 2
     films = [("Film", text, "Odd Director") for text in [*ODD_TEXTS, *["Untitled"] * 25, "Untitled 2", None]]
     films += [("", "Untitled", ""), (None, "Untitled", None)] * 2
-    verdicts = [(0, 1, 1.0), (1, 0, 0.0), (2, 2, 1.0), (12, 13, 0.5), (3, -5, 1.0), (4, 5, None), (4, 6, 1.5), (12, 60, 1.0)]
+    verdicts = [(0, 1, 1.0), (1, 0, 0.0), (2, 2, 1.0), (12, 13, 0.5), (3, -5, 1.0), (4, 5, None), (4, 6, 1.5)]
+    verdicts += [(12, 60, 1.0)]
     lines = [(None,) * 8, ("",) * 8, ("null",) * 8, ("1", "2", "x", "3", "d", "2.5", None, " US")] * 2
     return {
         **_store_rows(),
@@ -74,7 +75,10 @@ def _store_rows() -> dict[str, list[tuple]]:
     judgements += [("dedupe", 13, 12, "match"), ("dedupe", 12, 13, "match"), ("dedupe", 1, 0, "match")]
     judgements += [("dedupe", 14, 14, "match"), ("dedupe", 15, -7, "match"), ("dedupe", 16, 17, None)]
     judgements += [("link", 12, 12, "match"), ("link", 12, 900, "match"), ("a/b=c", 0, 1, "match"), ("", 0, 1, "match")]
-    labels = [(task, FIRST_ID + a, FIRST_ID + b, verdict, shown[a], shown[b % 50]) for task, a, b, verdict in judgements]
+    labels = [
+        (task, FIRST_ID + a, FIRST_ID + b, verdict, shown[a], shown[b % len(shown)])
+        for task, a, b, verdict in judgements
+    ]
     return {
         "stores": _numbered(_numbered(listings) + resent) + late_and_older,
         "registry_stores": _numbered(_numbered(listings[::2])),

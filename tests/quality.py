@@ -12,7 +12,8 @@ from tests.brute_force.titles import Titles
 
 
 def _assert_separates(labels, together, at_least, at_most):
-    kept, confused = ([together(*pair) for pair, is_match in labels.items() if is_match == kind] for kind in (True, False))
+    kept = [together(*pair) for pair, is_match in labels.items() if is_match]
+    confused = [together(*pair) for pair, is_match in labels.items() if not is_match]
     print(f"together: {sum(kept) / len(kept):.3f} of matches, {sum(confused) / len(confused):.3f} of the others")
     assert sum(kept) >= at_least * len(kept)
     assert sum(confused) <= at_most * len(confused)
@@ -41,7 +42,8 @@ def supervised_dedupe_stores(rows, stores: Stores):
     assert len(outcomes) == len(listed)
     assert min(Counter(cluster for _, cluster, _ in outcomes).values()) >= 2
     assert all(0 <= confidence == round(confidence, 2) <= 1 for _, _, confidence in outcomes)
-    assert Counter(row[:6] for row in rows) == Counter(tuple(vars(r).values()) for r in stores.rows if r.unique_id in listed)
+    raw_rows = [tuple(vars(row).values()) for row in stores.rows if row.unique_id in listed]
+    assert Counter(row[:6] for row in rows) == Counter(raw_rows)
 
 
 def supervised_link_stores(rows, stores: Stores):
@@ -72,7 +74,8 @@ def supervised_dedupe_publications(rows, publications: Publications):
     _assert_separates({row[:2]: row[3] for row in publications.publication_label_scores()}, together, 0.70, 0.15)
     cleaned = {id_: b.changed(row, b.clean, ["venue", "title"]) for id_, row in publications.papers.items()}
     assert all(together(*pair) for pair in b.blocked(cleaned, [["venue", "title"]]))
-    assert Counter(row[:5] for row in rows) == Counter(tuple(vars(row).values()) for row in publications.stored.values())
+    raw_rows = [tuple(vars(row).values()) for row in publications.stored.values()]
+    assert Counter(row[:5] for row in rows) == Counter(raw_rows)
     for members in _numbered_sets(rows):
         assert all(0 <= row.confidence_score == round(row.confidence_score, 2) <= (len(members) > 1) for row in members)
 
@@ -100,7 +103,8 @@ def gazetteer_match_offers(rows, products: Products):
 
 
 def cross_validate_offer_matcher(rows, products: Products):
-    codes = {(n, p): (products.offers[n].unique_id, products.products[p].unique_id) for n, p, *_ in products.offer_pair_features()}
+    pairs = [row[:2] for row in products.offer_pair_features()]
+    codes = {(n, p): (products.offers[n].unique_id, products.products[p].unique_id) for n, p in pairs}
     assert sorted(row[:3] for row in rows) == sorted((*pair, x == y) for pair, (x, y) in codes.items() if x and y)
     folds = {(row.offer_no, row.fold) for row in rows}
     assert len(folds) == len(dict(folds))
@@ -130,7 +134,8 @@ def clerical_label_sample(rows, titles: Titles):
     director = {id_: titles.records[id_].director for row in rows for id_ in row[:2]}
     assert len(director) == min(300, len(titles.records))
     pairs = combinations(sorted(director), 2)
-    assert sorted(rows) == sorted((y, x, float(director[x] is not None and director[x] == director[y])) for x, y in pairs)
+    same = {(y, x): director[x] is not None and director[x] == director[y] for x, y in pairs}
+    assert sorted(rows) == sorted((*pair, float(score)) for pair, score in same.items())
     first_half = sorted(titles.records)[: len(titles.records) // 2]
     assert 0.35 <= len(director.keys() & first_half) / len(director) <= 0.65
 
@@ -172,6 +177,14 @@ def approx_field_profile(rows, files: Files):
         assert len(set(heavy)) == len(heavy) and all(counts[value] >= 0.01 * present for value in heavy)
 
 
+def partition_by_column(rows, files: Files):
+    counts = Counter(line.stock_code for line in files.lines)
+    assert sorted(row.partition_no for row in rows) == list(range(8))
+    assert sum(row.row_count for row in rows) == counts.total()
+    assert sum(row.value_count for row in rows) == len(counts)
+    assert max(row.top_value_rows for row in rows) == max(counts.values())
+
+
 def run_linkage_request(rows, stores: Stores):
     assert {row.algo_name: (row.status, row.rows_written) for row in rows} == {
         "Probabilistic record linkage": ("SUCCEEDED", len(stores.probabilistic_dedupe_stores())),

@@ -28,7 +28,8 @@ def test_cleaning_and_tokens(spark):
     text = F.col("text")
     table = small_table(spark, [(each,) for each in [*texts, None]], "text string")
     expected = [(each, basics.clean(each), basics.clean_product(each), basics.tokens(each)) for each in texts]
-    assert_same_rows(table.select(text, clean_text(text), clean_product_text(text), tokens(text)), [*expected, (None,) * 4])
+    actual = table.select(text, clean_text(text), clean_product_text(text), tokens(text))
+    assert_same_rows(actual, [*expected, (None,) * 4])
 
 
 def test_block_keys(spark):

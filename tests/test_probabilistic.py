@@ -25,7 +25,8 @@ def people(seed):
     rng, rows = random.Random(seed), {}
     for key in range(150):
         person = rng.randrange(30)
-        truth = ["common" if person < 10 else f"name{person}"] + [f"{person % n}value{person % n}" for n in (2, 7, 11, 30)]
+        name = "common" if person < 10 else f"name{person}"
+        truth = [name, *[f"{person % n}value{person % n}" for n in (2, 7, 11, 30)]]
         values = [rng.choices([value, None, value + "x"], [8, 1, 1])[0] for value in truth]
         rows[key] = SimpleNamespace(key=key, **dict(zip(COLUMNS, values)))
     return rows

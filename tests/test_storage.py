@@ -14,7 +14,7 @@ from entitylink.operators.features import Field
 from entitylink.operators.predicates import Predicate
 from entitylink.plans import matcher as matchers
 from entitylink.plans.gazetteer_merge import load_into_database, merge_in_database
-from entitylink.plans.labelling import LabellingSession, console_annotator
+from entitylink.plans.labelling import LabellingSession, console_annotator, first_guess
 from entitylink.plans.matcher import Matcher
 from entitylink.runtime import materialize, shared_folder, small_table
 from entitylink.sources import table_set
@@ -26,7 +26,8 @@ from entitylink.sources.tables import partition_by_hash, read_written_csv, write
 from tests.brute_force.files import Files
 from tests.comparing import assert_same_rows, rows_of
 
-BY_NAME = Matcher(PairClassifier((Field("name"),), -8, {"name_sim": 12}), predicates=(Predicate.of("p", "name", "prefix"),))
+NAME_PREFIX = Predicate.of("p", "name", "prefix")
+BY_NAME = Matcher(PairClassifier((Field("name"),), -8, {"name_sim": 12}), predicates=(NAME_PREFIX,))
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
@@ -81,8 +82,9 @@ def test_table_set_applies_changes_in_order_and_compacts(spark, tmp_path, monkey
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.commit({"a": append(spark.range(2))})
+    failing = spark.range(1).selectExpr("int(raise_error('stop')) AS x")
     with pytest.raises((PySparkException, Py4JJavaError), match="stop"):
-        tables.commit({"a": append(spark.range(5)), "b": append(spark.range(1).selectExpr("int(raise_error('stop')) x"))})
+        tables.commit({"a": append(spark.range(5)), "b": append(failing)})
     for view in (tables, TableSet(spark, str(tmp_path))):
         assert view.read("a").count() == 2 and "b" not in view
 
@@ -118,15 +120,15 @@ def test_a_second_run_skips_training_and_gives_the_same_rows(spark, odd_dir, tmp
 def test_a_later_labelling_session_goes_on_where_the_first_stopped(spark, tmp_path):
     pairs = [(n, 100 + n, ("abcdefghij",), ("abcdefghij"[:n].ljust(10, "x"),)) for n in range(11)]
     pool = small_table(spark, pairs, "id_l int, id_r int, l struct<name: string>, r struct<name: string>")
-    prompts = []
+    fields, prompts = [Field("name")], []
 
     def answer(prompt):
         prompts.append(prompt)
         return "y" if "xxxx" not in prompt else "n"
 
     for _ in range(2):
-        session = LabellingSession(pool, BY_NAME, str(tmp_path))
+        session = LabellingSession(pool, fields, str(tmp_path))
         session.step(console_annotator(["name"], answer), questions=3)
     assert "abcdefgxxx" in prompts[0]
     assert len(set(prompts)) == session.answers.count() == 6
-    assert Matcher.load(spark, str(tmp_path)).classifier == session.matcher.classifier != BY_NAME.classifier
+    assert LabellingSession(pool, fields, str(tmp_path)).classifier == session.classifier != first_guess(fields)
