@@ -9,7 +9,7 @@ from entitylink.operators.components import connected_components
 from entitylink.operators.copies import FoldedRecords
 from entitylink.operators.ordering import top_per_group, with_group_position
 from entitylink.operators.skew import lookup
-from entitylink.runtime import materialize, union_all
+from entitylink.runtime import materialize, stored, union_all
 
 MANY_TO_MANY, MANY_TO_ONE, ONE_TO_ONE = CONSTRAINTS = ("many-to-many", "many-to-one", "one-to-one")
 _LINK = ["id_l", "id_r", "score"]
@@ -49,7 +49,7 @@ def one_to_one(links: DataFrame, max_edges: int = MAX_COMPONENT_EDGES) -> DataFr
         kept.append(winners)
         remaining = large
         for side in ("id_l", "id_r"):
-            remaining = materialize(lookup(remaining, winners.select(side), [side], "left_anti").select(*_LINK))
+            remaining = stored(lookup(remaining, winners.select(side), [side], "left_anti").select(*_LINK))
 
 
 def one_to_one_contenders(profile_links: DataFrame, first: FoldedRecords, second: FoldedRecords) -> DataFrame:

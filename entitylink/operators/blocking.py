@@ -46,15 +46,15 @@ def pairs_sharing_key(first: DataFrame, key: str, second: DataFrame | None = Non
     """Each pair whose `BLOCK_KEYS` arrays have an element in common, once. The arrays must hold no repeats."""
 
     def entries(records: DataFrame, side: str) -> DataFrame:
-        keyed = records.selectExpr(f"struct(*) AS {side}")
-        keyed = keyed.selectExpr(side, f"posexplode({side}.{BLOCK_KEYS}) AS (place_{side}, key_{side})")
-        return keyed.withColumn(BLOCK, F.xxhash64(f"key_{side}"))
+        record = F.struct("*").dropFields(BLOCK_KEYS).alias(side)
+        keyed = records.select(record, F.sort_array(BLOCK_KEYS).alias("keys")).selectExpr("*", "posexplode(keys)")
+        earlier = f"slice(keys, 1, pos) AS earlier_{side}"
+        return keyed.selectExpr(side, f"col AS key_{side}", earlier, f"xxhash64(col) AS {BLOCK}")
 
-    lefts = entries(first, "l").withColumn("earlier_keys", F.expr(f"slice(l.{BLOCK_KEYS}, 1, place_l)"))
-    pairs = join_blocks(lefts, entries(first if second is None else second, "r"), mirrored=second is None)
+    pairs = join_blocks(entries(first, "l"), entries(first if second is None else second, "r"), second is None)
     if second is None:
         pairs = pairs.where(_in_order(first, key))
-    return pairs.where(f"key_l = key_r AND NOT arrays_overlap(earlier_keys, r.{BLOCK_KEYS})").select("l", "r")
+    return pairs.where("key_l = key_r AND NOT arrays_overlap(earlier_l, earlier_r)").select("l", "r")
 
 
 def pairs_from_ids(ids: DataFrame, first: DataFrame, key: str, second: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from entitylink.functions.scores import MILLION, millionths, pairs_across, pairs
 from entitylink.operators.component_tasks import COMPONENT, MAX_COMPONENT_EDGES, solve_small_components
 from entitylink.operators.components import connected_components
 from entitylink.operators.skew import lookup
-from entitylink.runtime import materialize
+from entitylink.runtime import materialize, stored
 
 _EDGE_COLUMNS = ["id_l", "id_r", "copies_l", "copies_r", "total"]
 
@@ -48,8 +48,8 @@ def average_linkage(
         if large is None:
             return _renamed(groups, renames)
         merges = materialize(_certain_merges(large.where(is_strong)))
-        groups = materialize(_renamed(groups, renames.unionByName(merges.drop("merged_size"))))
-        edges = materialize(_contract(large, merges))
+        groups = stored(_renamed(groups, renames.unionByName(merges.drop("merged_size"))))
+        edges = stored(_contract(large, merges))
         components = materialize(connected_components(edges.where(is_strong)))
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
-from entitylink.runtime import parallelism, small_table, spread
+from entitylink.runtime import parallelism, small_table
 
 BLOCK = "_block"
 ROWS_PER_SALT = 10_000
 PAIRS_PER_TILE = 100_000
+PAIRS_PER_TASK = 250_000
 PIECES_PER_TASK = 8
 # Bounds the broadcast list of split keys. A key left unsplit is lighter than this many others, so it holds less
 # than that fraction of the work.
@@ -56,11 +57,13 @@ def join_blocks(first: DataFrame, second: DataFrame, mirrored: bool = False) ->
     the reverse, so each two rows meet in exactly one tile. `mirrored` promises equal block sizes on both sides.
     """
     spark = first.sparkSession
-    work = F.expr("(double(rows_l) + 1) * (double(rows_r) + 1)")
-    heavy = _heaviest(_block_sizes(first, second, mirrored), work, PAIRS_PER_TILE)
-    tile = [BLOCK]
+    sizes = _block_sizes(first, second, mirrored).selectExpr("*", "(rows_l + 1D) * (rows_r + 1D) AS work")
+    heavy = _heaviest(sizes, F.col("work"), PAIRS_PER_TILE)
+    tile, tasks = [BLOCK], parallelism(spark)
     if heavy:
-        most = PIECES_PER_TASK * parallelism(spark)
+        most = PIECES_PER_TASK * tasks
+        # Hashing deals tiles out unevenly. When they are large, smaller tasks let the scheduler make up for it.
+        tasks = min(max(math.ceil(sum(row["work"] for row in heavy) / PAIRS_PER_TASK), tasks), most)
         grids = [(row[BLOCK], *_grid(row["rows_l"], row["rows_r"], most)) for row in heavy]
         split_keys = F.broadcast(small_table(spark, grids, f"{BLOCK} bigint, _height int, _width int"))
 
@@ -71,7 +74,7 @@ def join_blocks(first: DataFrame, second: DataFrame, mirrored: bool = False) ->
         first = on_grid(first, _one_of("_height", first), _each_of("_width"))
         second = on_grid(second, _each_of("_height"), _one_of("_width", second))
         tile += ["_row", "_col"]
-    return spread(first, *tile).join(spread(second, *tile).hint("merge"), tile).drop(*tile)
+    return first.repartition(tasks, *tile).join(second.repartition(tasks, *tile).hint("merge"), tile).drop(*tile)
 
 
 def _heaviest(sizes: DataFrame, weight: Column, above: int) -> list[Row]:

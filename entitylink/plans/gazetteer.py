@@ -47,7 +47,7 @@ def search_prepared(
     matcher: Matcher, messy: DataFrame, canonical: DataFrame, key: str, threshold: float, count: int = 1
 ) -> DataFrame:
     """Per messy record (`id_l`), its best `count` canonical ones (`id_r`) with `score` and `match_rank`."""
-    return best_partners(matcher.scored_pairs(messy, key, canonical), count).where(F.col("score") >= threshold)
+    return best_partners(matcher.matches(messy, key, threshold, canonical), count)
 
 
 def search(

@@ -84,14 +84,11 @@ class Matcher:
     def matches(self, first: DataFrame, key: str, threshold: float, second: DataFrame | None = None) -> DataFrame:
         """The `scored_pairs` that reach the threshold.
 
-        Rules admit mostly hopeless pairs, and a ceiling on the score discards those before any edit distance is
-        computed. Learned predicates admit too few of them for that to pay.
+        Most candidates are hopeless, and a ceiling on the score discards those before any edit distance is computed.
         """
-        score = self.score()
-        if not self.predicates:
-            first = with_ceiling_inputs(first, self.classifier.fields)
-            second = None if second is None else with_ceiling_inputs(second, self.classifier.fields)
-            score = F.when(self._unless_certain(self.classifier.score_ceiling()) >= threshold, score)
+        first = with_ceiling_inputs(first, self.classifier.fields)
+        second = None if second is None else with_ceiling_inputs(second, self.classifier.fields)
+        score = F.when(self._unless_certain(self.classifier.score_ceiling()) >= threshold, self.score())
         scored = _with_ids(self.candidates(first, key, second), key, computed_once(score))
         return scored.where(F.col("score") >= threshold)
 

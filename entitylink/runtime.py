@@ -62,6 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a Parquet table in the shared folder. Use it for what a loop carries along.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies. After a few passes of a loop that
+    number has millions of digits and planning stalls, whereas a written table is measured afresh.
+    """
+    spark = rows.sparkSession
+    location = new_folder(spark, "table")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the configured shuffle partitions, and at least one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or "0"

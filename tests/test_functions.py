@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entitylink.functions.alignment import affine_gap_distance, jaro_winkler
 from entitylink.functions.columns import literal, quoted
 from entitylink.functions.scores import pairs_among
+from entitylink.functions.similarity import character_bag, edit_similarity, edit_similarity_ceiling
 from entitylink.functions.text import clean_product_text, clean_text, parse_price, tokens
 from entitylink.jobs.store_blocking import STORE_PREDICATES
 from entitylink.operators.predicates import fingerprints
@@ -57,6 +58,14 @@ def test_alignments(spark):
     assert_same_rows(actual, [*expected, ("a", None, None, None), (None,) * 4])
 
 
+def test_the_ceiling_is_never_below_the_edit_similarity(spark):
+    sides = [random_texts(3000, "aab1AÁ🛒 ", 9, seed) + random_texts(50, ALPHABET, 200, seed) for seed in (5, 6)]
+    texts = F.col("a"), F.col("b")
+    slack = edit_similarity_ceiling(*map(character_bag, texts)) - edit_similarity(*texts)
+    least, mean = small_table(spark, zip(*sides), "a string, b string").agg(F.min(slack), F.avg(slack)).first()
+    assert least == 0 and mean < 0.3
+
+
 def test_published_jaro_winkler_values(spark):
     published = [("MARTHA", "MARHTA", 0.961), ("DWAYNE", "DUANE", 0.840), ("DIXON", "DICKSONX", 0.813)]
     table = small_table(spark, published, "a string, b string, value double")

@@ -16,7 +16,7 @@ from entitylink.plans import matcher as matchers
 from entitylink.plans.gazetteer_merge import load_into_database, merge_in_database
 from entitylink.plans.labelling import LabellingSession, console_annotator, first_guess
 from entitylink.plans.matcher import Matcher
-from entitylink.runtime import materialize, shared_folder, small_table
+from entitylink.runtime import materialize, shared_folder, small_table, stored
 from entitylink.sources import table_set
 from entitylink.sources.csv_uploads import read_uploads, upload_cells
 from entitylink.sources.database import Database
@@ -35,6 +35,12 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert spark.sparkContext.getCheckpointDir().startswith(qualified(spark, shared_folder(spark)))
 
 
+def test_stored_rows_forget_inflated_size_estimates(spark, capsys):
+    rows = spark.range(10_000).selectExpr("id", "id AS other")
+    stored(rows.join(rows.toDF("id", "b"), "id").join(rows.toDF("id", "c"), "id")).explain("cost")
+    assert "KiB" in capsys.readouterr().out
+
+
 def test_csv_output_reads_back_unchanged_and_replaces_only_results(spark, tmp_path):
     rows = list(enumerate([" pad ", 'a "b"', "x\r\ny\rz\n", "back\\", "#", ",", "null", "\\\"", None, "中🛒"]))
     table = small_table(spark, rows, "n int, text string")
