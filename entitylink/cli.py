@@ -10,11 +10,11 @@ from entitylink.jobs.registry import all_jobs
 from entitylink.operators.features import Field
 from entitylink.plans.labelling import LabellingSession, console_annotator, labelling_pool
 from entitylink.plans.probabilistic import LinkageSettings, ProbabilisticLinker
-from entitylink.plans.request import RequestError
+from entitylink.plans.request import MALFORMED_LOCATION, RequestError
 from entitylink.plans.runner import SUCCEEDED, run_request
 from entitylink.plans.supervised import cleaned_fields
 from entitylink.runtime import build_session
-from entitylink.sources.files import read_json
+from entitylink.sources.files import lies_within, read_json
 from entitylink.sources.tables import read_records, write_csv, write_parquet
 
 METHOD_FAILED, REJECTED = 1, 2
@@ -25,7 +25,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("entitylink").setLevel(logging.WARNING if options.quiet else logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except RequestError as error:
+        print(error, file=sys.stderr)
+        return REJECTED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,11 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run_request(options: argparse.Namespace) -> int:
     """Run the matching methods that a JSON request names."""
     spark = build_session()
-    try:
-        report = run_request(spark, read_json(spark, options.request))
-    except RequestError as error:
-        print(error, file=sys.stderr)
-        return REJECTED
+    report = run_request(spark, read_json(spark, options.request))
     report.show(truncate=False)
     return 0 if all(row.status == SUCCEEDED for row in report.collect()) else METHOD_FAILED
 
@@ -78,6 +78,8 @@ def _run_request(options: argparse.Namespace) -> int:
 def _link(options: argparse.Namespace) -> None:
     """Score pairs without labels, as a JSON settings file says."""
     spark = build_session()
+    if any(lies_within(spark, each, options.output) for each in options.inputs):
+        raise RequestError(MALFORMED_LOCATION, "--output", "must not hold an input")
     settings = LinkageSettings.from_dict(read_json(spark, options.settings))
     linker = ProbabilisticLinker(settings, *[read_records(spark, each, settings.key) for each in options.inputs])
     write_csv(linker.as_result(linker.scored_pairs(options.threshold)), options.output)

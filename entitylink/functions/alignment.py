@@ -19,6 +19,9 @@ from pyspark.sql.types import DoubleType
 PREFIX_SCALE = 0.1
 PREFIX_LENGTH = 4
 BONUS_FROM = 0.7
+# Keeps memory flat on long texts, and the matrices in the processor cache.
+CELLS_PER_MATRIX = 100_000
+_TAKEN = -3
 
 
 def jaro_winkler(first: Column, second: Column) -> Column:
@@ -54,9 +57,10 @@ def _as_udf(kernel: Callable[[_Texts, _Texts], np.ndarray], if_equal: float) ->
         pending = np.flatnonzero(differ.fill_null(False).to_numpy(zero_copy_only=False))
         length_class = np.ceil(2 * np.log2(np.maximum(longer[pending], 8)))
         for each in np.unique(length_class):
-            rows = pending[length_class == each]
-            width = int(longer[rows].max())
-            values[rows] = kernel(_lay_out(first.take(rows), width, -1), _lay_out(second.take(rows), width, -2))
+            alike = pending[length_class == each]
+            width = int(longer[alike].max())
+            for rows in np.array_split(alike, min(len(alike) * width // CELLS_PER_MATRIX + 1, len(alike))):
+                values[rows] = kernel(_lay_out(first.take(rows), width, -1), _lay_out(second.take(rows), width, -2))
         return pa.array(values, mask=differ.is_null().to_numpy(zero_copy_only=False))
 
     # The flag keeps Catalyst from copying the call into every filter and projection that uses its result.
@@ -85,10 +89,10 @@ def _jaro_winkler(first: _Texts, second: _Texts) -> np.ndarray:
         earliest = hits.argmax(axis=1)
         found = hits[rows, earliest]
         matched[:, place] = found
-        unused[rows[found], low + earliest[found]] = -3
+        unused[rows[found], low + earliest[found]] = _TAKEN
 
     matches = matched.sum(axis=1)
-    out_of_order = first.codes[matched] != second.codes[unused == -3]
+    out_of_order = first.codes[matched] != second.codes[unused == _TAKEN]
     transpositions = np.bincount(np.repeat(rows, matches)[out_of_order], minlength=count) // 2
     jaro = (
         matches / np.maximum(first.lengths, 1)

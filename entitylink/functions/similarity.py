@@ -22,8 +22,8 @@ def character_bag(text: Column) -> Column:
         bit = F.call_function("shiftleft", F.expr("1L"), F.ascii(character) % 32)
         return bag.bitwiseOR(bit).bitwiseOR(F.shiftleft(bag.bitwiseAND(bit), 32))
 
-    bag = F.aggregate(F.split(text, ""), F.expr("0L"), add)
-    return F.struct(bag.alias("bits"), F.length(text).alias("length"))
+    bits = F.when(text == "", 0).otherwise(F.aggregate(F.split(text, ""), F.expr("0L"), add))
+    return F.struct(bits.alias("bits"), F.length(text).alias("length"))
 
 
 def edit_similarity_ceiling(first: Column, second: Column) -> Column:

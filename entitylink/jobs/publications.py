@@ -19,10 +19,10 @@ from entitylink.operators.ordering import top_rows
 from entitylink.operators.records import blanks_as_null
 from entitylink.operators.rules import Rule
 from entitylink.operators.skew import lookup
-from entitylink.plans.matcher import load_or_train
 from entitylink.plans.probabilistic import LINK_ONLY, SOURCE_TAGS, FittedLinkage, LinkageSettings, ProbabilisticLinker
 from entitylink.plans.similarity_rule import SimilarityRule
 from entitylink.plans.supervised import Deduplication, cleaned_fields
+from entitylink.plans.training import load_or_train
 from entitylink.runtime import materialize, small_table
 from entitylink.sources.tables import write_csv
 

@@ -9,7 +9,7 @@ from entitylink.operators.pair_counts import heaviest_blocks, pair_budget
 from entitylink.operators.profiling import profile_fields
 from entitylink.operators.records import blanks_as_null, clean_records, latest_records, stack_sources
 from entitylink.operators.rules import Rule
-from entitylink.plans.matcher import PAIRS_PER_RECORD
+from entitylink.plans.training import PAIRS_PER_RECORD
 from entitylink.runtime import materialize
 
 STORE_SOURCES = ["stores", "registry_stores"]

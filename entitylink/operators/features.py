@@ -90,6 +90,17 @@ class Field:
         return f"_{self.name}_{self.type}" if self.type == TEXT or self.comparator.prepare else self.name
 
 
+def field_names(fields: Sequence[Field], *types: str) -> list[str]:
+    """The distinct columns of the fields, or of those with one of the given types."""
+    return list(dict.fromkeys(field.name for field in fields if not types or field.type in types))
+
+
+def own_corpus(records: DataFrame, fields: Sequence[Field]) -> Corpus | None:
+    """The corpus of the records' values in the Text fields, or None if there are no such fields."""
+    texts = field_names(fields, TEXT)
+    return Corpus.of(records, *texts) if texts else None
+
+
 def prepare_records(records: DataFrame, key: str, fields: Sequence[Field], corpus: Corpus | None = None) -> DataFrame:
     """Add the per-record columns that `pair_features` reads. Text fields need a corpus."""
     vectors = {field.prepared: field.name for field in fields if field.type == TEXT}

@@ -26,14 +26,14 @@ class BestMatches(NamedTuple):
     threshold: float | None
 
 
-def block_index(keyed: DataFrame, key: str) -> DataFrame:
+def block_index(keyed: DataFrame, *key: str) -> DataFrame:
     """One row per `block_key` and record, from records that have their block keys."""
-    return keyed.select(F.explode(BLOCK_KEYS).alias("block_key"), column(key))
+    return keyed.select(F.explode(BLOCK_KEYS).alias("block_key"), *map(column, key))
 
 
 def reachable(canonical: DataFrame, index: DataFrame, messy: DataFrame, key: str) -> DataFrame:
-    """The canonical records that the block index lists under a key of any prepared messy record."""
-    wanted = block_index(messy, key).select("block_key").distinct()
+    """The canonical records that the block index lists under a block key of any messy record."""
+    wanted = block_index(messy).distinct()
     listed = lookup(index, wanted, ["block_key"], "left_semi").select(column(key))
     return materialize(canonical.join(listed, key, "left_semi"))
 

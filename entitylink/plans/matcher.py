@@ -1,34 +1,23 @@
 """A matcher: which pairs to compare and how to score them. It is learned from labelled pairs or written by hand."""
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylink.functions.columns import both_sides, computed_once, left, quoted, right
+from entitylink.functions.columns import both_sides, computed_once, left, right
 from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_sharing_key
-from entitylink.operators.classifier import NotEnoughLabels, PairClassifier, training_examples
+from entitylink.operators.classifier import PairClassifier
 from entitylink.operators.copies import COPIES
-from entitylink.operators.features import TEXT, Field, prepare_records, with_ceiling_inputs
-from entitylink.operators.predicate_learning import PredicateLearner, Step, candidate_predicates
-from entitylink.operators.predicates import Predicate, comparison_counts, with_block_keys
+from entitylink.operators.features import field_names, prepare_records, with_ceiling_inputs
+from entitylink.operators.predicates import Predicate, with_block_keys
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.operators.tfidf import Corpus
-from entitylink.runtime import concurrently, materialize, spread, union_all
+from entitylink.runtime import materialize
 from entitylink.sources.files import exists, read_json, write_json
-from entitylink.sources.label_files import without_repeats, write_label_files
 from entitylink.sources.tables import write_parquet
 
-log = logging.getLogger(__name__)
-
-BLOCKING_RECALL = 0.97
-PAIRS_PER_RECORD = 100
-# Thresholds are chosen by reading scores as probabilities, and a strong penalty would pull them all towards one half.
-WEIGHT_PENALTY = 0.1
-
 
 @dataclass(frozen=True)
 class Matcher:
@@ -45,7 +34,7 @@ class Matcher:
     @property
     def columns(self) -> list[str]:
         """Every column that a pair's fate depends on."""
-        names = [field.name for field in self.classifier.fields]
+        names = field_names(self.classifier.fields)
         names += [name for rule in self.rules for name in rule.columns]
         names += [name for predicate in self.predicates for name, _ in predicate.parts]
         return list(dict.fromkeys(names))
@@ -123,115 +112,10 @@ class Matcher:
         return cls.from_dict(saved, Corpus(spark.read.parquet(f"{location}/corpus"), saved["corpus_size"]))
 
     def _unless_certain(self, score: Column) -> Column:
-        identical = Rule.on(*_names(self.classifier.fields))
+        identical = Rule.on(*field_names(self.classifier.fields))
         return F.when(F.expr(identical.sql), 1.0).otherwise(score) if self.identical_is_certain else score
 
 
-def usable_labels(labelled: DataFrame) -> DataFrame:
-    """Each labelled pair (`l`, `r`, `label`) once, without those labelled both ways."""
-    return materialize(without_repeats(labelled).where("NOT conflicting").select("l", "r", "label"))
-
-
-def train_matcher(
-    labels: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame], corpus: Corpus | None = None
-) -> Matcher:
-    """Learn a score and cheap blocking from `usable_labels`, for one table of cleaned records or a link of two.
-
-    Without a `corpus`, Text fields are weighed against their own values in the tables.
-    """
-    tables = [table.select(*[quoted(name) for name in _names(fields)]) for table in tables]
-    if corpus is None and _names(fields, TEXT):
-        corpus = Corpus.of(union_all(tables), *_names(fields, TEXT))
-    classifier, predicates = concurrently(
-        labels.sparkSession,
-        lambda: _learn_score(labels, fields, corpus),
-        lambda: _learn_blocking(labels.where("label = 1"), fields, tables),
-    )
-    return Matcher(classifier, (), _covering_identical(predicates, fields), corpus, identical_is_certain=True)
-
-
-def load_or_train(
-    location: str,
-    read_labels: Callable[[], DataFrame],
-    fields: Sequence[Field],
-    tables: Sequence[DataFrame],
-    corpus: Corpus | None = None,
-) -> Matcher:
-    """The matcher saved at `location`. If there is none, train one and save it with the labels that it used.
-
-    Until both labels occur, the matcher accepts identical records only and is not saved.
-    """
-    spark = tables[0].sparkSession
-    matcher = Matcher.load(spark, location)
-    if matcher:
-        if matcher.classifier.fields != tuple(fields):
-            raise ValueError(f"The matcher at {location} was trained on other fields.")
-        log.info("Using the matcher saved at %s", location)
-        return matcher
-    labels = usable_labels(read_labels())
-    try:
-        matcher = train_matcher(labels, fields, tables, corpus)
-    except NotEnoughLabels as reason:
-        log.warning("Matching identical records only. %s", reason)
-        plain = tuple(Field(name, "Exact") for name in _names(fields))
-        return Matcher(PairClassifier(plain, 0.0, {}), (Rule.on(*_names(fields)),), identical_is_certain=True)
-    write_label_files(labels, f"{location}/labels")
-    matcher.save(spark, location)
-    return matcher
-
-
 def _with_ids(pairs: DataFrame, key: str, score: Column) -> DataFrame:
     copies = both_sides(COPIES, "copies") if COPIES in pairs.schema["l"].dataType.names else []
     return pairs.select(*both_sides(key, "id"), *copies, score.alias("score"))
-
-
-def _names(fields: Sequence[Field], *types: str) -> list[str]:
-    return list(dict.fromkeys(field.name for field in fields if not types or field.type in types))
-
-
-def _covering_identical(predicates: Sequence[Predicate], fields: Sequence[Field]) -> tuple[Predicate, ...]:
-    """Identical records share every key they have, so they need a predicate only if they might have none."""
-    if any(all(function in ("whole", "prefix", "suffix") for _, function in each.parts) for each in predicates):
-        return tuple(predicates)
-    return (*predicates, Predicate("identical", tuple((name, "whole") for name in _names(fields))))
-
-
-def _learn_score(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> PairClassifier:
-    return PairClassifier.train(training_examples(_prepared(labels, fields, corpus), fields), fields, WEIGHT_PENALTY)
-
-
-def _learn_blocking(matches: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame]) -> list[Predicate]:
-    """Spend at most `PAIRS_PER_RECORD` in all: a predicate may take the share of that which it adds in recall.
-
-    Copies count once, so that one huge group of them does not make every predicate look unaffordable.
-    """
-    exact = _names(fields, "Exact", "Price")
-    candidates = candidate_predicates([name for name in _names(fields) if name not in exact], exact)
-    first, *second = [materialize(spread(table.distinct(), *map(quoted, table.columns))) for table in tables]
-    budget = PAIRS_PER_RECORD * union_all([first, *second]).count()
-    learner = PredicateLearner(matches, comparison_counts(first, candidates, *second), budget)
-
-    def worthwhile(step: Step) -> bool:
-        return step.comparisons * learner.match_count <= budget * step.new_matches
-
-    steps = list(takewhile(worthwhile, learner.steps(BLOCKING_RECALL)))
-    chosen = learner.without_redundant([step.predicate for step in steps])
-    recall = steps[-1].recall_so_far if steps else 0
-    log.info("Blocking on %s keeps %.1f%% of the labelled matches", [each.name for each in chosen], 100 * recall)
-    return chosen
-
-
-def _prepared(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> DataFrame:
-    """Labelled pairs with both records prepared, which is done on a table of single records."""
-    if all(field.prepared == field.name for field in fields):
-        return labels
-    numbered = materialize(labels.withColumn("_pair", F.monotonically_increasing_id()))
-    records = union_all(
-        numbered.selectExpr(f"struct(_pair, label, '{side}' AS side) AS _id", f"{side}.*") for side in "lr"
-    )
-    prepared = materialize(prepare_records(records, "_id", fields, corpus))
-    lefts, rights = (
-        prepared.where(f"_id.side = '{side}'").selectExpr("_id._pair", "_id.label", f"struct(*) AS {side}")
-        for side in "lr"
-    )
-    return lefts.join(rights, ["_pair", "label"])

@@ -46,10 +46,14 @@ class Deduplication:
         self._matcher = matcher
         self._folded = FoldedRecords(records, key, matcher.columns)
         self._profiles = matcher.prepare(self._folded.profiles, key)
+        # Learned predicates give few pairs for several shuffled keys per record, so their scores are worth keeping.
+        # Rules give many pairs, and scoring the few that matter again is cheaper than storing them all.
+        self._kept = materialize(matcher.scored_pairs(self._profiles, key)) if matcher.predicates else None
 
     def scores(self) -> DataFrame:
         """The `score` of each compared pair of profiles, with the `pair_count` of record pairs that share it."""
-        return self._matcher.scored_pairs(self._profiles, self._key).withColumn("pair_count", record_pair_count())
+        scored = self._matcher.scored_pairs(self._profiles, self._key) if self._kept is None else self._kept
+        return scored.withColumn("pair_count", record_pair_count())
 
     def best_threshold(self, recall_weight: float) -> float:
         """The threshold with the best expected F-measure, or the default if no pair has a positive score."""
@@ -75,20 +79,24 @@ class Deduplication:
     def refined(self, threshold: float, confidence: bool = False) -> DataFrame:
         """Clusters by average linkage, with the `component_id` that each was cut from."""
         components = materialize(connected_components(self._links(threshold)))
-        inner = materialize(self._inner_pairs(components))
+        inner = self._inner_pairs(components)
         labels = average_linkage(inner, components, threshold)
         if confidence:
             labels = with_confidence(materialize(labels), inner)
         return members_of_profiles(self._folded, labels, ["component_id", "cluster_id"])
 
     def _links(self, threshold: float) -> DataFrame:
+        if self._kept is not None:
+            return self._kept.where(F.col("score") >= threshold)
         return self._matcher.matches(self._profiles, self._key, threshold)
 
     def _inner_pairs(self, labels: DataFrame) -> DataFrame:
-        """All scores inside clusters, low ones too. Scoring these few again is cheaper than storing every pair."""
+        """Scored pairs that include all those inside the clusters, low scores too."""
+        if self._kept is not None:
+            return self._kept
         labelled = materialize(self._profiles.join(labels.toDF(self._key, "_cluster"), self._key))
         pairs = self._matcher.candidates(labelled, self._key).where("l._cluster = r._cluster")
-        return self._matcher.scored(pairs, self._key)
+        return materialize(self._matcher.scored(pairs, self._key))
 
 
 def link(

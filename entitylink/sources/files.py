@@ -1,6 +1,7 @@
 """Small documents such as requests and models, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,12 +13,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a plain file is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches a glob pattern."""
+    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
     return len(file_system.globStatus(path) or []) > 0
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a location is the folder or lies below it."""
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, so that two spellings of it compare equal."""
     file_system, path = _resolve(spark, location)

@@ -26,7 +26,7 @@ PAIRS_PER_FILE = 1_000
 def read_documents(spark: SparkSession, location: str, groups: Sequence[str] = ()) -> DataFrame:
     """Each file at a location as one `json_text`, with the `groups` that `write_label_files` split it by."""
     schema = StructType([StructField(name, StringType()) for name in ["value", *groups]])
-    no_folders = groups and not has_match(spark, f"{location}/*=*")
+    no_folders = groups and not has_match(spark, location, "*=*")
     files = small_table(spark, [], schema) if no_folders else spark.read.schema(schema).text(location, wholetext=True)
     return files.withColumnRenamed("value", "json_text")
 

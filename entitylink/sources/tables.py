@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from entitylink.functions.columns import column
 from entitylink.operators.records import latest_records
-from entitylink.sources.files import has_match
+from entitylink.sources.files import has_match, is_file
 
 # RFC 4180: a header, doubled quotes and no backslash escapes, with white space kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, location: str, multi_line: bool = True) -> D
     """
     location = location.rstrip("/")
     for kind in ("parquet", "orc"):
-        if location.endswith(f".{kind}") or has_match(spark, f"{location}/{{*,*=*/*}}.{kind}"):
+        if location.endswith(f".{kind}") or has_match(spark, location, f"{{*,*=*/*,*=*/*=*/*}}.{kind}"):
             return spark.read.format(kind).load(location)
     return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(location)
 
@@ -46,10 +46,11 @@ def read_records(
 
 
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at `location`. A folder that holds anything else is refused."""
+    """A writer that replaces an earlier result at `location`. A file, or a folder of anything else, is refused."""
     spark = rows.sparkSession
-    if has_match(spark, f"{location}/*") and not has_match(spark, f"{location}/{{_SUCCESS,_temporary,part-*}}"):
-        raise FileExistsError(f"{location} holds files that are not an earlier result; choose another location.")
+    is_taken = is_file(spark, location) or has_match(spark, location, "*")
+    if is_taken and not has_match(spark, location, "{_SUCCESS,_temporary,part-*}"):
+        raise FileExistsError(f"{location} holds something that is not an earlier result; choose another location.")
     return rows.write.mode("overwrite")
 
 

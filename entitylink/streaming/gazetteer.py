@@ -85,7 +85,8 @@ class GrowingGazetteer(GazetteerSearch):
     """Promotes unmatched records to the gazetteer, where later deliveries can find them.
 
     The whole-number column `delivery` orders the deliveries. Records see the gazetteer as it was when their
-    delivery began, even if the delivery is split over micro-batches or shares one with others.
+    delivery began, even if the delivery is split over micro-batches or shares one with others. Outcomes are final:
+    a delivery that arrives after a later one does not revise that one.
     """
 
     delivery: str

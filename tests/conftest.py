@@ -11,6 +11,7 @@ pytest.register_assert_rewrite("tests.comparing", "tests.quality")
 # The tests run many tiny Spark jobs, so planning and compiling cost more than the work itself.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -18,7 +19,7 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[3]", TEST_SETTINGS)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

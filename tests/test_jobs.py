@@ -1,5 +1,6 @@
 """Every job against its brute-force version, its SQL, or the quality that it has to reach."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import duckdb
@@ -13,7 +14,7 @@ from tests.brute_force.products import Products
 from tests.brute_force.publications import Publications
 from tests.brute_force.stores import Stores
 from tests.brute_force.titles import Titles
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 
 JOBS = all_jobs()
 EXACT = {name: kind for kind in (Stores, Publications, Titles, Products, Files) for name in JOBS if hasattr(kind, name)}
@@ -22,13 +23,26 @@ BY_QUALITY = [name for name in JOBS if hasattr(quality, name)]
 TOLERANCES = {"train_store_classifier": 1e-6}
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, odd_dir, small_dir):
+    """The jobs of all selected tests, as futures of their rows. On tiny tables, several at a time finish sooner."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name):
+        return JOBS[name](spark, odd_dir if name in EXACT else small_dir).collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_job_is_checked():
     assert sorted([*EXACT, *BY_QUALITY]) == sorted(JOBS)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_job_returns_the_exact_rows(spark, odd_dir, brute_force, name):
-    rows = rows_of(JOBS[name](spark, odd_dir))
+def test_job_returns_the_exact_rows(running, odd_dir, brute_force, name):
+    rows = [tuple(row) for row in running[name].result()]
     assert_same_rows(rows, getattr(brute_force(EXACT[name], odd_dir), name)(), TOLERANCES.get(name, 1e-9))
     if (files("entitylink.jobs") / f"{name}.sql").is_file():
         database = duckdb.connect()
@@ -38,7 +52,7 @@ def test_job_returns_the_exact_rows(spark, odd_dir, brute_force, name):
 
 
 @pytest.mark.parametrize("name", BY_QUALITY)
-def test_job_is_good_enough(spark, small_dir, brute_force, name):
+def test_job_is_good_enough(running, small_dir, brute_force, name):
     check = getattr(quality, name)
     (kind,) = check.__annotations__.values()
-    check(JOBS[name](spark, small_dir).collect(), brute_force(kind, small_dir))
+    check(running[name].result(), brute_force(kind, small_dir))

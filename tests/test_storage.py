@@ -12,7 +12,7 @@ from entitylink.jobs.labels import read_label_files
 from entitylink.operators.classifier import PairClassifier
 from entitylink.operators.features import Field
 from entitylink.operators.predicates import Predicate
-from entitylink.plans import matcher as matchers
+from entitylink.plans import training
 from entitylink.plans.gazetteer_merge import load_into_database, merge_in_database
 from entitylink.plans.labelling import LabellingSession, console_annotator, first_guess
 from entitylink.plans.matcher import Matcher
@@ -41,15 +41,21 @@ def test_stored_rows_forget_inflated_size_estimates(spark, capsys):
     assert "KiB" in capsys.readouterr().out
 
 
-def test_csv_output_reads_back_unchanged_and_replaces_only_results(spark, tmp_path):
+def test_csv_output_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path):
     rows = list(enumerate([" pad ", 'a "b"', "x\r\ny\rz\n", "back\\", "#", ",", "null", "\\\"", None, "中🛒"]))
     table = small_table(spark, rows, "n int, text string")
     for written in (table.limit(2), table):
         write_csv(written, str(tmp_path / "out"))
     assert_same_rows(read_written_csv(spark, str(tmp_path / "out"), table.schema), rows)
+
+
+@pytest.mark.parametrize("target", ["notes [old]", "notes [old]/todo.txt"])
+def test_a_result_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes [old]").mkdir()
+    (tmp_path / "notes [old]" / "todo.txt").write_text("keep")
     with pytest.raises(FileExistsError):
-        write_csv(table, str(tmp_path))
-    assert (tmp_path / "out").is_dir()
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes [old]" / "todo.txt").read_text() == "keep"
 
 
 def test_hash_layout_keeps_equal_values_together(spark, tmp_path):
@@ -119,7 +125,7 @@ def test_a_second_run_skips_training_and_gives_the_same_rows(spark, odd_dir, tmp
     first = rows_of(gazetteer_match_offers(spark, odd_dir, str(tmp_path)))
     saved = [json.loads(text) for file in (tmp_path / "model" / "labels").glob("part-*") if (text := file.read_text())]
     assert saved and all(document["match"] and document["distinct"] for document in saved)
-    monkeypatch.delattr(matchers, "train_matcher")
+    monkeypatch.delattr(training, "train_matcher")
     assert_same_rows(gazetteer_match_offers(spark, odd_dir, str(tmp_path)), first)
 
 
