@@ -101,9 +101,12 @@ def canonical_records(members: DataFrame, fields: Sequence[str]) -> DataFrame:
     sides = [values.select(F.struct("*").alias(side), block) for side in "lr"]
     distances = (
         join_blocks(*sides, mirrored=True)
-        .where("l.cluster_id = r.cluster_id AND l.field = r.field")
-        .groupBy("l.cluster_id", "l.field", "l.value")
-        .agg(F.expr("sum(IF(l.value = r.value, 0, levenshtein(l.value, r.value) * r.count)) AS distance"))
+        .where("l.cluster_id = r.cluster_id AND l.field = r.field AND l.value <= r.value")
+        .withColumn("edits", F.expr("IF(l.value = r.value, 0, levenshtein(l.value, r.value))"))
+        .selectExpr("l.cluster_id", "l.field", "stack(2, l.value, edits * r.count, r.value, edits * l.count)")
+        .toDF("cluster_id", "field", "value", "edits")
+        .groupBy("cluster_id", "field", "value")
+        .agg(F.sum("edits").alias("distance"))
     )
     closest = [
         F.expr(f"min(IF(field = {number}, struct(distance, value), NULL)).value").alias(f"canonical_{name}")

@@ -149,7 +149,7 @@ class ProbabilisticLinker:
     def pattern_counts(self) -> PatternCounts:
         """The exact number of admitted pairs for each combination of levels that occurs."""
         if not self._is_countable:
-            return self._count_patterns(self._graded_profiles, F.sum("pair_count"))
+            return self._count_patterns(self._grade_profiles(self.settings.rules), F.sum("pair_count"))
         comparisons, counts = self.settings.comparisons, Counter()
         is_left = _from_first_source() if self.settings.link_type == LINK_ONLY else None
         for states, count in count_agreements(self._records, self.settings.columns, self.settings.rules, is_left):
@@ -161,11 +161,7 @@ class ProbabilisticLinker:
         """The admitted pairs with their levels, weight and probability: all, or those above `threshold`."""
         if threshold is not None:
             return self._score(self._grade(self._pairs(self._weighted, self._narrowed(threshold))), threshold)
-        graded = self._grade(self._pairs(self._weighted, self.settings.rules))
-        if self._model is None and not self._is_countable:
-            graded = materialize(graded)
-            self._fit(self._count_patterns(graded, F.count("*")))
-        return self._score(graded)
+        return self._score_all(self._grade(self._pairs(self._weighted, self.settings.rules)), F.count("*"))
 
     def score_named_pairs(self, ids: DataFrame) -> DataFrame:
         """Score just the pairs named by `id_l` and `id_r`. `match_key` is null for those that no rule admits."""
@@ -176,7 +172,7 @@ class ProbabilisticLinker:
         """As `scored_pairs` with identical records folded: each row stands for `pair_count` pairs of records."""
         if threshold is not None and self._is_countable:
             return self._score(self._grade_profiles(self._narrowed(threshold)), threshold)
-        return self._score(self._graded_profiles, threshold)
+        return self._score_all(self._grade_profiles(self.settings.rules), F.sum("pair_count"), threshold)
 
     def clusters(self, thresholds: Mapping[str, float]) -> DataFrame:
         """Each record's `id` and, under each name, the smallest id connected to it by pairs above that threshold."""
@@ -233,10 +229,6 @@ class ProbabilisticLinker:
             records = records.withColumn("_apart", F.col(_ID))
         return FoldedRecords(records, _ID, [name for name in records.columns if name != _ID])
 
-    @cached_property
-    def _graded_profiles(self) -> DataFrame:
-        return materialize(self._grade_profiles(self.settings.rules))
-
     @property
     def _adjusted(self) -> list[Comparison]:
         return [each for each in self.settings.comparisons if each.term_frequency]
@@ -276,6 +268,13 @@ class ProbabilisticLinker:
         self._model = self.settings.fit(counts)[-1].model
         return self._model
 
+    def _score_all(self, graded: DataFrame, pairs: Column, threshold: float | None = None) -> DataFrame:
+        """Score all admitted pairs. If the fit needs them too, they are stored so as to be graded only once."""
+        if self._model is None and not self._is_countable:
+            graded = materialize(graded)
+            self._fit(self._count_patterns(graded, pairs))
+        return self._score(graded, threshold)
+
     def _score(self, graded: DataFrame, threshold: float | None = None) -> DataFrame:
         scored = self.model.score(graded)
         return scored if threshold is None else scored.where(exceeds(threshold))

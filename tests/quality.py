@@ -119,7 +119,7 @@ def active_labelling_session(rows, stores: Stores):
     assert [row.matches + row.distinct_pairs + row.unsure for row in rows] == [20, 40, 60, 80]
     assert all(row.matches + row.distinct_pairs + row.held_out_pairs == len(stores.settled()) for row in rows)
     print("accuracy", [round(row.accuracy, 3) for row in rows])
-    assert rows[-1].accuracy >= 0.85
+    assert rows[-1].accuracy >= 0.93
 
 
 def training_pair_sample(rows, stores: Stores):

@@ -5,6 +5,8 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from entitylink.jobs.catalog_matching import gazetteer_match_offers
 from entitylink.jobs.inputs import packaged
@@ -115,6 +117,20 @@ def test_a_database_merge_is_atomic_and_repeatable(spark):
         assert_same_rows(merge.gazetteer.select("record_id"), [("c1",), ("m2",), ("m3",)])
 
 
+def test_rows_doubled_by_a_retried_task_do_not_stay_in_the_database(spark, monkeypatch):
+    plain = DataFrameWriter.jdbc
+
+    def doubled_once(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        plain(writer, url, table, mode, properties)
+        plain(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", doubled_once)
+    database = Database.from_session(spark)
+    database.write(spark.range(3), "numbers")
+    assert_same_rows(database.read("numbers", "id"), [(0,), (1,), (2,)])
+
+
 def test_a_matcher_survives_saving(spark, tmp_path):
     for matcher in (Matcher.from_dict(packaged("store_matcher")), BY_NAME):
         matcher.save(spark, str(tmp_path))
@@ -138,9 +154,11 @@ def test_a_later_labelling_session_goes_on_where_the_first_stopped(spark, tmp_pa
         prompts.append(prompt)
         return "y" if "xxxx" not in prompt else "n"
 
-    for _ in range(2):
-        session = LabellingSession(pool, fields, str(tmp_path))
-        session.step(console_annotator(["name"], answer), questions=3)
-    assert "abcdefgxxx" in prompts[0]
+    LabellingSession(pool, fields, str(tmp_path)).step(console_annotator(["name"], answer), questions=3)
+    session = LabellingSession(pool, fields, str(tmp_path))
+    unasked = session.pool.join(session.answers, "id_l", "left_anti")
+    least_sure = unasked.orderBy(F.abs(session.classifier.example_probability() - 0.5)).first()
+    session.step(console_annotator(["name"], answer), questions=3)
+    assert f"| {least_sure.records.r.name}" in prompts[3]
     assert len(set(prompts)) == session.answers.count() == 6
     assert LabellingSession(pool, fields, str(tmp_path)).classifier == session.classifier != first_guess(fields)
