@@ -12,12 +12,12 @@ WIDE_INTEGER = "decimal(38,0)"
 
 
 def millionths(score: Column) -> Column:
-    """A non-negative score as a whole number of millionths."""
+    """A score as a whole number of millionths."""
     return F.floor(score * float(MILLION) + 0.5)
 
 
 def rounded(score: Column) -> Column:
-    """A non-negative score at six decimals; much cheaper than `round`, which goes through decimal text."""
+    """A score at six decimals; much cheaper than `round`, which goes through decimal text."""
     return millionths(score) / float(MILLION)
 
 

@@ -65,7 +65,8 @@ def strongest_publication_pairs(spark: SparkSession, data_dir: str, size: int =
     papers = table(spark, data_dir, "publications")
     contenders = first_copies(papers, KEY, settings.columns, size + 1)
     fitted = ProbabilisticLinker(settings, papers).fitted
-    scored = ProbabilisticLinker(settings, contenders, shown=["title", "authors"], fitted=fitted).scored_pairs()
+    showing = replace(settings, shown=("title", "authors"))
+    scored = ProbabilisticLinker(showing, contenders, fitted=fitted).scored_pairs()
     strongest = top_rows(scored, [rounded(F.col("match_weight")).desc(), *PAIR_KEYS], size, "pair_rank")
     shown = ["title_l", "title_r", "authors_l", "authors_r", "match_weight", "match_probability"]
     return strongest.select("pair_rank", *PAIR_KEYS, *shown).withColumnsRenamed(PAIR_KEYS)

@@ -1,6 +1,6 @@
 """Duplicates in the catalogue of films and series. Titles are compared within one type and director."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def affine_gap_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def probabilistic_dedupe_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Near-certain duplicates side by side, found without labels. All scored pairs are written as CSV."""
-    linker = _linker(spark, data_dir, shown=["title", "director"])
+    linker = _linker(spark, data_dir, shown=("title", "director"))
     scored = linker.as_result(linker.scored_pairs())
     write_csv(scored, f"{output_folder(spark, output)}/scored_pairs")
     duplicates = scored.where(exceeds(NEAR_CERTAIN))
@@ -91,6 +91,6 @@ def _candidates(records: DataFrame) -> DataFrame:
     return pairs_by_rules(records, KEY, linkage_settings(records.sparkSession, "title_linkage").rules)
 
 
-def _linker(spark: SparkSession, data_dir: str, shown: Sequence[str] = ()) -> ProbabilisticLinker:
-    settings = linkage_settings(spark, "title_linkage")
-    return ProbabilisticLinker(settings, table(spark, data_dir, "screen_titles"), shown=shown)
+def _linker(spark: SparkSession, data_dir: str, shown: tuple[str, ...] = ()) -> ProbabilisticLinker:
+    settings = replace(linkage_settings(spark, "title_linkage"), shown=shown)
+    return ProbabilisticLinker(settings, table(spark, data_dir, "screen_titles"))

@@ -47,6 +47,8 @@ class LinkageSettings:
     link_type: str = DEDUPE_ONLY
     convergence: float = 0.01
     max_iterations: int = 4
+    shown: tuple[str, ...] = ()
+    """Columns to carry along with each pair as they are stored, suffixed `_l` and `_r`."""
 
     def __post_init__(self):
         if self.link_type not in LINK_TYPES:
@@ -64,6 +66,7 @@ class LinkageSettings:
             link_type=given.get("link_type", cls.link_type),
             convergence=float(given.get("em_convergence", cls.convergence)),
             max_iterations=int(given.get("max_iterations", cls.max_iterations)),
+            shown=tuple(given.get("additional_columns_to_retain", ())),
         )
 
     @property
@@ -113,8 +116,8 @@ class FittedLinkage:
 class ProbabilisticLinker:
     """One linkage run over one or two tables. Each step is computed when first needed, and only once.
 
-    Pairs have the columns `id_l` and `id_r`: the key, or for two tables a struct of source tag and key. The columns
-    named in `shown` are carried along as stored, suffixed `_l` and `_r`. With `fitted`, nothing is fitted anew.
+    Pairs have the columns `id_l` and `id_r`: the key, or for two tables a struct of source tag and key.
+    With `fitted`, nothing is fitted anew.
     """
 
     def __init__(
@@ -122,7 +125,6 @@ class ProbabilisticLinker:
         settings: LinkageSettings,
         first: DataFrame,
         second: DataFrame | None = None,
-        shown: Sequence[str] = (),
         fitted: FittedLinkage | None = None,
     ):
         if (second is None) != (settings.link_type == DEDUPE_ONLY):
@@ -131,7 +133,6 @@ class ProbabilisticLinker:
             raise ValueError("The saved model was fitted with other comparisons.")
         self.settings = settings
         self._tables = [first] if second is None else [first, second]
-        self._shown = list(shown)
         self._saved = fitted
         self._model = fitted.model if fitted else None
 
@@ -188,7 +189,7 @@ class ProbabilisticLinker:
             if link_type == LINK_AND_DEDUPE:
                 columns.append(F.col(f"id_{side}.source").alias(f"{SOURCE}_{side}"))
             columns.append(F.col(f"id_{side}" if link_type == DEDUPE_ONLY else f"id_{side}.key").alias(f"{key}_{side}"))
-        names = [f"{name}_{side}" for name in self._shown for side in "lr"]
+        names = [f"{name}_{side}" for name in self.settings.shown for side in "lr"]
         names += ["match_key"] if len(self.settings.rules) > 1 else []
         names += [each.gamma for each in self.settings.comparisons]
         return scored.select(*columns, *map(quoted, names), "match_weight", "match_probability")
@@ -198,10 +199,10 @@ class ProbabilisticLinker:
         key, columns = self.settings.key, self.settings.columns
         rows, identity = self._tables[0], column(key)
         if len(self._tables) == 2:
-            needed = [quoted(name) for name in dict.fromkeys([key, *columns, *self._shown]) if name != SOURCE]
+            needed = dict.fromkeys(quoted(name) for name in (key, *columns, *self.settings.shown) if name != SOURCE)
             rows = stack_sources({tag: table.select(*needed) for tag, table in zip(SOURCE_TAGS, self._tables)}, SOURCE)
             identity = F.struct(F.col(SOURCE).alias("source"), identity.alias("key"))
-        shown = [column(name).alias(f"_shown_{name}") for name in self._shown]
+        shown = [column(name).alias(f"_shown_{name}") for name in self.settings.shown]
         records = rows.where(column(key).isNotNull()).select(identity.alias(_ID), *map(quoted, columns), *shown)
         return materialize(blanks_as_null(records, columns))
 
@@ -249,7 +250,7 @@ class ProbabilisticLinker:
 
     def _grade(self, pairs: DataFrame, *kept: Column | str) -> DataFrame:
         columns = [*both_sides(_ID, "id"), *kept, first_rule_met(self.settings.rules).alias("match_key")]
-        columns += [side for name in self._shown for side in both_sides(f"_shown_{name}", name)]
+        columns += [side for name in self.settings.shown for side in both_sides(f"_shown_{name}", name)]
         columns += [column(each.gamma) for each in self.settings.comparisons]
         for each in self._adjusted:
             identical = left(each.column) == right(each.column)

@@ -26,9 +26,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    """Enough rows to judge how well a model learns."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(tmp_path_factory):
+    """Enough rows to measure how well a model learns, with awkward rows added."""
+    return odd_tables.build(f"{os.environ['TEST_DATA_DIR']}/sf0.01", tmp_path_factory.mktemp("small"))
 
 
 @pytest.fixture(scope="session")
