@@ -14,26 +14,27 @@ from entitylink.functions.columns import column, left, right
 from entitylink.operators.copies import COPIES
 from entitylink.operators.ordering import with_position
 from entitylink.operators.rules import Rule
-from entitylink.operators.skew import BLOCK, join_blocks, lookup
+from entitylink.operators.skew import join_blocks, lookup
 
 BLOCK_KEYS = "_block_keys"
 NEIGHBOURHOOD_RUN = 1_000
+_RULE_BLOCK = ["rule", "block"]
 
 
 def pairs_by_rules(first: DataFrame, key: str, rules: Sequence[Rule], second: DataFrame | None = None) -> DataFrame:
     """Each pair that meets any rule, once: within `first` with the smaller key left, or across the two tables."""
     mirrored = second is None and all(rule.is_symmetric for rule in rules)
     other = first if second is None else second
-    pairs = join_blocks(_rule_blocks(first, rules, "l"), _rule_blocks(other, rules, "r"), mirrored)
+    pairs = join_blocks(_rule_blocks(first, rules, "l"), _rule_blocks(other, rules, "r"), _RULE_BLOCK, mirrored)
     if second is None:
         pairs = pairs.where(_in_order(first, key))
-    return pairs.where(F.expr("rule_l = rule_r") & (first_rule_met(rules) == F.col("rule_l"))).select("l", "r")
+    return pairs.where(first_rule_met(rules) == F.col("rule")).select("l", "r")
 
 
 def within_reach(stored: DataFrame, arrivals: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     """The stored records that share a block with an arrival. Few arrivals then need no shuffle of all the rest."""
-    touched = _rule_blocks(arrivals, rules, "l").select(BLOCK).distinct()
-    reached = lookup(_rule_blocks(stored, rules, "r"), touched, [BLOCK], "left_semi").select("r.*")
+    touched = _rule_blocks(arrivals, rules, "l").select(*_RULE_BLOCK).distinct()
+    reached = lookup(_rule_blocks(stored, rules, "r"), touched, _RULE_BLOCK, "left_semi").select("r.*")
     return reached if len(rules) == 1 else reached.dropDuplicates([key])
 
 
@@ -48,13 +49,13 @@ def pairs_sharing_key(first: DataFrame, key: str, second: DataFrame | None = Non
     def entries(records: DataFrame, side: str) -> DataFrame:
         record = F.struct("*").dropFields(BLOCK_KEYS).alias(side)
         keyed = records.select(record, F.sort_array(BLOCK_KEYS).alias("keys")).selectExpr("*", "posexplode(keys)")
-        earlier = f"slice(keys, 1, pos) AS earlier_{side}"
-        return keyed.selectExpr(side, f"col AS key_{side}", earlier, f"xxhash64(col) AS {BLOCK}")
+        return keyed.selectExpr(side, "col AS block", f"slice(keys, 1, pos) AS earlier_{side}")
 
-    pairs = join_blocks(entries(first, "l"), entries(first if second is None else second, "r"), second is None)
+    other = first if second is None else second
+    pairs = join_blocks(entries(first, "l"), entries(other, "r"), ["block"], mirrored=second is None)
     if second is None:
         pairs = pairs.where(_in_order(first, key))
-    return pairs.where("key_l = key_r AND NOT arrays_overlap(earlier_l, earlier_r)").select("l", "r")
+    return pairs.where("NOT arrays_overlap(earlier_l, earlier_r)").select("l", "r")
 
 
 def pairs_from_ids(ids: DataFrame, first: DataFrame, key: str, second: DataFrame | None = None) -> DataFrame:
@@ -94,8 +95,8 @@ def _rule_blocks(records: DataFrame, rules: Sequence[Rule], side: str) -> DataFr
         blocks.append(f"CASE WHEN {' AND '.join(usable) or 'true'} THEN xxhash64({', '.join(values)}) END")
     return (
         records.selectExpr(f"struct(*) AS {side}")
-        .selectExpr(side, f"posexplode(array({', '.join(blocks)})) AS (rule_{side}, {BLOCK})")
-        .where(f"{BLOCK} IS NOT NULL")
+        .selectExpr(side, f"posexplode(array({', '.join(blocks)})) AS (rule, block)")
+        .where("block IS NOT NULL")
     )
 
 

@@ -9,7 +9,7 @@ from entitylink.functions.columns import column
 from entitylink.functions.scores import MILLION, millionths
 from entitylink.operators.copies import FoldedRecords
 from entitylink.operators.ordering import with_position
-from entitylink.operators.skew import BLOCK, join_blocks, lookup
+from entitylink.operators.skew import join_blocks, lookup
 from entitylink.runtime import materialize
 
 SINGLE_RECORD_LAYOUTS = ("null", "zero", "drop")
@@ -97,13 +97,13 @@ def canonical_records(members: DataFrame, fields: Sequence[str]) -> DataFrame:
         .groupBy("cluster_id", "field", "value")
         .count()
     )
-    block = F.xxhash64("cluster_id", "field").alias(BLOCK)
-    sides = [values.select(F.struct("*").alias(side), block) for side in "lr"]
+    block = ["cluster_id", "field"]
+    sides = [values.select(*block, F.struct("value", "count").alias(side)) for side in "lr"]
     distances = (
-        join_blocks(*sides, mirrored=True)
-        .where("l.cluster_id = r.cluster_id AND l.field = r.field AND l.value <= r.value")
+        join_blocks(*sides, block, mirrored=True)
+        .where("l.value <= r.value")
         .withColumn("edits", F.expr("IF(l.value = r.value, 0, levenshtein(l.value, r.value))"))
-        .selectExpr("l.cluster_id", "l.field", "stack(2, l.value, edits * r.count, r.value, edits * l.count)")
+        .selectExpr(*block, "stack(2, l.value, edits * r.count, r.value, edits * l.count)")
         .toDF("cluster_id", "field", "value", "edits")
         .groupBy("cluster_id", "field", "value")
         .agg(F.sum("edits").alias("distance"))

@@ -13,8 +13,9 @@ from entitylink.operators.blocking import BLOCK_KEYS, pairs_sharing_key
 from entitylink.operators.skew import lookup
 from entitylink.runtime import materialize, spread
 
-# One typo destroys most shingles of a text this short, so such texts get further keys.
-SHORT_TEXT = 12
+# A typo or two destroy half the shingles of a text this short, so it also gets bands that are easier to agree in.
+SHORT_TEXT = 26
+SHORT_BAND_WIDTH = 3
 ROUNDING_MARGIN = 1e-9
 
 
@@ -25,7 +26,7 @@ def similar_texts(texts: DataFrame, threshold: float, bands: int = 24, band_widt
     wrong. More `bands` miss fewer pairs; a greater `band_width` makes fewer candidates.
     """
     distinct = spread(texts.select("text").where("text IS NOT NULL").distinct(), "text")
-    keys = F.array_union(minhash_bands(F.col("text"), bands, band_width), _deletion_keys(F.col("text")))
+    keys = F.array_union(minhash_bands(F.col("text"), bands, band_width), _short_text_keys(F.col("text"), 2 * bands))
     pairs = pairs_sharing_key(materialize(distinct.withColumn(BLOCK_KEYS, keys)), "text")
     scored = pairs.select(*both_sides("text"), jaro_winkler(left("text"), right("text")).alias("similarity"))
     return scored.where(rounded(F.col("similarity")) >= threshold)
@@ -55,12 +56,8 @@ def nearest_by_cosine(queries: DataFrame, targets: DataFrame, key: str, vector:
     return best_partners(scored).where(F.col("score") >= threshold - ROUNDING_MARGIN).drop("match_rank")
 
 
-def _deletion_keys(text: Column) -> Column:
-    """For a short text: its first character with its sorted characters, whole and with any one of them left out."""
-
-    def without(place: Column) -> Column:
-        rest = F.concat(F.left(text, place), F.substr(text, place + 2))
-        return F.xxhash64(F.left(text, F.lit(1)), F.sort_array(F.split(rest, "")))
-
-    keys = F.transform(F.sequence(F.lit(0), F.length(text)), without)
-    return F.when(F.length(text) <= SHORT_TEXT, keys).otherwise(F.array())
+def _short_text_keys(text: Column, bands: int) -> Column:
+    """Narrow bands, tied to the first character: short texts that begin differently are seldom similar enough."""
+    is_short = F.length(text) <= SHORT_TEXT
+    narrow = minhash_bands(F.when(is_short, text).otherwise(""), bands, SHORT_BAND_WIDTH, seed=1)
+    return F.when(is_short, F.transform(narrow, lambda band: F.xxhash64(band, F.ascii(text)))).otherwise(F.array())

@@ -2,22 +2,25 @@
 
 Both joins first count rows per key, which combines on the map side, and then split only the heavy keys. Splitting
 changes where rows meet, never which rows meet. Without heavy keys the result is a plain equi-join.
+
+Heavy keys are listed by their hash, which keeps the list narrow. A key that shares a listed hash is merely split too.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entitylink.functions.columns import column, quoted
 from entitylink.runtime import parallelism, small_table
 
-BLOCK = "_block"
+# A key or a block is split above these sizes, into pieces of about that size.
 ROWS_PER_SALT = 10_000
 PAIRS_PER_TILE = 100_000
-PAIRS_PER_TASK = 250_000
-PIECES_PER_TASK = 8
+# Hashing deals pieces out unevenly. With several pieces per task, and several tasks per core, that evens out.
+OVERSPLIT = 8
 # Bounds the broadcast list of split keys. A key left unsplit is lighter than this many others, so it holds less
 # than that fraction of the work.
 MAX_SPLIT_KEYS = 20_000
@@ -31,75 +34,101 @@ def lookup(
     Rows of a heavy key are salted and its table rows repeated once per salt. `how` is inner, left, semi or anti.
     `rows` is read twice, unless `demand` already gives the `count` of rows for each value of `on`.
     """
-    spark = rows.sparkSession
-    key = F.xxhash64(*[column(name).cast(rows.schema[name].dataType) for name in on])
-    sizes = rows.groupBy(key.alias(BLOCK)).count() if demand is None else demand.select(key.alias(BLOCK), "count")
-    heavy = _heaviest(sizes, F.col("count"), ROWS_PER_SALT)
+    spark, key = rows.sparkSession, _key_hash(rows, on)
+    sizes = rows.groupBy(key).count() if demand is None else demand.select(key, "count")
+    heavy = _heaviest(sizes, "count", ROWS_PER_SALT)
     if not heavy:
         return rows.join(table, list(on), how)
 
-    most = PIECES_PER_TASK * parallelism(spark)
-    salts = [(row[BLOCK], min(math.ceil(row["count"] / ROWS_PER_SALT), most)) for row in heavy]
-    split_keys = F.broadcast(small_table(spark, salts, f"{BLOCK} bigint, _salts int"))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn(BLOCK, key).join(split_keys, BLOCK, "left").withColumn("_salt", salt)
-
-    salted = with_salt(rows, _one_of("_salts", rows)).drop(BLOCK, "_salts")
-    repeated = with_salt(table, _each_of("_salts")).drop(BLOCK, "_salts")
+    most = OVERSPLIT * parallelism(spark)
+    salts = [(row["_hash"], min(math.ceil(row["count"] / ROWS_PER_SALT), most)) for row in heavy]
+    splits = small_table(spark, salts, "_hash bigint, _salts int")
+    salted = _with_pieces(rows, key, splits, _salt=_one_of("_salts", rows))
+    repeated = _with_pieces(table, key, splits, _salt=_each_of("_salts"))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_blocks(first: DataFrame, second: DataFrame, mirrored: bool = False) -> DataFrame:
-    """Join two tables on their bigint column `BLOCK`, where a block may be large on both sides.
+def join_blocks(first: DataFrame, second: DataFrame, on: Sequence[str], mirrored: bool = False) -> DataFrame:
+    """An inner join in which a block, the rows with one value of `on`, may be large on both sides.
+
+    A heavy block is cut into a grid. A row of `first` takes one grid row and visits every column, and a row of
+    `second` the reverse, so each two rows meet in exactly one tile.
 
-    A heavy block is cut into a grid: a row of `first` takes one grid row and visits every column, a row of `second`
-    the reverse, so each two rows meet in exactly one tile. `mirrored` promises equal block sizes on both sides.
+    `mirrored` says that both tables hold the same records. The grid is then folded along its diagonal, which treats
+    both sides alike, so Spark shuffles them only once.
     """
-    spark = first.sparkSession
-    sizes = _block_sizes(first, second, mirrored).selectExpr("*", "(rows_l + 1D) * (rows_r + 1D) AS work")
-    heavy = _heaviest(sizes, F.col("work"), PAIRS_PER_TILE)
-    tile, tasks = [BLOCK], parallelism(spark)
-    if heavy:
-        most = PIECES_PER_TASK * tasks
-        # Hashing deals tiles out unevenly. When they are large, smaller tasks let the scheduler make up for it.
-        tasks = min(max(math.ceil(sum(row["work"] for row in heavy) / PAIRS_PER_TASK), tasks), most)
-        grids = [(row[BLOCK], *_grid(row["rows_l"], row["rows_r"], most)) for row in heavy]
-        split_keys = F.broadcast(small_table(spark, grids, f"{BLOCK} bigint, _height int, _width int"))
+    spark, key = first.sparkSession, _key_hash(first, on)
+    sizes = _block_sizes(first, second, key, mirrored).selectExpr("*", "(rows_l + 1D) * (rows_r + 1D) AS work")
+    heavy = _heaviest(sizes, "work", PAIRS_PER_TILE)
+    tasks = parallelism(spark)
+    if not heavy:
+        return _merge_join(first, second, list(on), tasks)
+
+    tiles = [min(math.ceil(row["work"] / PAIRS_PER_TILE), OVERSPLIT**2 * tasks) for row in heavy]
+    tasks = min(max(sum(tiles), tasks), OVERSPLIT * tasks)
+    grids = [(row["_hash"], *_grid(row["rows_l"], row["rows_r"], count)) for row, count in zip(heavy, tiles)]
+    splits = small_table(spark, grids, "_hash bigint, _height int, _width int")
+    tile = [*on, "_row", "_col"]
+    if not mirrored:
+        lefts = _with_pieces(first, key, splits, _row=_one_of("_height", first), _col=_each_of("_width"))
+        rights = _with_pieces(second, key, splits, _row=_each_of("_height"), _col=_one_of("_width", second))
+        return _merge_join(lefts, rights, tile, tasks).drop("_row", "_col")
+
+    def folded(side: DataFrame, piece: str) -> DataFrame:
+        placed = _with_pieces(side, key, splits, _row=_one_of("_height", side), _col=_each_of("_height"))
+        corner = {"_row": F.least("_row", "_col"), "_col": F.greatest("_row", "_col")}
+        return placed.withColumns({piece: F.col("_row"), **corner})
 
-        def on_grid(side: DataFrame, row: Column, col: Column) -> DataFrame:
-            placed = side.join(split_keys, BLOCK, "left").select("*", row.alias("_row"), col.alias("_col"))
-            return placed.drop("_height", "_width")
+    # Two rows of the same piece visit the same tiles, and count only in the one on the diagonal.
+    joined = _merge_join(folded(first, "_piece_l"), folded(second, "_piece_r"), tile, tasks)
+    return joined.where("_piece_l <> _piece_r OR _row = _col").drop("_row", "_col", "_piece_l", "_piece_r")
 
-        first = on_grid(first, _one_of("_height", first), _each_of("_width"))
-        second = on_grid(second, _each_of("_height"), _one_of("_width", second))
-        tile += ["_row", "_col"]
-    return first.repartition(tasks, *tile).join(second.repartition(tasks, *tile).hint("merge"), tile).drop(*tile)
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The cast makes equal keys hash alike on the other side of the join, where their type may be narrower."""
+    return F.xxhash64(*[column(name).cast(rows.schema[name].dataType) for name in on]).alias("_hash")
 
-def _heaviest(sizes: DataFrame, weight: Column, above: int) -> list[Row]:
-    return sizes.where(weight > above).orderBy(weight.desc()).limit(MAX_SPLIT_KEYS).collect()
 
+def _heaviest(sizes: DataFrame, weight: str, above: int) -> list[Row]:
+    return sizes.where(F.col(weight) > above).orderBy(F.desc(weight)).limit(MAX_SPLIT_KEYS).collect()
 
-def _block_sizes(first: DataFrame, second: DataFrame, mirrored: bool) -> DataFrame:
+
+def _block_sizes(first: DataFrame, second: DataFrame, key: Column, mirrored: bool) -> DataFrame:
     if mirrored:
-        return first.groupBy(BLOCK).count().selectExpr(BLOCK, "count AS rows_l", "count AS rows_r")
-    sides = first.selectExpr(BLOCK, "true AS is_left").union(second.selectExpr(BLOCK, "false"))
-    return sides.groupBy(BLOCK).agg(F.expr("count_if(is_left) AS rows_l"), F.expr("count_if(NOT is_left) AS rows_r"))
+        return first.groupBy(key).count().selectExpr("_hash", "count AS rows_l", "count AS rows_r")
+    sides = first.select(key, F.lit(True).alias("is_left")).union(second.select(key, F.lit(False)))
+    return sides.groupBy("_hash").agg(F.expr("count_if(is_left) AS rows_l"), F.expr("count_if(NOT is_left) AS rows_r"))
 
 
-def _grid(rows_l: int, rows_r: int, most_tiles: int) -> tuple[int, int]:
+def _grid(rows_l: int, rows_r: int, tiles: int) -> tuple[int, int]:
     """Height and width of a grid whose tiles are about square, which repeats the fewest rows."""
-    tiles = min(math.ceil((rows_l + 1) * (rows_r + 1) / PAIRS_PER_TILE), most_tiles)
     width = min(max(round(math.sqrt(tiles * (rows_r + 1) / (rows_l + 1))), 1), tiles)
     return math.ceil(tiles / width), width
 
 
+def _with_pieces(rows: DataFrame, key: Column, splits: DataFrame, **pieces: Column) -> DataFrame:
+    marked = rows.select("*", key).join(F.broadcast(splits), "_hash", "left")
+    return marked.select(*map(quoted, rows.columns), *[piece.alias(name) for name, piece in pieces.items()])
+
+
 def _one_of(pieces: str, rows: DataFrame) -> Column:
     """A piece number that depends only on the row's content, so that a retried task sends the row the same way."""
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
-    return F.coalesce(F.pmod(F.hash(*hashable), F.col(pieces)), F.lit(0))
+    return F.coalesce(F.pmod(F.hash(*_hashable_fields(rows.schema)), F.col(pieces)), F.lit(0))
+
+
+def _hashable_fields(struct: StructType, scope: str = "") -> Iterator[str]:
+    """Spark cannot hash maps, so a record that holds one is hashed by its other fields."""
+    for field in struct:
+        if "map<" not in field.dataType.simpleString():
+            yield scope + quoted(field.name)
+        elif isinstance(field.dataType, StructType):
+            yield from _hashable_fields(field.dataType, f"{scope}{quoted(field.name)}.")
 
 
 def _each_of(pieces: str) -> Column:
     return F.explode(F.expr(f"sequence(0, coalesce({pieces}, 1) - 1)"))
+
+
+def _merge_join(first: DataFrame, second: DataFrame, on: list[str], tasks: int) -> DataFrame:
+    """The cost lies in the pairs that come out, so the number of tasks is fixed and not left to the input's size."""
+    return first.repartition(tasks, *on).join(second.repartition(tasks, *on).hint("merge"), on)

@@ -14,7 +14,7 @@ from entitylink.operators.rules import Rule
 from entitylink.operators.sampling import sample_pairs
 from entitylink.operators.skew import lookup
 from entitylink.operators.token_blocking import rare_term_blocks
-from entitylink.runtime import small_table
+from entitylink.runtime import parallelism, small_table
 from tests.brute_force.basics import pairs_of
 from tests.comparing import assert_same_rows, rows_of
 
@@ -50,7 +50,15 @@ def test_a_hot_block_is_tiled(spark):
     pairs = pairs_by_rules(records, "id", [Rule.on("key")]).selectExpr("l.id AS a", "r.id AS b").checkpoint()
     expected = sum(pairs_of(size) for key, size in records.groupBy("key").count().collect() if key is not None)
     assert pairs.count() == pairs.where("a < b").distinct().count() == expected
-    assert largest_task_share(pairs) < 0.7
+    assert pairs.rdd.getNumPartitions() > parallelism(spark)
+    assert largest_task_share(pairs) < 0.5
+
+
+def test_a_hot_block_of_two_tables_is_tiled_even_if_records_hold_maps(spark):
+    first, second = (spark.range(rows).selectExpr("id", "1 AS key", "map(id, id) AS vector") for rows in (6000, 600))
+    pairs = pairs_by_rules(first, "id", [Rule.on("key")], second).selectExpr("l.id * 600 + r.id AS number").checkpoint()
+    assert tuple(pairs.selectExpr("count(*)", "sum(number)").first()) == (3_600_000, pairs_of(3_600_000))
+    assert largest_task_share(pairs) < 0.5
 
 
 def test_hot_keys_in_arrays_give_each_pair_once(spark):
