@@ -81,7 +81,7 @@ def _merge_chunks(batches: Iterable[pa.RecordBatch], task_edges: int) -> Iterato
         numbers = _dense_ranks(pa.StructArray.from_arrays([priorities, ends], ["priority", "id"]))
         example = np.empty(numbers.max() + 1, dtype=np.int64)
         example[numbers] = np.arange(len(numbers))
-        centres = example[_smallest_connected(*np.split(numbers, 2), len(example))]
+        centres = example[smallest_connected(*np.split(numbers, 2), len(example))]
         columns = [ends.take(example), ends.take(centres), priorities.take(centres)]
         yield pa.record_batch(columns, names=["id", "centre", "priority"])
 
@@ -109,7 +109,7 @@ def _dense_ranks(values: pa.Array) -> np.ndarray:
     return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64) - 1
 
 
-def _smallest_connected(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_connected(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
     """Union-find on arrays: hook each root under its smallest neighbouring root, flatten the trees, repeat."""
     root = np.arange(nodes)
     while len(first):
