@@ -27,10 +27,10 @@ def map_texts(work: Callable[[pa.Array], pa.Array], text: Column | str, result:
     return F.arrow_udf(by_slices, result)(F.make_valid_utf8(text_of(text)))
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most `SLICE_BYTES` of `text`, or else a single row."""
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most `limit` bytes of `text`, or else a single row."""
     for batch in batches:
-        for first, last in spans_within(bounds_of(pc.binary_length(batch["text"]).to_numpy()), SLICE_BYTES):
+        for first, last in spans_within(bounds_of(pc.binary_length(batch["text"]).to_numpy()), limit):
             yield batch.slice(first, last - first)
 
 
@@ -83,6 +83,11 @@ def binary_rows(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def matrix_of(values: pa.Array, item: np.dtype = np.uint8) -> np.ndarray:
+    """One or more binaries of equal length as the rows of a matrix."""
+    return flat_bytes(values)[0].view(item).reshape(len(values), -1)
+
+
 def list_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one list."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -8,9 +8,12 @@ from entitylink.llm.boosted_trees import BoostedTrees
 from entitylink.llm.corpus import text_of
 from entitylink.llm.encoding import Encoder, tokenizer_file
 from entitylink.llm.exact_dedup import exact_copies
+from entitylink.llm.jaccard_join import similar_documents
+from entitylink.llm.line_dedup import repeated_line_runs
 from entitylink.llm.mixing import cyclic_weights, plan_mix
 from entitylink.llm.packing import pack, token_pieces
 from entitylink.llm.quality import MIN_QUALITY, fit_quality_model, quality_score
+from entitylink.llm.substring_dedup import remove_repeated_substrings
 from entitylink.llm.token_counts import token_count
 from entitylink.llm.token_files import read_token_files, write_token_files
 from entitylink.runtime import new_folder
@@ -100,3 +103,51 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_score(quality_model(spark, data_dir))
     scored = documents(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE
+words AS (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS w FROM documents),
+starts AS (SELECT doc_id, list_transform(range(1, greatest(len(w) - 3, 2)), lambda i: w[i:i + 4]) AS s FROM words),
+shingles AS (SELECT DISTINCT doc_id, unnest(s) AS shingle FROM starts),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT l.doc_id, r.doc_id AS other, count(*) AS common
+    FROM shingles l JOIN shingles r ON l.shingle = r.shingle AND l.doc_id <> r.doc_id
+    GROUP BY ALL
+),
+links AS (
+    SELECT shared.doc_id, other
+    FROM shared JOIN sizes l ON l.doc_id = shared.doc_id JOIN sizes r ON r.doc_id = other
+    WHERE 5 * common >= 4 * (l.size + r.size - common)
+),
+reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = member
+)
+SELECT doc_id, min(member) AS class_id, count(*) AS class_size,
+       (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links, doc_id = min(member) AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a similarity of 0.8 or more over five-word shingles."""
+    return similar_documents(documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occurred earlier, and where those runs were."""
+    return repeated_line_runs(documents(spark, data_dir))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes or more, with a checksum of the rest."""
+    return remove_repeated_substrings(documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(removed) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
