@@ -149,5 +149,5 @@ def _without(rows: DataFrame, runs: DataFrame) -> DataFrame:
         n_removed.cast("long").alias("n_removed"),
         F.coalesce("runs", F.array()).alias("runs"),
         F.when(n_removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
-        F.array_size("lines").eqNullSafe(n_removed + leading_blank).alias("emptied"),
+        ((n_removed > 0) & (F.array_size("lines") == n_removed + leading_blank)).alias("emptied"),
     )
