@@ -50,6 +50,19 @@ def integers(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
 
 
+def first_half(text: Column) -> Column:
+    """The first half, in two lengths where needed so that a text one character shorter shares one.
+
+    Any single typo leaves this half or the other intact, and a half stays telling where all texts begin alike.
+    """
+    return F.array_remove(F.array(*[F.left(text, size) for size in _half_lengths(text)]), "")
+
+
+def second_half(text: Column) -> Column:
+    """The counterpart of `first_half`."""
+    return F.array_remove(F.array(*[F.right(text, size) for size in _half_lengths(text)]), "")
+
+
 def bigrams(text: Column) -> Column:
     """Each two neighbouring words."""
     return F.regexp_extract_all(_words(text), F.lit("(?=([^ ]++ [^ ]++))[^ ]++ "), F.lit(1))
@@ -77,7 +90,18 @@ ONE_KEY = {
     "digits": digits,
     "leading_words": leading_words,
 }
-SEVERAL_KEYS = {"integers": integers, "bigrams": bigrams, "model_codes": model_codes}
+SEVERAL_KEYS = {
+    "words": tokens,
+    "integers": integers,
+    "first_half": first_half,
+    "second_half": second_half,
+    "bigrams": bigrams,
+    "model_codes": model_codes,
+}
+
+
+def _half_lengths(text: Column) -> list[Column]:
+    return [F.shiftright(F.length(text) - less, 1) for less in (0, 1)]
 
 
 def _words(text: Column) -> Column:

@@ -9,13 +9,13 @@ from entitylink.operators.pair_counts import heaviest_blocks, pair_budget
 from entitylink.operators.profiling import profile_fields
 from entitylink.operators.records import blanks_as_null, clean_records, latest_records, stack_sources
 from entitylink.operators.rules import Rule
-from entitylink.plans.training import PAIRS_PER_RECORD
 from entitylink.runtime import materialize
 
 STORE_SOURCES = ["stores", "registry_stores"]
 STORE_FIELDS = ["store_name", "address", "zip_code", "phone"]
 BLOCKING_COLUMNS = ["store_name", "zip_code", "phone"]
 SEQUENCE = "row_no"
+PAIRS_PER_RECORD = 100
 
 
 def current_listings(spark: SparkSession, data_dir: str, source: str = "stores") -> DataFrame:
@@ -52,8 +52,8 @@ def store_name_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocking_pair_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons that blocking on name, zip code, phone or nothing would cause, counted before making any."""
     rules = [*map(Rule.on, BLOCKING_COLUMNS), Rule()]
-    records = materialize(clean_store_records(spark, data_dir).select(*BLOCKING_COLUMNS))
-    return pair_budget(records, rules, PAIRS_PER_RECORD)
+    records = materialize(clean_store_records(spark, data_dir).select(KEY, *BLOCKING_COLUMNS))
+    return pair_budget(records, KEY, rules, PAIRS_PER_RECORD)
 
 
 @job

@@ -1,12 +1,13 @@
 """The supervised pair classifier: a logistic regression over pair features.
 
-MLlib trains it. What is kept are the weights, so scoring is a plain column expression inside the blocking join.
+What is kept of the training are the weights, so scoring is a plain column expression inside the blocking join.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from entitylink.operators.features import Field, feature_ceilings, pair_features
 from entitylink.runtime import map_concurrently, materialize
 
 EXAMPLES_PER_TASK = 200_000
+MAX_NEWTON_STEPS = 100
 
 
 class NotEnoughLabels(ValueError):
@@ -33,16 +35,23 @@ class PairClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, fields: Sequence[Field], penalty: float = 1.0) -> "PairClassifier":
-        """Minimise the summed log loss plus `penalty` times half the squared weights; see `training_examples`."""
+        """Minimise the summed log loss plus `penalty` times half the squared weights; see `training_examples`.
+
+        All examples count. MLlib runs a Spark job per iteration, so examples that fit one task are solved directly.
+        """
         count, matches = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         if matches in (0, count):
             raise NotEnoughLabels(f"Found {matches} matching and {count - matches} distinct labelled pairs.")
         # Sorting keeps the order in which shuffled rows happened to arrive out of the sums, and so out of the weights.
         ordered = examples.coalesce(math.ceil(count / EXAMPLES_PER_TASK)).sortWithinPartitions("features", "label")
-        regression = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-12, maxIter=500)
-        fitted = regression.fit(ordered.select("label", array_to_vector(F.col("features")).alias("features")))
-        weights = dict(zip(pair_features(fields), fitted.coefficients.toArray().tolist()))
-        return cls(tuple(fields), fitted.intercept, weights)
+        if count <= EXAMPLES_PER_TASK:
+            features, labels = (column.to_numpy() for column in ordered.select("features", "label").toArrow())
+            intercept, *weights = _newton(np.stack(features), labels, penalty).tolist()
+        else:
+            regression = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-12, maxIter=500)
+            fitted = regression.fit(ordered.select("label", array_to_vector(F.col("features")).alias("features")))
+            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+        return cls(tuple(fields), intercept, dict(zip(pair_features(fields), weights)))
 
     def score(self) -> Column:
         """The match probability of a pair of prepared records, at six decimals."""
@@ -94,3 +103,24 @@ def cross_validate(examples: DataFrame, fields: Sequence[Field], folds: int) ->
 
     scores = map_concurrently(examples.sparkSession, score_without, range(folds))
     return examples.withColumn("score", F.coalesce(*[F.when(F.col("fold") == n, s) for n, s in enumerate(scores)]))
+
+
+def _newton(features: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept and then the weights, by Newton's method with steps halved until the loss falls."""
+    design = np.column_stack([np.ones(len(labels)), features])
+    penalties = np.array([0.0] + [penalty] * features.shape[1])
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum() + penalties @ weights**2 / 2
+
+    weights = np.zeros(len(penalties))
+    for _ in range(MAX_NEWTON_STEPS):
+        expected = 0.5 + 0.5 * np.tanh(design @ weights / 2)
+        curvature = (design.T * expected * (1 - expected)) @ design + np.diag(penalties)
+        step = np.linalg.lstsq(curvature, design.T @ (expected - labels) + penalties * weights)[0]
+        while loss(weights - step) > loss(weights) * (1 + 1e-12):
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < 1e-10:
+            break
+    return weights

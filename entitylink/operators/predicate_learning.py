@@ -1,18 +1,19 @@
 """Learning from labelled matches which blocking predicates to use, by greedy set cover (Bilenko et al. 2006)."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylink.operators.predicates import Predicate, covered_counts, with_coverage
+from entitylink.operators.predicates import Predicate, with_coverage
 from entitylink.runtime import materialize
 
-# Matches are collected as one count per combination of predicates that cover them, so this bounds what is collected.
-MAX_COMPETING_PREDICATES = 20
+# Up to this many combinations of predicates are collected once. With more, Spark adds up the gains of each step.
+MAX_COLLECTED_PATTERNS = 50_000
 
 
 class Step(NamedTuple):
@@ -20,62 +21,73 @@ class Step(NamedTuple):
 
     predicate: Predicate
     new_matches: int
-    comparisons: int
+    cost: int
     recall_so_far: float
 
 
 def candidate_predicates(text_columns: Sequence[str], exact_columns: Sequence[str] = ()) -> list[Predicate]:
-    """A general family to learn from. Its two-column members stay selective where one column's blocks grow large."""
+    """A general family to learn from. Those on two or three columns stay selective where one's blocks grow large."""
 
     def each(columns: Sequence[str], *functions: str) -> list[Predicate]:
         return [Predicate.of(f"{name}.{function}", name, function) for name in columns for function in functions]
 
-    affixes = each(text_columns, "prefix", "suffix")
-    singles = affixes + each(text_columns, "sorted_tokens", "leading_words", "digits", "model_codes")
-    couples = [(whole, affix) for whole in each([*text_columns, *exact_columns], "whole") for affix in affixes]
-    couples += combinations(each(text_columns, "prefix"), 2)
-    return singles + each(exact_columns, "whole") + [a & b for a, b in couples if a.parts[0][0] != b.parts[0][0]]
+    wholes, affixes = each([*text_columns, *exact_columns], "whole"), each(text_columns, "prefix", "suffix")
+    halves = each(text_columns, "first_half", "second_half")
+    by_words = each(text_columns, "sorted_tokens", "leading_words", "digits", "model_codes", "bigrams")
+    couples = [*product(wholes, affixes + halves + each(text_columns, "words")), *combinations(affixes, 2)]
+    triples = combinations(each(text_columns, "first_token") + each(exact_columns, "whole"), 3)
+    joint = [a & b for a, b in couples if a.parts[0][0] != b.parts[0][0]] + [a & b & c for a, b, c in triples]
+    return wholes + affixes + halves + by_words + joint
 
 
 class PredicateLearner:
-    """Chooses among the predicates in `costs` that cause at most `max_comparisons`.
+    """Chooses among `predicates` for `matches`, which are pairs of records `l` and `r`.
 
-    `matches` are pairs of records `l` and `r`. If many predicates are affordable, those covering most compete.
+    Matches are counted by their pattern: the numbers of the predicates that cover them.
     """
 
-    def __init__(self, matches: DataFrame, costs: Mapping[Predicate, int], max_comparisons: int):
-        predicates = list(costs)
-        coverage = materialize(with_coverage(matches.select("l", "r"), predicates))
-        self.match_count, covered = covered_counts(coverage, predicates)
-        affordable = [each for each in predicates if covered[each] and costs[each] <= max_comparisons]
-        widest = sorted(affordable, key=lambda each: (-covered[each], each.name))[:MAX_COMPETING_PREDICATES]
-        self._costs = {each: costs[each] for each in sorted(widest, key=lambda each: each.name)}
-        flags = ", ".join(f"covered[{predicates.index(each)}]" for each in widest)
-        self._groups = [
-            ({each for each, covers in zip(widest, pattern) if covers}, count)
-            for pattern, count in coverage.groupBy(F.expr(f"CAST(array({flags}) AS array<boolean>)")).count().collect()
-        ]
-
-    def steps(self, recall: float) -> Iterator[Step]:
-        """Take the predicate with the most new matches per comparison, until `recall` is reached or none gains."""
+    def __init__(self, matches: DataFrame, predicates: Sequence[Predicate]):
+        self._predicates = list(predicates)
+        numbers = "array_compact(transform(covered, (covers, number) -> IF(covers, number, NULL))) AS numbers"
+        self._patterns = with_coverage(matches.select("l", "r"), predicates).groupBy(F.expr(numbers)).count()
+        self._collected = self._patterns.limit(MAX_COLLECTED_PATTERNS + 1).collect()
+        self.match_count = sum(count for _, count in self._collected)
+        if len(self._collected) > MAX_COLLECTED_PATTERNS:
+            self._patterns, self._collected = materialize(self._patterns), None
+            self.match_count = self._patterns.agg(F.sum("count")).first()[0]
+
+    def gains(self, chosen: Sequence[Predicate] = ()) -> dict[Predicate, int]:
+        """For each predicate that covers any, the matches it covers beyond those of `chosen`."""
+        taken = {self._predicates.index(each) for each in chosen}
+        if self._collected is None:
+            uncovered = self._patterns.where(~F.exists("numbers", lambda number: number.isin(-1, *taken)))
+            totals = dict(uncovered.selectExpr("explode(numbers) AS n", "count").groupBy("n").sum("count").collect())
+        else:
+            totals = Counter()
+            for numbers, count in self._collected:
+                if taken.isdisjoint(numbers):
+                    totals.update(dict.fromkeys(numbers, count))
+        return {self._predicates[number]: total for number, total in sorted(totals.items())}
+
+    def steps(self, costs: Mapping[Predicate, int], recall: float) -> Iterator[Step]:
+        """Take the predicate of `costs` with the most new matches per cost, until `recall` is reached or none gains."""
         chosen, reached = [], 0
-        while self._costs and reached < Fraction(str(recall)) * self.match_count:
-            gains = {each: self._covered([*chosen, each]) - reached for each in self._costs}
-            best = max(gains, key=lambda each: Fraction(gains[each], max(self._costs[each], 1)))
-            if not gains[best]:
+        while reached < Fraction(str(recall)) * self.match_count:
+            gains = {each: gain for each, gain in self.gains(chosen).items() if each in costs}
+            if not gains:
                 return
+            best = min(gains, key=lambda each: (Fraction(max(costs[each], 1), gains[each]), each.name))
             chosen.append(best)
             reached += gains[best]
-            yield Step(best, gains[best], self._costs[best], reached / self.match_count)
-
-    def without_redundant(self, chosen: Sequence[Predicate]) -> list[Predicate]:
-        """Drop early choices whose matches are all covered by later ones. Each saves a shuffled copy of the table."""
-        kept = list(chosen)
-        for predicate in chosen:
-            others = [each for each in kept if each != predicate]
-            if self._covered(others) == self._covered(kept):
-                kept = others
-        return kept
-
-    def _covered(self, predicates: Collection[Predicate]) -> int:
-        return sum(count for covering, count in self._groups if not covering.isdisjoint(predicates))
+            yield Step(best, gains[best], costs[best], reached / self.match_count)
+
+    def pruned(self, steps: Sequence[Step], recall: float) -> tuple[list[Predicate], float]:
+        """The predicates of `steps` without those, costliest first, that later ones made needless; and their recall."""
+        kept, reached = [step.predicate for step in steps], sum(step.new_matches for step in steps)
+        needed = min(reached, Fraction(str(recall)) * self.match_count)
+        for step in sorted(steps, key=lambda step: -step.cost):
+            others = [each for each in kept if each != step.predicate]
+            lost = self.gains(others).get(step.predicate, 0)
+            if reached - lost >= needed:
+                kept, reached = others, reached - lost
+        return kept, reached / max(self.match_count, 1)

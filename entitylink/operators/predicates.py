@@ -1,5 +1,6 @@
 """Blocking predicates: named ways of giving a record its block keys."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,12 @@ from entitylink.functions.columns import literal, quoted
 from entitylink.functions.scores import pairs_across, pairs_among
 from entitylink.operators.blocking import BLOCK_KEYS
 from entitylink.operators.records import stack_sources
+from entitylink.runtime import spread
+
+# A block key moves a copy of its record through a shuffle, which costs about as much as this many comparisons.
+COMPARISONS_PER_KEY = 3
+# How many pairs an estimate rests on if a predicate causes one comparison per record.
+PAIRS_PER_ESTIMATE = 500
 
 
 @dataclass(frozen=True)
@@ -22,9 +29,11 @@ class Predicate:
     """Each part is a column and the name of a function in `functions.block_keys`."""
 
     def __post_init__(self):
-        usable = {**ONE_KEY, **SEVERAL_KEYS} if len(self.parts) == 1 else ONE_KEY
-        if not all(function in usable for _, function in self.parts):
+        usable, functions = {**ONE_KEY, **SEVERAL_KEYS}, [function for _, function in self.parts]
+        if not all(function in usable for function in functions):
             raise ValueError(f"{self.name}: choose its functions from {', '.join(usable)}.")
+        if sum(function in SEVERAL_KEYS for function in functions) > 1:
+            raise ValueError(f"{self.name}: only one of its parts may give several keys.")
 
     @classmethod
     def of(cls, name: str, column: str, function: str) -> "Predicate":
@@ -57,12 +66,27 @@ def comparison_counts(
     first: DataFrame, predicates: Sequence[Predicate], second: DataFrame | None = None
 ) -> dict[Predicate, int]:
     """How many comparisons each predicate causes within `first`, or between the two tables, from block sizes."""
-    records = stack_sources({0: first} if second is None else {0: first, 1: second}, "_side")
-    blocks = _numbered_keys(records, predicates).groupBy("_number", "block_key")
-    sizes = blocks.agg(F.expr("count_if(_side = 0) AS size_l"), F.expr("count_if(_side = 1) AS size_r"))
-    pairs = pairs_among(F.col("size_l")) if second is None else pairs_across(F.col("size_l"), F.col("size_r"))
-    totals = dict(sizes.where("size_l + size_r > 1").groupBy("_number").agg(F.sum(pairs)).collect())
-    return {predicate: int(totals.get(number, 0)) for number, predicate in enumerate(predicates)}
+    pairs, _ = _pairs_and_keys([first] if second is None else [first, second], predicates)
+    return pairs
+
+
+def estimated_costs(tables: Sequence[DataFrame], predicates: Sequence[Predicate]) -> dict[Predicate, int]:
+    """About what each predicate costs in comparisons and block keys, within one table or between two.
+
+    Copies count once, as they are compared once. Pairs are counted among a random share of the records that falls with
+    the square root of their number, which keeps the error per record the same at every size.
+    """
+    if not predicates:
+        return {}
+    share = min(math.sqrt(PAIRS_PER_ESTIMATE / max(sum(table.count() for table in tables), 1)), 1)
+
+    def drawn(seed: int, table: DataFrame) -> DataFrame:
+        columns = list(map(quoted, table.columns))
+        is_drawn = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 40)) < share * (1 << 40)
+        return spread(table.where(is_drawn), *columns).distinct()
+
+    pairs, keys = _pairs_and_keys([drawn(*numbered) for numbered in enumerate(tables)], predicates)
+    return {each: round(pairs[each] / share**2 + COMPARISONS_PER_KEY * keys[each] / share) for each in predicates}
 
 
 def with_coverage(pairs: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
@@ -80,6 +104,15 @@ def covered_counts(coverage: DataFrame, predicates: Sequence[Predicate]) -> tupl
     return total, dict(zip(predicates, covered))
 
 
+def _pairs_and_keys(tables: Sequence[DataFrame], predicates: Sequence[Predicate]) -> list[dict[Predicate, int]]:
+    records = stack_sources(dict(enumerate(tables)), "_side")
+    blocks = _numbered_keys(records, predicates).groupBy("_number", "block_key")
+    sizes = blocks.agg(F.expr("count_if(_side = 0) AS size_l"), F.expr("count_if(_side = 1) AS size_r"))
+    pairs = pairs_among(F.col("size_l")) if len(tables) == 1 else pairs_across(F.col("size_l"), F.col("size_r"))
+    found = sizes.groupBy("_number").agg(F.sum(pairs), F.expr("sum(size_l + size_r)")).collect()
+    return [dict.fromkeys(predicates, 0) | {predicates[row[0]]: int(row[place]) for row in found} for place in (1, 2)]
+
+
 def _numbered_keys(records: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
     with_parts, keys = _key_arrays(records, predicates)
     per_predicate = with_parts.selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (_number, _keys)")
@@ -98,11 +131,11 @@ def _key_arrays(
 
     def keys(predicate: Predicate) -> str:
         label = literal(f"{predicate.name}:" if labelled else "")
-        values = [names[part] for part in predicate.parts]
-        if predicate.parts[0][1] in SEVERAL_KEYS:
-            distinct = f"coalesce(array_distinct({values[0]}), array())"
-            return f"transform({distinct}, key -> {label} || key)" if labelled else distinct
-        present = " AND ".join(f"{each} <> ''" for each in values)
-        return f"IF({present}, array({label} || concat_ws('|', {', '.join(values)})), array())"
+        values = [names[part] for part in predicate.parts if part[1] in ONE_KEY]
+        several = [names[part] for part in predicate.parts if part[1] in SEVERAL_KEYS]
+        present = " AND ".join([f"{each} <> ''" for each in values] + [f"{each} IS NOT NULL" for each in several])
+        key = f"{label} || concat_ws('|', {', '.join(values + ['_each'] * len(several))})"
+        found = f"transform(array_distinct({several[0]}), _each -> {key})" if several else f"array({key})"
+        return f"IF({present}, {found}, array())"
 
     return rows.withColumns({names[part]: value(*part) for part in parts}), list(map(keys, predicates))

@@ -1,7 +1,7 @@
 """Deduplicating one table, or linking two, with a matcher."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,17 @@ DEFAULT_THRESHOLD = 0.5
 # Up to this many copies of a record, linking them one by one is cheaper than folding and numbering them.
 FEW_COPIES = 100
 
+Cleaning = Callable[[Column], Column]
 
-def cleaned_fields(records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
+
+def cleaned_fields(records: DataFrame, key: str, fields: Sequence[Field], clean: Cleaning = clean_text) -> DataFrame:
     """The key and the compared fields of raw records, each cleaned as its type requires."""
-    return materialize(records.select(column(key), *_cleaned(fields, prefix="")))
+    return materialize(records.select(column(key), *_cleaned(fields, clean, prefix="")))
 
 
-def cleaned_labels(labelled: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def cleaned_labels(labelled: DataFrame, fields: Sequence[Field], clean: Cleaning = clean_text) -> DataFrame:
     """Labelled pairs with the records `l` and `r` cleaned as in `cleaned_fields`."""
-    return labelled.select("label", *[F.struct(*_cleaned(fields, f"{side}.")).alias(side) for side in "lr"])
+    return labelled.select("label", *[F.struct(*_cleaned(fields, clean, f"{side}.")).alias(side) for side in "lr"])
 
 
 class Deduplication:
@@ -127,12 +129,12 @@ def _has_few_copies(records: DataFrame, columns: Sequence[str]) -> bool:
     return sizes.where(F.col("count") > FEW_COPIES).isEmpty()
 
 
-def _cleaned(fields: Sequence[Field], prefix: str) -> list[Column]:
+def _cleaned(fields: Sequence[Field], clean: Cleaning, prefix: str) -> list[Column]:
     values = {}
     for field in fields:
         text = F.expr(f"string({prefix}{quoted(field.name)})")
         if field.type == "Price":
             values[field.name] = F.coalesce(text.try_cast("double"), parse_price(clean_product_text(text)))
         else:
-            values[field.name] = clean_text(text)
+            values[field.name] = clean(text)
     return [value.alias(name) for name, value in values.items()]

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +10,28 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import quoted
 from entitylink.operators.classifier import NotEnoughLabels, PairClassifier, training_examples
 from entitylink.operators.features import Field, field_names, own_corpus, prepare_records
-from entitylink.operators.predicate_learning import PredicateLearner, Step, candidate_predicates
-from entitylink.operators.predicates import Predicate, comparison_counts
+from entitylink.operators.predicate_learning import PredicateLearner, candidate_predicates
+from entitylink.operators.predicates import Predicate, estimated_costs
 from entitylink.operators.rules import Rule
 from entitylink.operators.tfidf import Corpus
 from entitylink.plans.matcher import Matcher
-from entitylink.runtime import concurrently, materialize, spread, union_all
+from entitylink.runtime import concurrently, materialize, union_all
 from entitylink.sources.label_files import without_repeats, write_label_files
 
 log = logging.getLogger(__name__)
 
 BLOCKING_RECALL = 0.97
-PAIRS_PER_RECORD = 100
 # Thresholds are chosen by reading scores as probabilities, and a strong penalty would pull them all towards one half.
 WEIGHT_PENALTY = 0.1
 
 
+class Blocking(NamedTuple):
+    """Learned predicates, and the share of the labelled matches that they keep together."""
+
+    predicates: tuple[Predicate, ...]
+    recall: float
+
+
 def usable_labels(labelled: DataFrame) -> DataFrame:
     """Each labelled pair (`l`, `r`, `label`) once, without those labelled both ways."""
     return materialize(without_repeats(labelled).where("NOT conflicting").select("l", "r", "label"))
@@ -38,14 +44,49 @@ def train_matcher(
 
     Without a `corpus`, Text fields are weighed against their own values in the tables.
     """
-    tables = [table.select(*map(quoted, field_names(fields))) for table in tables]
-    corpus = corpus or own_corpus(union_all(tables), fields)
-    classifier, predicates = concurrently(
+    corpus = corpus or corpus_of(tables, fields)
+    classifier, blocking = concurrently(
         labels.sparkSession,
         lambda: _learn_score(labels, fields, corpus),
-        lambda: _learn_blocking(labels.where("label = 1"), fields, tables),
+        lambda: learn_blocking(labels.where("label = 1"), fields, tables),
+    )
+    return learned_matcher(classifier, blocking, corpus)
+
+
+def corpus_of(tables: Sequence[DataFrame], fields: Sequence[Field]) -> Corpus | None:
+    """The corpus of the Text fields of all the tables, if there are such fields."""
+    return own_corpus(union_all(_compared_columns(tables, fields)), fields)
+
+
+def learn_blocking(matches: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame]) -> Blocking:
+    """Predicates that keep `BLOCKING_RECALL` of the matches together, or as many as any can.
+
+    Cost decides which predicates come first, but never ends the search: a large block is tiled, not given up.
+    """
+    exact = field_names(fields, "Exact", "Price")
+    candidates = candidate_predicates([name for name in field_names(fields) if name not in exact], exact)
+    learner, costs = concurrently(
+        matches.sparkSession,
+        lambda: PredicateLearner(matches, candidates),
+        lambda: estimated_costs(_compared_columns(tables, fields), candidates),
     )
-    return Matcher(classifier, (), _covering_identical(predicates, fields), corpus, identical_is_certain=True)
+    chosen, recall = learner.pruned(list(learner.steps(costs, BLOCKING_RECALL)), BLOCKING_RECALL)
+    log.info("Blocking keeps %.1f%% of the labelled matches: %s", 100 * recall, {p.name: costs[p] for p in chosen})
+    return Blocking(_covering_identical(chosen, fields), recall)
+
+
+def learned_matcher(classifier: PairClassifier, blocking: Blocking, corpus: Corpus | None) -> Matcher:
+    """A matcher from its learned parts."""
+    return Matcher(classifier, (), blocking.predicates, corpus, True, blocking.recall)
+
+
+def shortcoming(matcher: Matcher) -> str | None:
+    """Why a matcher from `load_or_train` will find fewer matches than it should, if it will."""
+    if not matcher.classifier.weights:
+        return "The labels lack matches or distinct pairs, so only identical records were matched."
+    if matcher.blocking_recall is not None and matcher.blocking_recall < BLOCKING_RECALL:
+        return f"No blocking keeps more than {matcher.blocking_recall:.1%} of the labelled matches together."
+    return None
 
 
 def load_or_train(
@@ -73,6 +114,8 @@ def load_or_train(
         log.warning("Matching identical records only. %s", reason)
         plain = tuple(Field(name, "Exact") for name in field_names(fields))
         return Matcher(PairClassifier(plain, 0.0, {}), (Rule.on(*field_names(fields)),), identical_is_certain=True)
+    if warning := shortcoming(matcher):
+        log.warning(warning)
     write_label_files(labels, f"{location}/labels")
     matcher.save(spark, location)
     return matcher
@@ -85,32 +128,16 @@ def _covering_identical(predicates: Sequence[Predicate], fields: Sequence[Field]
     return (*predicates, Predicate("identical", tuple((name, "whole") for name in field_names(fields))))
 
 
-def _learn_score(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> PairClassifier:
-    return PairClassifier.train(training_examples(_prepared(labels, fields, corpus), fields), fields, WEIGHT_PENALTY)
-
-
-def _learn_blocking(matches: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame]) -> list[Predicate]:
-    """Spend at most `PAIRS_PER_RECORD` in all: a predicate may take the share of that which it adds in recall.
-
-    Copies count once, so that one huge group of them does not make every predicate look unaffordable.
-    """
-    exact = field_names(fields, "Exact", "Price")
-    candidates = candidate_predicates([name for name in field_names(fields) if name not in exact], exact)
-    first, *second = [materialize(spread(table.distinct(), *map(quoted, table.columns))) for table in tables]
-    budget = PAIRS_PER_RECORD * union_all([first, *second]).count()
-    learner = PredicateLearner(matches, comparison_counts(first, candidates, *second), budget)
+def _compared_columns(tables: Sequence[DataFrame], fields: Sequence[Field]) -> list[DataFrame]:
+    return [table.select(*map(quoted, field_names(fields))) for table in tables]
 
-    def worthwhile(step: Step) -> bool:
-        return step.comparisons * learner.match_count <= budget * step.new_matches
 
-    steps = list(takewhile(worthwhile, learner.steps(BLOCKING_RECALL)))
-    chosen = learner.without_redundant([step.predicate for step in steps])
-    recall = steps[-1].recall_so_far if steps else 0
-    log.info("Blocking on %s keeps %.1f%% of the labelled matches", [each.name for each in chosen], 100 * recall)
-    return chosen
+def _learn_score(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> PairClassifier:
+    examples = training_examples(prepared_labels(labels, fields, corpus), fields)
+    return PairClassifier.train(examples, fields, WEIGHT_PENALTY)
 
 
-def _prepared(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> DataFrame:
+def prepared_labels(labels: DataFrame, fields: Sequence[Field], corpus: Corpus | None) -> DataFrame:
     """Labelled pairs with both records prepared, which is done on a table of single records."""
     if all(field.prepared == field.name for field in fields):
         return labels
