@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, left, right
+from entitylink.functions.scores import pairs_across, pairs_among
 from entitylink.operators.copies import COPIES
 from entitylink.operators.ordering import with_position
 from entitylink.operators.rules import Rule
@@ -31,11 +32,17 @@ def pairs_by_rules(first: DataFrame, key: str, rules: Sequence[Rule], second: Da
     return pairs.where(first_rule_met(rules) == F.col("rule")).select("l", "r")
 
 
-def within_reach(stored: DataFrame, arrivals: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
-    """The stored records that share a block with an arrival. Few arrivals then need no shuffle of all the rest."""
-    touched = _rule_blocks(arrivals, rules, "l").select(*_RULE_BLOCK).distinct()
-    reached = lookup(_rule_blocks(stored, rules, "r"), touched, _RULE_BLOCK, "left_semi").select("r.*")
-    return reached if len(rules) == 1 else reached.dropDuplicates([key])
+def pairs_in_blocks(records: DataFrame, rules: Sequence[Rule]) -> int:
+    """About how many pairs `pairs_by_rules` has to look at, from the sizes of its blocks."""
+    lefts, rights = (_rule_blocks(records, rules, side).groupBy("block").agg(F.count("*").alias(side)) for side in "lr")
+    if all(rule.is_symmetric for rule in rules):
+        return int(lefts.agg(F.sum(pairs_among(F.col("l")))).first()[0] or 0)
+    return int(lefts.join(rights, "block").agg(F.sum(pairs_across(F.col("l"), F.col("r")))).first()[0] or 0) // 2
+
+
+def rule_index(records: DataFrame, key: str, rules: Sequence[Rule], side: str) -> DataFrame:
+    """Each `block` that a record is in when it stands on side `l` or `r`, with its key."""
+    return _rule_blocks(records, rules, side).select("block", F.col(side)[key].alias(key))
 
 
 def first_rule_met(rules: Sequence[Rule]) -> Column:
@@ -91,7 +98,7 @@ def _rule_blocks(records: DataFrame, rules: Sequence[Rule], side: str) -> DataFr
     blocks = []
     for number, rule in enumerate(rules):
         usable = [f"{key} IS NOT NULL" for key in rule.keys(side)] + [f"({c})" for c in rule.conditions_on(side)]
-        values = [str(number)] + [f"string({key})" for key in rule.keys(side)]
+        values = [str(number)] + rule.keys(side)
         blocks.append(f"CASE WHEN {' AND '.join(usable) or 'true'} THEN xxhash64({', '.join(values)}) END")
     return (
         records.selectExpr(f"struct(*) AS {side}")

@@ -1,20 +1,21 @@
 """Exact numbers of pairs from group sizes alone. No pair is ever made, so a block's size does not matter."""
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
-from entitylink.functions.scores import pairs_among
+from entitylink.functions.scores import pairs_across, pairs_among
+from entitylink.operators.blocking import pairs_by_rules, pairs_in_blocks
 from entitylink.operators.ordering import top_per_group
 from entitylink.operators.rules import Rule
 from entitylink.runtime import materialize, small_table
 
 MISSING, DIFFERENT, EQUAL = -1, 0, 1
-# The work doubles with each column that is not a key of every rule.
-MAX_FREE_COLUMNS = 6
+# Counting repeats each record once per set of free columns. With this few, that is cheaper than sizing the blocks.
+FEW_FREE_COLUMNS = 3
 
 
 def free_columns(columns: Sequence[str], rules: Sequence[Rule]) -> list[str]:
@@ -23,9 +24,12 @@ def free_columns(columns: Sequence[str], rules: Sequence[Rule]) -> list[str]:
     return [name for name in tracked if not all(name in rule.equal_columns for rule in rules)]
 
 
-def can_count(columns: Sequence[str], rules: Sequence[Rule]) -> bool:
-    """Whether `count_agreements` accepts these columns and rules."""
-    return all(rule.is_plain for rule in rules) and len(free_columns(columns, rules)) <= MAX_FREE_COLUMNS
+def is_cheaper_to_count(records: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> bool:
+    """Whether `count_agreements` applies and handles fewer rows than there are pairs. One large block makes it so."""
+    if not all(rule.is_plain for rule in rules):
+        return False
+    free = len(free_columns(columns, rules))
+    return free <= FEW_FREE_COLUMNS or records.count() << free < pairs_in_blocks(records, rules)
 
 
 def count_agreements(
@@ -33,12 +37,11 @@ def count_agreements(
 ) -> list[tuple[dict[str, int], int]]:
     """Count the pairs that any rule admits by their state (`EQUAL`, `DIFFERENT`, `MISSING`) in each column.
 
-    Pairs lie within `records`, or between those that meet `is_left` and the rest. One aggregation counts, for all
-    column sets, the pairs that are at least equal on one set and at least present on another; inclusion and
-    exclusion then turns "at least" into "exactly".
+    Pairs lie within `records`, or between those that meet `is_left` and the rest. Spark counts, for each set of
+    columns, the pairs that are at least equal on it; inclusion and exclusion then turns "at least" into "exactly".
     """
-    if not can_count(columns, rules):
-        raise ValueError(f"Counting needs rules on equal columns, and at most {MAX_FREE_COLUMNS} other columns.")
+    if not all(rule.is_plain for rule in rules):
+        raise ValueError("Counting needs rules on equal columns.")
     free = free_columns(columns, rules)
     fixed = [name for name in dict.fromkeys(rules[0].equal_columns) if name not in free]
 
@@ -46,30 +49,25 @@ def count_agreements(
         return any(equal.union(fixed).issuperset(rule.equal_columns) for rule in rules)
 
     equal_sets = [mask for mask in range(1 << len(free)) if admitted(_members(mask, free))]
-    at_least = _count_at_least(records, fixed, free, equal_sets, is_left)
-    counts = {}
-    for states in product((MISSING, DIFFERENT, EQUAL), repeat=len(free)):
-        equal = sum(1 << place for place, state in enumerate(states) if state == EQUAL)
-        present = sum(1 << place for place, state in enumerate(states) if state != MISSING)
-        if equal in equal_sets:
-            counts[states] = at_least.get((equal, present), 0)
-    for place in range(len(free)):
-        counts = {
-            states: count - counts.get((*states[:place], states[place] + 1, *states[place + 1 :]), 0)
-            for states, count in counts.items()
-        }
-    always = dict.fromkeys(fixed, EQUAL)
-    return [({**always, **dict(zip(free, states))}, count) for states, count in counts.items() if count]
-
-
-def pair_budget(records: DataFrame, rules: Sequence[Rule], pairs_per_record: int) -> DataFrame:
+    counts = _count_at_least(records, fixed, free, equal_sets, is_left)
+    for bit in (1 << place for place in range(len(free))):
+        for equal, present in counts:
+            if not equal & bit:
+                counts[equal, present] -= counts[equal | bit, present]
+
+    def states(equal: int, present: int) -> dict[str, int]:
+        known = dict.fromkeys(free, MISSING) | dict.fromkeys(_members(present, free), DIFFERENT)
+        return known | dict.fromkeys([*fixed, *_members(equal, free)], EQUAL)
+
+    return [(states(*masks), count) for masks, count in counts.items() if count]
+
+
+def pair_budget(records: DataFrame, key: str, rules: Sequence[Rule], pairs_per_record: int) -> DataFrame:
     """Per rule: the pairs it admits, those no earlier rule admits, and whether it exceeds the budget."""
     admitted, new = [0] * len(rules), [0] * len(rules)
-    for states, count in count_agreements(records, [], rules):
-        met = [number for number, rule in enumerate(rules) if all(states[name] == EQUAL for name in rule.columns)]
-        new[met[0]] += count
-        for number in met:
-            admitted[number] += count
+    for meets, count in _count_by_rules_met(records, key, rules):
+        new[meets.index(True)] += count
+        admitted = [total + count * is_met for total, is_met in zip(admitted, meets)]
     budget = pairs_per_record * records.count()
     rows = [(number, admitted[number], new[number], admitted[number] > budget) for number in range(len(rules))]
     schema = "rule_no int, pair_count bigint, new_pairs bigint, over_budget boolean"
@@ -103,10 +101,25 @@ def _members(mask: int, columns: Sequence[str]) -> set[str]:
     return {name for place, name in enumerate(columns) if mask >> place & 1}
 
 
+def _count_by_rules_met(records: DataFrame, key: str, rules: Sequence[Rule]) -> list[tuple[list[bool], int]]:
+    """Computed keys are counted like columns. Only a rule that tells its two records apart needs the pairs made."""
+    if not all(rule.is_symmetric for rule in rules):
+        meets = F.array(*[F.expr(f"({rule.sql}) IS TRUE") for rule in rules])
+        return pairs_by_rules(records, key, rules).groupBy(meets).count().collect()
+    values = dict.fromkeys(value for rule in rules for value, _ in rule.equalities)
+    names = {value: f"key_{number}" for number, value in enumerate(values)}
+    computed = records.selectExpr("struct(*) AS l").withColumns({name: F.expr(value) for value, name in names.items()})
+    plain = [Rule.on(*[names[value] for value, _ in rule.equalities]) for rule in rules]
+    return [
+        ([all(states[name] == EQUAL for name in rule.columns) for rule in plain], count)
+        for states, count in count_agreements(computed, [], plain)
+    ]
+
+
 def _count_at_least(
     records: DataFrame, fixed: Sequence[str], free: Sequence[str], equal_sets: Sequence[int], is_left: Column | None
-) -> dict[tuple[int, int], int]:
-    """Pairs by two bit masks over `free`: the columns known to be equal and those known to be present."""
+) -> Counter[tuple[int, int]]:
+    """Pairs by two bit masks over `free`: columns known to be equal, and exactly those present in both records."""
     present = " + ".join(f"IF({quoted(name)} IS NULL, 0, {1 << place})" for place, name in enumerate(free)) or "0"
     expanded = records.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in fixed) or "true").select(
         *map(quoted, [*fixed, *free]),
@@ -115,14 +128,17 @@ def _count_at_least(
         F.expr(f"explode(array({', '.join(map(str, equal_sets))})) AS _equal"),
     )
     keys = [F.expr(f"IF(_equal & {1 << place} > 0, {quoted(name)}, NULL)") for place, name in enumerate(free)]
-    masks = range(1 << len(free))
-    sizes = [f"count_if(_is_left AND _present & {mask} = {mask}) AS _l{mask}" for mask in masks]
+    group = {f"_key{place}": key for place, key in enumerate([*map(column, fixed), *keys])}
+    is_right = "true" if is_left is None else "NOT _is_left"
+    cell = F.expr(f"struct(_present AS present, count_if(_is_left) AS lefts, count_if({is_right}) AS rights) AS cell")
+    keyed = expanded.where("_present & _equal = _equal").withColumns(group)
+    cells = keyed.groupBy("_equal", *group, "_present").agg(cell)
+    # However many records a group has, it has at most one cell per mask.
+    groups = cells.groupBy("_equal", *group).agg(F.collect_list("cell").alias("cells"))
+    met = groups.withColumn("a", F.explode("cells")).withColumn("b", F.explode("cells"))
+    pairs = pairs_across(F.col("a.lefts"), F.col("b.rights"))
     if is_left is None:
-        partners, times_counted = [f"_l{mask} - 1" for mask in masks], 2
-    else:
-        sizes += [f"count_if(NOT _is_left AND _present & {mask} = {mask}) AS _r{mask}" for mask in masks]
-        partners, times_counted = [f"_r{mask}" for mask in masks], 1
-    groups = expanded.groupBy("_equal", *map(quoted, fixed), *keys).agg(*map(F.expr, sizes))
-    pairs = [f"sum(CAST(_l{mask} AS decimal(18,0)) * CAST({partners[mask]} AS decimal(18,0)))" for mask in masks]
-    totals = groups.where(f"_l0 > 0 AND {partners[0]} > 0").groupBy("_equal").agg(*map(F.expr, pairs)).collect()
-    return {(equal, mask): int(counts[mask]) // times_counted for equal, *counts in totals for mask in masks}
+        met = met.where("a.present <= b.present")
+        pairs = F.when(F.expr("a.present = b.present"), pairs_among(F.col("a.lefts"))).otherwise(pairs)
+    totals = met.groupBy("_equal", F.expr("a.present & b.present")).agg(F.sum(pairs)).collect()
+    return Counter({(equal, present): int(count) for equal, present, count in sorted(totals)})

@@ -12,8 +12,9 @@ from entitylink.functions.columns import quoted
 _LITERAL = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _QUOTED_NAME = r"`(?:[^`]|``)*`"
 _FIELD = re.compile(rf"(?<![\w.`])([lr])\.(\w+|{_QUOTED_NAME})", re.IGNORECASE)
-_OPERAND = r"\s*(?!not\b)[\w.]+\s*(?:\(_*\))?\s*"
-_EQUALITY = re.compile(rf"({_OPERAND})==?({_OPERAND})", re.IGNORECASE)
+_CASE = r"\bcase\b.*\bend\b"
+# What binds as loosely as an equality, or more so.
+_LOOSE_OPERATOR = re.compile(r"[<>!=]+|\b(?:not|is|in|between|[ir]?like|regexp|and|or)\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -64,33 +65,56 @@ class Rule:
         return not self.conditions and all(_without_side(a) == _without_side(b) for a, b in self.equalities)
 
     def keys(self, side: str) -> list[str]:
-        """The expressions that name the block of a record on side `l` or `r`."""
-        return [first if side == "l" else second for first, second in self.equalities]
+        """Texts that name the block of a record on side `l` or `r`. They are equal whenever the equalities hold."""
+        keys = []
+        for first, second in self.equalities:
+            as_key = _as_text if _without_side(first) == _without_side(second) else _as_any_type
+            keys.append(as_key(first if side == "l" else second))
+        return keys
 
     def conditions_on(self, side: str) -> list[str]:
         """The conditions that one record decides alone, before it is paired."""
         return [condition for condition in self.conditions if _sides(condition) <= {side}]
 
 
-def rules_from_sql(conditions: Iterable[str]) -> tuple[Rule, ...]:
-    """Rules from conditions such as `l.venue = r.venue and l.year = r.year`. No conditions mean all pairs.
+def rules_from_sql(conditions: str | Iterable[str], allow_all_pairs: bool = False) -> tuple[Rule, ...]:
+    """Rules from conditions such as `l.venue = r.venue and l.year = r.year + 1`. No conditions mean all pairs.
 
-    Alternatives joined by OR become consecutive rules, because Spark cannot shuffle on an OR.
+    Alternatives joined by OR become consecutive rules, because Spark cannot shuffle on an OR. One without an equality
+    between the two records has to look at all pairs. It is refused, unless that is allowed or it is just `true`.
     """
-    return tuple(_rule(option) for condition in conditions for option in _split(condition, "or")) or (Rule(),)
+    listed = [conditions] if isinstance(conditions, str) else conditions
+    rules = tuple(_rule(option) for condition in listed for option in _split(condition, "or"))
+    for rule in rules:
+        if rule.conditions and not rule.equalities and not allow_all_pairs:
+            raise ValueError(f"{rule.sql} has no equality between l and r, so all pairs would be compared.")
+    return rules or (Rule(),)
 
 
 def _rule(condition: str) -> Rule:
-    equalities, others = [], []
-    for part in _split(condition, "and"):
-        found = _EQUALITY.fullmatch(_outline(part))
-        operands = [part[slice(*found.span(group))].strip() for group in (1, 2)] if found else []
-        by_side = {"".join(_sides(operand)): operand for operand in operands}
-        if set(by_side) == {"l", "r"}:
-            equalities.append((by_side["l"], by_side["r"]))
-        else:
-            others.append(part)
-    return Rule(tuple(equalities), tuple(others))
+    parts = {part: _equality(part) for part in _split(condition, "and") if part.lower() != "true"}
+    return Rule(tuple(filter(None, parts.values())), tuple(part for part, sides in parts.items() if not sides))
+
+
+def _equality(condition: str) -> tuple[str, str] | None:
+    """The expressions on `l` and on `r` that a condition equates, if that is all it does."""
+    operators = list(_LOOSE_OPERATOR.finditer(re.sub(_CASE, _blank, _outline(condition), flags=re.I | re.DOTALL)))
+    if len(operators) != 1 or operators[0].group() not in ("=", "==", "<=>"):
+        return None
+    operands = condition[: operators[0].start()].strip(), condition[operators[0].end() :].strip()
+    # Inside arrays, null equals null.
+    by_side = {"".join(_sides(each)): f"array({each})" if operators[0].group() == "<=>" else each for each in operands}
+    return (by_side["l"], by_side["r"]) if set(by_side) == {"l", "r"} else None
+
+
+def _as_text(value: str) -> str:
+    return f"string({value})"
+
+
+def _as_any_type(value: str) -> str:
+    """SQL converts before it compares, so `1998`, `1998.0` and `'01998'` must name one block, also inside an array."""
+    text = f"btrim(string({value}), '[]')"
+    return f"coalesce(string(try_cast({text} AS double) + 0D), string(try_cast({text} AS timestamp)), {text})"
 
 
 def _split(text: str, connective: str) -> list[str]:
@@ -99,7 +123,7 @@ def _split(text: str, connective: str) -> list[str]:
     outline = _outline(text).lower()
     if re.fullmatch(r"\(_*\)", outline):
         return _split(text[1:-1], connective)
-    outline = re.sub(r"\bcase\b.*\bend\b|\bbetween\b.*?\band\b", _blank, outline, flags=re.DOTALL)
+    outline = re.sub(rf"{_CASE}|\bbetween\b.*?\band\b", _blank, outline, flags=re.DOTALL)
     found = re.search(rf"\b{connective}\b", outline)
     if not found or (connective == "and" and re.search(r"\bor\b", outline)):
         return [text]
@@ -107,12 +131,12 @@ def _split(text: str, connective: str) -> list[str]:
 
 
 def _outline(text: str) -> str:
-    """`text` with everything inside quotes or parentheses blanked out."""
+    """`text` with its fields, and everything inside quotes, parentheses or brackets, blanked out."""
     outline, depth = [], 0
-    for character in re.sub(f"{_LITERAL}|{_QUOTED_NAME}", _blank, text):
-        depth -= character == ")"
+    for character in re.sub(f"{_LITERAL}|{_FIELD.pattern}|{_QUOTED_NAME}", _blank, text, flags=re.IGNORECASE):
+        depth -= character in ")]"
         outline.append("_" if depth else character)
-        depth += character == "("
+        depth += character in "(["
     return "".join(outline)
 
 

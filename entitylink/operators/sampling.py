@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, left, right
-from entitylink.operators.blocking import pairs_by_rules
-from entitylink.operators.pair_counts import can_count, count_agreements
+from entitylink.operators.blocking import pairs_by_rules, pairs_in_blocks
 from entitylink.operators.rules import Rule
 from entitylink.runtime import materialize
 
@@ -25,8 +24,7 @@ def sample_pairs(records: DataFrame, key: str, rules: Sequence[Rule], size: int,
     The full set of pairs is never made. Records are dealt into random lots and paired only within a lot, which
     thins all blocks at the same rate; the sample is drawn from the few pairs left.
     """
-    population = sum(count for _, count in count_agreements(records, [], rules)) if can_count([], rules) else 0
-    lots = max(population // (OVERSAMPLING * size), 1)
+    lots = max(pairs_in_blocks(records, rules) // (OVERSAMPLING * size), 1)
     within_lot = [rule & Rule.on("_lot") for rule in rules]
     draw = [F.xxhash64(left(key), right(key), F.lit(seed)), left(key), right(key)]
     while True:

@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylink.functions.columns import both_sides, computed_once, left, right
-from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_sharing_key
+from entitylink.functions.columns import both_sides, column, computed_once, left, right
+from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_sharing_key, rule_index
 from entitylink.operators.classifier import PairClassifier
 from entitylink.operators.copies import COPIES
 from entitylink.operators.features import field_names, prepare_records, with_ceiling_inputs
@@ -30,6 +30,8 @@ class Matcher:
     """The token weights for Text fields."""
     identical_is_certain: bool = False
     """Whether records that are equal and non-null in every field score 1, whatever the classifier says."""
+    blocking_recall: float | None = None
+    """If the blocking was learned, the share of the labelled matches that it keeps together."""
 
     @property
     def columns(self) -> list[str]:
@@ -52,6 +54,12 @@ class Matcher:
             return pairs_sharing_key(first, key, second)
         return pairs_by_rules(first, key, self.rules, second)
 
+    def blocks(self, prepared: DataFrame, key: str, side: str) -> DataFrame:
+        """Each `block` that a record is in when it stands on side `l` or `r`, with its key."""
+        if self.predicates:
+            return prepared.select(F.explode(BLOCK_KEYS).alias("block"), column(key))
+        return rule_index(prepared, key, self.rules, side)
+
     def is_candidate(self) -> Column:
         """Whether blocking proposes a given pair of prepared records."""
         if self.predicates:
@@ -85,16 +93,19 @@ class Matcher:
     def from_dict(cls, saved: Mapping, corpus: Corpus | None = None) -> "Matcher":
         """From a matcher's JSON document."""
         predicates = tuple(map(Predicate.from_dict, saved.get("blocking_predicates", [])))
-        rules = () if predicates else rules_from_sql(saved.get("blocking_rules", []))
-        return cls(PairClassifier.from_dict(saved), rules, predicates, corpus, saved.get("identical_is_certain", False))
+        rules = () if predicates else rules_from_sql(saved.get("blocking_rules", []), saved.get("allow_all_pairs"))
+        certain, recall = saved.get("identical_is_certain", False), saved.get("blocking_recall")
+        return cls(PairClassifier.from_dict(saved), rules, predicates, corpus, certain, recall)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write to a folder. The document goes last, so that a folder with a document is complete."""
         document = {
             **self.classifier.to_dict(),
             "blocking_rules": [rule.sql for rule in self.rules],
+            "allow_all_pairs": not all(rule.equalities for rule in self.rules),
             "blocking_predicates": [asdict(predicate) for predicate in self.predicates],
             "identical_is_certain": self.identical_is_certain,
+            "blocking_recall": self.blocking_recall,
         }
         if self.corpus:
             write_parquet(self.corpus.counts, f"{location}/corpus")

@@ -24,7 +24,7 @@ from entitylink.operators.copies import COPIES, FoldedRecords, record_pair_count
 from entitylink.operators.fellegi_sunter import Iteration, LinkageModel, PatternCounts, fit_iterations
 from entitylink.operators.frequencies import TermFrequencies
 from entitylink.operators.narrowing import narrowed_rules
-from entitylink.operators.pair_counts import EQUAL, can_count, count_agreements
+from entitylink.operators.pair_counts import EQUAL, count_agreements, is_cheaper_to_count
 from entitylink.operators.records import blanks_as_null, stack_sources
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.runtime import materialize
@@ -61,7 +61,7 @@ class LinkageSettings:
         """From a JSON settings document; see the README. Numbers and flags may be given as text."""
         return cls(
             key=given.get("unique_id_column_name", "unique_id"),
-            rules=rules_from_sql(given.get("blocking_rules", [])),
+            rules=rules_from_sql(given.get("blocking_rules", []), str(given.get("allow_all_pairs")).lower() == "true"),
             comparisons=tuple(map(_comparison_from_dict, given["comparison_columns"])),
             link_type=given.get("link_type", cls.link_type),
             convergence=float(given.get("em_convergence", cls.convergence)),
@@ -234,10 +234,11 @@ class ProbabilisticLinker:
     def _adjusted(self) -> list[Comparison]:
         return [each for each in self.settings.comparisons if each.term_frequency]
 
-    @property
+    @cached_property
     def _is_countable(self) -> bool:
-        by_similarity = {each.column for each in self.settings.comparisons if each.cutoffs}
-        return by_similarity <= self.settings.always_equal and can_count(self.settings.columns, self.settings.rules)
+        settings = self.settings
+        by_equality = all(each.column in settings.always_equal for each in settings.comparisons if each.cutoffs)
+        return by_equality and is_cheaper_to_count(self._records, settings.columns, settings.rules)
 
     def _narrowed(self, threshold: float) -> Sequence[Rule]:
         ranges = {name: frequencies.weight_range for name, frequencies in self._frequencies.items()}
