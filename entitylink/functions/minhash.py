@@ -1,4 +1,4 @@
-"""MinHash signatures of texts (Broder 1997), vectorised over Arrow batches."""
+"""Hash keys that similar texts share, from the two sketches of Broder (1997), vectorised over Arrow batches."""
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,26 @@ def minhash_bands(text: Column, bands: int, band_width: int, seed: int = 0) -> C
     return F.arrow_udf(band_hashes, ArrayType(LongType()))(text)
 
 
+def sampled_bands(text: Column, bands: int, rate: float, seed: int = 0) -> Column:
+    """Per band, a hash of all the shingles that fall into a random share `rate` of possible ones, if any does.
+
+    Two texts that differ in d shingles agree in a band with probability (1 - rate) ** d, whatever their length. This
+    catches a typo or two in a short text, whose Jaccard similarity they would ruin.
+    """
+    multipliers = np.random.default_rng(seed).integers(1 << 64, size=bands, dtype=np.uint64) | 1
+
+    def band_hashes(texts: pa.Array) -> pa.Array:
+        shingles, starts = _shingles(texts.to_pylist())
+        hashes = np.zeros((len(texts), bands), dtype=np.uint64)
+        for band, multiplier in enumerate(multipliers):
+            values = shingles * multiplier
+            hashes[:, band] = np.add.reduceat((values ^ values >> 29) * (values < int(rate * 2**64)), starts)
+        bounds = np.append(0, (hashes > 0).sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(bounds, hashes[hashes > 0].view(np.int64))
+
+    return F.arrow_udf(band_hashes, ArrayType(LongType()))(text)
+
+
 def _shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all texts as numbers, and where each text's begin. Padding gives every text at least two."""
     padded = "".join(f"\0\0{text}" for text in texts) + "\0\0"

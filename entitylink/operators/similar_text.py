@@ -1,11 +1,11 @@
 """Finding similar texts where no blocking rule brings them together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylink.functions.alignment import jaro_winkler
 from entitylink.functions.columns import both_sides, column, left, right
-from entitylink.functions.minhash import minhash_bands
+from entitylink.functions.minhash import minhash_bands, sampled_bands
 from entitylink.functions.scores import rounded
 from entitylink.functions.similarity import cosine
 from entitylink.operators.assignment import best_partners
@@ -13,20 +13,21 @@ from entitylink.operators.blocking import BLOCK_KEYS, pairs_sharing_key
 from entitylink.operators.skew import lookup
 from entitylink.runtime import materialize, spread
 
-# A typo or two destroy half the shingles of a text this short, so it also gets bands that are easier to agree in.
-SHORT_TEXT = 26
-SHORT_BAND_WIDTH = 3
+# Two typos change about twelve shingles, all of which a band then misses one time in nine.
+SAMPLING_RATE = 1 / 6
 ROUNDING_MARGIN = 1e-9
 
 
-def similar_texts(texts: DataFrame, threshold: float, bands: int = 24, band_width: int = 5) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float, bands: int = 20, band_width: int = 5) -> DataFrame:
     """Pairs of different values of the column `text` whose Jaro-Winkler `similarity` reaches a high threshold.
 
-    Candidates share a band of their MinHash signatures, and each is checked, so a pair may be missed but none is
-    wrong. More `bands` miss fewer pairs; a greater `band_width` makes fewer candidates.
+    Candidates share a MinHash band, which tolerates a share of changes, or a sampled band, which tolerates a number
+    of them. Each is checked, so a pair may be missed but none is wrong. More `bands` miss fewer pairs; a greater
+    `band_width` makes fewer candidates.
     """
     distinct = spread(texts.select("text").where("text IS NOT NULL").distinct(), "text")
-    keys = F.array_union(minhash_bands(F.col("text"), bands, band_width), _short_text_keys(F.col("text"), 2 * bands))
+    text = F.col("text")
+    keys = F.array_union(minhash_bands(text, bands, band_width), sampled_bands(text, 2 * bands, SAMPLING_RATE, seed=1))
     pairs = pairs_sharing_key(materialize(distinct.withColumn(BLOCK_KEYS, keys)), "text")
     scored = pairs.select(*both_sides("text"), jaro_winkler(left("text"), right("text")).alias("similarity"))
     return scored.where(rounded(F.col("similarity")) >= threshold)
@@ -54,10 +55,3 @@ def nearest_by_cosine(queries: DataFrame, targets: DataFrame, key: str, vector:
     pairs = pairs_sharing_key(with_leading_terms(queries), "id", with_leading_terms(targets))
     scored = pairs.select(*both_sides("id"), cosine(left("vector"), right("vector")).alias("score"))
     return best_partners(scored).where(F.col("score") >= threshold - ROUNDING_MARGIN).drop("match_rank")
-
-
-def _short_text_keys(text: Column, bands: int) -> Column:
-    """Narrow bands, tied to the first character: short texts that begin differently are seldom similar enough."""
-    is_short = F.length(text) <= SHORT_TEXT
-    narrow = minhash_bands(F.when(is_short, text).otherwise(""), bands, SHORT_BAND_WIDTH, seed=1)
-    return F.when(is_short, F.transform(narrow, lambda band: F.xxhash64(band, F.ascii(text)))).otherwise(F.array())

@@ -18,7 +18,7 @@ def misspelled(text, rng):
     return text[:place] + slip + text[place + 2 :]
 
 
-@pytest.mark.parametrize("title", ["editorial", "guest editorial"])
+@pytest.mark.parametrize("title", ["editorial", "guest editorial", "on the very long and wordy titles of papers"])
 def test_a_crowd_of_misspellings(spark, title):
     rng = random.Random(12)
     texts = sorted({misspelled(title, rng) for _ in range(120)})
