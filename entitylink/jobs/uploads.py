@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entitylink.jobs.inputs import KEY, output_folder, table
 from entitylink.jobs.registry import job
-from entitylink.sources.csv_uploads import records_needing_escapes, special_column_names, upload_cells
-from entitylink.sources.tables import write_csv
+from entitylink.sources.csv_uploads import (
+    records_needing_escapes,
+    special_column_names,
+    upload_cells,
+    write_upload_records,
+)
 
 
 @job
 def ingest_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every field of every upload as text, with each upload's first column renamed to the key, written as CSV."""
-    cells = upload_cells(table(spark, data_dir, "csv_uploads"), KEY)
-    write_csv(cells, f"{output_folder(spark, output)}/records")
-    return cells
+    """Rename each upload's first column to the key, write its records as CSV, and list every field as text."""
+    uploads = table(spark, data_dir, "csv_uploads")
+    write_upload_records(uploads, KEY, f"{output_folder(spark, output)}/records")
+    return upload_cells(uploads, KEY)
 
 
 @job

@@ -4,11 +4,12 @@ Spark's CSV reader wants one schema for all its files, so uploads are cut into r
 expressions that follow RFC 4180. All quantifiers are possessive, which keeps matching linear on long fields.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entitylink.functions.text import blank_to_null, has_special_character, needs_json_escape
-from entitylink.runtime import spread
+from entitylink.runtime import parallelism, spread
+from entitylink.sources.tables import replacing
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -48,6 +49,27 @@ def upload_cells(uploads: DataFrame, key_name: str) -> DataFrame:
     )
 
 
+def write_upload_records(uploads: DataFrame, key_name: str, location: str) -> None:
+    """Write the records of `upload_cells` as CSV, replacing earlier output: a folder `layout=<hash>` for each header.
+
+    Each folder is a table that can be matched as it is. Every task starts its file of a layout with the header line.
+    """
+    names = F.concat(F.array(F.lit(key_name)), F.slice("header", 2, F.size("header")))
+    values = F.transform("header", lambda _, place: F.get("fields", place))
+    tasks = parallelism(uploads.sparkSession)
+    lines = upload_records(uploads).select(
+        F.struct("upload_id", "record_no").alias("place"),
+        F.pmod(F.hash("upload_id", F.expr("record_no DIV 256")), F.lit(tasks)).alias("task"),
+        _line(names).alias("header"),
+        _line(values).alias("line"),
+    )
+    dealt = lines.withColumn("layout", F.md5("header")).repartitionById(tasks, "task")
+    numbered = dealt.withColumn("number", F.row_number().over(Window.partitionBy("task", "layout").orderBy("place")))
+    headed = numbered.selectExpr("layout", "number", "posexplode(IF(number = 1, array(header, line), array(line)))")
+    ordered = headed.sortWithinPartitions("layout", "number", "pos").select("layout", "col")
+    replacing(ordered, location).option("maxRecordsPerFile", 0).partitionBy("layout").text(location)
+
+
 def special_column_names(uploads: DataFrame) -> DataFrame:
     """The header columns whose names hold a special character."""
     first_line = uploads.select("upload_id", "file_name", F.regexp_extract(_text(), _RECORD, 1).alias("line"))
@@ -63,6 +85,12 @@ def records_needing_escapes(uploads: DataFrame) -> DataFrame:
     return flagged.select("upload_id", "record_no", blank_to_null(F.get("fields", 0)).alias("record_key"))
 
 
+def _line(values: Column) -> Column:
+    """All fields are quoted, so that a record of one empty field is no blank line."""
+    escaped = F.transform(values, lambda value: F.replace(value, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def _text() -> Column:
     return F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -40,15 +41,21 @@ def inline_document(spark: SparkSession, labels: Mapping[str, Sequence]) -> Data
     return small_table(spark, [(json.dumps(document),)], "json_text string")
 
 
+def read_labels(spark: SparkSession, labels: str | Mapping, columns: Sequence[str]) -> DataFrame:
+    """The labelled pairs of the files at a location, or of an inline document, with these columns as text."""
+    documents = read_documents(spark, labels) if isinstance(labels, str) else inline_document(spark, labels)
+    record = StructType([StructField(name, StringType()) for name in columns])
+    return labelled_pairs(parse_documents(documents, record, strict=False))
+
+
 def parse_documents(documents: DataFrame, record: StructType, strict: bool = True) -> DataFrame:
     """Replace `json_text` by `readable` and the arrays `match` and `distinct`, which hold each entry's records.
 
-    A document is unreadable if it is null, cut off or shaped otherwise. With `strict`, a number in a text field of
-    `record`, or the reverse, also makes it unreadable; without, such values are converted.
+    A document is unreadable if it is null, anything but one complete JSON value, or shaped otherwise. With `strict`,
+    a number in a text field of `record`, or the reverse, also makes it unreadable; without, such values are converted.
+    Of a key that is repeated, the last value counts.
     """
-    # The parser stops after the first complete value, so a marker behind the text reveals anything that follows it.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), F.col("json_text"), F.lit(',"complete":true}')))
-    parsed = documents.withColumn("json", wrapped)
+    parsed = documents.withColumn("json", F.try_parse_json(F.arrow_udf(_plain_json, StringType())("json_text")))
 
     def has_declared_types(side: Column) -> Column:
         return reduce(and_, [_is_null_or(_member(side, field.name), _json_types(field)) for field in record])
@@ -56,8 +63,8 @@ def parse_documents(documents: DataFrame, record: StructType, strict: bool = Tru
     def lists_records(entry: Column) -> Column:
         return _is_list_of_objects(_member(entry, "__value__"), has_declared_types if strict else lambda _: F.lit(True))
 
-    document = _member(F.col("json"), "document")
-    readable = _member(F.col("json"), "complete").isNotNull() & document.try_cast("map<string,variant>").isNotNull()
+    document = F.col("json")
+    readable = document.try_cast("map<string,variant>").isNotNull()
     for verdict in LABELS:
         readable &= _is_list_of_objects(_member(document, verdict), lists_records)
     entries = f"array<struct<__value__: array<struct<{record.toDDL()}>>>>"
@@ -92,6 +99,18 @@ def write_label_files(pairs: DataFrame, location: str, groups: Sequence[str] = (
     replacing(texts, location).option("maxRecordsPerFile", 1).partitionBy(*groups).text(location)
 
 
+def _plain_json(texts: pa.Array) -> pa.Array:
+    """Spark's parser ignores what follows the first value and refuses repeated keys. This leaves it neither case."""
+
+    def rewritten(text: str | None) -> str | None:
+        try:
+            return json.dumps(json.loads(text or ""), allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array(map(rewritten, texts.to_pylist()), pa.string())
+
+
 def _member(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 

@@ -114,7 +114,9 @@ def _label_texts() -> list[str | None]:
         [pair],
     ]
     whole = json.dumps({"match": [pair]})
-    return [*map(json.dumps, documents), None, "", "null", whole[:-3], f"{whole} and more", f"\n {whole}\n"]
+    broken = [None, "", "null", whole[:-3], f"{whole} and more", f'{whole}, "distinct": []']
+    repeating = '{"note": 1, "note": {"a": 1, "a": 2}, ' + whole[1:]
+    return [*map(json.dumps, documents), *broken, f"\n {whole}\n", repeating]
 
 
 def _csv_texts() -> list[str | None]:
@@ -123,6 +125,8 @@ def _csv_texts() -> list[str | None]:
         "",
         "\n\r\n",
         "only:header,only:header",
+        'alone\n""\n1',
+        "k,,k\n1,2,3",
         '\ufeff"id#","a ""b"", c", d \r\n\r\n1,"x\r\ny\n\nz", pad \r\n2\r\n,,,"sur""plus"\r\n""\r\n3,back\\,"é"',
         '\nk,v\n1,"' + 'a long, ""quoted"" field ' * 3000 + '"\n \n#2,\ttab\n',
     ]
