@@ -59,11 +59,13 @@ def one_to_one_contenders(profile_links: DataFrame, first: FoldedRecords, second
     is explained by copies lost to other partners that score at least as well. Two large sets of copies thus yield a
     narrow band of links instead of all their pairs.
     """
-    links = profile_links
+    links = materialize(profile_links)
     for side, other in ("lr", "rl"):
-        as_good = Window.partitionBy(f"id_{side}").orderBy(F.desc("score"))
-        links = links.withColumn(f"rivals_{side}", F.sum(f"copies_{other}").over(as_good) - F.col(f"copies_{other}"))
-    links = materialize(links)
+        tie, copies = [f"id_{side}", "score"], F.col(f"copies_{other}")
+        as_good = F.sum("tied").over(Window.partitionBy(f"id_{side}").orderBy(F.desc("score"))).alias("as_good")
+        totals = links.groupBy(*tie).agg(F.sum(copies).alias("tied")).select(*tie, as_good)
+        links = lookup(links, totals, tie).withColumn(f"rivals_{side}", F.col("as_good") - copies).drop("as_good")
+        links = stored(links)
     lefts, rights = _numbered_copies(first, links, "l"), _numbered_copies(second, links, "r")
     return (
         lookup(lefts, links, ["id_l"])

@@ -43,7 +43,7 @@ def lookup(
     most = OVERSPLIT * parallelism(spark)
     salts = [(row["_hash"], min(math.ceil(row["count"] / ROWS_PER_SALT), most)) for row in heavy]
     splits = small_table(spark, salts, "_hash bigint, _salts int")
-    salted = _with_pieces(rows, key, splits, _salt=_one_of("_salts", rows))
+    salted = _with_pieces(rows, key, splits, _salt=_one_of("_salts", rows, F.spark_partition_id()))
     repeated = _with_pieces(table, key, splits, _salt=_each_of("_salts"))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
@@ -111,9 +111,12 @@ def _with_pieces(rows: DataFrame, key: Column, splits: DataFrame, **pieces: Colu
     return marked.select(*map(quoted, rows.columns), *[piece.alias(name) for name, piece in pieces.items()])
 
 
-def _one_of(pieces: str, rows: DataFrame) -> Column:
-    """A piece number that depends only on the row's content, so that a retried task sends the row the same way."""
-    return F.coalesce(F.pmod(F.hash(*_hashable_fields(rows.schema)), F.col(pieces)), F.lit(0))
+def _one_of(pieces: str, rows: DataFrame, turn: Column | int = 0) -> Column:
+    """A piece number from the row's content and not its place, so that a retried task sends the row the same way.
+
+    With the task's number as `turn`, identical rows of different tasks go different ways.
+    """
+    return F.coalesce(F.pmod(F.hash(*_hashable_fields(rows.schema)) % F.col(pieces) + turn, F.col(pieces)), F.lit(0))
 
 
 def _hashable_fields(struct: StructType, scope: str = "") -> Iterator[str]:

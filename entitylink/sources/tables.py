@@ -6,30 +6,36 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entitylink.functions.columns import column
+from entitylink.functions.columns import column, quoted
+from entitylink.operators.ordering import with_group_position
 from entitylink.operators.records import latest_records
+from entitylink.runtime import materialize
 from entitylink.sources.files import has_match, is_file
 
 # RFC 4180: a header, doubled quotes and no backslash escapes, with white space kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 PARTITION_NO = "partition_no"
+_IN_QUOTES = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
 
 
-def read_table(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, location: str, multi_line: bool | None = None) -> DataFrame:
     """A file or folder of Parquet or ORC, told by the extension; else CSV with a header and all fields as text.
 
-    Allowing line breaks inside quotes keeps Spark from splitting a CSV file. Turn `multi_line` off for very large
-    files that have none.
+    Line breaks inside quotes keep Spark from splitting a CSV file over tasks. Unless `multi_line` says whether there
+    are any, a scan in splits finds out.
     """
     location = location.rstrip("/")
     for kind in ("parquet", "orc"):
         if location.endswith(f".{kind}") or has_match(spark, location, f"{{*,*=*/*,*=*/*=*/*}}.{kind}"):
             return spark.read.format(kind).load(location)
+    if multi_line is None:
+        multi_line = not spark.read.text(location).where(F.col("value").rlike(_ENDS_IN_QUOTES)).isEmpty()
     return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(location)
 
 
 def read_records(
-    spark: SparkSession, location: str, key: str, sequence: str | None = None, multi_line: bool = True
+    spark: SparkSession, location: str, key: str, sequence: str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """`read_table` with one row per key: the greatest by the column `sequence`, or else the last in the files.
 
@@ -37,7 +43,7 @@ def read_records(
     """
     rows = read_table(spark, location, multi_line)
     if sequence is None:
-        arrival = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        arrival = _place_in_files()
     elif dict(rows.dtypes).get(sequence) == "string":
         arrival = F.struct(column(sequence).try_cast("decimal(38,9)").alias("number"), column(sequence).alias("text"))
     else:
@@ -45,6 +51,14 @@ def read_records(
     return latest_records(rows.withColumn("_arrival", arrival), key, "_arrival").drop("_arrival")
 
 
+def read_numbered(spark: SparkSession, location: str, key: str, multi_line: bool | None = None) -> DataFrame:
+    """`read_table` for rows without a key: each gets its file, a colon and its position there, from 0, as `key`."""
+    rows = read_table(spark, location, multi_line)
+    placed = materialize(rows.withColumns({"_file": F.col("_metadata.file_name"), "_arrival": _place_in_files()}))
+    numbered = with_group_position(placed, "_file", ["_arrival"], "_position")
+    return numbered.select(F.concat_ws(":", "_file", "_position").alias(key), *map(quoted, rows.columns))
+
+
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that replaces an earlier result at `location`. A file, or a folder of anything else, is refused."""
     spark = rows.sparkSession
@@ -88,3 +102,7 @@ def write_partitioned(rows: DataFrame, partition: Column, location: str) -> Data
     numbered = rows.withColumn(PARTITION_NO, partition)
     replacing(numbered, location).partitionBy(PARTITION_NO).parquet(location)
     return rows.sparkSession.read.schema(numbered.schema).parquet(location)
+
+
+def _place_in_files() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

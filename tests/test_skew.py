@@ -45,6 +45,15 @@ def test_lookup_spreads_one_key(spark):
     assert largest_task_share(lookup(rows, spark.range(5).toDF("key"), ["key"]).checkpoint()) < 0.7
 
 
+def test_lookup_spreads_identical_rows(spark):
+    rows = spark.range(0, 200_000, numPartitions=12).selectExpr("bigint(id < 0) AS key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert largest_task_share(lookup(rows, spark.range(5).toDF("key"), ["key"]).checkpoint()) < 0.7
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_a_hot_block_is_tiled(spark):
     records = hot_table(spark, 6000)
     pairs = pairs_by_rules(records, "id", [Rule.on("key")]).selectExpr("l.id AS a", "r.id AS b").checkpoint()
