@@ -26,6 +26,12 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(file_system.globStatus(path) or []) > 0
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders right inside a folder."""
+    file_system, path = _resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether a location is the folder or lies below it."""
     return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
-from entitylink.operators.blocking import within_reach
+from entitylink.operators.blocking import rule_index
 from entitylink.operators.clusters import members_of_profiles
 from entitylink.operators.components import connected_components
 from entitylink.operators.copies import FoldedRecords
 from entitylink.operators.skew import lookup
 from entitylink.plans.similarity_rule import SimilarityRule
 from entitylink.runtime import materialize
-from entitylink.sources.table_set import TableSet, upsert
-from entitylink.streaming.runner import unseen
+from entitylink.sources.table_set import TableSet, append, upsert
+from entitylink.streaming.runner import listed_in, matching, unseen
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,8 @@ class CurrentClusters:
     """Keeps `members`: each record's key, the rule's columns, and the smallest key in its cluster as `cluster_id`.
 
     A stored cluster enters the graph of a micro-batch as a single node, so earlier links are neither kept nor
-    recomputed. Only new records, and members of clusters that got a new name, are written.
+    recomputed. Only new records, and members of clusters that got a new name, are written. `blocks` indexes the
+    members by block, one of several copies only, and `rosters` by every cluster name they have had.
     """
 
     tables: TableSet
@@ -37,16 +38,25 @@ class CurrentClusters:
         arrivals = materialize(self.clean(unseen(rows, key, self.tables, "members")).select(column(key), *columns))
         folded = FoldedRecords(arrivals, key, self.rule.columns)
         links = self.rule.links(folded.profiles, key)
-        stored = self.tables.read("members") if "members" in self.tables else None
-        if stored is not None:
-            as_clusters = stored.select(F.col("cluster_id").alias(key), *columns)
-            neighbours = materialize(within_reach(as_clusters, folded.profiles, key, self.rule.blocking).distinct())
-            links = links.unionByName(self.rule.links(folded.profiles, key, neighbours))
+        has_members = "members" in self.tables
+        if has_members:
+            touched = rule_index(folded.profiles, key, self.rule.blocking, "l").select("block")
+            neighbours = self._members("blocks", touched).select(F.col("cluster_id").alias(key), *columns)
+            links = links.unionByName(self.rule.links(folded.profiles, key, materialize(neighbours.distinct())))
 
         labels = materialize(connected_components(links))
         changed = arrivals.join(members_of_profiles(folded, labels).withColumnRenamed("id", key), key)
-        if stored is not None:
+        if has_members:
             renames = labels.where("id <> cluster_id").toDF("cluster_id", "_new_name")
-            renamed = lookup(stored, renames, ["cluster_id"]).drop("cluster_id")
-            changed = changed.unionByName(renamed.withColumnRenamed("_new_name", "cluster_id"))
-        self.tables.commit({"members": upsert(changed, key)})
+            renamed = lookup(self._members("rosters", renames.select("cluster_id")), renames, ["cluster_id"])
+            changed = changed.unionByName(renamed.drop("cluster_id").withColumnRenamed("_new_name", "cluster_id"))
+        changed = materialize(changed)
+        changes = {
+            "members": upsert(changed, key),
+            "blocks": append(rule_index(folded.profiles, key, self.rule.blocking, "r"), "block"),
+            "rosters": append(changed.select("cluster_id", column(key)), "cluster_id"),
+        }
+        self.tables.commit(changes)
+
+    def _members(self, index: str, wanted: DataFrame) -> DataFrame:
+        return listed_in(matching(self.tables, index, wanted), self.key, self.tables, "members")

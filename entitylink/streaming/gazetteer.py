@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
 from entitylink.operators.copies import first_copies
-from entitylink.plans.gazetteer import block_index, reachable, search_prepared
+from entitylink.plans.gazetteer import block_index, search_prepared
 from entitylink.plans.matcher import Matcher
 from entitylink.runtime import materialize
 from entitylink.sources.table_set import Change, TableSet, append, replace
-from entitylink.streaming.runner import unseen
+from entitylink.streaming.runner import listed_in, matching, unseen
 
 CANONICAL, BLOCK_INDEX, OUTCOMES, COUNTS = "canonical", "block_index", "outcomes", "counts"
 _ID = "_id"
@@ -44,7 +44,7 @@ class GazetteerSearch:
 
     def absorb(self, rows: DataFrame) -> None:
         """Match the records that have no outcome yet."""
-        self.tables.commit({OUTCOMES: append(self._outcomes(self._arrivals(rows), self.tables.read(BLOCK_INDEX)))})
+        self.tables.commit({OUTCOMES: append(self._outcomes(self._arrivals(rows)), self.key)})
 
     @cached_property
     def _matcher(self) -> Matcher:
@@ -55,8 +55,9 @@ class GazetteerSearch:
         records = _identified(cleaned, self.key, self._matcher, *kept, promoted=True)
         return self._matcher.prepare(materialize(records), _ID)
 
-    def _outcomes(self, arrivals: DataFrame, index: DataFrame, *kept: Column) -> DataFrame:
-        canonical = reachable(self.tables.read(CANONICAL), index, arrivals, _ID)
+    def _outcomes(self, arrivals: DataFrame, *kept: Column, visible: str = "true") -> DataFrame:
+        entries = matching(self.tables, BLOCK_INDEX, block_index(arrivals)).where(visible)
+        canonical = materialize(listed_in(entries, _ID, self.tables, CANONICAL))
         best = search_prepared(self._matcher, arrivals, canonical, _ID, self.threshold)
         matched = arrivals.join(best.selectExpr(f"id_l AS {_ID}", "id_r AS match", "score"), _ID, "left")
         return matched.select(F.col(f"{_ID}.key").alias(self.key), *kept, "match", "score")
@@ -71,13 +72,13 @@ class CountedGazetteerSearch(GazetteerSearch):
     def absorb(self, rows: DataFrame) -> None:
         """Match the new records and add them to the counts of their groups, however old those are."""
         group = column(self.group)
-        outcomes = materialize(self._outcomes(self._arrivals(rows, group), self.tables.read(BLOCK_INDEX), group))
+        outcomes = materialize(self._outcomes(self._arrivals(rows, group), group))
         tests = {"matched_count": F.isnotnull("match"), "unmatched_count": F.isnull("match")}
         counts = outcomes.select(group, *[test.cast("bigint").alias(name) for name, test in tests.items()])
         if COUNTS in self.tables:
             counts = counts.unionByName(self.tables.read(COUNTS))
         totals = counts.groupBy(group).agg(*[F.sum(name).alias(name) for name in tests])
-        self.tables.commit({OUTCOMES: append(outcomes), COUNTS: replace(totals)})
+        self.tables.commit({OUTCOMES: append(outcomes, self.key), COUNTS: replace(totals)})
 
 
 @dataclass(frozen=True)
@@ -99,12 +100,12 @@ class GrowingGazetteer(GazetteerSearch):
         # An empty batch still passes once, so that the table of outcomes exists afterwards.
         for number in numbers or [0]:
             delivered = arrivals.where(delivery == number)
-            index = self.tables.read(BLOCK_INDEX).where(f"added_in IS NULL OR added_in < {number}")
-            outcomes = materialize(self._outcomes(delivered, index, delivery))
+            earlier = f"added_in IS NULL OR added_in < {number}"
+            outcomes = materialize(self._outcomes(delivered, delivery, visible=earlier))
             unmatched = outcomes.where("match IS NULL").select(column(self.key).alias("_unmatched"))
             promoted = delivered.join(unmatched, F.expr(f"{_ID}.key = _unmatched"), "left_semi").drop(self.delivery)
             additions = _additions(materialize(promoted), self._matcher, number)
-            self.tables.commit({OUTCOMES: append(outcomes), **additions})
+            self.tables.commit({OUTCOMES: append(outcomes, self.key), **additions})
 
 
 def _identified(records: DataFrame, key: str, matcher: Matcher, *kept: Column, promoted: bool) -> DataFrame:
@@ -117,4 +118,4 @@ def _additions(prepared: DataFrame, matcher: Matcher, delivery: int | None) -> d
     """All records join the gazetteer, but of identical ones only the first is indexed, as it wins every tie."""
     index = block_index(first_copies(prepared, _ID, matcher.columns, 1), _ID)
     dated = index.withColumn("added_in", F.lit(delivery).cast("bigint"))
-    return {CANONICAL: append(prepared), BLOCK_INDEX: append(dated)}
+    return {CANONICAL: append(prepared, _ID), BLOCK_INDEX: append(dated, "block_key")}

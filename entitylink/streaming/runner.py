@@ -3,6 +3,9 @@
 Each job commits a micro-batch's effects in one step, and ignores rows that its tables already reflect. A batch
 that Spark replays after a stop therefore changes nothing, and neither does a row that is sent again much later.
 There is no watermark, because no row may be dropped for being late.
+
+Tables are bucketed by their key, and an index table stands for each other way of finding their rows. A batch thus
+reads only the buckets that it touches. Indexes only grow: an entry that is out of date costs a needless lookup.
 """
 
 from typing import Protocol
@@ -10,6 +13,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from entitylink.functions.columns import column
+from entitylink.operators.skew import lookup
+from entitylink.runtime import materialize
 from entitylink.sources.table_set import TableSet
 
 
@@ -47,5 +53,16 @@ def catch_up(stream: DataFrame, job: IncrementalJob) -> TableSet:
 
 def unseen(rows: DataFrame, key: str, tables: TableSet, table: str) -> DataFrame:
     """One row for each key that is not yet in the table. Rows with equal keys are taken to be copies."""
-    rows = rows.dropDuplicates([key])
-    return rows.join(tables.read(table), key, "left_anti") if table in tables else rows
+    distinct = rows.dropDuplicates([key])
+    return distinct.join(tables.read(table, near=rows), key, "left_anti") if table in tables else distinct
+
+
+def matching(tables: TableSet, table: str, wanted: DataFrame) -> DataFrame:
+    """The rows of a table that agree with a row of `wanted`, which has the table's bucket columns and is read twice."""
+    return lookup(tables.read(table, near=wanted), wanted.distinct(), wanted.columns, "left_semi")
+
+
+def listed_in(entries: DataFrame, key: str, tables: TableSet, table: str) -> DataFrame:
+    """The rows of a table whose key is among these entries of an index."""
+    keys = materialize(entries.select(column(key)).distinct())
+    return tables.read(table, near=keys).join(keys, key, "left_semi")
