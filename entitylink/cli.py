@@ -6,16 +6,24 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
+from entitylink.functions.columns import column
+from entitylink.functions.text import clean_product_text, clean_text
 from entitylink.jobs.registry import all_jobs
-from entitylink.operators.features import Field
-from entitylink.plans.labelling import LabellingSession, console_annotator, labelling_pool
+from entitylink.operators.evaluation import score_histogram
+from entitylink.operators.features import Field, field_names
+from entitylink.operators.rules import rules_from_sql
+from entitylink.plans.labelling import NEIGHBOURS, LabellingSession, console_annotator, labelling_pool
 from entitylink.plans.probabilistic import LinkageSettings, ProbabilisticLinker
 from entitylink.plans.request import MALFORMED_LOCATION, RequestError
 from entitylink.plans.runner import SUCCEEDED, run_request
-from entitylink.plans.supervised import cleaned_fields
-from entitylink.runtime import build_session
-from entitylink.sources.files import lies_within, read_json
-from entitylink.sources.tables import read_records, write_csv, write_parquet
+from entitylink.plans.supervised import cleaned_fields, cleaned_labels
+from entitylink.plans.training import corpus_of
+from entitylink.runtime import build_session, union_all
+from entitylink.sources.files import exists, lies_within, read_json
+from entitylink.sources.label_files import read_labels
+from entitylink.sources.tables import read_records, read_table, write_csv, write_parquet
 
 METHOD_FAILED, REJECTED = 1, 2
 
@@ -53,10 +61,20 @@ def _parser() -> argparse.ArgumentParser:
     labelling = command("label", _label)
     labelling.add_argument("fields", help="location of the JSON field list")
     labelling.add_argument("input", help="a table: CSV, Parquet or ORC")
-    labelling.add_argument("--output", required=True, help="folder of the session, with training files in `labels`")
+    labelling.add_argument("other", nargs="?", help="a second table, to label pairs across the two")
+    labelling.add_argument("--output", required=True, help="folder of the session, which gets `labels` and `model`")
+    labelling.add_argument("--labels", help="training files to start from, besides those of the session's folder")
     labelling.add_argument("--key", default="unique_id", help="the key column (default: %(default)s)")
-    labelling.add_argument("--steps", type=int, default=5, help="how often to retrain (default: %(default)s)")
-    labelling.add_argument("--questions", type=int, default=10, help="pairs per step (default: %(default)s)")
+    labelling.add_argument("--rule", action="append", help="ask only about pairs that meet such a blocking rule")
+    labelling.add_argument("--neighbours", type=int, default=NEIGHBOURS, help="without a rule: partners per sort order")
+    labelling.add_argument("--gazetteer", action="store_true", help="clean text as the gazetteer method does")
+    labelling.add_argument("--questions", type=int, default=10, help="pairs between retrainings (default: %(default)s)")
+
+    histogram = command("histogram", _histogram)
+    histogram.add_argument("pairs", help="a table of scored pairs")
+    histogram.add_argument("--column", default="match_probability", help="the score (default: %(default)s)")
+    histogram.add_argument("--bins", type=int, default=100, help="the number of bins (default: %(default)s)")
+    histogram.add_argument("--symmetric", action="store_true", help="centre the range on 0")
 
     running = command("job", _run_job)
     running.add_argument("name", choices=all_jobs(), metavar="name", help="see the command `jobs`")
@@ -86,14 +104,29 @@ def _link(options: argparse.Namespace) -> None:
 
 
 def _label(options: argparse.Namespace) -> None:
-    """Label the most uncertain pairs of a table in the terminal, to train the supervised method on."""
-    spark = build_session()
+    """Label the most uncertain pairs of one table or two in the terminal, and save the labels and a model."""
+    spark, key = build_session(), options.key
     fields = [Field.from_dict(each) for each in read_json(spark, options.fields)]
-    records = cleaned_fields(read_records(spark, options.input, options.key), options.key, fields)
-    session = LabellingSession(labelling_pool(records, options.key, fields), fields, options.output)
-    for _ in range(options.steps):
-        session.step(console_annotator(records.columns[1:], input), options.questions)
-    session.export_labels()
+    clean = clean_product_text if options.gazetteer else clean_text
+    inputs = filter(None, [options.input, options.other])
+    tables = [cleaned_fields(read_records(spark, each, key), key, fields, clean) for each in inputs]
+    own_labels = f"{options.output}/labels"
+    locations = filter(None, [options.labels, own_labels if exists(spark, own_labels) else None])
+    given = [read_labels(spark, each, field_names(fields)) for each in locations]
+    earlier = cleaned_labels(union_all(given), fields, clean) if given else None
+
+    corpus, rules = corpus_of(tables, fields), rules_from_sql(options.rule) if options.rule else ()
+    pool = labelling_pool(tables, key, fields, corpus, rules, options.neighbours)
+    session = LabellingSession(pool, fields, options.output, earlier, corpus)
+    session.run(console_annotator(field_names(fields), input), options.questions)
+    session.save(tables)
+
+
+def _histogram(options: argparse.Namespace) -> None:
+    """Print how the scores of written pairs are spread."""
+    pairs = read_table(build_session(), options.pairs)
+    scores = pairs.select(column(options.column).cast("double").alias("score"), F.lit(1).alias("pair_count"))
+    score_histogram(scores, options.bins, symmetric=options.symmetric).show(options.bins)
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -1,22 +1,38 @@
 """The list of jobs, for the command line, and their counterparts in SQL, for tests."""
 
+import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import wraps
 from importlib import import_module
 from importlib.resources import files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[..., DataFrame]
 
+OUTPUT_ROOT = "spark.entitylink.output"
 _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Mark a function of `(spark, data_dir)` as a job that can be run by name."""
-    _JOBS[function.__name__] = function
-    return function
+    """Mark a function of `(spark, data_dir)` as a job that can be run by name.
+
+    If it takes an `output` and gets none, it uses the folder of its name under the setting `OUTPUT_ROOT`, where that
+    is set. Reruns then replace results, reuse models and resume streams.
+    """
+    signature = inspect.signature(function)
+
+    @wraps(function)
+    def run(spark: SparkSession, *positional, **named) -> DataFrame:
+        call, root = signature.bind(spark, *positional, **named), spark.conf.get(OUTPUT_ROOT, None)
+        if root and "output" in signature.parameters and call.arguments.get("output") is None:
+            call.arguments["output"] = f"{root.rstrip('/')}/{function.__name__}"
+        return function(**call.arguments)
+
+    _JOBS[function.__name__] = run
+    return run
 
 
 def all_jobs() -> dict[str, Job]:

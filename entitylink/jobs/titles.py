@@ -68,8 +68,15 @@ def title_clusters_at_thresholds(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def title_score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """How the match probabilities are spread, as an aid to choosing a threshold."""
-    scored = _linker(spark, data_dir).scored_profile_pairs()
-    return score_histogram(scored.withColumnRenamed("match_probability", "score"), bins)
+    return score_histogram(_linker(spark, data_dir).scored_profile_pairs(), bins, "match_probability")
+
+
+@job
+def symmetric_score_histogram(
+    spark: SparkSession, data_dir: str, score: str = "match_weight", bins: int = 100, symmetric: bool = True
+) -> DataFrame:
+    """The evidence for and against matches, in bins about even odds that spread out probabilities near 0 and 1."""
+    return score_histogram(_linker(spark, data_dir).scored_profile_pairs(), bins, score, symmetric)
 
 
 @job

@@ -1,5 +1,6 @@
 """Judging scores and clusters: thresholds, histograms, curves, precision and recall."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -13,6 +14,7 @@ from entitylink.operators.ordering import with_running_totals
 from entitylink.operators.pair_counts import count_agreements
 from entitylink.operators.records import stack_sources
 from entitylink.operators.rules import Rule
+from entitylink.operators.skew import lookup
 from entitylink.runtime import materialize, small_table, union_all
 
 _PRECISION = "try_divide(true_positives, true_positives + false_positives) AS pair_precision"
@@ -48,15 +50,21 @@ def best_thresholds(scores: DataFrame, recall_weights: Sequence[float]) -> DataF
     )
 
 
-def score_histogram(scores: DataFrame, bins: int) -> DataFrame:
-    """The `pair_count` of `scores` summed in equal bins of `score` from 0 to 1, empty bins included."""
-    bin_no = F.least(F.floor(millionths(F.col("score")) * bins / MILLION), F.lit(bins - 1))
-    counts = {number: int(count) for number, count in scores.groupBy(bin_no).agg(F.sum("pair_count")).collect()}
-    total = sum(counts.values())
-    rows = [
-        (number, number / bins, (number + 1) / bins, count, count / total if total else None)
-        for number, count in ((number, counts.get(number, 0)) for number in range(bins))
-    ]
+def score_histogram(scores: DataFrame, bins: int, score: str = "score", symmetric: bool = False) -> DataFrame:
+    """The `pair_count` of `scores` summed in equal bins of the column `score` at six decimals, empty bins included.
+
+    Bins run from 0 to 1, and further if scores do. `symmetric` ones run from -W to W instead, where W is the greatest
+    absolute score, or 1 if that is 0. A bin holds its lower end, and the last also its upper.
+    """
+    levels = scores.where(column(score).isNotNull()).groupBy(millionths(column(score)).alias("level"))
+    levels = materialize(levels.agg(F.sum("pair_count").alias("pairs")))
+    low, high = levels.selectExpr("least(min(level), 0)", "greatest(max(level), 0)").first()
+    high = (max(-low, high) or MILLION) if symmetric else max(high, MILLION)
+    low = -high if symmetric else low
+    bin_no = F.expr(f"least((level - ({low}L)) * {bins} DIV {high - low}L, {bins - 1})")
+    counts = Counter({number: int(count) for number, count in levels.groupBy(bin_no).sum("pairs").collect()})
+    edges, total = [(low * bins + (high - low) * n) / (bins * MILLION) for n in range(bins + 1)], counts.total()
+    rows = [(n, edges[n], edges[n + 1], counts[n], counts[n] / total if total else None) for n in range(bins)]
     schema = "bin_no int, bin_low double, bin_high double, pair_count bigint, pair_share double"
     return small_table(scores.sparkSession, rows, schema)
 
@@ -119,6 +127,32 @@ def evaluate_clusterings(members: DataFrame, clusterings: Sequence[str], labelle
     return small_table(members.sparkSession, rows, schema).selectExpr("*", _PRECISION, _RECALL)
 
 
+def evaluate_against_entities(members: DataFrame) -> DataFrame:
+    """By `entity_size`, how well the records' `cluster_id` follows their true `entity`.
+
+    An entity is split if it lies in several clusters, mixed if it shares one with another entity, and else exact.
+    B-cubed precision and recall (Bagga and Baldwin 1998) average, over records, the share of a record's cluster and
+    of its entity that the two have in common.
+    """
+    cells = materialize(members.groupBy("cluster_id", "entity").agg(F.count("*").alias("common")))
+    sized = lookup(cells, cells.groupBy("cluster_id").agg(F.sum("common").alias("cluster_size")), ["cluster_id"])
+    entities = sized.groupBy("entity").agg(
+        F.expr("sum(common) AS entity_size"),
+        F.expr("count(*) > 1 AS split"),
+        F.expr("bool_or(common < cluster_size) AS mixed"),
+        F.expr("sum(common / cluster_size * common) / sum(common) AS precision"),
+        F.expr("sum(double(common) * common) / sum(common) / sum(common) AS recall"),
+    )
+    return entities.groupBy("entity_size").agg(
+        F.expr("count(*) AS entity_count"),
+        F.expr("count_if(NOT split AND NOT mixed) AS exact_entities"),
+        F.expr("count_if(split) AS split_entities"),
+        F.expr("count_if(mixed) AS mixed_entities"),
+        F.expr("avg(precision) AS bcubed_precision"),
+        F.expr("avg(recall) AS bcubed_recall"),
+    )
+
+
 def count_candidates(methods: Mapping[str, DataFrame], matches: DataFrame) -> dict[str, tuple[int, int]]:
     """Per blocking method: its pairs, and how many are among `matches`, which have the smaller id as `id_l`."""
     ends = "least(id_l, id_r) AS id_l", "greatest(id_l, id_r) AS id_r"

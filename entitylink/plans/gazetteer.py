@@ -87,13 +87,13 @@ def with_match_clusters(
     Each matched messy record founds a cluster, named by its column `cluster_name`. A canonical record appears once
     in every cluster that it was matched to.
     """
-    founders = messy.select(column(key).alias("id_l"), column(cluster_name).alias("cluster_id"))
+    founders = messy.select(column(key).alias("id_l"), column(cluster_name).alias("cluster_id")).distinct()
     links = materialize(matches.join(founders, "id_l").withColumnRenamed("score", "link_score"))
     best = links.where("match_rank = 1").select(F.col("id_l").alias(key), "cluster_id", "link_score")
     by_canonical = links.select(F.col("id_r").alias(key), "cluster_id", "link_score")
-    unmatched = canonical.join(by_canonical.select(column(key)).distinct(), key, "left_anti")
+    unmatched = lookup(canonical, by_canonical.select(column(key)).distinct(), [key], "left_anti")
     return (
-        messy.join(best, key, "left")
+        lookup(messy, best, [key], "left")
         .unionByName(lookup(by_canonical, canonical, [key]), allowMissingColumns=True)
         .unionByName(unmatched, allowMissingColumns=True)
     )
