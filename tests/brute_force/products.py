@@ -110,6 +110,18 @@ class Products:
 
     gazetteer_database_sync = gazetteer_table_merge
 
+    def evaluate_product_clusters(self):
+        cluster = {row[1]: row[5] or row[1] for row in self.gazetteer_table_merge()}
+        sources = {"offer": self.offers, "product": self.products}
+        judged = [(row.unique_id, cluster[f"{kind}:{n}"]) for kind in sources for n, row in sources[kind].items()]
+        entities = b.grouped((code, name) for code, name in judged if code).values()
+        sizes = Counter(name for names in entities for name in names)
+        for size, alike in b.grouped((len(names), names) for names in entities).items():
+            kinds = [(len(set(names)) > 1, any(sizes[name] > names.count(name) for name in names)) for names in alike]
+            shares = [(names.count(name) / sizes[name], names.count(name) / size) for names in alike for name in names]
+            means = [sum(values) / len(shares) for values in zip(*shares)]
+            yield size, len(alike), kinds.count((False, False)), *map(sum, zip(*kinds)), *means
+
     def stream_catalog_search(self):
         best = {offer: (product, value) for offer, rank, product, value in self.search_catalog() if rank == 1}
         return [(offer, *best.get(offer, (None, None))) for offer in self.offers]

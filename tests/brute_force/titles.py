@@ -1,6 +1,7 @@
 """The jobs on the film catalogue."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 from tests.brute_force import basics as b
@@ -41,3 +42,11 @@ class Titles:
     def title_score_histogram(self):
         counts = Counter(min(b.micro(p.p) // 10_000, 99) for p in self.linkage.pairs)
         return [(n, n / 100, (n + 1) / 100, counts[n], b.ratio(counts[n], counts.total())) for n in range(100)]
+
+    def symmetric_score_histogram(self):
+        weights = [b.micro(p.weight) for p in self.linkage.pairs]
+        most = max(map(abs, weights))
+        for n in range(100):
+            low, high = Fraction(most * (n - 50), 50), Fraction(most * (n - 49), 50)
+            count = sum(low <= weight < high or weight == high == most for weight in weights)
+            yield n, float(low / 10**6), float(high / 10**6), count, count / len(weights)

@@ -118,10 +118,29 @@ def cross_validate_offer_matcher(rows, products: Products):
 def active_labelling_session(rows, stores: Stores):
     assert [row.matches + row.distinct_pairs + row.unsure for row in rows] == [20, 40, 60, 80]
     assert all(row.matches + row.distinct_pairs + row.held_out_pairs == len(stores.settled()) for row in rows)
+    assert all(0 < row.uncertain_pairs < row.candidate_pairs >= len(stores.scores) for row in rows)
     print("accuracy", [round(row.accuracy, 3) for row in rows])
     assert rows[-1].accuracy >= 0.93
 
 
+def link_labelling_session(rows, products: Products):
+    assert sorted(row[:2] for row in rows) == sorted((n, p) for n, ps in products.candidates.items() for p in ps)
+
+    def verdict(row):
+        codes = products.offers[row.offer_no].unique_id, products.products[row.product_no].unique_id
+        return "unsure" if not all(codes) else "match" if codes[0] == codes[1] else "distinct"
+
+    asked, unasked = [row for row in rows if row.question_no], [row for row in rows if not row.question_no]
+    assert sorted(row.question_no for row in asked) == list(range(1, 91))
+    assert all(row.answer == verdict(row) and not row.queued for row in asked) and not any(r.answer for r in unasked)
+    doubts = b.grouped((row.queued, abs(row.score - 0.5)) for row in unasked)
+    assert len(doubts[True]) == 20 and max(doubts[True]) <= min(doubts[False]) + 1e-12
+    seen = Counter((verdict(row), row.score >= 0.5) for row in unasked)
+    f1 = 2 * seen["match", True] / (2 * seen["match", True] + seen["match", False] + seen["distinct", True])
+    print(f"F1 {f1:.3f}")
+    assert f1 >= 0.75
+
+
 def training_pair_sample(rows, stores: Stores):
     place = {pair: number for number, pair in enumerate(sorted(b.blocked(stores.records, CANDIDATE_RULES)))}
     assert len({row[:2] for row in rows}) == len(rows) == min(15_000, len(place))

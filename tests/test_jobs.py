@@ -7,8 +7,8 @@ import duckdb
 import pytest
 
 from entitylink.jobs.inputs import SCHEMAS
-from entitylink.jobs.registry import all_jobs, duckdb_sql
-from tests import quality
+from entitylink.jobs.registry import OUTPUT_ROOT, all_jobs, duckdb_sql
+from tests import quality, written
 from tests.brute_force.files import Files
 from tests.brute_force.products import Products
 from tests.brute_force.publications import Publications
@@ -24,7 +24,19 @@ TOLERANCES = {"train_store_classifier": 1e-6}
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, odd_dir, small_dir):
+def output_root(spark, tmp_path_factory):
+    """Where the jobs write, with something left from an earlier run in each result that they have to replace."""
+    root = tmp_path_factory.mktemp("output")
+    for name, result in written.REPLACED.items():
+        (root / name / result).mkdir(parents=True)
+        (root / name / result / "part-earlier").write_text("earlier")
+    spark.conf.set(OUTPUT_ROOT, str(root))
+    yield root
+    spark.conf.unset(OUTPUT_ROOT)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, odd_dir, small_dir, output_root):
     """The jobs of all selected tests, as futures of their rows. On tiny tables, several at a time finish sooner."""
     selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
 
@@ -32,7 +44,7 @@ def running(request, spark, odd_dir, small_dir):
         return JOBS[name](spark, odd_dir if name in EXACT else small_dir).collect()
 
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in selected)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -56,3 +68,23 @@ def test_job_is_good_enough(running, small_dir, brute_force, name):
     check = getattr(quality, name)
     (kind,) = check.__annotations__.values()
     check(running[name].result(), brute_force(kind, small_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(written, name)])
+def test_job_writes_what_it_returns(running, output_root, name):
+    getattr(written, name)(output_root / name, running[name].result())
+
+
+@pytest.mark.parametrize("name", written.REPLACED)
+def test_job_replaces_earlier_output(running, output_root, name):
+    running[name].result()
+    left = {path.name for path in (output_root / name / written.REPLACED[name]).iterdir()}
+    assert "_SUCCESS" in left and "part-earlier" not in left
+
+
+@pytest.mark.parametrize("name", ["active_labelling_session"])
+def test_the_next_queue_holds_only_unjudged_pairs(running, output_root, small_dir, brute_force, name):
+    running[name].result()
+    judged = {frozenset([row.unique_id_l, row.unique_id_r]) for row in brute_force(Stores, small_dir).labels}
+    queue = written.csv_rows(output_root / name / "queue")
+    assert queue and judged.isdisjoint(frozenset([int(row["unique_id_l"]), int(row["unique_id_r"])]) for row in queue)

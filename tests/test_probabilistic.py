@@ -10,6 +10,7 @@ import pytest
 
 from entitylink.operators.blocking import pairs_by_rules
 from entitylink.operators.comparisons import Comparison
+from entitylink.operators.pair_counts import pair_budget
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.plans.probabilistic import LINK_ONLY, FittedLinkage, LinkageSettings, ProbabilisticLinker
 from entitylink.runtime import small_table
@@ -53,15 +54,44 @@ def settings_for(rules, levels):
         ("not l.a = r.a and not(l.b) = r.b", [0]),
         ("l.c between '0' and '5' and l.d = r.d", [1]),
         ("case when l.a = r.a and l.b = r.b and l.c = r.c then false else l.d = r.d end", [0]),
+        ("l.a || l.b = r.a || r.b", [1]),
+        ("r.key = l.key + 1.0 or lpad(l.key, 4, '0') = r.key - 2", [1, 1]),
+        ("l.a <=> r.a and l.b <=> r.c", [2]),
+        ("split(l.d, 'v')[0] = split(r.d, 'v')[0]", [1]),
+        ("case when l.a = 'x' then l.b else l.c end = r.c and l.key <= r.key and l.d != r.d", [1]),
     ],
 )
 def test_rules_block_on_their_equalities_and_mean_what_sql_means(spark, condition, keys):
-    rules, table = rules_from_sql([condition]), as_table(spark, people(1))
+    rules, table = rules_from_sql([condition], allow_all_pairs=True), as_table(spark, people(1))
     assert [len(rule.equalities) for rule in rules] == keys
     expected = spark.sql(f"SELECT l.key, r.key FROM {{t}} l, {{t}} r WHERE l.key < r.key AND ({condition})", t=table)
     assert_same_rows(pairs_by_rules(table, "key", rules).select("l.key", "r.key"), rows_of(expected))
 
 
+def test_a_rule_without_a_key_is_refused():
+    with pytest.raises(ValueError, match="all pairs"):
+        rules_from_sql("l.a = r.a or levenshtein(l.b, r.b) = 1")
+    assert rules_from_sql("true") == (Rule(),)
+
+
+@pytest.mark.parametrize("second", ["l.b <=> r.b", "l.b = r.c"])
+def test_a_budget_counts_computed_keys(spark, second):
+    table, first = as_table(spark, people(5)), "left(l.d, 1) = left(r.d, 1)"
+    counts = f"count_if({first}), count_if({second}), count_if({second} AND ({first}) IS NOT TRUE)"
+    one, two, new = spark.sql(f"SELECT {counts} FROM {{t}} l, {{t}} r WHERE l.key < r.key", t=table).first()
+    budget = pair_budget(table, "key", rules_from_sql([first, second]), 100)
+    assert rows_of(budget) == [(0, one, one, False), (1, two, new, False)]
+
+
+def test_eight_columns_over_a_hot_block_are_still_counted(spark, monkeypatch):
+    monkeypatch.delattr(ProbabilisticLinker, "_pairs")
+    names = [f"bit{bit}" for bit in range(8)]
+    bits = [f"shiftright(id, {bit}) & 1 AS {name}" for bit, name in enumerate(names)]
+    records = spark.range(1024).selectExpr("id AS key", "'common' AS name", *bits)
+    counts = ProbabilisticLinker(settings_for([["name"]], dict.fromkeys(names, 2)), records).pattern_counts
+    assert counts.pop((1,) * 8) == 256 * 6 and len(counts) == 255 and set(counts.values()) == {128 * 16}
+
+
 def test_no_rules_mean_all_pairs(spark):
     pairs = pairs_by_rules(spark.range(20), "id", rules_from_sql([]))
     assert_same_rows(pairs.select("l.id", "r.id"), combinations(range(20), 2))

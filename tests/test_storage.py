@@ -16,15 +16,17 @@ from entitylink.operators.features import Field
 from entitylink.operators.predicates import Predicate
 from entitylink.plans import training
 from entitylink.plans.gazetteer_merge import load_into_database, merge_in_database
-from entitylink.plans.labelling import LabellingSession, console_annotator, first_guess
+from entitylink.plans.labelling import LabellingSession, console_annotator
 from entitylink.plans.matcher import Matcher
+from entitylink.plans.request import SCHEMA_BASED
+from entitylink.plans.runner import run_request
 from entitylink.runtime import materialize, shared_folder, small_table, stored
 from entitylink.sources import table_set
-from entitylink.sources.csv_uploads import read_uploads, upload_cells
+from entitylink.sources.csv_uploads import read_uploads, upload_cells, write_upload_records
 from entitylink.sources.database import Database
 from entitylink.sources.files import qualified
 from entitylink.sources.table_set import TableSet, append, delete, replace, upsert
-from entitylink.sources.tables import partition_by_hash, read_written_csv, write_csv, write_partitioned
+from entitylink.sources.tables import partition_by_hash, read_table, read_written_csv, write_csv, write_partitioned
 from tests.brute_force.files import Files
 from tests.comparing import assert_same_rows, rows_of
 
@@ -71,6 +73,23 @@ def test_files_can_be_read_as_uploads(spark, tmp_path):
     assert_same_rows(cells, [(1, "key", "1"), (1, "size", '6.9" wide'), (2, "key", "2"), (2, "size", "x\ny")])
 
 
+def test_a_written_upload_can_be_matched(spark, tmp_path):
+    texts = ['sku,name\n1,"red\nkettle"\n2,toaster\n', "code,name\n3,red kettle\n"]
+    uploads = small_table(spark, enumerate(texts), "upload_id int, csv_text string")
+    write_upload_records(uploads, "unique_id", str(tmp_path / "records"))
+    (layout,) = (tmp_path / "records").glob("layout=*")
+    request = {"dataset1": str(layout), "output": str(tmp_path), "algorithms": [{SCHEMA_BASED: {}}]}
+    clusters = read_table(spark, run_request(spark, request).first().output_path)
+    assert_same_rows(clusters.select("unique_id", "cluster_id"), [("1", "1"), ("2", "2"), ("3", "1")])
+
+
+@pytest.mark.parametrize("last, is_split", [('6.9" wide,"a ""b"", c"', True), ('6.9" wide,"two\nlines"', False)])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last, is_split):
+    (tmp_path / "large.csv").write_text("k,v\n" + f'1,"{"x" * 1000}"\n' * 10_000 + last)
+    rows = read_table(spark, str(tmp_path / "large.csv"))
+    assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 10_001)
+
+
 def test_unreadable_label_files_are_reported(spark, odd_dir, brute_force, tmp_path):
     read_label_files(spark, odd_dir, str(tmp_path))
     reported = read_written_csv(spark, str(tmp_path / "skipped_files"), "file_id bigint")
@@ -90,7 +109,17 @@ def test_table_set_applies_changes_in_order_and_compacts(spark, tmp_path, monkey
     tables.commit({"t": delete(rows(("", 1)).select("k"))})
     assert_same_rows(before, [("a", 1), ("c", 2), ("d", 3)])
     assert_same_rows(TableSet(spark, str(tmp_path)).read("t"), [("c", 2), ("d", 3)])
-    assert len(json.loads((tmp_path / "manifest.json").read_text())["t"]) == 1
+    assert len(json.loads((tmp_path / "manifest.json").read_text())["t"]["segments"]) == 1
+
+
+def test_a_small_change_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "MAX_SEGMENTS", 1)
+    tables, change = TableSet(spark, str(tmp_path)), small_table(spark, [(7, "new")], "id bigint, v string")
+    tables.commit({"t": upsert(spark.range(300).withColumn("v", F.lit("old")), "id")})
+    before, touched = (set(tables.read("t", near).inputFiles()) for near in (None, change))
+    tables.commit({"t": upsert(change, "id")})
+    assert len(before) == 3 and len(touched) == 1 and before - set(tables.read("t").inputFiles()) == touched
+    assert_same_rows(tables.read("t"), [(n, "new" if n == 7 else "old") for n in range(300)])
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
@@ -161,4 +190,4 @@ def test_a_later_labelling_session_goes_on_where_the_first_stopped(spark, tmp_pa
     session.step(console_annotator(["name"], answer), questions=3)
     assert f"| {least_sure.records.r.name}" in prompts[3]
     assert len(set(prompts)) == session.answers.count() == 6
-    assert LabellingSession(pool, fields, str(tmp_path)).classifier == session.classifier != first_guess(fields)
+    assert LabellingSession(pool, fields, str(tmp_path)).classifier == session.classifier is not None

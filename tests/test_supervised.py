@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from entitylink.jobs.inputs import packaged
+from entitylink.operators import classifier, predicate_learning
 from entitylink.operators.assignment import MANY_TO_ONE, ONE_TO_ONE
 from entitylink.operators.features import Field, pair_features, prepare_records, register_comparator
 from entitylink.plans.matcher import Matcher
 from entitylink.plans.supervised import Deduplication, link
-from entitylink.plans.training import load_or_train, train_matcher
+from entitylink.plans.training import load_or_train, shortcoming, train_matcher
 from entitylink.runtime import small_table
 from tests.comparing import assert_same_rows
 
@@ -46,11 +47,44 @@ def test_copies_on_both_sides_are_linked_without_all_their_pairs(spark, constrai
     assert tuple(links.selectExpr("count(*)", f"count_if(id_r = {partner})").first()) == (3 * COPIES, 3 * COPIES)
 
 
+def firms(spark, rows):
+    """Made-up firms in 50 towns, whose names all begin and end alike. Each comes twice, the second time with a typo."""
+    own = "overlay(left(md5(string(id DIV 2)), 12) PLACING IF(id % 2 = 1, 'x', '') FROM int(id DIV 2 % 12 + 1))"
+    name = f"'northern ' || {own} || ' holdings' AS name"
+    return spark.range(rows).selectExpr("id", name, "string(id DIV 2 % 50) AS town")
+
+
+def firm_labels(spark):
+    judged = firms(spark, 400)
+    pairs = as_pairs(judged, 1).unionByName(as_pairs(judged, 100))
+    return pairs.withColumn("label", F.expr("int(l.id DIV 2 = r.id DIV 2)"))
+
+
+@pytest.mark.parametrize("rows", [2_000, 20_000])
+def test_learned_blocking_finds_the_duplicates_at_any_size(spark, rows):
+    matcher = train_matcher(firm_labels(spark), [Field("name"), Field("town", "Exact")], [firms(spark, rows)])
+    found = matcher.matches(matcher.prepare(firms(spark, rows), "id"), "id", 0.5)
+    assert shortcoming(matcher) is None
+    assert found.where("id_l DIV 2 = id_r DIV 2").count() >= 0.97 * rows / 2
+
+
+def test_many_labels_are_learned_from_in_spark_with_the_same_result(spark, monkeypatch):
+    def train():
+        return train_matcher(firm_labels(spark), [Field("name")], [firms(spark, 400)])
+
+    direct = train()
+    monkeypatch.setattr(predicate_learning, "MAX_COLLECTED_PATTERNS", 1)
+    monkeypatch.setattr(classifier, "EXAMPLES_PER_TASK", 400)
+    distributed = train()
+    assert distributed.predicates == direct.predicates
+    assert distributed.classifier.weights == pytest.approx(direct.classifier.weights, rel=1e-4)
+
+
 def test_without_both_labels_only_identical_records_match(spark, tmp_path, caplog):
     records = small_table(spark, [(1, "a"), (2, "a"), (3, "ab"), (4, None), (5, None)], "id int, name string")
     matches = as_pairs(records, 1).withColumn("label", F.lit(1))
     matcher = load_or_train(str(tmp_path), lambda: matches, [Field("name")], [records])
-    assert "identical records only" in caplog.text
+    assert "identical records only" in caplog.text and "only identical" in shortcoming(matcher)
     assert Matcher.load(spark, str(tmp_path)) is None
     assert_same_rows(Deduplication(records, "id", matcher).components(0.5), [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)])
 
