@@ -5,6 +5,8 @@ whatever they are. Null texts count as empty, every row is a document even if it
 table passes through as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from entitylink.llm.line_dedup import drop_repeated_lines
 from entitylink.llm.mixing import cyclic_weights, mix
 from entitylink.llm.quality import drop_low_quality
 from entitylink.llm.queries import SOURCE_WEIGHT_CYCLE, documents, quality_model, sequence_layout
-from entitylink.runtime import stored
+from entitylink.runtime import build_session, stored
+from entitylink.sources.tables import write_parquet
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the layout, as Parquet")
+    options = parser.parse_args()
+    write_parquet(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
