@@ -27,8 +27,8 @@ def keyed(docs: DataFrame) -> DataFrame:
     return with_position(told_apart, order, "key").select("doc_id", text_of("doc.text").alias("text"), "doc", "key")
 
 
-def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join wide `rows` to `wanted` by `key`. If few keys are wanted, the other rows are dropped before the shuffle."""
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Prepare wide `rows` for a join by `key`. If `wanted` has few keys, the others are dropped before the shuffle."""
     if wanted.count() <= MAX_BROADCAST_KEYS:
         rows = rows.join(F.broadcast(wanted.select("key")), "key", "semi")
-    return rows.hint("merge").join(wanted, "key")
+    return rows.hint("merge")

@@ -46,7 +46,7 @@ def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, embedding: EditEm
     rows = keyed(docs)
     distinct = DistinctTexts(rows, embedding.fingerprint("text"))
     bands = F.posexplode(embedding.band_values(F.col("signature"))).alias("table", "bucket")
-    entries = distinct.profiles.select("key", bands, F.lit(True).alias("searching"))
+    entries = distinct.profiles.select("key", bands, F.lit(0).alias("level"), F.lit(True).alias("searching"))
     verify = partial(_verify, embedding.bands, max_edits)
     findings = compare_in_tiles(entries, distinct.profiles, rows.select("key", "text"), verify, "key long, centre long")
     members = distinct.classes(stored(findings).withColumn("links", F.lit(0)))

@@ -1,9 +1,10 @@
 """Link all documents whose word n-grams are similar, and group them into classes.
 
 The search starts at the leaves of an LSH forest and verifies the pairs that meet there exactly. The similarities
-found tell, for each document, how likely a link like these has been missed. Documents for which that is too likely
-climb a level, which shortens their prefixes, and meet further candidates; the others stop. Links are counted in the
-task that finds them and never listed, so a large group of near copies takes time but not space.
+found tell, for each document and depth, how likely a link like these is missed. Each document climbs the trees,
+shortening its prefixes, until that is unlikely enough, and the candidates that it meets on the way are verified too.
+Most stay at the leaves; those with many weak links climb furthest. Links are counted in the task that finds them and
+never listed, so a large group of near copies takes time but not space.
 """
 
 from functools import partial
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.llm.batches import list_rows
-from entitylink.llm.corpus import fetch, keyed
-from entitylink.llm.lsh_forest import Forest, nodes_at
+from entitylink.llm.corpus import keyed, narrowed
+from entitylink.llm.lsh_forest import Forest, nodes_between
 from entitylink.llm.neighbourhoods import DistinctTexts, compare_in_tiles, named_classes, own_pairs
 from entitylink.llm.shingles import jaccard
 from entitylink.operators.components import smallest_connected
-from entitylink.runtime import stored, union_all
+from entitylink.runtime import stored
 
 # `risks` holds the number of links that a search is expected to miss at each depth, from 0.
 _FINDINGS = "key long, centre long, links long, risks array<double>"
@@ -44,31 +45,36 @@ def _classes(rows: DataFrame, forest: Forest) -> DataFrame:
     distinct = DistinctTexts(rows, forest.signature("text"))
     shallowest = forest.depth_for(links=max(distinct.profiles.count(), 1))
     tries = stored(forest.tries(distinct.profiles, shallowest))
-    texts = stored(fetch(rows.select("key", "text"), stored(tries.select("key").distinct())))
-
-    levels, climbers = [], None
-    for depth in range(forest.depth, shallowest - 1, -1):
-        entries, profiles = _marked(nodes_at(tries, depth), climbers), _marked(distinct.profiles, climbers)
-        verify = partial(_verify, forest, depth)
-        levels.append(stored(compare_in_tiles(entries, profiles.drop("digest"), texts, verify, _FINDINGS)))
-        risks = union_all(levels).groupBy("key").agg(F.sum(F.col("risks")[depth]).alias("risk"))
-        at_risk = _marked(risks.where(F.col("risk") > 1 - forest.target_recall), climbers)
-        climbers = stored(at_risk.where("searching").select("key", "searching"))
-        if climbers.isEmpty():
-            break
-    return distinct.classes(union_all(levels))
-
-
-def _marked(rows: DataFrame, climbers: DataFrame | None) -> DataFrame:
-    """Say whether each key is still `searching`. At the leaves all are."""
-    if climbers is None:
-        return rows.withColumn("searching", F.lit(True))
-    return rows.join(climbers, "key", "left").fillna({"searching": False})
-
-
-def _verify(forest: Forest, depth: int, tile: pa.RecordBatch) -> pa.Table:
-    """The links among the pairs of a tile that meet at this depth and at no greater one."""
-    paths, searching = forest.paths(tile["signature"]), tile["searching"].to_numpy(zero_copy_only=False)
+    candidates = stored(tries.select("key").distinct())
+    texts = stored(narrowed(rows.select("key", "text"), candidates).join(candidates, "key"))
+
+    def search(entries: DataFrame, profiles: DataFrame) -> DataFrame:
+        marked = entries.withColumn("searching", F.col("stop") <= F.col("level"))
+        return stored(compare_in_tiles(marked, profiles.drop("digest"), texts, partial(_verify, forest), _FINDINGS))
+
+    leaves = forest.depth
+    tables = nodes_between(tries, leaves, leaves), distinct.profiles
+    found = search(*[table.withColumn("stop", F.lit(leaves)) for table in tables])
+    climbers = stored(_stops(found, forest, shallowest).where(F.col("stop") < leaves))
+    if not climbers.isEmpty():
+        tables = nodes_between(tries, shallowest, leaves - 1), distinct.profiles
+        found = found.union(search(*[table.join(climbers, "key", "left").fillna({"stop": leaves}) for table in tables]))
+    return distinct.classes(found)
+
+
+def _stops(found: DataFrame, forest: Forest, shallowest: int) -> DataFrame:
+    """For each linked `key`, the depth at which it can `stop`: the first, going up, that reaches the target recall."""
+    reaching = [
+        F.when(F.sum(F.col("risks")[depth]) <= 1 - forest.target_recall, depth)
+        for depth in range(forest.depth, shallowest, -1)
+    ]
+    return found.groupBy("key").agg(F.coalesce(*reaching, F.lit(shallowest)).alias("stop"))
+
+
+def _verify(forest: Forest, tile: pa.RecordBatch) -> pa.Table:
+    """The links among the pairs of a tile that meet at its depth and at no greater one."""
+    depth = tile["level"][0].as_py()
+    paths, searching = forest.paths(tile["signature"]), tile["stop"].to_numpy() <= depth
     left, right = own_pairs(tile, paths[..., :depth])
     if depth < paths.shape[2]:
         met_below = (paths[left, :, : depth + 1] == paths[right, :, : depth + 1]).all(axis=2).any(axis=1)

@@ -88,10 +88,11 @@ class Forest:
         return binary_rows((minima ^ minima >> 16).T.astype(STEP))
 
 
-def nodes_at(tries: DataFrame, depth: int) -> DataFrame:
-    """The tries cut at one depth and read as hash tables: each `key` with its tree as `table` and its node as `bucket`."""
-    prefix = F.substring("path", 1, 1 + depth * STEP.itemsize)
-    return tries.where(F.col("shared") >= depth).select("key", F.col("tree").alias("table"), prefix.alias("bucket"))
+def nodes_between(tries: DataFrame, shallowest: int, deepest: int) -> DataFrame:
+    """The tries as hash tables: for each `key` and depth, as `level`, its tree as `table` and its node as `bucket`."""
+    levels = tries.withColumn("level", F.expr(f"explode(sequence({shallowest}, {deepest}))")).where("level <= shared")
+    prefix = F.substring("path", 1, 1 + F.col("level") * STEP.itemsize)
+    return levels.select("key", "level", F.col("tree").alias("table"), prefix.alias("bucket"))
 
 
 def _with_shared_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitylink.llm.corpus import fetch
+from entitylink.llm.corpus import narrowed
 from entitylink.operators.components import connected_components
 from entitylink.operators.skew import lookup
 from entitylink.runtime import spread, stored
@@ -22,6 +22,8 @@ MAX_TABLES = 63
 PIECE_ROWS = 256
 PIECE_BYTES = 2 << 20
 
+Compare = Callable[[pa.RecordBatch], pa.Table]
+
 
 class DistinctTexts:
     """The `keyed` rows of a corpus with exact copies folded, so that each text is compared only once.
@@ -52,30 +54,41 @@ class DistinctTexts:
 
 
 def named_classes(members: DataFrame) -> DataFrame:
-    """Add the `class_id`, the smallest `doc_id` of the class, its `class_size`, and whether a row is `kept` as its first."""
+    """Add `class_id`, the smallest `doc_id` of the class, `class_size`, and whether a row is `kept` as its first."""
     members = stored(members)
-    names = members.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return lookup(members, names, ["class_key"]).withColumn("kept", F.col("key") == F.col("class_key"))
+    summary = F.min("doc_id").alias("class_id"), F.count("*").alias("count")
+    names = stored(members.groupBy("class_key").agg(*summary).where("count > 1"))
+    return lookup(members, names, ["class_key"], "left", demand=names).withColumns(
+        {
+            "class_id": F.coalesce("class_id", "doc_id"),
+            "class_size": F.coalesce("count", F.lit(1)),
+            "kept": F.col("key") == F.col("class_key"),
+        }
+    )
 
 
 def compare_in_tiles(
-    entries: DataFrame, profiles: DataFrame, texts: DataFrame, compare: Callable[[pa.RecordBatch], pa.Table], schema: str
+    entries: DataFrame, profiles: DataFrame, texts: DataFrame, compare: Compare, schema: str
 ) -> DataFrame:
-    """Apply `compare` to each tile: rows of `profiles` with their text, by ascending key.
+    """Apply `compare` to each tile: rows of `profiles` with their text and `level`, by ascending key.
 
-    `entries` file a `key` in a `bucket` of a `table`. Buckets in which no entry is `searching` are passed over.
+    `entries` file a `key` in a `bucket` of a `table`. Each `level` is a search of its own. Buckets in which no entry
+    is `searching` are passed over.
     """
+    place = ["level", "leader"]
     members = stored(_members(entries).join(profiles, "key"))
-    pieces = F.ceil(F.greatest(F.count("*") / PIECE_ROWS, F.sum("n_bytes") / PIECE_BYTES))
-    grids = members.groupBy("leader").agg(F.least(pieces, F.count("*")).alias("pieces"))
-    placed = stored(lookup(members, grids, ["leader"]).withColumn("piece", F.pmod(F.xxhash64("key"), "pieces")))
-    visits = fetch(texts, placed).withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-    tiled = visits.withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
+    needed = F.ceil(F.greatest(F.count("*") / PIECE_ROWS, F.sum("n_bytes") / PIECE_BYTES))
+    sizes = members.groupBy(*place).agg(F.count("*").alias("count"), F.least(needed, F.count("*")).alias("pieces"))
+    large = stored(sizes.where("pieces > 1"))
+    placed = lookup(members, large.drop("count"), place, "left", demand=large).fillna({"pieces": 1})
+    visits = {"piece": F.pmod(F.xxhash64("key"), "pieces"), "other": F.explode(F.expr("sequence(0, pieces - 1)"))}
+    corner = {"low": F.least("piece", "other"), "high": F.greatest("piece", "other")}
+    tiled = narrowed(texts, members).join(placed, "key").withColumns(visits).withColumns(corner)
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return compare(tile.sort_by("key").combine_chunks().to_batches()[0])
 
-    return spread(tiled, "leader", "low", "high").groupBy("leader", "low", "high").applyInArrow(compare_tile, schema)
+    return spread(tiled, *place, *corner).groupBy(*place, *corner).applyInArrow(compare_tile, schema)
 
 
 def own_pairs(tile: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +106,6 @@ def own_pairs(tile: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, np
 def _members(entries: DataFrame) -> DataFrame:
     """Each `key` under each of its leaders, with the `tables` that lead there as a bit set."""
     summary = F.min("key").alias("leader"), F.count("*").alias("count"), F.bool_or("searching").alias("searched")
-    buckets = stored(entries.groupBy("table", "bucket").agg(*summary).where("count > 1"))
-    led = lookup(entries, buckets.where("searched"), ["table", "bucket"], demand=buckets)
-    return led.groupBy("key", "leader").agg(F.expr("bit_or(shiftleft(1L, table)) AS tables"))
+    buckets = stored(entries.groupBy("level", "table", "bucket").agg(*summary).where("count > 1"))
+    led = lookup(entries, buckets.where("searched"), ["level", "table", "bucket"], demand=buckets)
+    return led.groupBy("key", "level", "leader").agg(F.expr("bit_or(shiftleft(1L, table)) AS tables"))
