@@ -1,5 +1,6 @@
 """Gradient-boosted trees for two classes, grown on histograms (Friedman 2001; Ke et al. 2017)."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,15 +8,21 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. `min_weight` is the least sum of second derivatives on either side of a split."""
+    """How trees are grown. `min_weight` is the least sum of second derivatives on either side of a split.
 
-    trees: int = 60
+    Each tree sees a random `feature_share` of the features. With few labels many features split equally well, and
+    this makes the model rest on all of them.
+    """
+
+    trees: int = 100
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.15
     l2: float = 1.0
-    min_weight: float = 0.5
-    min_gain: float = 1.0
+    min_weight: float = 0.1
+    min_gain: float = 0.1
+    feature_share: float = 0.3
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -49,12 +56,13 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boostin
     binned = np.stack([np.searchsorted(own, values) for own, values in zip(edges, rows.T)])
 
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    margins, grown = np.full(len(labels), bias), []
+    margins, grown, random = np.full(len(labels), bias), [], np.random.default_rng(settings.seed)
     for _ in range(settings.trees):
         expected = _logistic(margins)
-        features, cuts, leaves, reached = _grow(binned, labels - expected, expected * (1 - expected), settings)
+        seen = random.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
+        features, cuts, leaves, reached = _grow(binned[seen], labels - expected, expected * (1 - expected), settings)
         margins += leaves[reached]
-        grown.append((features, edges[features, cuts], leaves))
+        grown.append((seen[features], edges[seen[features], cuts], leaves))
     return BoostedTrees(bias, *map(np.stack, zip(*grown)))
 
 
