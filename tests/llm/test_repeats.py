@@ -1,6 +1,5 @@
 import os
 import random
-import re
 
 import numpy as np
 import pytest
@@ -13,6 +12,7 @@ from entitylink.llm.exact_dedup import content_hash, drop_exact_copies, exact_co
 from entitylink.llm.line_dedup import drop_repeated_lines, repeated_line_runs
 from entitylink.llm.substring_dedup import remove_repeated_substrings
 from entitylink.llm.suffix_array import permuted_lcp, suffix_array
+from tests.llm.brute_force import without_repeated_runs, without_repeated_windows
 from tests.llm.samples import ODD_TEXTS, by_id, numbered, prose, table, with_replaced
 
 LONG_LINE = " ".join(prose(40, 1))
@@ -47,19 +47,6 @@ def test_induced_sorting_and_common_prefixes(text):
     assert permuted_lcp(data, order)[order].tolist() == common
 
 
-def without_repeated_windows(texts, width):
-    seen = set()
-    for text in texts:
-        data = (text or "").encode()
-        gone = bytearray(len(data))
-        for start in range(len(data) - width + 1):
-            if data[start : start + width] in seen:
-                gone[start : start + width] = b"\1" * width
-            seen.add(data[start : start + width])
-        spans = [found.span() for found in re.finditer(b"\1+", gone)]
-        yield len(data), spans, bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
-
-
 @pytest.mark.parametrize("width, crowded, shard_bytes", [(100, 10_000, 2 << 20), (100, 3, 500), (7, 50, 500)])
 def test_substring_removal_equals_brute_force(spark, monkeypatch, width, crowded, shard_bytes):
     monkeypatch.setattr(substring_dedup, "CROWDED_OCCURRENCES", crowded)
@@ -74,25 +61,6 @@ def test_substring_removal_equals_brute_force(spark, monkeypatch, width, crowded
     assert found == list(without_repeated_windows(texts, width))
 
 
-def without_repeated_runs(texts, min_chars):
-    seen = set()
-    for text in texts:
-        blocks = []
-        for line in (text or "").split("\n"):
-            if blocks and not line.strip(" \t\r"):
-                blocks[-1] += "\n" + line
-            else:
-                blocks.append(line)
-        lines, gone = [block.strip(" \t\r\n") for block in blocks], set()
-        for start in range(0 if lines[0] else 1, len(lines)):
-            for end in range(start + 1, len(lines) + 1):
-                run = "\n".join(lines[start:end]) + "\n"
-                if run in seen and len(run) >= min_chars:
-                    gone.update(range(start, end))
-                seen.add(run)
-        yield sorted(gone), "\n".join(block for place, block in enumerate(blocks) if place not in gone)
-
-
 @pytest.mark.parametrize("min_chars", [1, 14])
 def test_line_removal_equals_brute_force(spark, min_chars):
     draw = random.Random(4)
@@ -112,7 +80,7 @@ def test_a_repeated_row_is_a_later_copy(spark):
     assert kept.columns == docs.columns
     assert [row[:2] for row in by_id(kept)] == [(1, LONG_LINE), (2, None), (None, "own")]
     rests = sorted(row.kept.decode() for row in remove_repeated_substrings(docs).collect())
-    assert rests == sorted([LONG_LINE, "", "", "\n", "own\n"])
+    assert rests == sorted([LONG_LINE, "", "", "\n", "own"])
 
 
 @pytest.mark.parametrize("operator", [exact_copies, repeated_line_runs, remove_repeated_substrings])

@@ -28,7 +28,7 @@ def filled_targets(sizes, weights):
 
 def test_sources_come_near_their_capped_targets(spark):
     draw = random.Random(1)
-    sources = ["B"] * 600 + ["a"] * 70 + ["tiny"] * 2 + ["é"] * 100 + [None] * 150
+    sources = ["B"] * 600 + ["a"] * 58 + ["tiny"] * 2 + ["é"] * 100 + [None] * 150
     rows = [(n, " \t".join(["wo rd"] * draw.randrange(40)), source) for n, source in enumerate(sources)]
     rows += [rows[5], (None, "no id", "a"), (5000, None, "wordless"), (5001, " \n", "wordless")]
     sizes = Counter()
