@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from entitylink.llm.batches import list_rows
 from entitylink.llm.corpus import keyed, narrowed
 from entitylink.llm.lsh_forest import Forest, nodes_between
-from entitylink.llm.neighbourhoods import DistinctTexts, compare_in_tiles, named_classes, own_pairs
+from entitylink.llm.neighbourhoods import DistinctTexts, TileSearch, named_classes, own_pairs
 from entitylink.llm.shingles import jaccard
 from entitylink.operators.components import smallest_connected
 from entitylink.runtime import stored
@@ -32,25 +32,27 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     A class holds the rows that links connect. It is named after its smallest id, and its first row is kept. Copies and
     repeated rows are linked, and so are all texts without words.
     """
-    return named_classes(_classes(keyed(docs), forest)).select("doc_id", "class_id", "class_size", "n_links", "kept")
+    members = _classes(keyed(docs), forest, classes_only=False)
+    return named_classes(members).select("doc_id", "class_id", "class_size", "n_links", "kept")
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The rows of `docs` that `similar_documents` keeps: one of each class."""
+    """The rows of `docs` that `similar_documents` keeps: one of each class. Not all links have to be found for it."""
     rows = keyed(docs)
-    return rows.join(_classes(rows, forest).where("key <> class_key"), "key", "anti").select("doc.*")
+    return rows.join(_classes(rows, forest, classes_only=True).where("key <> class_key"), "key", "anti").select("doc.*")
 
 
-def _classes(rows: DataFrame, forest: Forest) -> DataFrame:
+def _classes(rows: DataFrame, forest: Forest, classes_only: bool) -> DataFrame:
     distinct = DistinctTexts(rows, forest.signature("text"))
     shallowest = forest.depth_for(links=max(distinct.profiles.count(), 1))
     tries = stored(forest.tries(distinct.profiles, shallowest))
     candidates = stored(tries.select("key").distinct())
     texts = stored(narrowed(rows.select("key", "text"), candidates).join(candidates, "key"))
+    tiles = TileSearch(texts, partial(_verify, forest), _FINDINGS, classes_only)
 
     def search(entries: DataFrame, profiles: DataFrame) -> DataFrame:
         marked = entries.withColumn("searching", F.col("stop") <= F.col("level"))
-        return stored(compare_in_tiles(marked, profiles.drop("digest"), texts, partial(_verify, forest), _FINDINGS))
+        return tiles.findings(marked, profiles.drop("digest"))
 
     leaves = forest.depth
     tables = nodes_between(tries, leaves, leaves), distinct.profiles

@@ -4,9 +4,13 @@ Documents are filed in several hash tables. A bucket's smallest key is its leade
 neighbourhood. Near copies share most of their buckets, so a text travels to one or two neighbourhoods and not once
 per table or pair. A large neighbourhood is cut into pieces, and every two pieces meet in a tile of bounded size. A
 pair belongs to the first table in which it shares a bucket, so exactly one tile compares it.
+
+Where only classes are wanted, a huge neighbourhood first meets just one of its pieces. That connects most of a family
+of near copies, whose members then need no comparing with each other, so the work stays linear in the family's size.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,11 @@ from entitylink.runtime import spread, stored
 MAX_TABLES = 63
 PIECE_ROWS = 256
 PIECE_BYTES = 2 << 20
-
-Compare = Callable[[pa.RecordBatch], pa.Table]
+# With more pieces than this, connecting a neighbourhood first is cheaper than going through all its tiles.
+MANY_PIECES = 32
+_PLACE = ["level", "leader"]
+_ALL_OPEN_TILES = "IF(settled, open_pieces, pieces)"
+_TILES_OF_FIRST_PIECE = "IF(piece = 0, pieces, 1)"
 
 
 class DistinctTexts:
@@ -43,10 +50,8 @@ class DistinctTexts:
 
         `findings` tie a text's `key` to a `centre` of its class, and count its `links` to rows with other texts.
         """
-        edges = findings.where("key <> centre").selectExpr("key AS id_l", "centre AS id_r").distinct()
-        labels = connected_components(edges).withColumnRenamed("id", "key")
         links = findings.groupBy("key").agg(F.sum("links").alias("links"))
-        texts = self.profiles.join(labels, "key", "left").join(links, "key", "left")
+        texts = self.profiles.join(_components(findings), "key", "left").join(links, "key", "left")
         outcome = ["coalesce(cluster_id, key) AS class_key", "coalesce(links, 0) + copies - 1 AS n_links"]
         demand = self.profiles.selectExpr("digest", "copies AS count")
         members = self._signed.select("key", "doc_id", "digest")
@@ -67,28 +72,56 @@ def named_classes(members: DataFrame) -> DataFrame:
     )
 
 
-def compare_in_tiles(
-    entries: DataFrame, profiles: DataFrame, texts: DataFrame, compare: Compare, schema: str
-) -> DataFrame:
-    """Apply `compare` to each tile: rows of `profiles` with their text and `level`, by ascending key.
+@dataclass(frozen=True)
+class TileSearch:
+    """Applies `compare` to tiles: rows of profiles with their text and `level`, by ascending key.
 
-    `entries` file a `key` in a `bucket` of a `table`. Each `level` is a search of its own. Buckets in which no entry
-    is `searching` are passed over.
+    It returns findings of the given `schema`, which tie a `key` to a `centre`. With `classes_only`, pairs that other
+    findings connect already may be left out.
     """
-    place = ["level", "leader"]
-    members = stored(_members(entries).join(profiles, "key"))
-    needed = F.ceil(F.greatest(F.count("*") / PIECE_ROWS, F.sum("n_bytes") / PIECE_BYTES))
-    sizes = members.groupBy(*place).agg(F.count("*").alias("count"), F.least(needed, F.count("*")).alias("pieces"))
-    large = stored(sizes.where("pieces > 1"))
-    placed = lookup(members, large.drop("count"), place, "left", demand=large).fillna({"pieces": 1})
-    visits = {"piece": F.pmod(F.xxhash64("key"), "pieces"), "other": F.explode(F.expr("sequence(0, pieces - 1)"))}
-    corner = {"low": F.least("piece", "other"), "high": F.greatest("piece", "other")}
-    tiled = narrowed(texts, members).join(placed, "key").withColumns(visits).withColumns(corner)
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return compare(tile.sort_by("key").combine_chunks().to_batches()[0])
+    texts: DataFrame
+    compare: Callable[[pa.RecordBatch], pa.Table]
+    schema: str
+    classes_only: bool
 
-    return spread(tiled, *place, *corner).groupBy(*place, *corner).applyInArrow(compare_tile, schema)
+    def findings(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+        """`entries` file a `key` in a `bucket` of a `table`. Each `level` is a search of its own.
+
+        Buckets in which no entry is `searching` are passed over.
+        """
+        members = stored(_members(entries).join(profiles, "key").withColumn("settled", F.lit(False)))
+        grids = stored(_grids(members).where("pieces > 1"))
+        huge = grids.where(F.col("pieces") > MANY_PIECES)
+        if not self.classes_only or huge.isEmpty():
+            return self._compared(members, grids, _ALL_OPEN_TILES)
+
+        crowd = stored(lookup(members, huge, _PLACE, "semi", demand=grids))
+        first = self._compared(crowd, huge, _TILES_OF_FIRST_PIECE)
+        labelled = stored(crowd.join(_components(first), "key").select("key", "cluster_id", *_PLACE))
+        sizes = labelled.groupBy(*_PLACE, "cluster_id").count()
+        largest = sizes.groupBy(*_PLACE).agg(F.max_by("cluster_id", F.struct("count", "cluster_id")).alias("cluster_id"))
+        settled = lookup(labelled, largest, [*_PLACE, "cluster_id"])
+        marked = members.join(settled, ["key", *_PLACE], "left").withColumn("settled", F.isnotnull("cluster_id"))
+        members = stored(marked.drop("cluster_id"))
+        grids = stored(_grids(members).where("pieces > 1 OR open_pieces = 0"))
+        return first.union(self._compared(members, grids, _ALL_OPEN_TILES))
+
+    def _compared(self, members: DataFrame, grids: DataFrame, partners: str) -> DataFrame:
+        """Each member visits the tiles that its piece forms with the first `partners` pieces."""
+        placed = lookup(members, grids.drop("count"), _PLACE, "left", demand=grids).fillna(1, ["pieces", "open_pieces"])
+        piece = "IF(settled, open_pieces + pmod(xxhash64(key), pieces - open_pieces), pmod(xxhash64(key), open_pieces))"
+        visitors = placed.withColumn("piece", F.expr(piece)).where(f"{partners} > 0")
+        with_texts = narrowed(self.texts, members).join(visitors, "key")
+        corner = {"low": F.least("piece", "other"), "high": F.greatest("piece", "other")}
+        tiled = with_texts.withColumn("other", F.expr(f"explode(sequence(0, {partners} - 1))")).withColumns(corner)
+        tiles = spread(tiled, *_PLACE, *corner).groupBy(*_PLACE, *corner)
+        compare = self.compare
+
+        def compare_tile(tile: pa.Table) -> pa.Table:
+            return compare(tile.sort_by("key").combine_chunks().to_batches()[0])
+
+        return stored(tiles.applyInArrow(compare_tile, self.schema))
 
 
 def own_pairs(tile: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,3 +142,22 @@ def _members(entries: DataFrame) -> DataFrame:
     buckets = stored(entries.groupBy("level", "table", "bucket").agg(*summary).where("count > 1"))
     led = lookup(entries, buckets.where("searched"), ["level", "table", "bucket"], demand=buckets)
     return led.groupBy("key", "level", "leader").agg(F.expr("bit_or(shiftleft(1L, table)) AS tables"))
+
+
+def _grids(members: DataFrame) -> DataFrame:
+    """Per neighbourhood, its `count` of members and its `pieces`. The first, `open_pieces`, hold those not `settled`."""
+
+    def pieces_for(chosen: Column) -> Column:
+        rows, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+        return F.least(F.ceil(F.greatest(rows / PIECE_ROWS, size / PIECE_BYTES)), rows)
+
+    open_pieces = pieces_for(~F.col("settled"))
+    pieces = open_pieces + pieces_for(F.col("settled"))
+    sizes = F.count("*").alias("count"), open_pieces.alias("open_pieces"), pieces.alias("pieces")
+    return members.groupBy(*_PLACE).agg(*sizes)
+
+
+def _components(findings: DataFrame) -> DataFrame:
+    """For each `key` that is tied to another, the smallest one connected to it, as `cluster_id`."""
+    edges = findings.where("key <> centre").selectExpr("key AS id_l", "centre AS id_r").distinct()
+    return connected_components(edges).withColumnRenamed("id", "key")
