@@ -17,12 +17,13 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def map_texts(work: Callable[[pa.Array], pa.Array], text: Column | str, result: DataType) -> Column:
-    """Apply `work`, which maps valid, non-null texts to one value each, to a column. Texts of like length go together."""
+    """Apply `work`, which maps valid, non-null texts to one value each, to slices of like length."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        order = np.argsort(pc.binary_length(texts).to_numpy())
-        by_length = pa.record_batch({"text": texts.take(order)})
-        return pa.concat_arrays([work(part["text"]) for part in sliced([by_length])]).take(np.argsort(order))
+        sizes = pc.binary_length(texts).to_numpy()
+        order = np.argsort(sizes)
+        parts = (texts.take(order[first:last]) for first, last in spans_within(bounds_of(sizes[order]), SLICE_BYTES))
+        return pa.concat_arrays(map(work, parts)).take(np.argsort(order))
 
     return F.arrow_udf(by_slices, result)(F.make_valid_utf8(text_of(text)))
 

@@ -43,7 +43,7 @@ class EditEmbedding:
         return map_texts(self._fingerprints, text, BinaryType())
 
     def likeness(self, first: Column, second: Column) -> Column:
-        """The share of samples in which two fingerprints agree: 1 for equal texts, below 0.2 or so for unrelated ones."""
+        """The share of samples in which two fingerprints agree: 1 for equal texts, mostly below 0.2 for unrelated."""
         samples = self.bands * self.band_width
         return _equal_parts(first, second, samples, 1) / samples
 
@@ -100,7 +100,7 @@ def _walk(classes: np.ndarray, bounds: np.ndarray, coins: np.ndarray) -> np.ndar
 
 
 def _transitions(coins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By walk, step and character, flattened: the steps until the walk moves on, and the first cell of its step then."""
+    """By walk, step and character, flattened: the steps until the walk moves on, and its next step's first cell."""
     step = np.arange(PERIOD, dtype=np.int16)[:, None]
     moves_at = np.minimum.accumulate(np.where(coins, step, PERIOD - 1)[:, ::-1], axis=1)[:, ::-1]
     rows = np.arange(len(coins))[:, None, None] * PERIOD + (moves_at + 1) % PERIOD

@@ -37,7 +37,8 @@ def exact_copies(
     else:
         clear = lookup(rows.drop("text"), groups.join(collided, "digest", "anti"), ["digest"], demand=demand)
         suspects = stored(lookup(rows, collided, ["digest"], "semi"))
-        members = clear.unionByName(lookup(suspects, _groups(suspects, keep, describe), ["digest", "text"]).drop("text"))
+        by_bytes = lookup(suspects, _groups(suspects, keep, describe), ["digest", "text"])
+        members = clear.unionByName(by_bytes.drop("text"))
     return members.selectExpr("doc_id", "keep_id", "group_size", "key = keep_key AS kept", "description")
 
 
@@ -49,7 +50,7 @@ def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def _groups(rows: DataFrame, keep: str, describe: Digest) -> DataFrame:
-    """Group by hash and, within it, by bytes. Tasks combine first, so a text leaves a task once however often it occurs."""
+    """Group by hash and, within it, by bytes. Tasks combine first, so each sends a common text only once."""
     pick, pick_by = _KEEPERS[keep]
     keeper = pick("key").alias("keep_key"), pick_by("doc_id", "key").alias("keep_id")
     groups = rows.groupBy("digest", "text").agg(*keeper, F.count("*").alias("group_size"))

@@ -100,7 +100,7 @@ class TileSearch:
         first = self._compared(crowd, huge, _TILES_OF_FIRST_PIECE)
         labelled = stored(crowd.join(_components(first), "key").select("key", "cluster_id", *_PLACE))
         sizes = labelled.groupBy(*_PLACE, "cluster_id").count()
-        largest = sizes.groupBy(*_PLACE).agg(F.max_by("cluster_id", F.struct("count", "cluster_id")).alias("cluster_id"))
+        largest = sizes.groupBy(*_PLACE).agg(F.expr("max_by(cluster_id, struct(count, cluster_id)) AS cluster_id"))
         settled = lookup(labelled, largest, [*_PLACE, "cluster_id"])
         marked = members.join(settled, ["key", *_PLACE], "left").withColumn("settled", F.isnotnull("cluster_id"))
         members = stored(marked.drop("cluster_id"))

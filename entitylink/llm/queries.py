@@ -133,7 +133,7 @@ FROM reached GROUP BY doc_id
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, where a link is a similarity of 0.8 or more over five-word shingles."""
+    """Each document's class and number of links, a link being a similarity of 0.8 or more over five-word shingles."""
     return similar_documents(documents(spark, data_dir))
 
 

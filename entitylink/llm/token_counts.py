@@ -19,13 +19,13 @@ _UNSUPPORTED_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "
 _UNSUPPORTED_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def token_count(spark: SparkSession, tokenizer_path: str, text: Column | str = "text", by_words: bool = False) -> Column:
+def token_count(spark: SparkSession, path: str, text: Column | str = "text", by_words: bool = False) -> Column:
     """How many tokens the byte-level BPE in a `tokenizers` file makes of a text: 0 for a null or empty one.
 
     Nothing is added, truncated or padded, and the string of a special token counts as one. The file's own rules
     normalise and split the text; `count_merged` does the rest. `by_words` is as for `Encoder.load`.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
+    tokenizer = load_tokenizer(path)
     definition = json.loads(tokenizer.to_str())
     _check_supported(definition)
     word_end = definition["model"]["end_of_word_suffix"] or ""
