@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded once per worker."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -11,16 +12,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from entitylink.llm.batches import binary_array, bounds_of, flat_bytes
+from entitylink.llm.batches import binary_array, flat_bytes
 
 # Ids travel between operators as binaries of this type: little-endian, unsigned, 32 bits.
 TOKEN_ID = np.dtype("<u4")
 # Bounds on what a worker remembers. Forgetting a word costs only the time to encode it again.
 MEMO_WORDS = 600_000
 MEMO_WORD_BYTES = 48
-_WORDS_PER_CALL = 500
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 # First bytes of the UTF-8 blocks that hold white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_MARK = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,17 +52,17 @@ class Encoder:
         """Read a tokenizer and broadcast it, so that executors need no copy of the file.
 
         `by_words` is several times faster. It gives the same ids if the tokenizer adds no prefix and never lets a
-        token run from a word into the white space, comma or full stop after it, as is usual for byte-level BPE.
+        token run from a word into the white space or punctuation after it, as is usual for byte-level BPE.
         """
         tokenizer = load_tokenizer(path)
         size = max(tokenizer.get_vocab_size(), end_id + 1)
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), size, end_id, by_words)
+        return cls(spark.sparkContext.broadcast((tokenizer, _spelling(tokenizer), {})), size, end_id, by_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, with the bounds of each text's."""
-        tokenizer, memo = self.shared.value
+        tokenizer, spelling, memo = self.shared.value
         if self.by_words:
-            parts, part_bounds = map_words(texts, partial(_encode_words, tokenizer), memo, pa.large_binary())
+            parts, part_bounds = map_words(texts, partial(_encode_words, tokenizer, spelling), memo, pa.large_binary())
         else:
             whole = _decoded(texts.cast(pa.binary()).to_pylist())
             parts = pa.array([_encode_text(tokenizer, text) for text in whole], pa.large_binary())
@@ -97,13 +99,13 @@ def map_words(
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows what is surely no white space, or a comma or full stop an ASCII letter."""
+    """Where a space or line feed follows what is surely no white space, or a punctuation mark an ASCII letter."""
     gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
     before = gaps - 1
     for _ in range(3):
         before -= (data[before] & 0xC0 == 0x80) & (before > 0)
     lead = data[before]
-    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
     lower = data[marks - 1] | 0x20
     after_letter = (lower >= ord("a")) & (lower <= ord("z"))
     return np.concatenate([gaps[(lead > ord(" ")) & ~np.isin(lead, _SPACE_LEADS)], marks[after_letter]])
@@ -117,14 +119,28 @@ def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """A call has a high fixed cost, so words that keep their ends when strung together are encoded as one text."""
-    joinable = [word for word in words if word[0] in " \n" and not word[-1].isspace()]
-    encoded = {}
-    for first in range(0, len(joinable), _WORDS_PER_CALL):
-        group = joinable[first : first + _WORDS_PER_CALL]
-        tokens = tokenizer.encode("".join(group), add_special_tokens=False)
-        bounds = np.searchsorted([start for start, _ in tokens.offsets], bounds_of(list(map(len, group))))
-        ids, cuts = np.array(tokens.ids, TOKEN_ID).tobytes(), (bounds * TOKEN_ID.itemsize).tolist()
-        encoded.update((word, ids[start:end]) for word, start, end in zip(group, cuts, cuts[1:]))
-    return [encoded[word] if word in encoded else _encode_text(tokenizer, word) for word in words]
+def _encode_words(tokenizer: Tokenizer, spelling: dict[int, str], words: list[str]) -> list[bytes]:
+    """Normalising and splitting take most of a tokenizer's time, so plain words go straight to its model."""
+    is_plain = re.compile(f" [{''.join(map(chr, spelling)).strip()}]+" if spelling else "(?!)").fullmatch
+    tokenize = tokenizer.model.tokenize
+
+    def encode_plain(word: str) -> bytes:
+        tokens = tokenize(word.translate(spelling))
+        return b"".join([token.id.to_bytes(TOKEN_ID.itemsize, "little") for token in tokens])
+
+    return [encode_plain(word) if is_plain(word) else _encode_text(tokenizer, word) for word in words]
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model gets to see of a leading space, and of each Latin letter that never splits a word."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None or prepared("a") != ["a"] or len(prepared(" a")) != 1:
+        return {}
+    space = prepared(" a")[0].removesuffix("a")
+    forms = {letter: "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    kept = {c: form for c, form in forms.items() if prepared(f" {c}{c}a{c}") == [f"{space}{form}{form}a{form}"]}
+    return str.maketrans({" ": space, **kept}) if kept else {}
