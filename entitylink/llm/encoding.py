@@ -30,11 +30,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer in a file, set neither to truncate nor to pad."""
+def load_tokenizer(path: str, by_words: bool = False) -> Tokenizer:
+    """A file's tokenizer, set neither to truncate nor to pad. `by_words` checks its added tokens for that use."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    for added in [token.content for token in tokenizer.get_added_tokens_decoder().values() if by_words]:
+        if added.strip().isalpha() or len(_word_ends(np.frombuffer(f"a{added}".encode(), np.uint8))):
+            raise ValueError(f"The added token {added!r} could be missed when going word by word.")
     return tokenizer
 
 
@@ -54,7 +57,7 @@ class Encoder:
         `by_words` is several times faster. It gives the same ids if the tokenizer adds no prefix and never lets a
         token run from a word into the white space or punctuation after it, as is usual for byte-level BPE.
         """
-        tokenizer = load_tokenizer(path)
+        tokenizer = load_tokenizer(path, by_words)
         size = max(tokenizer.get_vocab_size(), end_id + 1)
         return cls(spark.sparkContext.broadcast((tokenizer, _spelling(tokenizer), {})), size, end_id, by_words)
 

@@ -25,7 +25,7 @@ def token_count(spark: SparkSession, path: str, text: Column | str = "text", by_
     Nothing is added, truncated or padded, and the string of a special token counts as one. The file's own rules
     normalise and split the text; `count_merged` does the rest. `by_words` is as for `Encoder.load`.
     """
-    tokenizer = load_tokenizer(path)
+    tokenizer = load_tokenizer(path, by_words)
     definition = json.loads(tokenizer.to_str())
     _check_supported(definition)
     word_end = definition["model"]["end_of_word_suffix"] or ""

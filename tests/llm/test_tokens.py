@@ -47,6 +47,15 @@ def test_ids_and_counts_equal_the_tokenizers_own(spark, vocabulary, by_words):
     assert [row.tokens for row in by_id(counts)] == list(map(len, expected))
 
 
+@pytest.mark.parametrize("added", ["plainword", "<two words>"])
+def test_going_by_words_is_refused_where_it_could_differ(spark, tmp_path, added):
+    tokenizer = load_tokenizer(tokenizer_file(COUNTING_VOCABULARY))
+    tokenizer.add_tokens([added])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    with pytest.raises(ValueError, match="word by word"):
+        Encoder.load(spark, str(tmp_path / "extended.json"), 1, by_words=True)
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     assert count_merged(list("aaab"), {("a", "a"): 0, ("a", "b"): 1}) == 2
     assert count_merged(list("aaab"), {("a", "a"): 0, ("aa", "b"): 1}) == 3
