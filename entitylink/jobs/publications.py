@@ -63,10 +63,11 @@ def strongest_publication_pairs(spark: SparkSession, data_dir: str, size: int =
     """The pairs with the highest match weights, with their titles and authors, for a first check by eye."""
     settings = linkage_settings(spark, "publication_linkage")
     papers = table(spark, data_dir, "publications")
-    contenders = first_copies(papers, KEY, settings.columns, size + 1)
-    fitted = ProbabilisticLinker(settings, papers).fitted
+    linker = ProbabilisticLinker(settings, papers)
+    involved = papers.join(linker.strongest_records(size).toDF(KEY), KEY, "left_semi")
+    contenders = first_copies(involved, KEY, settings.columns, size + 1)
     showing = replace(settings, shown=("title", "authors"))
-    scored = ProbabilisticLinker(showing, contenders, fitted=fitted).scored_pairs()
+    scored = ProbabilisticLinker(showing, contenders, fitted=linker.fitted).scored_pairs()
     strongest = top_rows(scored, [rounded(F.col("match_weight")).desc(), *PAIR_KEYS], size, "pair_rank")
     shown = ["title_l", "title_r", "authors_l", "authors_r", "match_weight", "match_probability"]
     return strongest.select("pair_rank", *PAIR_KEYS, *shown).withColumnsRenamed(PAIR_KEYS)

@@ -55,7 +55,7 @@ def probabilistic_dedupe_titles(spark: SparkSession, data_dir: str, output: str
 def explain_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each near-certain duplicate's weight, taken apart into the prior and the evidence of each column."""
     linker = _linker(spark, data_dir)
-    duplicates = linker.scored_pairs(NEAR_CERTAIN)
+    duplicates = linker.scored_pairs().where(exceeds(NEAR_CERTAIN))
     return linker.model.explain(duplicates, list(PAIR_KEYS)).withColumnsRenamed(PAIR_KEYS)
 
 

@@ -175,6 +175,14 @@ class ProbabilisticLinker:
             return self._score(self._grade_profiles(self._narrowed(threshold)), threshold)
         return self._score_all(self._grade_profiles(self.settings.rules), F.sum("pair_count"), threshold)
 
+    def strongest_records(self, pairs: int) -> DataFrame:
+        """The `id`s of records that include both ends of the `pairs` heaviest pairs, ties going to the smaller ids.
+
+        One more pair of profiles is taken, as a profile paired with itself sorts earlier than its records' pairs do.
+        """
+        heaviest = self.scored_profile_pairs().orderBy(rounded(F.col("match_weight")).desc(), "id_l", "id_r")
+        return self._folded.unfold(heaviest.limit(pairs + 1).selectExpr("explode(array(id_l, id_r)) AS id").distinct())
+
     def clusters(self, thresholds: Mapping[str, float]) -> DataFrame:
         """Each record's `id` and, under each name, the smallest id connected to it by pairs above that threshold."""
         links = self.scored_profile_pairs(min(thresholds.values()))

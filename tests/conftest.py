@@ -26,15 +26,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir(tmp_path_factory):
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root, tmp_path_factory):
     """Enough rows to measure how well a model learns, with awkward rows added."""
-    return odd_tables.build(f"{os.environ['TEST_DATA_DIR']}/sf0.01", tmp_path_factory.mktemp("small"))
+    return odd_tables.build(f"{data_root}/sf0.01", tmp_path_factory.mktemp("small"))
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(data_root, tmp_path_factory):
     """The smallest tables with awkward rows added."""
-    return odd_tables.build(f"{os.environ['TEST_DATA_DIR']}/sf0.001", tmp_path_factory.mktemp("odd"))
+    return odd_tables.build(f"{data_root}/sf0.001", tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
+from entitylink.operators import assignment
 from entitylink.operators.assignment import constrain, one_to_one, one_to_one_contenders
 from entitylink.operators.clusters import number_clusters
 from entitylink.operators.components import connected_components
@@ -75,6 +76,20 @@ def test_copies_on_both_sides_unfold_to_a_narrow_band(spark):
     assert_same_rows(one_to_one(contenders), basics.greedy_links(all_links, True))
 
 
+def test_a_hub_is_summed_per_score_before_its_window(spark, capsys, monkeypatch):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    rows = 30_000
+    monkeypatch.setattr(assignment, "stored", explained)
+    hub, spokes = (FoldedRecords(spark.range(n).selectExpr("id", "id AS kind"), "id", ["kind"]) for n in (1, rows))
+    links = spark.range(rows).selectExpr("0L id_l", "id id_r", "0.5D + id % 4 / 10 score", "1L copies_l", "1L copies_r")
+    assert_same_rows(one_to_one(one_to_one_contenders(links, hub, spokes)), [(0, 3, 0.8)])
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "partial_sum(copies_r" in plan[plan.index("Window") :]
+
+
 def test_unknown_constraint(spark):
     with pytest.raises(ValueError, match="one-to-many"):
         constrain(small_table(spark, [], LINKS), "one-to-many")
