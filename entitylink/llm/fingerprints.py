@@ -28,7 +28,13 @@ def comparison(
     Edits are counted only if a band is shared, and are null otherwise or beyond `max_edits`.
     """
     bands = embedding.shared_bands(first["fingerprint"], second["fingerprint"])
-    edits = F.when(bands > 0, F.nullif(F.levenshtein(first["text"], second["text"], max_edits), F.lit(-1)))
+
+    # Spark's own bounded distance takes time with the square of the length, however small the bound.
+    def verified(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = zip(firsts.to_pylist(), seconds.to_pylist())
+        return pa.array([None if a is None else edit_distance(a, b, max_edits) for a, b in pairs], pa.int32())
+
+    edits = F.arrow_udf(verified, "int")(*[F.when(bands > 0, side["text"]) for side in (first, second)])
     likeness = embedding.likeness(first["fingerprint"], second["fingerprint"])
     return F.struct(likeness.alias("likeness"), bands.alias("shared_bands"), edits.alias("edits"))
 
@@ -52,21 +58,20 @@ def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, embedding: EditEm
     return named_classes(members).select("doc_id", "class_id", "class_size", "kept")
 
 
-def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the edit distance is at most `limit`, by how far each diagonal reaches per edit (Ukkonen 1985)."""
-    goal = len(second) - len(first)
+def edit_distance(first: str, second: str, limit: int) -> int | None:
+    """The edit distance, or None beyond `limit`, from how far each diagonal reaches per edit (Ukkonen 1985)."""
+    goal, reach = len(second) - len(first), {}
     if abs(goal) > limit:
-        return False
-    reach = {0: _common_prefix(first, 0, second, 0)}
-    for edits in range(1, limit + 1):
-        if reach.get(goal) == len(first):
-            break
+        return None
+    for edits in range(limit + 1):
         before, reach = reach, {}
         for shift in range(max(-edits, -len(first)), min(edits, len(second)) + 1):
             at = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
             at = min(at, len(first), len(second) - shift)
             reach[shift] = at + _common_prefix(first, at, second, at + shift)
-    return reach.get(goal) == len(first)
+        if reach.get(goal) == len(first):
+            return edits
+    return None
 
 
 def _common_prefix(first: str, first_at: int, second: str, second_at: int) -> int:
@@ -84,7 +89,7 @@ def _verify(bands: int, max_edits: int, tile: pa.RecordBatch) -> pa.Table:
     """Tie each text of a tile to the first of its class there. Pairs that are connected already need no check."""
     texts, centres = tile["text"].to_pylist(), np.arange(tile.num_rows)
     for left, right in zip(*own_pairs(tile, matrix_of(tile["signature"]).reshape(tile.num_rows, bands, -1))):
-        if centres[left] != centres[right] and within_edits(texts[left], texts[right], max_edits):
+        if centres[left] != centres[right] and edit_distance(texts[left], texts[right], max_edits) is not None:
             earlier, later = sorted(centres[[left, right]])
             centres[centres == later] = earlier
     return pa.table({"key": tile["key"], "centre": tile["key"].take(centres)})

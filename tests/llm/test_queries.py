@@ -1,7 +1,6 @@
 """The ready-made reports and the pipeline, on the tables of a data folder."""
 
 import hashlib
-import os
 import zlib
 from collections import Counter
 
@@ -18,8 +17,8 @@ from tests.llm.samples import ODD_TEXTS, by_id, table
 
 
 @pytest.fixture(scope="module")
-def folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def folder(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="module")
