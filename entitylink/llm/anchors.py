@@ -21,14 +21,14 @@ MAX_PIECE_WINDOWS = 256
 TEXT_BYTES_PER_BUCKET = 32 << 20
 _TEXT_BYTES_PER_PARCEL = 16 << 20
 _WINDOWS_IN_CACHE = 1 << 15
-_FIELDS = {"key": "long", "start": "int", "windows": "short", "anchor": "long", "tally": "int"}
+_FIELDS = {"key": "long", "start": "int", "windows": "short", "anchor": "long", "echoes": "boolean", "tally": "int"}
 
 
 def suspect_pieces(rows: DataFrame, width: int) -> DataFrame:
     """The pieces of each `text` that may hold a window which occurs elsewhere too. They include all that do.
 
-    Per piece: `key`, the byte at which its first window `start`s, its number of `windows`, and its `anchor`. One piece
-    of each anchor tells the anchor's `occurrences`; the others say 0.
+    Per piece: `key`, the byte at which its first window `start`s, its number of `windows`, its `anchor`, and whether
+    it `echoes`. One piece of each anchor tells the anchor's `occurrences`; the others say 0.
     """
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(total // TEXT_BYTES_PER_BUCKET + 1, 4 * parallelism(rows.sparkSession))
@@ -36,7 +36,7 @@ def suspect_pieces(rows: DataFrame, width: int) -> DataFrame:
     ordered = rows.select("key", "text").sortWithinPartitions("key")
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
     parcels = ordered.mapInArrow(partial(_parcels, width, buckets), f"bucket long, {lists}")
-    schema = "key long, start int, windows short, anchor long, occurrences long"
+    schema = "key long, start int, windows short, anchor long, echoes boolean, occurrences long"
     return spread(parcels, "bucket").groupBy("bucket").applyInArrow(_suspects, schema)
 
 
@@ -108,7 +108,7 @@ def _parcels(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Ite
         bucket = np.where(tally > 0, anchors, np.arange(len(starts))) % buckets
         order = np.argsort(bucket, kind="stable")
         opens = np.flatnonzero(opens_run(bucket[order]))
-        fields = keys, offsets, windows.astype(np.int16), anchors, tally
+        fields = keys, offsets, windows.astype(np.int16), anchors, echoing, tally
         lists = [pa.ListArray.from_arrays(np.append(opens, len(order)), values[order]) for values in fields]
         yield pa.record_batch([bucket[order[opens]], *lists], names=["bucket", *_FIELDS])
 

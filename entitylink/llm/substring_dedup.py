@@ -25,7 +25,7 @@ from entitylink.llm.suffix_array import permuted_lcp, suffix_array
 from entitylink.runtime import spread, stored
 
 MIN_REPEAT_BYTES = 100
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 3 << 20
 CROWDED_OCCURRENCES = 10_000
 # Bounds the broadcast list of crowded anchors. One that is left whole has under a millionth of all pieces.
 MAX_CROWDED_ANCHORS = 1_000_000
@@ -44,12 +44,12 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTE
     rows = keyed(docs).select("key", "doc_id", "text")
     pieces = stored(suspect_pieces(rows, min_bytes))
     commonest = pieces.where(F.col("occurrences") > CROWDED_OCCURRENCES).orderBy(F.desc("occurrences"))
-    crowded = commonest.limit(MAX_CROWDED_ANCHORS).select("anchor").toArrow()["anchor"].to_numpy()
+    crowded = np.sort(commonest.limit(MAX_CROWDED_ANCHORS).select("anchor").toArrow()["anchor"])
 
     # Both uses of `marked` take all its columns, so Spark shuffles the texts only once.
     marked = rows.join(_per_document(pieces.drop("occurrences"), "suspects"), "key", "left")
     excerpt = partial(_excerpts, min_bytes, docs.sparkSession.sparkContext.broadcast(crowded))
-    excerpts = marked.mapInArrow(excerpt, "key long, start long, anchor long, content binary")
+    excerpts = marked.mapInArrow(excerpt, "key long, start long, anchor long, echoes boolean, content binary")
     routed = spread(excerpts.withColumn("anchor", F.coalesce("anchor", F.xxhash64("content"))), "anchor")
     find = partial(_first_occurrences, min_bytes, SHARD_BYTES)
     firsts = routed.sortWithinPartitions("anchor").mapInArrow(find, "key long, start long, windows long")
@@ -66,16 +66,17 @@ def _per_document(pieces: DataFrame, name: str) -> DataFrame:
 def _unnested(pieces: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row of each piece, and then its fields."""
     fields = [pc.list_parent_indices(pieces), *pieces.flatten().flatten()]
-    return tuple(field.to_numpy().astype(np.int64) for field in fields)
+    return tuple(field.to_numpy(zero_copy_only=False).astype(np.int64) for field in fields)
 
 
 def _excerpts(width: int, crowded: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each suspect piece. The single windows of a crowded anchor have no anchor yet."""
     for batch in sliced(batches, _TEXT_BYTES_PER_FOLD):
-        row, starts, windows, anchors = _unnested(batch["suspects"])
+        row, starts, windows, anchors, echoes = _unnested(batch["suspects"])
         content = _substrings(batch["text"], row, starts, windows + width - 1)
-        pieces = _folded(pa.table({"key": batch["key"].take(row), "start": starts, "anchor": anchors, "content": content}))
-        is_crowded = np.isin(pieces["anchor"], crowded.value)
+        places = {"key": batch["key"].take(row), "start": starts}
+        pieces = _folded(pa.table({**places, "anchor": anchors, "echoes": echoes > 0, "content": content}))
+        is_crowded = np.less(*[crowded.value.searchsorted(pieces["anchor"], side) for side in ("left", "right")])
         yield pieces.filter(~is_crowded)
 
         dissolved = pieces.filter(is_crowded)
@@ -85,6 +86,7 @@ def _excerpts(width: int, crowded: Broadcast, batches: Iterable[pa.RecordBatch])
             "key": dissolved["key"].take(row),
             "start": dissolved["start"].to_numpy()[row] + shift,
             "anchor": pa.nulls(len(row), pa.int64()),
+            "echoes": np.zeros(len(row), dtype=bool),
             "content": _substrings(dissolved["content"], row, shift, width),
         }
         yield _folded(pa.table(singles))
@@ -103,36 +105,43 @@ def _folded(pieces: pa.Table) -> pa.RecordBatch:
     return ordered.filter(opens_run(np.maximum.accumulate(ordered["content"].dictionary_encode().indices.to_numpy())))
 
 
-def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut pieces that come sorted by anchor into folded shards, never within an anchor."""
-    held, new_bytes = [], 0
+def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold pieces that come sorted by anchor, into batches that never cut an anchor."""
+    held = []
     for batch in batches:
-        held.append(batch)
-        new_bytes += batch["content"].nbytes
-        if new_bytes >= shard_bytes:
-            pieces = pa.Table.from_batches(held)
-            complete = np.searchsorted(pieces["anchor"].to_numpy(), pieces["anchor"][-1].as_py())
-            yield _folded(pieces[:complete])
-            held, new_bytes = [_folded(pieces[complete:])], 0
-    if held:
-        yield _folded(pa.Table.from_batches(held))
+        pieces = pa.Table.from_batches([*held, batch])
+        complete = np.searchsorted(pieces["anchor"].to_numpy(), pieces["anchor"][-1].as_py())
+        yield _folded(pieces[:complete])
+        held = [_folded(pieces[complete:])]
+    yield from held
 
 
 def _first_occurrences(width: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that occur nowhere earlier. A single window alone under its anchor needs no sorting."""
-    for shard in _shards(batches, shard_bytes):
-        _, number, counts = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
-        is_alone = (counts[number] == 1) & (pc.binary_length(shard["content"]).to_numpy() == width)
-        alone, contested = shard.filter(is_alone), shard.filter(~is_alone)
-        yield pa.record_batch({"key": alone["key"], "start": alone["start"], "windows": np.ones(len(alone), np.int64)})
-
-        data, bounds = flat_bytes(contested["content"])
-        firsts = _earliest_windows(data, bounds, width)
-        opens = np.flatnonzero(opens_run(firsts - np.arange(len(firsts))))
-        row = np.searchsorted(bounds, firsts[opens], "right") - 1
-        starts = contested["start"].to_numpy()[row] + firsts[opens] - bounds[row]
-        windows = np.diff(opens, append=len(firsts))
-        yield pa.record_batch({"key": contested["key"].take(row), "start": starts, "windows": windows})
+    """Runs of windows that occur nowhere earlier. Nothing can equal a window whose anchor is left in one place only."""
+    shard = []
+    for pieces in _whole_anchors(batches):
+        _, number, counts = np.unique(pieces["anchor"], return_inverse=True, return_counts=True)
+        is_contested = (counts[number] > 1) | pieces["echoes"].to_numpy(zero_copy_only=False)
+        alone = pieces.filter(~is_contested)
+        windows = pc.binary_length(alone["content"]).to_numpy().astype(np.int64) - width + 1
+        yield pa.record_batch({"key": alone["key"], "start": alone["start"], "windows": windows})
+        shard.append(pieces.filter(is_contested))
+        if sum(part["content"].nbytes for part in shard) >= shard_bytes:
+            yield _firsts_of_shard(shard, width)
+            shard = []
+    if shard:
+        yield _firsts_of_shard(shard, width)
+
+
+def _firsts_of_shard(parts: list[pa.RecordBatch], width: int) -> pa.RecordBatch:
+    shard = _folded(pa.Table.from_batches(parts))
+    data, bounds = flat_bytes(shard["content"])
+    firsts = _earliest_windows(data, bounds, width)
+    opens = np.flatnonzero(opens_run(firsts - np.arange(len(firsts))))
+    row = np.searchsorted(bounds, firsts[opens], "right") - 1
+    starts = shard["start"].to_numpy()[row] + firsts[opens] - bounds[row]
+    windows = np.diff(opens, append=len(firsts))
+    return pa.record_batch({"key": shard["key"].take(row), "start": starts, "windows": windows})
 
 
 def _earliest_windows(data: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:

@@ -27,7 +27,8 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     own, other, match_ends = starts, neighbour[starts], np.zeros(size, dtype=np.int64)
     while len(starts):
         difference = words[own] ^ words[other]
-        equal = np.minimum(np.bitwise_count(~difference & difference - np.uint64(1)) >> 3, size - np.maximum(own, other))
+        trailing_zeros = np.bitwise_count(~difference & difference - np.uint64(1))
+        equal = np.minimum(trailing_zeros // 8, size - np.maximum(own, other))
         match_ends[starts] = own + equal
         going = np.flatnonzero(equal == 8)
         starts, own, other = starts[going], own[going] + 8, other[going] + 8
@@ -94,16 +95,16 @@ def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> No
         if block[stop := block.argmin()] == _PENDING:
             block = block[:stop]
         symbols = symbol_before[block]
-        inducing = np.flatnonzero(symbols)
-        by_symbol = np.sort(symbols[inducing].astype(np.int64) << _BLOCK_BITS | inducing)
+        (inducing,) = symbols.nonzero()
+        by_symbol = np.left_shift(symbols[inducing], _BLOCK_BITS, dtype=np.int64) | inducing
+        by_symbol.sort()
         symbols = by_symbol >> _BLOCK_BITS
-        order[heads[symbols] + _rank_in_run(symbols)] = block[by_symbol & (1 << _BLOCK_BITS) - 1] - 1
-        np.add.at(heads, symbols, 1)
+        slots = heads[symbols] + _rank_in_run(symbols)
+        order[slots] = block[by_symbol & (1 << _BLOCK_BITS) - 1] - 1
+        heads[symbols] = slots + 1
         done, ahead = done + len(block), min(2 * len(block) + 256, 1 << _BLOCK_BITS)
 
 
 def _rank_in_run(values: np.ndarray) -> np.ndarray:
-    """How many equal values come right before each."""
-    places = np.arange(len(values))
-    places[1:] -= np.maximum.accumulate(places[1:] * (values[1:] != values[:-1]))
-    return places
+    """How many equal values come before each of sorted `values`."""
+    return np.arange(len(values)) - values.searchsorted(values)
