@@ -84,8 +84,8 @@ def test_a_hub_is_summed_per_score_before_its_window(spark, capsys, monkeypatch)
     rows = 30_000
     monkeypatch.setattr(assignment, "stored", explained)
     hub, spokes = (FoldedRecords(spark.range(n).selectExpr("id", "id AS kind"), "id", ["kind"]) for n in (1, rows))
-    links = spark.range(rows).selectExpr("0L id_l", "id id_r", "0.5D + id % 4 / 10 score", "1L copies_l", "1L copies_r")
-    assert_same_rows(one_to_one(one_to_one_contenders(links, hub, spokes)), [(0, 3, 0.8)])
+    links = spark.range(rows).selectExpr("0L id_l", "id id_r", "0.5D + id % 2 / 10 score", "1L copies_l", "1L copies_r")
+    assert_same_rows(one_to_one(one_to_one_contenders(links, hub, spokes)), [(0, 1, 0.6)])
     plan = capsys.readouterr().out
     assert "_salt" in plan and "partial_sum(copies_r" in plan[plan.index("Window") :]
 
