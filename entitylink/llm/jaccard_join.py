@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from entitylink.llm.batches import list_rows
 from entitylink.llm.corpus import keyed, narrowed
 from entitylink.llm.lsh_forest import Forest, nodes_between
-from entitylink.llm.neighbourhoods import DistinctTexts, TileSearch, named_classes, own_pairs
+from entitylink.llm.neighbourhoods import DistinctTexts, TileSearch, bucket_numbers, named_classes, own_pairs
 from entitylink.llm.shingles import jaccard
 from entitylink.operators.components import smallest_connected
 from entitylink.runtime import stored
@@ -79,7 +79,8 @@ def _verify(forest: Forest, tile: pa.RecordBatch) -> pa.Table:
     paths, searching = forest.paths(tile["signature"]), tile["stop"].to_numpy() <= depth
     left, right = own_pairs(tile, paths[..., :depth])
     if depth < paths.shape[2]:
-        met_below = (paths[left, :, : depth + 1] == paths[right, :, : depth + 1]).all(axis=2).any(axis=1)
+        nodes = bucket_numbers(paths[..., : depth + 1])
+        met_below = np.any([tree[left] == tree[right] for tree in nodes.T], axis=0)
         is_new = (searching[left] | searching[right]) & ~met_below
         left, right = left[is_new], right[is_new]
     similarity = jaccard(tile["text"], left, right, forest.shingle_words)
@@ -88,7 +89,7 @@ def _verify(forest: Forest, tile: pa.RecordBatch) -> pa.Table:
 
     keys, ends, partners = tile["key"].to_numpy(), np.append(left, right), np.append(right, left)
     links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(keys)).astype(np.int64)
-    chances = forest.miss_chance(np.tile(similarity, 2), np.arange(paths.shape[2] + 1)[:, None])
+    chances = (np.tile(forest.miss_chance(similarity, each), 2) for each in range(paths.shape[2] + 1))
     risks = np.column_stack([np.bincount(ends, at_depth, len(keys)) for at_depth in chances]).astype(float)
     centres = keys[smallest_connected(left, right, len(keys))]
     return pa.table({"key": keys, "centre": centres, "links": links, "risks": list_rows(risks)}).filter(links > 0)

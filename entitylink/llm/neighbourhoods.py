@@ -9,6 +9,7 @@ Where only classes are wanted, a huge neighbourhood first meets just one of its
 of near copies, whose members then need no comparing with each other, so the work stays linear in the family's size.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 
 from entitylink.llm.corpus import narrowed
 from entitylink.operators.components import connected_components
-from entitylink.operators.skew import lookup
-from entitylink.runtime import spread, stored
+from entitylink.operators.skew import OVERSPLIT, lookup
+from entitylink.runtime import parallelism, spread, stored
 
 MAX_TABLES = 63
-PIECE_ROWS = 256
+# Small pieces spread a neighbourhood over the tasks. Once there are tiles enough, larger ones copy fewer texts.
+PIECE_ROWS, MAX_PIECE_ROWS = 128, 768
 PIECE_BYTES = 2 << 20
-# With more pieces than this, connecting a neighbourhood first is cheaper than going through all its tiles.
-MANY_PIECES = 32
+# With more members than this, connecting a neighbourhood first is cheaper than going through all its tiles.
+MANY_MEMBERS = 8_000
 _PLACE = ["level", "leader"]
 _ALL_OPEN_TILES = "IF(settled, open_pieces, pieces)"
 _TILES_OF_FIRST_PIECE = "IF(piece = 0, pieces, 1)"
@@ -92,7 +94,7 @@ class TileSearch:
         """
         members = stored(_members(entries).join(profiles, "key").withColumn("settled", F.lit(False)))
         grids = stored(_grids(members).where("pieces > 1"))
-        huge = grids.where(F.col("pieces") > MANY_PIECES)
+        huge = grids.where(F.col("count") > MANY_MEMBERS)
         if not self.classes_only or huge.isEmpty():
             return self._compared(members, grids, _ALL_OPEN_TILES)
 
@@ -128,14 +130,19 @@ def own_pairs(tile: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, np
     """The row numbers of the pairs that this tile has to compare. `buckets` is indexed by row, table and symbol."""
     piece, low, high = tile["piece"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     lefts, rights = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
-    names = np.ascontiguousarray(buckets).view(f"V{buckets.shape[2] * buckets.itemsize}").ravel()
-    numbers = np.unique(names, return_inverse=True)[1].reshape(buckets.shape[:2])
+    numbers = bucket_numbers(buckets)
     meets = numbers[lefts, None] == numbers[None, rights]
     owned = meets.any(axis=2) & (tile["tables"].to_numpy()[lefts, None] >> meets.argmax(axis=2) & 1 == 1)
     left, right = np.nonzero(np.triu(owned, 1) if low == high else owned)
     return lefts[left], rights[right]
 
 
+def bucket_numbers(buckets: np.ndarray) -> np.ndarray:
+    """One number for the symbols of each row and table."""
+    names = np.ascontiguousarray(buckets).view(f"V{buckets.shape[2] * buckets.itemsize}").ravel()
+    return np.unique(names, return_inverse=True)[1].reshape(buckets.shape[:2])
+
+
 def _members(entries: DataFrame) -> DataFrame:
     """Each `key` under each of its leaders, with the `tables` that lead there as a bit set."""
     summary = F.min("key").alias("leader"), F.count("*").alias("count"), F.bool_or("searching").alias("searched")
@@ -145,11 +152,12 @@ def _members(entries: DataFrame) -> DataFrame:
 
 
 def _grids(members: DataFrame) -> DataFrame:
-    """Per neighbourhood, its `count` of members and its `pieces`. The first, `open_pieces`, hold those not `settled`."""
+    """Per neighbourhood, the `count` of members and the `pieces`. The first, `open_pieces`, hold the unsettled."""
 
     def pieces_for(chosen: Column) -> Column:
         rows, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
-        return F.least(F.ceil(F.greatest(rows / PIECE_ROWS, size / PIECE_BYTES)), rows)
+        for_balance = F.least(rows / PIECE_ROWS, F.lit(math.sqrt(OVERSPLIT * parallelism(members.sparkSession))))
+        return F.least(F.ceil(F.greatest(for_balance, rows / MAX_PIECE_ROWS, size / PIECE_BYTES)), rows)
 
     open_pieces = pieces_for(~F.col("settled"))
     pieces = open_pieces + pieces_for(F.col("settled"))
