@@ -81,30 +81,30 @@ def _equal_parts(first: Column, second: Column, parts: int, width: int) -> Colum
 def _walk(classes: np.ndarray, bounds: np.ndarray, coins: np.ndarray) -> np.ndarray:
     """For how many steps each walk stays on each character. All texts and walks advance together."""
     walks, parked = len(coins), len(classes) - 1
-    stays_by_cell, next_by_cell = _transitions(coins)
+    transitions = _transitions(coins)
     stays = np.empty(len(classes), dtype=f"V{walks}")
     places, ends = bounds[:-1], bounds[1:]
-    states = np.tile(np.arange(walks) * PERIOD * CLASSES, len(places))
+    states = np.tile(np.arange(walks, dtype=np.int32) * PERIOD * CLASSES, len(places))
     while (going := places < ends).any():
         places, ends, states = places[going], ends[going], states[np.repeat(going, walks)]
         advance = min(_CHARACTERS_PER_BLOCK // len(places) + 1, (ends - places).max())
         block = places + np.arange(advance)[:, None]
         block[block >= ends] = parked
-        cells = np.repeat(classes[block], walks, axis=1).astype(np.intp)
+        cells = np.repeat(classes[block].astype(np.int32), walks, axis=1)
         for row in cells:
-            row += states
-            states = next_by_cell[row]
-        stays[block] = stays_by_cell[cells].view(stays.dtype)
+            transitions.take(states + row, out=row, mode="clip")
+            states = row & -CLASSES
+        stays[block] = cells.astype(np.uint8).view(stays.dtype)
         places = places + advance
     return stays[:parked].view(np.uint8).reshape(-1, walks)
 
 
-def _transitions(coins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By walk, step and character, flattened: the steps until the walk moves on, and its next step's first cell."""
+def _transitions(coins: np.ndarray) -> np.ndarray:
+    """A cell per walk, step and character. It names the first cell of the next step, with the stay in the low byte."""
     step = np.arange(PERIOD, dtype=np.int16)[:, None]
     moves_at = np.minimum.accumulate(np.where(coins, step, PERIOD - 1)[:, ::-1], axis=1)[:, ::-1]
     rows = np.arange(len(coins))[:, None, None] * PERIOD + (moves_at + 1) % PERIOD
-    return (moves_at - step + 1).astype(np.uint8).ravel(), (rows * CLASSES).ravel()
+    return (rows * CLASSES + moves_at - step + 1).astype(np.int32).ravel()
 
 
 def _sampled_steps(lengths: np.ndarray, samples: int, random: np.random.Generator) -> np.ndarray:
