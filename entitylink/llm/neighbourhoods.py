@@ -167,5 +167,5 @@ def _grids(members: DataFrame) -> DataFrame:
 
 def _components(findings: DataFrame) -> DataFrame:
     """For each `key` that is tied to another, the smallest one connected to it, as `cluster_id`."""
-    edges = findings.where("key <> centre").selectExpr("key AS id_l", "centre AS id_r").distinct()
+    edges = findings.where("key <> centre").selectExpr("key AS id_l", "centre AS id_r")
     return connected_components(edges).withColumnRenamed("id", "key")
