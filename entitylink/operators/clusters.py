@@ -9,8 +9,8 @@ from entitylink.functions.columns import column
 from entitylink.functions.scores import MILLION, millionths
 from entitylink.operators.copies import FoldedRecords
 from entitylink.operators.ordering import with_position
-from entitylink.operators.skew import join_blocks, lookup
-from entitylink.runtime import materialize
+from entitylink.operators.skew import HeavyKeys, hubs_of, join_blocks, lookup
+from entitylink.runtime import materialize, stored
 
 SINGLE_RECORD_LAYOUTS = ("null", "zero", "drop")
 
@@ -36,16 +36,21 @@ def with_cluster_size(members: DataFrame) -> DataFrame:
     return lookup(members, cluster_sizes(members), ["cluster_id"]).select(*members.columns, "cluster_size")
 
 
-def with_confidence(labels: DataFrame, scored: DataFrame) -> DataFrame:
-    """Add to each labelled profile the mean score of its records' compared pairs inside their cluster."""
-    clusters = labels.select("id", "cluster_id")
-    partners = (
-        scored.join(clusters.toDF("id_l", "cluster_id"), "id_l")
-        .join(clusters.toDF("id_r", "cluster_id"), ["id_r", "cluster_id"])
-        .selectExpr(
-            "score",
-            "stack(2, id_l, copies_r - int(id_l = id_r), id_r, IF(id_l = id_r, 0, copies_l)) AS (id, partners)",
-        )
+def pairs_inside(pairs: DataFrame, labels: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    """The pairs whose `id_l` and `id_r` have the same `cluster_id` in `labels`, with that column."""
+    for side in "lr":
+        ends = labels.selectExpr(f"id AS id_{side}", f"cluster_id AS cluster_{side}")
+        pairs = hubs.join(pairs, ends, [f"id_{side}"])
+    return pairs.where("cluster_l = cluster_r").drop("cluster_r").withColumnRenamed("cluster_l", "cluster_id")
+
+
+def with_confidence(labels: DataFrame, scored: DataFrame, hubs: HeavyKeys | None = None) -> DataFrame:
+    """Add to each labelled profile the mean score of its records' compared pairs inside their cluster.
+
+    `hubs` are those of `scored`, if they are known already.
+    """
+    partners = pairs_inside(scored, labels, hubs or hubs_of(scored)).selectExpr(
+        "score", "stack(2, id_l, copies_r - int(id_l = id_r), id_r, IF(id_l = id_r, 0, copies_l)) AS (id, partners)"
     )
     mean = F.sum(millionths(F.col("score")) * F.col("partners")) / F.sum("partners") / MILLION
     return labels.join(partners.groupBy("id").agg(mean.alias("confidence_score")), "id", "left")
@@ -58,7 +63,7 @@ def number_clusters(members: DataFrame, singles: str = "null") -> DataFrame:
     """
     if singles not in SINGLE_RECORD_LAYOUTS:
         raise ValueError(f"Unknown layout {singles!r}; choose from {', '.join(SINGLE_RECORD_LAYOUTS)}.")
-    members = materialize(members)
+    members = stored(members)
     clusters = cluster_sizes(members).withColumn("is_single", F.expr("cluster_size = 1"))
     if singles == "drop":
         clusters = clusters.where("NOT is_single")

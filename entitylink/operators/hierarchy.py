@@ -16,21 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.scores import MILLION, millionths, pairs_across, pairs_among
+from entitylink.operators.clusters import pairs_inside
 from entitylink.operators.component_tasks import COMPONENT, MAX_COMPONENT_EDGES, solve_small_components
 from entitylink.operators.components import connected_components
-from entitylink.operators.skew import lookup
+from entitylink.operators.skew import HeavyKeys, hubs_of, lookup
 from entitylink.runtime import materialize, stored
 
 _EDGE_COLUMNS = ["id_l", "id_r", "copies_l", "copies_r", "total"]
 
 
 def average_linkage(
-    scored: DataFrame, components: DataFrame, threshold: float, max_edges: int = MAX_COMPONENT_EDGES
+    scored: DataFrame,
+    components: DataFrame,
+    threshold: float,
+    max_edges: int = MAX_COMPONENT_EDGES,
+    hubs: HeavyKeys | None = None,
 ) -> DataFrame:
     """For each profile `id` in `components`, those at the threshold: its `component_id` and refined `cluster_id`.
 
     `scored` holds profile pairs (`id_l`, `id_r`, `copies_l`, `copies_r`, `score`), low scores included. The copies
-    of a profile start as one group.
+    of a profile start as one group. `hubs` are those of `scored`, if they are known already.
     """
     floor = round(threshold * MILLION)
     record_pairs = pairs_across(F.col("copies_l"), F.col("copies_r"))
@@ -42,24 +47,23 @@ def average_linkage(
     def agglomerate(table: pa.Table) -> pa.Table:
         return _agglomerate(table, floor)
 
+    hubs, any_merged = hubs or hubs_of(scored), False
     while True:
-        inner = _within_components(edges.select(*_EDGE_COLUMNS), components)
+        inner = pairs_inside(edges.select(*_EDGE_COLUMNS), components, hubs).withColumnRenamed("cluster_id", COMPONENT)
         renames, large = solve_small_components(inner, agglomerate, schema, max_edges)
         if large is None:
-            return _renamed(groups, renames)
+            return _renamed(groups, renames, any_merged)
         merges = materialize(_certain_merges(large.where(is_strong)))
-        groups = stored(_renamed(groups, renames.unionByName(merges.drop("merged_size"))))
-        edges = stored(_contract(large, merges))
+        groups = stored(_renamed(groups, renames.unionByName(merges.drop("merged_size")), any_merged))
+        edges = stored(_contract(large, merges, hubs))
         components = materialize(connected_components(edges.where(is_strong)))
+        hubs, any_merged = hubs_of(edges), True
 
 
-def _within_components(edges: DataFrame, components: DataFrame) -> DataFrame:
-    with_left = edges.join(components.toDF("id_l", COMPONENT), "id_l")
-    return with_left.join(components.toDF("id_r", COMPONENT), ["id_r", COMPONENT])
-
-
-def _renamed(groups: DataFrame, renames: DataFrame) -> DataFrame:
-    renamed = lookup(groups, renames, ["cluster_id"], "left")
+def _renamed(groups: DataFrame, renames: DataFrame, any_merged: bool) -> DataFrame:
+    """Before the first merge each group has one member, so none can be heavy."""
+    on = ["cluster_id"]
+    renamed = lookup(groups, renames, on, "left") if any_merged else groups.join(renames, on, "left")
     return renamed.selectExpr("id", "component_id", "coalesce(merged_into, cluster_id) AS cluster_id")
 
 
@@ -90,11 +94,11 @@ def _certain_merges(strong: DataFrame) -> DataFrame:
     return lookup(merging, sizes, ["merged_into"]).select("cluster_id", "merged_into", "merged_size")
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merges: DataFrame, hubs: HeavyKeys) -> DataFrame:
     """The edges between groups after `merges`, with the scores of parallel edges added up."""
     for side in "lr":
         group = f"struct(coalesce(merged_into, id_{side}) AS id, coalesce(merged_size, copies_{side}) AS size)"
-        edges = edges.join(merges.withColumnRenamed("cluster_id", f"id_{side}"), f"id_{side}", "left")
+        edges = hubs.join(edges, merges.withColumnRenamed("cluster_id", f"id_{side}"), [f"id_{side}"], "left")
         edges = edges.withColumn(side, F.expr(group)).drop("merged_into", "merged_size")
     return (
         edges.where("l.id <> r.id")

@@ -34,18 +34,33 @@ def lookup(
     Rows of a heavy key are salted and its table rows repeated once per salt. `how` is inner, left, semi or anti.
     `rows` is read twice, unless `demand` already gives the `count` of rows for each value of `on`.
     """
-    spark, key = rows.sparkSession, _key_hash(rows, on)
+    key = _key_hash(rows, on)
     sizes = rows.groupBy(key).count() if demand is None else demand.select(key, "count")
-    heavy = _heaviest(sizes, "count", ROWS_PER_SALT)
-    if not heavy:
-        return rows.join(table, list(on), how)
-
-    most = OVERSPLIT * parallelism(spark)
-    salts = [(row["_hash"], min(math.ceil(row["count"] / ROWS_PER_SALT), most)) for row in heavy]
-    splits = small_table(spark, salts, "_hash bigint, _salts int")
-    salted = _with_pieces(rows, key, splits, _salt=_one_of("_salts", rows, F.spark_partition_id()))
-    repeated = _with_pieces(table, key, splits, _salt=_each_of("_salts"))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return HeavyKeys(sizes).join(rows, table, on, how)
+
+
+class HeavyKeys:
+    """The keys that need salting, found once from the `count` of each `_hash` and good for any number of joins."""
+
+    def __init__(self, sizes: DataFrame):
+        most = OVERSPLIT * parallelism(sizes.sparkSession)
+        heavy = _heaviest(sizes, "count", ROWS_PER_SALT)
+        self._salts = [(row["_hash"], min(math.ceil(row["count"] / ROWS_PER_SALT), most)) for row in heavy]
+
+    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """As `lookup`, without counting again."""
+        if not self._salts:
+            return rows.join(table, list(on), how)
+        key, splits = _key_hash(rows, on), small_table(rows.sparkSession, self._salts, "_hash bigint, _salts int")
+        salted = _with_pieces(rows, key, splits, _salt=_one_of("_salts", rows, F.spark_partition_id()))
+        repeated = _with_pieces(table, key, splits, _salt=_each_of("_salts"))
+        return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def hubs_of(pairs: DataFrame) -> HeavyKeys:
+    """The ids that take part in very many pairs, for joins on either `id_l` or `id_r`."""
+    ends = F.array(_key_hash(pairs, ["id_l"]), _key_hash(pairs, ["id_r"]))
+    return HeavyKeys(pairs.select(F.explode(ends).alias("_hash")).groupBy("_hash").count())
 
 
 def join_blocks(first: DataFrame, second: DataFrame, on: Sequence[str], mirrored: bool = False) -> DataFrame:
