@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from entitylink.llm.batches import matrix_of
 from entitylink.llm.corpus import keyed, text_of
 from entitylink.llm.edit_embedding import EditEmbedding
-from entitylink.llm.neighbourhoods import MAX_TABLES, DistinctTexts, TileSearch, named_classes, own_pairs
+from entitylink.llm.neighbourhoods import MAX_TABLES, DistinctTexts, Neighbourhoods, named_classes, own_pairs
 
 MAX_EDITS = 16
 
@@ -53,8 +53,8 @@ def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, embedding: EditEm
     bands = F.posexplode(embedding.band_values(F.col("signature"))).alias("table", "bucket")
     entries = distinct.profiles.select("key", bands, F.lit(0).alias("level"), F.lit(True).alias("searching"))
     verify = partial(_verify, embedding.bands, max_edits)
-    tiles = TileSearch(rows.select("key", "text"), verify, "key long, centre long", classes_only=True)
-    members = distinct.classes(tiles.findings(entries, distinct.profiles).withColumn("links", F.lit(0)))
+    around = Neighbourhoods.of(entries, distinct.profiles, rows.select("key", "text"))
+    members = distinct.classes(around.connect(verify, "key long, centre long").withColumn("links", F.lit(0)))
     return named_classes(members).select("doc_id", "class_id", "class_size", "kept")
 
 

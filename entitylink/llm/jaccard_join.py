@@ -4,9 +4,13 @@ The search starts at the leaves of an LSH forest and verifies the pairs that mee
 found tell, for each document and depth, how likely a link like these is missed. Each document climbs the trees,
 shortening its prefixes, until that is unlikely enough, and the candidates that it meets on the way are verified too.
 Most stay at the leaves; those with many weak links climb furthest. Links are counted in the task that finds them and
-never listed, so a large group of near copies takes time but not space.
+never listed.
+
+A huge family of near copies has a core: the members so near its consensus that every two of them must be linked. Their
+links follow from the size of the core, so only pairs with a member outside it are compared.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,9 +21,10 @@ from pyspark.sql import functions as F
 from entitylink.llm.batches import list_rows
 from entitylink.llm.corpus import keyed, narrowed
 from entitylink.llm.lsh_forest import Forest, nodes_between
-from entitylink.llm.neighbourhoods import DistinctTexts, TileSearch, bucket_numbers, named_classes, own_pairs
-from entitylink.llm.shingles import jaccard
+from entitylink.llm.neighbourhoods import DistinctTexts, Neighbourhoods, bucket_numbers, named_classes, own_pairs
+from entitylink.llm.shingles import jaccard, near_consensus
 from entitylink.operators.components import smallest_connected
+from entitylink.operators.skew import lookup
 from entitylink.runtime import stored
 
 # `risks` holds the number of links that a search is expected to miss at each depth, from 0.
@@ -48,20 +53,45 @@ def _classes(rows: DataFrame, forest: Forest, classes_only: bool) -> DataFrame:
     tries = stored(forest.tries(distinct.profiles, shallowest))
     candidates = stored(tries.select("key").distinct())
     texts = stored(narrowed(rows.select("key", "text"), candidates).join(candidates, "key"))
-    tiles = TileSearch(texts, partial(_verify, forest), _FINDINGS, classes_only)
-
-    def search(entries: DataFrame, profiles: DataFrame) -> DataFrame:
-        marked = entries.withColumn("searching", F.col("stop") <= F.col("level"))
-        return tiles.findings(marked, profiles.drop("digest"))
-
-    leaves = forest.depth
-    tables = nodes_between(tries, leaves, leaves), distinct.profiles
-    found = search(*[table.withColumn("stop", F.lit(leaves)) for table in tables])
-    climbers = stored(_stops(found, forest, shallowest).where(F.col("stop") < leaves))
-    if not climbers.isEmpty():
-        tables = nodes_between(tries, shallowest, leaves - 1), distinct.profiles
-        found = found.union(search(*[table.join(climbers, "key", "left").fillna({"stop": leaves}) for table in tables]))
-    return distinct.classes(found)
+
+    def between(shallow: int, deep: int, with_stop: Callable[[DataFrame], DataFrame]) -> Neighbourhoods:
+        entries = with_stop(nodes_between(tries, shallow, deep)).withColumn("searching", F.expr("stop <= level"))
+        return Neighbourhoods.of(entries, with_stop(distinct.profiles.drop("digest")), texts)
+
+    leaves, verify = forest.depth, partial(_verify, forest)
+    at_leaves = between(leaves, leaves, lambda table: table.withColumn("stop", F.lit(leaves)))
+    cores = None if classes_only else _core_links(at_leaves, forest)
+
+    def search(around: Neighbourhoods) -> DataFrame:
+        if cores is not None:
+            around = around.grouped(cores.withColumnRenamed("centre", "cluster_id"))
+        return (around.connect if classes_only else around.search)(verify, _FINDINGS)
+
+    found = search(at_leaves)
+    stops = stored(_stops(found, forest, shallowest).where(F.col("stop") < leaves))
+    if not stops.isEmpty():
+        above = between(shallowest, leaves - 1, lambda table: table.join(stops, "key", "left").fillna({"stop": leaves}))
+        found = found.union(search(above))
+    return distinct.classes(found if cores is None else found.union(cores))
+
+
+def _core_links(around: Neighbourhoods, forest: Forest) -> DataFrame | None:
+    """The findings within the core of each huge family, if there is any. A text in several cores counts for one."""
+    probed = around.probe(partial(_in_core, forest), "key long, copies long, leader long")
+    if probed is None:
+        return None
+    members = stored(probed.groupBy("key", "copies").agg(F.min("leader").alias("leader")))
+    summary = F.min("key").alias("centre"), F.sum("copies").alias("rows"), F.count("*").alias("count")
+    cores = members.groupBy("leader").agg(*summary)
+    links, no_risks = F.expr("rows - copies AS links"), F.lit([0.0] * (forest.depth + 1)).alias("risks")
+    return stored(lookup(members, cores, ["leader"], demand=cores).select("key", "centre", links, no_risks))
+
+
+def _in_core(forest: Forest, tile: pa.RecordBatch) -> pa.Table:
+    """The first piece is in every tile of a probe, so all of them find the same consensus."""
+    piece = tile["piece"].to_numpy()
+    is_near = near_consensus(tile["text"], piece == 0, forest.shingle_words, forest.threshold)
+    return pa.table(tile.select(["key", "copies", "leader"])).filter(is_near & (piece == tile["high"].to_numpy()))
 
 
 def _stops(found: DataFrame, forest: Forest, shallowest: int) -> DataFrame:

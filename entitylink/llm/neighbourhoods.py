@@ -5,13 +5,12 @@ neighbourhood. Near copies share most of their buckets, so a text travels to one
 per table or pair. A large neighbourhood is cut into pieces, and every two pieces meet in a tile of bounded size. A
 pair belongs to the first table in which it shares a bucket, so exactly one tile compares it.
 
-Where only classes are wanted, a huge neighbourhood first meets just one of its pieces. That connects most of a family
-of near copies, whose members then need no comparing with each other, so the work stays linear in the family's size.
+A huge neighbourhood can first be probed: all its pieces meet just one of them. If that shows most of its members to be
+one group, they need no comparing with each other, and the work stays linear in the size of a family of near copies.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,8 @@ _PLACE = ["level", "leader"]
 _ALL_OPEN_TILES = "IF(settled, open_pieces, pieces)"
 _TILES_OF_FIRST_PIECE = "IF(piece = 0, pieces, 1)"
 
+TileWork = Callable[[pa.RecordBatch], pa.Table]
+
 
 class DistinctTexts:
     """The `keyed` rows of a corpus with exact copies folded, so that each text is compared only once.
@@ -74,65 +75,79 @@ def named_classes(members: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class TileSearch:
-    """Applies `compare` to tiles: rows of profiles with their text and `level`, by ascending key.
+class Neighbourhoods:
+    """Applies work to tiles: rows of profiles with their text, `level`, `leader` and `piece`, by ascending key.
 
-    It returns findings of the given `schema`, which tie a `key` to a `centre`. With `classes_only`, pairs that other
-    findings connect already may be left out.
+    Members of one `group` are never paired. Those of a neighbourhood's largest group are `settled` into pieces of their
+    own, which form no tiles with each other.
     """
 
-    texts: DataFrame
-    compare: Callable[[pa.RecordBatch], pa.Table]
-    schema: str
-    classes_only: bool
+    def __init__(self, members: DataFrame, texts: DataFrame):
+        self._texts = texts
+        self._members = stored(members)
+        self._grids = stored(_grids(self._members).where("pieces > 1 OR open_pieces = 0"))
 
-    def findings(self, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    @classmethod
+    def of(cls, entries: DataFrame, profiles: DataFrame, texts: DataFrame) -> "Neighbourhoods":
         """`entries` file a `key` in a `bucket` of a `table`. Each `level` is a search of its own.
 
         Buckets in which no entry is `searching` are passed over.
         """
-        members = stored(_members(entries).join(profiles, "key").withColumn("settled", F.lit(False)))
-        grids = stored(_grids(members).where("pieces > 1"))
-        huge = grids.where(F.col("count") > MANY_MEMBERS)
-        if not self.classes_only or huge.isEmpty():
-            return self._compared(members, grids, _ALL_OPEN_TILES)
-
-        crowd = stored(lookup(members, huge, _PLACE, "semi", demand=grids))
-        first = self._compared(crowd, huge, _TILES_OF_FIRST_PIECE)
-        labelled = stored(crowd.join(_components(first), "key").select("key", "cluster_id", *_PLACE))
-        sizes = labelled.groupBy(*_PLACE, "cluster_id").count()
-        largest = sizes.groupBy(*_PLACE).agg(F.expr("max_by(cluster_id, struct(count, cluster_id)) AS cluster_id"))
-        settled = lookup(labelled, largest, [*_PLACE, "cluster_id"])
-        marked = members.join(settled, ["key", *_PLACE], "left").withColumn("settled", F.isnotnull("cluster_id"))
-        members = stored(marked.drop("cluster_id"))
-        grids = stored(_grids(members).where("pieces > 1 OR open_pieces = 0"))
-        return first.union(self._compared(members, grids, _ALL_OPEN_TILES))
-
-    def _compared(self, members: DataFrame, grids: DataFrame, partners: str) -> DataFrame:
+        alone = {"group": F.col("key"), "settled": F.lit(False)}
+        return cls(_members(entries).join(profiles, "key").withColumns(alone), texts)
+
+    def search(self, work: TileWork, schema: str) -> DataFrame:
+        """What `work` finds in all tiles."""
+        return self._on_tiles(self._members, self._grids, _ALL_OPEN_TILES, work, schema)
+
+    def probe(self, work: TileWork, schema: str) -> DataFrame | None:
+        """What `work` finds in the tiles of the first piece of each huge neighbourhood. None if none is huge."""
+        huge = self._grids.where(F.col("count") > MANY_MEMBERS)
+        if huge.isEmpty():
+            return None
+        crowd = stored(lookup(self._members, huge, _PLACE, "semi", demand=self._grids))
+        return self._on_tiles(crowd, huge, _TILES_OF_FIRST_PIECE, work, schema)
+
+    def grouped(self, labels: DataFrame) -> "Neighbourhoods":
+        """Without the pairs whose `key`s have the same `cluster_id` in `labels`. A cluster is named after a member."""
+        labelled = stored(self._members.join(labels.select("key", "cluster_id"), "key", "left"))
+        sizes = labelled.where("cluster_id IS NOT NULL").groupBy(*_PLACE, "cluster_id").count()
+        largest = sizes.groupBy(*_PLACE).agg(F.expr("max_by(cluster_id, struct(count, cluster_id)) AS largest"))
+        marks = {"group": F.coalesce("cluster_id", "key"), "settled": F.expr("(cluster_id = largest) IS TRUE")}
+        marked = lookup(labelled, largest, _PLACE, "left", demand=self._grids).withColumns(marks)
+        return Neighbourhoods(marked.drop("cluster_id", "largest"), self._texts)
+
+    def connect(self, work: TileWork, schema: str) -> DataFrame:
+        """As `search` for `work` that ties a `key` to a `centre`, leaving out pairs that a `probe` has connected."""
+        first = self.probe(work, schema)
+        if first is None:
+            return self.search(work, schema)
+        return first.union(self.grouped(_components(first)).search(work, schema))
+
+    def _on_tiles(self, members: DataFrame, grids: DataFrame, partners: str, work: TileWork, schema: str) -> DataFrame:
         """Each member visits the tiles that its piece forms with the first `partners` pieces."""
         placed = lookup(members, grids.drop("count"), _PLACE, "left", demand=grids).fillna(1, ["pieces", "open_pieces"])
         piece = "IF(settled, open_pieces + pmod(xxhash64(key), pieces - open_pieces), pmod(xxhash64(key), open_pieces))"
         visitors = placed.withColumn("piece", F.expr(piece)).where(f"{partners} > 0")
-        with_texts = narrowed(self.texts, members).join(visitors, "key")
+        with_texts = narrowed(self._texts, members).join(visitors, "key")
         corner = {"low": F.least("piece", "other"), "high": F.greatest("piece", "other")}
         tiled = with_texts.withColumn("other", F.expr(f"explode(sequence(0, {partners} - 1))")).withColumns(corner)
         tiles = spread(tiled, *_PLACE, *corner).groupBy(*_PLACE, *corner)
-        compare = self.compare
 
-        def compare_tile(tile: pa.Table) -> pa.Table:
-            return compare(tile.sort_by("key").combine_chunks().to_batches()[0])
+        def work_on_tile(tile: pa.Table) -> pa.Table:
+            return work(tile.sort_by("key").combine_chunks().to_batches()[0])
 
-        return stored(tiles.applyInArrow(compare_tile, self.schema))
+        return stored(tiles.applyInArrow(work_on_tile, schema))
 
 
 def own_pairs(tile: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of the pairs that this tile has to compare. `buckets` is indexed by row, table and symbol."""
     piece, low, high = tile["piece"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     lefts, rights = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
-    numbers = bucket_numbers(buckets)
+    numbers, groups = bucket_numbers(buckets), tile["group"].to_numpy()
     meets = numbers[lefts, None] == numbers[None, rights]
     owned = meets.any(axis=2) & (tile["tables"].to_numpy()[lefts, None] >> meets.argmax(axis=2) & 1 == 1)
+    owned &= groups[lefts, None] != groups[None, rights]
     left, right = np.nonzero(np.triu(owned, 1) if low == high else owned)
     return lefts[left], rights[right]
 

@@ -36,14 +36,31 @@ def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int) ->
     return overlaps[left, right] / (overlaps[left, left] + overlaps[right, right] - overlaps[left, right])
 
 
-def _overlaps(texts: pa.Array, size: int) -> np.ndarray:
-    """How many distinct shingles each two texts share, as a product of the text-by-shingle matrix with itself."""
+def near_consensus(texts: pa.Array, voters: np.ndarray, size: int, threshold: float) -> np.ndarray:
+    """Whether each text is so near the shingles that most `voters` have that any two such texts reach `threshold`.
+
+    Two texts that lack a and b of those n shingles, and have c and d others, have a similarity of at least
+    (n - a - b) / (n + c + d). That lies between the values which it has for each text taken twice.
+    """
+    shingle, text = _cells(texts, size)
+    is_agreed = 2 * np.bincount(shingle, voters[text]) > voters.sum()
+    agreed, held = is_agreed.sum(), np.bincount(text, is_agreed[shingle])
+    lacking, others = agreed - held, np.bincount(text) - held
+    return (agreed - 2 * lacking) / (agreed + 2 * others) >= threshold
+
+
+def _cells(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each distinct shingle with each row that has it, by shingle."""
     words, word_bounds = split_words(pc.utf8_lower(texts))
     shingles, bounds = _windows(words.indices.to_numpy() + 1, word_bounds, size)
     numbers = binary_rows(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
     cells = np.sort(numbers * len(texts) + np.repeat(np.arange(len(texts)), np.diff(bounds)))
-    shingle, text = np.divmod(cells[opens_run(cells)], len(texts))
+    return np.divmod(cells[opens_run(cells)], len(texts))
+
 
+def _overlaps(texts: pa.Array, size: int) -> np.ndarray:
+    """How many distinct shingles each two texts share, as a product of the text-by-shingle matrix with itself."""
+    shingle, text = _cells(texts, size)
     is_shared = np.bincount(shingle)[shingle] > 1
     row, column = text[is_shared], np.cumsum(opens_run(shingle[is_shared])) - 1
     overlaps, columns = np.zeros((len(texts), len(texts))), column.max(initial=-1) + 1
