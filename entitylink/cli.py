@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column
-from entitylink.functions.text import clean_product_text, clean_text
+from entitylink.functions.text import tidy_product_text, tidy_text
 from entitylink.jobs.registry import all_jobs
 from entitylink.operators.evaluation import score_histogram
 from entitylink.operators.features import Field, field_names
@@ -107,13 +107,13 @@ def _label(options: argparse.Namespace) -> None:
     """Label the most uncertain pairs of one table or two in the terminal, and save the labels and a model."""
     spark, key = build_session(), options.key
     fields = [Field.from_dict(each) for each in read_json(spark, options.fields)]
-    clean = clean_product_text if options.gazetteer else clean_text
+    tidy = tidy_product_text if options.gazetteer else tidy_text
     inputs = filter(None, [options.input, options.other])
-    tables = [cleaned_fields(read_records(spark, each, key), key, fields, clean) for each in inputs]
+    tables = [cleaned_fields(read_records(spark, each, key), key, fields, tidy) for each in inputs]
     own_labels = f"{options.output}/labels"
     locations = filter(None, [options.labels, own_labels if exists(spark, own_labels) else None])
     given = [read_labels(spark, each, field_names(fields)) for each in locations]
-    earlier = cleaned_labels(union_all(given), fields, clean) if given else None
+    earlier = cleaned_labels(union_all(given), fields, tidy) if given else None
 
     corpus, rules = corpus_of(tables, fields), rules_from_sql(options.rule) if options.rule else ()
     pool = labelling_pool(tables, key, fields, corpus, rules, options.neighbours)

@@ -25,18 +25,23 @@ def fold_accents(text: Column) -> Column:
     return F.when(F.octet_length(text) > F.length(text), folded).otherwise(text)
 
 
-def clean_text(text: Column) -> Column:
-    """Remove differences of accents, spacing, wrapping quotes and case. Nothing left means null."""
-    spaced = F.replace(_single_spaces(fold_accents(text)), F.lit("\n"), F.lit(" "))
+def tidy_text(text: Column) -> Column:
+    """Remove differences of spacing, wrapping quotes and case. Nothing left means null."""
+    spaced = F.replace(_single_spaces(text), F.lit("\n"), F.lit(" "))
     return _lower_or_null(_strip(_strip(_strip(spaced, WHITESPACE), '"'), "'"))
 
 
-def clean_product_text(text: Column) -> Column:
-    """Like `clean_text`, but also blind to the punctuation of model codes: `KX-12/B` becomes `kx12 b`."""
-    unpunctuated = F.regexp_replace(F.regexp_replace(fold_accents(text), "[-',]", ""), "[\n/:]", " ")
+def tidy_product_text(text: Column) -> Column:
+    """Like `tidy_text`, but also blind to the punctuation of model codes: `KX-12/B` becomes `kx12 b`."""
+    unpunctuated = F.regexp_replace(F.regexp_replace(text, "[-',]", ""), "[\n/:]", " ")
     return _lower_or_null(_strip(_strip(_single_spaces(unpunctuated), WHITESPACE), '"'))
 
 
+def clean_text(text: Column) -> Column:
+    """`fold_accents` and then `tidy_text`, as one expression."""
+    return tidy_text(fold_accents(text))
+
+
 def parse_price(text: Column) -> Column:
     """The plain decimal number after a one-character currency sign; null for anything else."""
     return F.regexp_extract(text, r"(?s)\A.([0-9]+(?:\.[0-9]+)?)\z", 1).try_cast("double")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylink.functions.text import clean_product_text, parse_price
+from entitylink.functions.text import parse_price, tidy_product_text
 from entitylink.jobs.inputs import output_folder, saved_matcher, table
 from entitylink.jobs.registry import job
 from entitylink.operators.blocking import pairs_by_rules, pairs_sharing_key
@@ -16,7 +16,7 @@ from entitylink.operators.copies import first_copies
 from entitylink.operators.features import pair_features
 from entitylink.operators.ordering import with_position
 from entitylink.operators.predicates import with_block_keys
-from entitylink.operators.records import stack_sources
+from entitylink.operators.records import clean_records, stack_sources
 from entitylink.operators.rules import Rule
 from entitylink.operators.similar_text import nearest_by_cosine
 from entitylink.operators.tfidf import Corpus
@@ -68,8 +68,7 @@ def raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_products(rows: DataFrame) -> DataFrame:
     """Offers or products with cleaned title and description, and a numeric price."""
-    cleaned = {name: clean_product_text(F.col(name)) for name in PRODUCT_FIELDS}
-    return rows.withColumns({**cleaned, "price": parse_price(cleaned["price"])})
+    return clean_records(rows, PRODUCT_FIELDS, tidy_product_text).withColumn("price", parse_price(F.col("price")))
 
 
 @job

@@ -1,12 +1,12 @@
 """Turning raw rows into records: one row per key, cleaned text, tagged sources, filled gaps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column
-from entitylink.functions.text import blank_to_null, clean_text
+from entitylink.functions.text import blank_to_null, fold_accents, tidy_text
 from entitylink.operators.ordering import top_per_group
 from entitylink.runtime import union_all
 
@@ -16,9 +16,14 @@ def latest_records(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     return top_per_group(rows.where(column(key).isNotNull()), [key], [column(sequence).desc()], 1)
 
 
-def clean_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Apply `clean_text` to the given fields."""
-    return records.withColumns({name: clean_text(column(name).cast("string")) for name in fields})
+def without_accents(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Apply `fold_accents` in a projection of its own, which alone then stays outside whole-stage code generation."""
+    return records.withColumns({name: fold_accents(column(name).cast("string")) for name in fields})
+
+
+def clean_records(records: DataFrame, fields: Sequence[str], tidy: Callable[[Column], Column] = tidy_text) -> DataFrame:
+    """Take the accents off the given fields, and `tidy` them."""
+    return without_accents(records, fields).withColumns({name: tidy(column(name)) for name in fields})
 
 
 def blanks_as_null(records: DataFrame, fields: Sequence[str]) -> DataFrame:

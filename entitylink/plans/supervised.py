@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column, quoted
-from entitylink.functions.text import clean_product_text, clean_text, parse_price
+from entitylink.functions.text import fold_accents, parse_price, tidy_product_text, tidy_text
 from entitylink.operators.assignment import MANY_TO_MANY, MANY_TO_ONE, constrain, one_to_one_contenders
 from entitylink.operators.clusters import members_of_profiles, with_confidence
 from entitylink.operators.components import components_by_level, connected_components
 from entitylink.operators.copies import FoldedRecords, first_copies, record_pair_count
 from entitylink.operators.evaluation import best_thresholds
-from entitylink.operators.features import Field
+from entitylink.operators.features import Field, field_names
 from entitylink.operators.hierarchy import average_linkage
+from entitylink.operators.records import without_accents
+from entitylink.operators.skew import hubs_of
 from entitylink.plans.matcher import Matcher
-from entitylink.runtime import materialize
+from entitylink.runtime import materialize, stored
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +26,22 @@ DEFAULT_THRESHOLD = 0.5
 # Up to this many copies of a record, linking them one by one is cheaper than folding and numbering them.
 FEW_COPIES = 100
 
-Cleaning = Callable[[Column], Column]
+Tidying = Callable[[Column], Column]
 
 
-def cleaned_fields(records: DataFrame, key: str, fields: Sequence[Field], clean: Cleaning = clean_text) -> DataFrame:
-    """The key and the compared fields of raw records, each cleaned as its type requires."""
-    return materialize(records.select(column(key), *_cleaned(fields, clean, prefix="")))
+def cleaned_fields(records: DataFrame, key: str, fields: Sequence[Field], tidy: Tidying = tidy_text) -> DataFrame:
+    """The key and the compared fields of raw records, each without accents and tidied as its type requires."""
+    folded = without_accents(records, field_names(fields))
+    return materialize(folded.select(column(key), *_tidied(fields, tidy, column)))
 
 
-def cleaned_labels(labelled: DataFrame, fields: Sequence[Field], clean: Cleaning = clean_text) -> DataFrame:
+def cleaned_labels(labelled: DataFrame, fields: Sequence[Field], tidy: Tidying = tidy_text) -> DataFrame:
     """Labelled pairs with the records `l` and `r` cleaned as in `cleaned_fields`."""
-    return labelled.select("label", *[F.struct(*_cleaned(fields, clean, f"{side}.")).alias(side) for side in "lr"])
+
+    def record(side: str) -> Column:
+        return F.struct(*_tidied(fields, tidy, lambda name: fold_accents(F.col(side)[name].cast("string")))).alias(side)
+
+    return labelled.select("label", *map(record, "lr"))
 
 
 class Deduplication:
@@ -68,7 +75,7 @@ class Deduplication:
         """Clusters joined by any chain of pairs that reach the threshold."""
         labels = connected_components(self._links(threshold))
         if confidence:
-            labels = materialize(labels)
+            labels = stored(labels)
             labels = with_confidence(labels, self._inner_pairs(labels))
         return members_of_profiles(self._folded, labels)
 
@@ -80,11 +87,12 @@ class Deduplication:
 
     def refined(self, threshold: float, confidence: bool = False) -> DataFrame:
         """Clusters by average linkage, with the `component_id` that each was cut from."""
-        components = materialize(connected_components(self._links(threshold)))
+        components = stored(connected_components(self._links(threshold)))
         inner = self._inner_pairs(components)
-        labels = average_linkage(inner, components, threshold)
+        hubs = hubs_of(inner)
+        labels = average_linkage(inner, components, threshold, hubs=hubs)
         if confidence:
-            labels = with_confidence(materialize(labels), inner)
+            labels = with_confidence(stored(labels), inner, hubs)
         return members_of_profiles(self._folded, labels, ["component_id", "cluster_id"])
 
     def _links(self, threshold: float) -> DataFrame:
@@ -129,12 +137,12 @@ def _has_few_copies(records: DataFrame, columns: Sequence[str]) -> bool:
     return sizes.where(F.col("count") > FEW_COPIES).isEmpty()
 
 
-def _cleaned(fields: Sequence[Field], clean: Cleaning, prefix: str) -> list[Column]:
+def _tidied(fields: Sequence[Field], tidy: Tidying, text_of: Callable[[str], Column]) -> list[Column]:
     values = {}
     for field in fields:
-        text = F.expr(f"string({prefix}{quoted(field.name)})")
+        text = text_of(field.name)
         if field.type == "Price":
-            values[field.name] = F.coalesce(text.try_cast("double"), parse_price(clean_product_text(text)))
+            values[field.name] = F.coalesce(text.try_cast("double"), parse_price(tidy_product_text(text)))
         else:
-            values[field.name] = clean(text)
+            values[field.name] = tidy(text)
     return [value.alias(name) for name, value in values.items()]

@@ -9,9 +9,10 @@ from entitylink.functions.alignment import affine_gap_distance, jaro_winkler
 from entitylink.functions.columns import literal, quoted
 from entitylink.functions.scores import pairs_among
 from entitylink.functions.similarity import character_bag, edit_similarity, edit_similarity_ceiling
-from entitylink.functions.text import clean_product_text, clean_text, parse_price, tokens
+from entitylink.functions.text import clean_text, fold_accents, parse_price, tidy_product_text, tokens
 from entitylink.jobs.store_blocking import STORE_PREDICATES
 from entitylink.operators.predicates import fingerprints
+from entitylink.operators.records import clean_records
 from entitylink.runtime import small_table
 from tests.brute_force import basics, stores
 from tests.comparing import assert_same_rows
@@ -29,10 +30,19 @@ def test_cleaning_and_tokens(spark):
     text = F.col("text")
     table = small_table(spark, [(each,) for each in [*texts, None]], "text string")
     expected = [(each, basics.clean(each), basics.clean_product(each), basics.tokens(each)) for each in texts]
-    actual = table.select(text, clean_text(text), clean_product_text(text), tokens(text))
+    actual = table.select(text, clean_text(text), tidy_product_text(fold_accents(text)), tokens(text))
     assert_same_rows(actual, [*expected, (None,) * 4])
 
 
+def test_records_are_tidied_in_generated_code(spark, capsys):
+    records = spark.range(2).select(F.concat(F.lit(' "Café  '), "id", F.lit('"')).alias("a.b"))
+    cleaned = clean_records(records, ["a.b"])
+    assert_same_rows(cleaned, [("cafe 0",), ("cafe 1",)])
+    cleaned.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "lower(" in line]
+    assert steps and all("*(" in step and "java_method" not in step for step in steps)
+
+
 def test_block_keys(spark):
     texts = random_texts(500, "abhwpcs01 -é中🛒", 14, seed=2) + ["ashcraft", "pfister", "tymczak", "honeyman", None]
     schema = "id int, store_name string, address string, zip_code string, phone string"
