@@ -5,9 +5,9 @@ from itertools import combinations, product
 
 import pytest
 
-from entitylink.operators import assignment
+from entitylink.operators import assignment, skew
 from entitylink.operators.assignment import constrain, one_to_one, one_to_one_contenders
-from entitylink.operators.clusters import number_clusters
+from entitylink.operators.clusters import number_clusters, with_confidence
 from entitylink.operators.components import connected_components
 from entitylink.operators.copies import FoldedRecords
 from entitylink.operators.hierarchy import average_linkage
@@ -90,6 +90,27 @@ def test_a_hub_is_summed_per_score_before_its_window(spark, capsys, monkeypatch)
     assert "_salt" in plan and "partial_sum(copies_r" in plan[plan.index("Window") :]
 
 
+@pytest.mark.parametrize("max_edges", [100, 100_000])
+def test_salting_hubs_changes_neither_clusters_nor_confidences(spark, monkeypatch, capsys, max_edges):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    scores = {(min(n, 50), max(n, 50)): 600_000 + 1_000 * n for n in range(101) if n != 50}
+    scores |= {(n, n + 1): 900_000 for n in range(0, 100, 2)}
+    rows = [(*pair, score / 1e6, 1, 1) for pair, score in scores.items()]
+    scored = small_table(spark, rows, f"{LINKS}, copies_l bigint, copies_r bigint")
+    components = materialize(connected_components(scored))
+    labels = materialize(average_linkage(scored, components, 0.5, max_edges).select("id", "cluster_id"))
+    clusters = basics.average_linkage(list(range(101)), scores, 500_000)
+
+    def confidence(node):
+        own = [score for (a, b), score in scores.items() if node in (a, b) and clusters[a] == clusters[b]]
+        return sum(own) / len(own) / 1e6 if own else None
+
+    members = with_confidence(labels, scored)
+    members.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_same_rows(members, [(node, cluster, confidence(node)) for node, cluster in clusters.items()])
+
+
 def test_unknown_constraint(spark):
     with pytest.raises(ValueError, match="one-to-many"):
         constrain(small_table(spark, [], LINKS), "one-to-many")
