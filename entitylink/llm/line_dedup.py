@@ -13,7 +13,7 @@ joins, and no window is wider than one document.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entitylink.llm.corpus import keyed
+from entitylink.llm.corpus import keyed, text_of
 from entitylink.operators.ordering import with_position
 from entitylink.operators.skew import lookup
 from entitylink.runtime import stored
@@ -138,8 +138,10 @@ def _without(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut the runs out of each `text`. Only documents with runs are split again."""
     removed = F.expr("flatten(transform(runs, run -> sequence(run.first_line, run.first_line + run.n_lines - 1)))")
     lines = F.when(F.col("runs").isNotNull(), F.split("text", LINE_BREAK))
+    # `doc` holds the text too, so one copy is enough for the shuffle.
+    joined = rows.drop("text").join(runs, "key", "left").withColumn("text", text_of("doc.text"))
     # Exploding a single element keeps the optimizer from copying the split into the lambda below.
-    marked = rows.join(runs, "key", "left").withColumns({"removed": removed, "lines": F.explode(F.array(lines))})
+    marked = joined.withColumns({"removed": removed, "lines": F.explode(F.array(lines))})
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])")
     leading_blank = (F.btrim(F.col("lines")[0], F.lit(BLANKS)) == "").cast("int")
     n_removed = F.coalesce(F.array_size("removed"), F.lit(0))
