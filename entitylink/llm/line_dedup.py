@@ -18,27 +18,28 @@ from entitylink.operators.ordering import with_position
 from entitylink.operators.skew import lookup
 from entitylink.runtime import stored
 
-MIN_RUN_CHARS = 50
 BLANKS = " \t\r\n"
 # A line feed before a line that is not blank. Blank lines thus stay with the line above them.
 LINE_BREAK = r"\n(?=[ \t\r]*[^ \t\r\n])"
 
 
-def repeated_line_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete each line that is in a run of at least `min_chars` characters which also starts earlier in the corpus.
+def repeated_line_runs(docs: DataFrame, min_chars: int = 0) -> DataFrame:
+    """Delete each line that is in a run which also starts earlier in the corpus, however short or rare the run is.
 
-    A run is one or more whole lines of a document, counted with their line feeds. So a long line goes on its own,
-    and a short one only in repeated company. Blanks around a line are ignored, and blank lines share the fate of the
-    line above. Runs are judged on the input, so the first copy always stays. Of repeated rows, the first keeps its
+    A run is one or more whole lines of a document. Blanks around a line are ignored, and blank lines share the fate of
+    the line above. Runs are judged on the input, so the first copy always stays. Of repeated rows, the first keeps its
     lines. A null or empty text comes back empty.
 
+    Give `min_chars` to spare runs of fewer characters, counted with their line feeds. A short line then goes only in
+    repeated company.
+
     Per document: `doc_id`, `n_removed` lines, the deleted `runs` as `first_line` from 0 and `n_lines`, and the `text`
     that is left.
     """
     return _deduplicated(keyed(docs), min_chars).select("doc_id", "n_removed", "runs", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The rows of `docs` with the text that `repeated_line_runs` leaves. A document that loses all its lines goes."""
     rows = _deduplicated(keyed(docs), min_chars).where("NOT emptied")
     shortened = F.col("doc").withField("text", F.col("text"))

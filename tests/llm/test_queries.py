@@ -47,6 +47,14 @@ def test_repeated_substrings_equal_brute_force(spark, folder, texts):
     ]
 
 
+def test_deduplicated_lines_hold_each_line_of_the_corpus_once(spark, folder, texts):
+    def lines_of(some):
+        return [content for text in some for line in (text or "").split("\n") if (content := line.strip(" \t\r"))]
+
+    left = [row.text for row in by_id(queries.deduplicated_lines(spark, folder))]
+    assert lines_of(left) == list(dict.fromkeys(lines_of(texts)))
+
+
 def test_quality_verdicts_agree_with_held_out_labels(spark, folder):
     rows = {row.doc_id: row for row in queries.document_quality(spark, folder).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
@@ -66,7 +74,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, text
     good, without_lines, distinct, mixed, packed = map(by_id, results)
 
     assert 110 < len(good) < len(rows) and not any("$$$" in (row.text or "") for row in good)
-    left = [text for gone, text in without_repeated_runs([row.text for row in good], 50) if text.strip() or not gone]
+    left = [text for gone, text in without_repeated_runs([row.text for row in good], 0) if text.strip() or not gone]
     assert [row.text or "" for row in without_lines] == left and len(left) < len(good)
     assert all(row.n_chars == len(row.text) for row in without_lines if row.text)
     assert set(distinct) < set(without_lines) and not any(all_links([row.text for row in distinct]))

@@ -74,6 +74,13 @@ def test_line_removal_equals_brute_force(spark, min_chars):
     assert all(sum(one) < other.first_line for row in rows for one, other in zip(row.runs, row.runs[1:]))
 
 
+def test_short_repeats_go_even_next_to_unique_text(spark):
+    # The footer and the texts are made up for the test.
+    footer, bodies = "All rights reserved.", [" ".join(prose(20, seed)) for seed in range(5)]
+    docs = numbered(spark, [f"{body}\n{footer}" for body in bodies] + ["Twice.", "Twice."])
+    assert [row.text for row in by_id(drop_repeated_lines(docs))] == [f"{bodies[0]}\n{footer}", *bodies[1:], "Twice."]
+
+
 def test_a_repeated_row_is_a_later_copy(spark):
     docs = table(spark, [(1, LONG_LINE), (1, LONG_LINE), (2, None), (3, f"\n{LONG_LINE}"), (None, f"own\n{LONG_LINE}")])
     kept = drop_repeated_lines(docs)
