@@ -1,4 +1,4 @@
-"""From raw documents to a layout of training sequences: filter, deduplicate, mix and pack.
+"""From raw documents to the packed tokens of training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all of `docs`. All but the last return the columns of `docs`,
 whatever they are. Null texts count as empty, every row is a document even if its id is null or repeated, and an empty
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from entitylink.llm.jaccard_join import drop_near_copies
 from entitylink.llm.line_dedup import drop_repeated_lines
 from entitylink.llm.mixing import cyclic_weights, mix
+from entitylink.llm.packing import pack_with_ids, token_pieces
 from entitylink.llm.quality import drop_low_quality
-from entitylink.llm.queries import SOURCE_WEIGHT_CYCLE, documents, quality_model, sequence_layout
+from entitylink.llm.queries import SOURCE_WEIGHT_CYCLE, documents, quality_model, training_encoder
 from entitylink.runtime import build_session, stored
 from entitylink.sources.tables import write_parquet
 
@@ -43,8 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, once per repetition, in a sequence of 4,096 tokens."""
-    return sequence_layout(docs)
+    """Place every piece of every document, once per repetition, in a sequence of 4,096 tokens.
+
+    Each piece comes with its token `ids`, so `packing.sequences` builds the sequences from this result alone.
+    """
+    return pack_with_ids(token_pieces(docs, training_encoder(spark)))
 
 
 STAGES = [
@@ -68,7 +72,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="folder for the layout, as Parquet")
+    parser.add_argument("output", help="folder for the placed pieces and their token ids, as Parquet")
     options = parser.parse_args()
     write_parquet(run(build_session(), options.tables), options.output)
 

@@ -51,6 +51,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(row.alias("row")).select("row.*")
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The rows of `pack`, for less disk: the bulky `ids` stay out of the sort and join their places afterwards."""
+    numbered = stored(pieces.withColumn("_number", F.monotonically_increasing_id()))
+    places = pack(numbered.drop("ids"), capacity).hint("shuffle_hash")
+    return places.join(numbered.select("_number", "ids"), "_number").drop("_number")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into their sequences: `sequence_id`, `ids`, and the `doc_ids` and `lengths` of the pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")

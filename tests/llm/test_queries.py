@@ -5,15 +5,19 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from entitylink.llm import queries
+from entitylink.llm.encoding import TOKEN_ID
+from entitylink.llm.packing import sequences
 from entitylink.runtime import stored
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import all_links, without_repeated_runs, without_repeated_windows
-from tests.llm.samples import ODD_TEXTS, by_id, table
+from tests.llm.samples import ODD_TEXTS, by_id, numbered, prose, table
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +86,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, text
     assert [row.doc_id for row in packed if row.piece == 0] == [row.doc_id for row in mixed]
 
 
+def test_sequences_can_be_built_from_the_last_stage_alone(spark, folder, texts):
+    some = [*texts[:20], " ".join(prose(5000, 1)), ""]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed = stored(last_stage(spark, numbered(spark, some), folder))
+    contents = {row.sequence_id: np.frombuffer(row.ids, TOKEN_ID) for row in sequences(packed).collect()}
+    pieces = packed.orderBy("doc_id", "piece").collect()
+    found = np.concatenate([contents[row.sequence_id][row.offset : row.offset + row.length] for row in pieces])
+    expected, _ = queries.training_encoder(spark).encode(pa.array(some))
+    assert found.tolist() == expected.tolist() and sum(map(len, contents.values())) == len(expected)
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{folder}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
