@@ -7,6 +7,7 @@ from entitylink.jobs.inputs import packaged
 from entitylink.operators import classifier, predicate_learning
 from entitylink.operators.assignment import MANY_TO_ONE, ONE_TO_ONE
 from entitylink.operators.features import Field, pair_features, prepare_records, register_comparator
+from entitylink.plans.labelling import labelling_pool
 from entitylink.plans.matcher import Matcher
 from entitylink.plans.supervised import Deduplication, link
 from entitylink.plans.training import load_or_train, shortcoming, train_matcher
@@ -28,6 +29,18 @@ def as_pairs(records, offset):
     return lefts.join(rights, F.expr(f"l.id + {offset} = r.id"))
 
 
+def test_a_pool_across_two_tables_holds_the_matches_within_a_common_value(spark):
+    def branches(first_id, address):
+        return spark.range(40).selectExpr(f"id + {first_id} AS id", "'chain' AS name", f"{address} AS address")
+
+    # Both fields are common values, so no sort order sets a record apart.
+    tables = [branches(0, "string(id % 5)"), branches(100, "string(id % 5)")]
+    pairs = labelling_pool(tables, "id", [Field("name"), Field("address")]).select("id_l", "id_r").collect()
+    assert len(set(pairs)) == len(pairs) < 40 * 40 / 2 and all(left < 100 <= right for left, right in pairs)
+    matched = {each for left, right in pairs if left % 5 == right % 5 for each in (left, right)}
+    assert matched == {*range(40), *range(100, 140)}
+
+
 def test_copies_neither_spoil_learned_blocking_nor_get_compared(spark):
     records = shops(spark)
     judged = records.where(f"id BETWEEN {COPIES} AND {COPIES + 99}")
