@@ -1,6 +1,7 @@
 """Documents within a few edits of each other: fingerprint bands propose pairs, and the edit distance decides."""
 
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,10 @@ from entitylink.llm.corpus import keyed, text_of
 from entitylink.llm.edit_embedding import EditEmbedding
 from entitylink.llm.neighbourhoods import MAX_TABLES, DistinctTexts, Neighbourhoods, named_classes, own_pairs
 
-MAX_EDITS = 16
+# Near copies differ in at most this share of the longer text. Short texts may take `FEW_EDITS` all the same.
+EDIT_SHARE = 0.2
+FEW_EDITS = 16
+_BLOCK = 512
 
 
 def fingerprinted(text: Column | str, embedding: EditEmbedding = EditEmbedding()) -> Column:
@@ -21,11 +25,12 @@ def fingerprinted(text: Column | str, embedding: EditEmbedding = EditEmbedding()
 
 
 def comparison(
-    first: Column, second: Column, max_edits: int = MAX_EDITS, embedding: EditEmbedding = EditEmbedding()
+    first: Column, second: Column, max_edits: int | None = None, embedding: EditEmbedding = EditEmbedding()
 ) -> Column:
     """How near two `fingerprinted` texts are: their `likeness`, `shared_bands`, and verified number of `edits`.
 
-    Edits are counted only if a band is shared, and are null otherwise or beyond `max_edits`.
+    Edits are counted only if a band is shared, and are null otherwise or beyond `max_edits`. By default that
+    bound grows with the texts, as `EDIT_SHARE` of the longer one.
     """
     bands = embedding.shared_bands(first["fingerprint"], second["fingerprint"])
 
@@ -39,8 +44,10 @@ def comparison(
     return F.struct(likeness.alias("likeness"), bands.alias("shared_bands"), edits.alias("edits"))
 
 
-def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
-    """Group documents that steps of at most `max_edits` character edits connect.
+def edited_copies(
+    docs: DataFrame, max_edits: int | None = None, embedding: EditEmbedding = EditEmbedding()
+) -> DataFrame:
+    """Group documents that steps of at most `max_edits` character edits connect, by default `EDIT_SHARE` of a text.
 
     Per row: `doc_id`, the smallest id of its class as `class_id`, `class_size`, and whether it is `kept` as the first
     of the class. Copies and repeated rows share a class, as do null and empty texts. No false link is made, but one
@@ -58,7 +65,56 @@ def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, embedding: EditEm
     return named_classes(members).select("doc_id", "class_id", "class_size", "kept")
 
 
-def edit_distance(first: str, second: str, limit: int) -> int | None:
+def edit_distance(first: str, second: str, limit: int | None = None) -> int | None:
+    """The edit distance, or None beyond `limit`, which by default is what near copies of this length may differ by."""
+    shorter, longer = sorted((first, second), key=len)
+    if limit is None:
+        limit = max(FEW_EDITS, int(EDIT_SHARE * len(longer)))
+    # Following diagonals costs the square of the edits, so ever wider strips take over where that exceeds the length.
+    tried = min(limit, isqrt(len(longer)) + 1)
+    edits = _diagonal_distance(longer, shorter, tried)
+    while edits is None and tried < limit:
+        tried = min(limit, 8 * tried)
+        edits = _strip_distance(longer, shorter, tried)
+    return edits
+
+
+def _strip_distance(longer: str, shorter: str, limit: int) -> int | None:
+    """The edit distance, or None beyond `limit`, from bit vectors (Myers 1999) over a strip around the diagonal.
+
+    A column is its value `top` in row `low`, and one bit per row up to `high` for where it `rises` or `falls`.
+    """
+    surplus = edits = len(longer) - len(shorter)
+    codes = np.frombuffer(longer.encode("utf-32-le"), "<u4")
+    top = low = high = rises = falls = 0
+
+    def value_in(row: int) -> int:
+        above = (1 << (row - low)) - 1
+        return top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(shorter), _BLOCK):
+        if edits > limit:
+            break
+        block = shorter[start : start + _BLOCK]
+        next_low, next_high = max(start - limit, 0), min(start + len(block) + limit, len(longer))
+        rises |= (1 << (next_high - low)) - (1 << (high - low))
+        top, rises, falls = value_in(next_low), rises >> (next_low - low), falls >> (next_low - low)
+        low, high, ones = next_low, next_high, (1 << (next_high - next_low)) - 1
+        places = {
+            character: int.from_bytes(np.packbits(codes[low:high] == ord(character), bitorder="little"), "little")
+            for character in set(block)
+        }
+        for equal in map(places.get, block):
+            level = (((equal & rises) + rises) ^ rises | equal | falls) & ones
+            gains = (falls | ones ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | ones ^ (level | gains)) & ones, gains & level
+        top += len(block)
+        # Values never fall along the diagonal that ends in the result.
+        edits = value_in(start + len(block) + surplus)
+    return edits if edits <= limit else None
+
+
+def _diagonal_distance(first: str, second: str, limit: int) -> int | None:
     """The edit distance, or None beyond `limit`, from how far each diagonal reaches per edit (Ukkonen 1985)."""
     goal, reach = len(second) - len(first), {}
     if abs(goal) > limit:
@@ -85,7 +141,7 @@ def _common_prefix(first: str, first_at: int, second: str, second_at: int) -> in
     return common
 
 
-def _verify(bands: int, max_edits: int, tile: pa.RecordBatch) -> pa.Table:
+def _verify(bands: int, max_edits: int | None, tile: pa.RecordBatch) -> pa.Table:
     """Tie each text of a tile to the first of its class there. Pairs that are connected already need no check."""
     texts, centres = tile["text"].to_pylist(), np.arange(tile.num_rows)
     for left, right in zip(*own_pairs(tile, matrix_of(tile["signature"]).reshape(tile.num_rows, bands, -1))):
