@@ -111,3 +111,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words between ASCII white space, with the bounds of each text's. A blank text has one empty word."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     return words.flatten().dictionary_encode(), bounds_of(words.value_lengths().to_numpy())
+
+
+def terminated_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space and one empty word after each text's last, with the bounds of each text's."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    ended = pc.binary_join_element_wise(trimmed, nothing, pc.if_else(pc.equal(trimmed, nothing), nothing, space))
+    words = pc.ascii_split_whitespace(ended)
+    return words.flatten(), bounds_of(words.value_lengths().to_numpy())

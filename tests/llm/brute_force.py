@@ -1,6 +1,16 @@
-"""What the deduplicating operators compute, in plain Python."""
+"""What the operators compute, in plain Python."""
 
+import hashlib
 import re
+from itertools import groupby
+
+
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
 
 
 def without_repeated_windows(texts, width):
@@ -47,3 +57,56 @@ def smallest_reachable(links):
     while labels != (lower := [min(labels[other] for other in [own, *others]) for own, others in enumerate(links)]):
         labels = lower
     return labels
+
+
+def all_runs(words, min_length=12):
+    """`(start, length, period)` of each maximal repetition, by trying every period."""
+    smallest = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for agrees, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            size = len(list(stretch))
+            if agrees and size + period >= max(min_length, 2 * period):
+                smallest.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*extent, period) for extent, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def leaf_digest(values):
+    return sha256(*["-" if value is None else f"{len(str(value).encode())}:{value}" for value in values])
+
+
+def merkle_tree(nodes, fan_out):
+    """The top, and for each node its siblings before and after it at every level."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[first : first + fan_out] for first in range(0, len(nodes), fan_out)]
+        for place, proof in enumerate(proofs):
+            run, slot = divmod(place // span, fan_out)
+            proof.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        nodes, span = [sha256(*run) for run in runs], span * fan_out
+    return nodes[0], proofs
+
+
+def merkle_manifest(leaves, fan_out=8):
+    """From `(group, id, digest)`: the root, and `(id, digest, subroot, proof)` of each leaf in order."""
+    ordered = sorted(leaves, key=lambda x: (x[0] is not None, (x[0] or "").encode(), x[1] is None, x[1] or 0, x[2]))
+    groups = [list(members) for _, members in groupby(ordered, lambda leaf: leaf[0])]
+    trees = [merkle_tree([digest for *_, digest in members], fan_out) for members in groups]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return root, [
+        (doc_id, digest, subroot, proof + upper)
+        for members, (subroot, proofs), upper in zip(groups, trees, upper_proofs)
+        for (_, doc_id, digest), proof in zip(members, proofs)
+    ]
+
+
+def folded(digest, proof):
+    for before, after in proof:
+        digest = sha256(before, digest, after)
+    return digest
