@@ -9,6 +9,7 @@ from entitylink.llm.corpus import text_of
 from entitylink.llm.encoding import Encoder, tokenizer_file
 from entitylink.llm.exact_dedup import exact_copies
 from entitylink.llm.jaccard_join import similar_documents
+from entitylink.llm.language_model import LanguageModel
 from entitylink.llm.line_dedup import repeated_line_runs
 from entitylink.llm.mixing import cyclic_weights, plan_mix
 from entitylink.llm.packing import pack, token_pieces
@@ -24,6 +25,7 @@ END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 1024
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 FOLDS = 5
+LANGUAGE_MODEL_FOLDS, LANGUAGE_MODEL_HELD_OUT = 7, 2
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def training_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> E
     return Encoder.load(spark, tokenizer_file(TRAINING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT, by_words=True)
 
 
-def is_held_out() -> Column:
-    """Whether a `doc_id` is in the fold whose labels are never learned from. A null id is not."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+def is_held_out(folds: int = FOLDS, fold: int = 0) -> Column:
+    """Whether a `doc_id` is in the fold that is never learned from. A null id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
@@ -151,3 +153,12 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(removed) AS long) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a language model that has learned from six sevenths of them."""
+    docs, held_out = documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS, LANGUAGE_MODEL_HELD_OUT)
+    model = LanguageModel.fit(docs.where(~held_out))
+    scored = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
