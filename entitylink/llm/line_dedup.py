@@ -1,20 +1,17 @@
 """Delete runs of lines that occurred earlier in the corpus, using Spark's own functions only.
 
-Each document is a sequence of line ids. A line that occurs once can be in no repeat, so only the stretches between
-such lines are kept. Prefix doubling sorts their suffixes into a suffix array (Manber and Myers 1993). Neighbours in it
-with d lines in common form an interval of depth d, and every suffix of an interval but the earliest begins a later
-copy of those d lines. Copies that overlap or touch merge into maximal runs, which are deleted.
-
-Doubling stops as soon as any so many consecutive lines are long enough to be deleted. A longer repeat is then covered
-by its parts, so sorting deeper would change nothing. Common lines are combined before each shuffle and salted in
-joins, and no window is wider than one document.
+Each document is a sequence of line ids. A line that occurs once can be in no repeat, so only the stretches between such
+lines go into the suffix array. Its common-prefix intervals tell, for each line, the longest run from there that also
+starts earlier, and where that run first occurs. The runs that no other one contains are maximal, and are deleted.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entitylink.functions.columns import computed_once
 from entitylink.llm.corpus import keyed, text_of
-from entitylink.operators.ordering import with_position
+from entitylink.llm.prefix_doubling import earlier_matches, rank_tables
+from entitylink.operators.ordering import with_running_totals
 from entitylink.operators.skew import lookup
 from entitylink.runtime import stored
 
@@ -33,8 +30,10 @@ def repeated_line_runs(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     Give `min_chars` to spare runs of fewer characters, counted with their line feeds. A short line then goes only in
     repeated company.
 
-    Per document: `doc_id`, `n_removed` lines, the deleted `runs` as `first_line` from 0 and `n_lines`, and the `text`
-    that is left.
+    Per document: `doc_id`, `n_removed` lines, the deleted `runs`, and the `text` that is left. A run has its
+    `first_line`, from 0, its `n_lines`, and the `source_id` and `source_line` of its first occurrence. It is maximal:
+    one line more at either end, and it would not have occurred earlier. Runs from different sources may touch or
+    overlap.
     """
     return _deduplicated(keyed(docs), min_chars).select("doc_id", "n_removed", "runs", "text")
 
@@ -47,106 +46,49 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
 
 
 def _deduplicated(rows: DataFrame, min_chars: int) -> DataFrame:
-    lines = _stretches(rows, min_chars)
-    # One line more than can begin within `min_chars` characters is always enough.
-    enough = (lines.agg(F.max("reach")).first()[0] or 0) + 1
-    suffixes, depth = lines.withColumn("rank", F.col("line_id")), 1
-    while depth < enough:
-        suffixes, depth = _doubled(suffixes, depth), depth * 2
-    return _without(rows, _maximal_runs(_later_copies(suffixes, depth)))
+    return _without(rows, _maximal_runs(earlier_matches(rank_tables(_suffixes(rows)))), min_chars)
 
 
-def _along_stretch() -> Window:
-    return Window.partitionBy("key", "stretch").orderBy("line")
+def _suffixes(rows: DataFrame) -> DataFrame:
+    """One suffix per line that occurs more than once, ranked by that line's digest, up to the `end` of its stretch."""
+    split = rows.select("key", "doc_id", F.posexplode(F.split("text", LINE_BREAK)).alias("line", "content"))
+    trimmed = split.withColumn("content", F.btrim("content", F.lit(BLANKS))).where("line > 0 OR content <> ''")
+    lines = stored(trimmed.selectExpr("key", "line", "doc_id", "unhex(md5(content)) AS digest"))
+    counts = stored(lines.groupBy("digest").count().where("count > 1"))
+    alphabet = with_running_totals(counts, ["digest"], {"through": F.col("count")})
+    repeated = lookup(lines, alphabet, ["digest"], demand=counts)
 
+    stretch = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
+    end = F.max("line").over(Window.partitionBy("key", "stretch")) + 1
+    placed = repeated.withColumn("stretch", stretch).withColumn("end", end)
+    return placed.selectExpr("struct(key, line, doc_id) AS at", "end", "through - count AS rank", "count")
 
-def _stretches(rows: DataFrame, min_chars: int) -> DataFrame:
-    """The lines that occur more than once, as `key`, `line` and `line_id`, in `stretch`es of consecutive lines.
 
-    `reach` counts the lines of the stretch that begin within `min_chars` characters from here. If they also fill
-    them, it is the number of lines `needed` for a run that starts here to be deleted.
-    """
-    split = rows.select("key", F.posexplode(F.split("text", LINE_BREAK)).alias("line", "content"))
-    trimmed = split.withColumn("content", F.btrim("content", F.lit(BLANKS)))
-    lines = stored(trimmed.selectExpr("key", "line", "unhex(md5(content)) AS digest", "length(content) + 1 AS chars"))
-    counts = lines.where("chars > 1").groupBy("digest").count().where("count > 1")
-    alphabet = stored(counts.withColumn("line_id", F.monotonically_increasing_id()))
-    repeated = lookup(lines.where("chars > 1"), alphabet.drop("count"), ["digest"], demand=alphabet)
-
-    in_document = Window.partitionBy("key").orderBy("line")
-    placed = repeated.withColumns(
-        {
-            "stretch": F.col("line") - F.row_number().over(in_document),
-            "begins": F.sum("chars").over(in_document) - F.col("chars"),
-        }
-    )
-    ahead = Window.partitionBy("key", "stretch").orderBy("begins").rangeBetween(0, max(min_chars - 1, 0))
-    reach = F.count("*").over(ahead)
-    needed = F.when(F.sum("chars").over(ahead) >= min_chars, reach)
-    return stored(placed.select("key", "line", "stretch", "line_id", reach.alias("reach"), needed.alias("needed")))
-
-
-def _doubled(suffixes: DataFrame, depth: int) -> DataFrame:
-    """From each suffix's `rank` by its first `depth` lines, its dense rank by twice as many."""
-    paired = stored(suffixes.withColumn("next_rank", F.lead("rank", depth, -1).over(_along_stretch())))
-    pair = ["rank", "next_rank"]
-    ranks = with_position(paired.groupBy(*pair).count(), pair, "new_rank")
-    return lookup(paired, ranks.drop("count"), pair, demand=ranks).drop(*pair).withColumnRenamed("new_rank", "rank")
-
-
-def _later_copies(ranked: DataFrame, depth: int) -> DataFrame:
-    """Each `key` and `line` at which `length` lines start, enough to be deleted, that also start earlier."""
-    head = F.collect_list("line_id").over(_along_stretch().rowsBetween(0, depth - 1))
-    suffixes = stored(ranked.select("rank", F.struct("key", "line").alias("at"), "needed", head.alias("head")))
-    # Suffixes of equal rank share one entry of the suffix array, which names the earliest of them.
-    entry = F.min("at").alias("at"), F.first("needed").alias("needed"), F.first("head").alias("head")
-    array = stored(suffixes.groupBy("rank").agg(*entry))
-
-    equals = suffixes.join(array, "at", "anti").select("at", "needed", F.size("head").alias("length"))
-    members = _intervals(array)
-    earliest = members.groupBy("length", "interval").agg(F.min("at").alias("at"))
-    branches = members.join(earliest, ["length", "at"], "anti").drop("interval")
-    return equals.unionByName(branches).where("length >= needed").select("at.key", "at.line", "length")
-
-
-def _intervals(array: DataFrame) -> DataFrame:
-    """For each `length`, the entries of the suffix array that share so many lines with a neighbour, by `interval`."""
-    entries = array.select("rank", "head", F.struct("at", "needed").alias("entry"))
-    previous = entries.selectExpr("rank + 1 AS rank", "head AS previous_head", "entry AS previous_entry")
-    agreement = F.zip_with("head", "previous_head", lambda own, other: own.eqNullSafe(other))
-    neighbours = entries.join(previous, "rank").withColumn("common", F.array_position(agreement, False).cast("int") - 1)
-    links = neighbours.where("common > 0").select(
-        "rank", F.array("previous_entry", "entry").alias("ends"), F.expr("explode(sequence(1, common)) AS length")
-    )
-    # Within an interval, rank and place rise together.
-    placed = with_position(stored(links), ["length", "rank"], "place")
-    return placed.select("length", F.expr("rank - place AS interval"), F.inline("ends"))
-
-
-def _maximal_runs(copies: DataFrame) -> DataFrame:
-    """Per `key`, its `runs` in order."""
-    in_document = Window.partitionBy("key").orderBy("line", "length")
-    end = F.col("line") + F.col("length")
-    covered_to = F.max(end).over(in_document.rowsBetween(Window.unboundedPreceding, -1))
-    marked = copies.withColumn("opens", F.coalesce(F.col("line") > covered_to, F.lit(True)))
-    numbered = marked.withColumn("number", F.count_if("opens").over(in_document))
-    run = F.struct(F.min("line").alias("first_line"), (F.max(end) - F.min("line")).alias("n_lines"))
-    runs = numbered.groupBy("key", "number").agg(run.alias("run"))
-    return runs.groupBy("key").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+def _maximal_runs(matches: DataFrame) -> DataFrame:
+    """Per `key`, in order, the matches that reach further than the one before as `runs`."""
+    end = F.expr("at.line + length")
+    reaches_further = end > F.lag(end, 1, 0).over(Window.partitionBy("key").orderBy("at.line"))
+    marked = matches.withColumn("key", F.col("at.key")).withColumn("is_maximal", reaches_further)
+    run = "struct(at.line AS first_line, length AS n_lines, source.doc_id AS source_id, source.line AS source_line)"
+    return marked.where("is_maximal").groupBy("key").agg(F.expr(f"sort_array(collect_list({run})) AS runs"))
 
 
-def _without(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, runs: DataFrame, min_chars: int) -> DataFrame:
     """Cut the runs out of each `text`. Only documents with runs are split again."""
-    removed = F.expr("flatten(transform(runs, run -> sequence(run.first_line, run.first_line + run.n_lines - 1)))")
-    lines = F.when(F.col("runs").isNotNull(), F.split("text", LINE_BREAK))
     # `doc` holds the text too, so one copy is enough for the shuffle.
     joined = rows.drop("text").join(runs, "key", "left").withColumn("text", text_of("doc.text"))
-    # Exploding a single element keeps the optimizer from copying the split into the lambda below.
-    marked = joined.withColumns({"removed": removed, "lines": F.explode(F.array(lines))})
+    marked = joined.withColumn("lines", computed_once(F.when(F.col("runs").isNotNull(), F.split("text", LINE_BREAK))))
+    if min_chars:
+        # Every line has a character, so that many lines of a run decide.
+        opening = f"slice(lines, run.first_line + 1, least(run.n_lines, {min_chars}))"
+        chars = f"aggregate({opening}, 0L, (sum, line) -> sum + length(btrim(line, '{BLANKS}')) + 1)"
+        marked = marked.withColumn("runs", computed_once(F.expr(f"filter(runs, run -> {chars} >= {min_chars})")))
+    uncovered = "greatest(run.first_line, get(runs, n - 1).first_line + get(runs, n - 1).n_lines)"
+    removed = F.expr(f"flatten(transform(runs, (run, n) -> sequence({uncovered}, run.first_line + run.n_lines - 1)))")
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])")
     leading_blank = (F.btrim(F.col("lines")[0], F.lit(BLANKS)) == "").cast("int")
     n_removed = F.coalesce(F.array_size("removed"), F.lit(0))
-    return marked.select(
+    return marked.withColumn("removed", removed).select(
         "doc_id",
         "doc",
         n_removed.cast("long").alias("n_removed"),

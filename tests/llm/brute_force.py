@@ -26,15 +26,32 @@ def without_repeated_windows(texts, width):
         yield len(data), spans, bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
 
 
+def line_blocks(text):
+    blocks = []
+    for line in (text or "").split("\n"):
+        if blocks and not line.strip(" \t\r"):
+            blocks[-1] += "\n" + line
+        else:
+            blocks.append(line)
+    return blocks
+
+
+def maximal_repeated_runs(texts, min_chars):
+    """Per text, each run that occurred earlier and lies in no other such run, with the text and line of its first."""
+    first_seen = {}
+    for number, text in enumerate(texts):
+        lines, earlier = [block.strip(" \t\r\n") for block in line_blocks(text)], {}
+        for start in range(0 if lines[0] else 1, len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = "\n".join(lines[start:end]) + "\n"
+                if first_seen.setdefault(run, (number, start)) != (number, start) and len(run) >= min_chars:
+                    earlier[start, end] = first_seen[run]
+        yield [(a, b - a, *at) for (a, b), at in earlier.items() if not {(a - 1, b), (a, b + 1)} & earlier.keys()]
+
+
 def without_repeated_runs(texts, min_chars):
     seen = set()
-    for text in texts:
-        blocks = []
-        for line in (text or "").split("\n"):
-            if blocks and not line.strip(" \t\r"):
-                blocks[-1] += "\n" + line
-            else:
-                blocks.append(line)
+    for blocks in map(line_blocks, texts):
         lines, gone = [block.strip(" \t\r\n") for block in blocks], set()
         for start in range(0 if lines[0] else 1, len(lines)):
             for end in range(start + 1, len(lines) + 1):

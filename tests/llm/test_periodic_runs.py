@@ -51,7 +51,8 @@ def test_sequences_that_are_rich_in_runs():
 
 def test_documents_equal_brute_force(spark):
     line = " ".join(prose(7, 1))
-    texts = [*ODD_TEXTS, "x " * 11, "x\t" * 12, f"{line}\n{line}", line, line, f"so {line} {line.upper()}", "é\x0bé " * 9]
+    texts = [*ODD_TEXTS, "x " * 11, "x\t" * 12]
+    texts += [f"{line}\n{line}", line, line, f"so {line} {line.upper()}", "é\x0bé " * 9]
     expected = [(len(words), all_runs(words), collapsed(words, all_runs(words))) for words in map(words_of, texts)]
     rows = by_id(periodic_runs(numbered(spark, texts)))
     assert [(row.n_words, list(map(tuple, row.runs)), row.collapsed) for row in rows] == expected

@@ -7,12 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from entitylink.llm import substring_dedup
+from entitylink.llm import prefix_doubling, substring_dedup
 from entitylink.llm.exact_dedup import content_hash, drop_exact_copies, exact_copies
 from entitylink.llm.line_dedup import drop_repeated_lines, repeated_line_runs
 from entitylink.llm.substring_dedup import remove_repeated_substrings
 from entitylink.llm.suffix_array import permuted_lcp, suffix_array
-from tests.llm.brute_force import without_repeated_runs, without_repeated_windows
+from entitylink.runtime import small_table
+from tests.llm.brute_force import maximal_repeated_runs, without_repeated_runs, without_repeated_windows
 from tests.llm.samples import ODD_TEXTS, by_id, numbered, prose, table, with_replaced
 
 LONG_LINE = " ".join(prose(40, 1))
@@ -61,17 +62,36 @@ def test_substring_removal_equals_brute_force(spark, monkeypatch, width, crowded
     assert found == list(without_repeated_windows(texts, width))
 
 
-@pytest.mark.parametrize("min_chars", [1, 14])
-def test_line_removal_equals_brute_force(spark, min_chars):
+@pytest.mark.parametrize("min_chars, window_rows", [(0, 10_000), (14, 195)])
+def test_line_removal_equals_brute_force(spark, monkeypatch, min_chars, window_rows):
+    monkeypatch.setattr(prefix_doubling, "MAX_WINDOW_ROWS", window_rows)
     draw = random.Random(4)
     lines = ["a", "b", "c", "dé", " a\r", "", "  ", "eeeeee", "f" * 13]
-    texts = ODD_TEXTS * 2 + ["a\n" * 200]
+    texts = ODD_TEXTS * 2 + ["a\n" * 200, *[f"{'long ' * 200_000}\nend {n}" for n in range(2)]]
     texts += ["\n".join(draw.choices([*lines, f"once {n}"], k=draw.randrange(25))) for n in range(150)]
-    result = repeated_line_runs(numbered(spark, texts), min_chars)
-    rows = by_id(result)
-    found = [([n for first, size in row.runs for n in range(first, first + size)], row.text) for row in rows]
-    assert found == list(without_repeated_runs(texts, min_chars))
-    assert all(sum(one) < other.first_line for row in rows for one, other in zip(row.runs, row.runs[1:]))
+    rows = by_id(repeated_line_runs(numbered(spark, texts), min_chars))
+    gone = [sorted({n for first, size, *_ in row.runs for n in range(first, first + size)}) for row in rows]
+    assert list(zip(gone, [row.text for row in rows])) == list(without_repeated_runs(texts, min_chars))
+    assert [row.n_removed for row in rows] == list(map(len, gone))
+    assert [list(map(tuple, row.runs)) for row in rows] == list(maximal_repeated_runs(texts, min_chars))
+
+
+def test_one_copied_run_is_told_from_lines_copied_from_different_places(spark):
+    together, apart = ([f"{kind} {n}" for n in range(40)] for kind in ("together", "apart"))
+    texts = [*apart, "\n".join(["title", *together]), "\n".join(together), "\n".join(apart)]
+    *_, copy, collage = by_id(repeated_line_runs(numbered(spark, texts)))
+    assert list(map(tuple, copy.runs)) == [(0, 40, 40, 1)]
+    assert list(map(tuple, collage.runs)) == [(n, 1, n, 0) for n in range(40)]
+
+
+def test_doubling_ends_in_the_suffix_array(spark):
+    sequences = ["mississippi", "mississippi", "aaaaaa", "issa", "m"]
+    suffixes = {(key, line): text[line:] for key, text in enumerate(sequences) for line in range(len(text))}
+    heads, ordered = sorted(suffix[0] for suffix in suffixes.values()), sorted(suffixes.values())
+    rows = [(at, at[1] + len(each), heads.index(each[0]), heads.count(each[0])) for at, each in suffixes.items()]
+    start = small_table(spark, rows, "at struct<key: long, line: int>, end int, rank long, count long")
+    ranks = {tuple(row.at): row.rank for each in prefix_doubling.rank_tables(start) for row in each.suffixes.collect()}
+    assert ranks == {at: ordered.index(suffix) for at, suffix in suffixes.items()}
 
 
 def test_short_repeats_go_even_next_to_unique_text(spark):
