@@ -8,9 +8,12 @@ never listed.
 
 A huge family of near copies has a core: the members so near its consensus that every two of them must be linked. Their
 links follow from the size of the core, so only pairs with a member outside it are compared.
+
+Documents made from one template also crowd the same nodes, without being near copies. A member of a crowd with too many
+shingles that no other member has cannot be linked there, and is taken out before any pair is formed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylink.llm.batches import list_rows
+from entitylink.llm.batches import list_rows, sliced
 from entitylink.llm.corpus import keyed, narrowed
 from entitylink.llm.lsh_forest import Forest, nodes_between
 from entitylink.llm.neighbourhoods import DistinctTexts, Neighbourhoods, bucket_numbers, named_classes, own_pairs
-from entitylink.llm.shingles import jaccard, near_consensus
+from entitylink.llm.shingles import jaccard, near_consensus, sole_holders
 from entitylink.operators.components import smallest_connected
 from entitylink.operators.skew import lookup
 from entitylink.runtime import stored
@@ -56,7 +59,8 @@ def _classes(rows: DataFrame, forest: Forest, classes_only: bool) -> DataFrame:
 
     def between(shallow: int, deep: int, with_stop: Callable[[DataFrame], DataFrame]) -> Neighbourhoods:
         entries = with_stop(nodes_between(tries, shallow, deep)).withColumn("searching", F.expr("stop <= level"))
-        return Neighbourhoods.of(entries, with_stop(distinct.profiles.drop("digest")), texts)
+        around = Neighbourhoods.of(entries, with_stop(distinct.profiles.drop("digest")), texts)
+        return around.thinned(partial(_loners, forest))
 
     leaves, verify = forest.depth, partial(_verify, forest)
     at_leaves = between(leaves, leaves, lambda table: table.withColumn("stop", F.lit(leaves)))
@@ -75,6 +79,25 @@ def _classes(rows: DataFrame, forest: Forest, classes_only: bool) -> DataFrame:
     return distinct.classes(found if cores is None else found.union(cores))
 
 
+def _loners(forest: Forest, texts: DataFrame) -> DataFrame:
+    """The `key`s that would miss the threshold even with a text made of all the shingles that they share with others.
+
+    A hash collision or a repeated shingle can only keep a text from being ruled out.
+    """
+    holders = texts.mapInArrow(partial(_holders, forest), "shingle long, key long, size long")
+    shingles = holders.groupBy("shingle").agg(F.count("*").alias("count"), F.min("key").alias("key"), F.min("size"))
+    unshared = shingles.where("count = 1 AND key IS NOT NULL").groupBy("key", F.col("min(size)").alias("size")).count()
+    return unshared.where(F.expr("(size - count) / size") < forest.threshold).select("key")
+
+
+def _holders(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shingle that several texts of a slice share leaves the task once, without a key."""
+    for batch in sliced(batches):
+        hashes, rows, sizes = sole_holders(batch["text"], forest.shingle_words)
+        keys = batch["key"].take(pa.array(rows, mask=rows < 0))
+        yield pa.record_batch({"shingle": hashes.view(np.int64), "key": keys, "size": sizes[rows]})
+
+
 def _core_links(around: Neighbourhoods, forest: Forest) -> DataFrame | None:
     """The findings within the core of each huge family, if there is any. A text in several cores counts for one."""
     probed = around.probe(partial(_in_core, forest), "key long, copies long, leader long")

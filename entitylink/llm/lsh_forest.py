@@ -82,7 +82,7 @@ class Forest:
         hashes, bounds = shingle_hashes(texts, self.shingle_words)
         minima = np.empty((len(multipliers), len(texts)), dtype=np.uint32)
         for first, last in spans_within(bounds, _SHINGLES_IN_CACHE):
-            block, starts = hashes[bounds[first] : bounds[last]], bounds[first:last] - bounds[first]
+            block, starts = hashes[bounds[first] : bounds[last]].astype(np.uint32), bounds[first:last] - bounds[first]
             for row, multiplier in zip(minima, multipliers | 1):
                 row[first:last] = np.minimum.reduceat(block * multiplier, starts)
         return binary_rows((minima ^ minima >> 16).T.astype(STEP))

@@ -28,6 +28,8 @@ PIECE_ROWS, MAX_PIECE_ROWS = 128, 768
 PIECE_BYTES = 2 << 20
 # With more members than this, connecting a neighbourhood first is cheaper than going through all its tiles.
 MANY_MEMBERS = 8_000
+# With more than this, it pays to look for members that can match nothing.
+CROWD = 500
 _PLACE = ["level", "leader"]
 _ALL_OPEN_TILES = "IF(settled, open_pieces, pieces)"
 _TILES_OF_FIRST_PIECE = "IF(piece = 0, pieces, 1)"
@@ -100,6 +102,18 @@ class Neighbourhoods:
         """What `work` finds in all tiles."""
         return self._on_tiles(self._members, self._grids, _ALL_OPEN_TILES, work, schema)
 
+    def thinned(self, find_loners: Callable[[DataFrame], DataFrame]) -> "Neighbourhoods":
+        """Take out of the crowded neighbourhoods each `key` that `find_loners` rules out, given all their texts."""
+        crowded = self._grids.where(F.col("count") > CROWD).select(*_PLACE, F.lit(True).alias("crowded"))
+        if crowded.isEmpty():
+            return self
+        members = stored(lookup(self._members, crowded, _PLACE, "left", demand=self._grids))
+        crowd = stored(members.where("crowded").select("key").distinct())
+        loners = stored(find_loners(narrowed(self._texts, crowd).join(crowd, "key")).withColumn("crowded", F.lit(True)))
+        if loners.isEmpty():
+            return self
+        return Neighbourhoods(members.join(loners, ["key", "crowded"], "anti").drop("crowded"), self._texts)
+
     def probe(self, work: TileWork, schema: str) -> DataFrame | None:
         """What `work` finds in the tiles of the first piece of each huge neighbourhood. None if none is huge."""
         huge = self._grids.where(F.col("count") > MANY_MEMBERS)

@@ -15,7 +15,7 @@ _SHINGLES_PER_PRODUCT = 8192
 
 
 def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all shingles, which are the same in any batch, with the bounds of each text's."""
+    """64-bit hashes of all shingles, which are the same in any batch, with the bounds of each text's."""
     words, word_bounds = split_words(pc.utf8_lower(texts))
     distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
@@ -23,7 +23,16 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(len(shingles), dtype=np.uint64)
     for column in shingles.T:
         hashes = scramble(hashes + column)
-    return hashes.astype(np.uint32), bounds
+    return hashes, bounds
+
+
+def sole_holders(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct shingle's hash and the only row that has it, or -1; and each row's number of shingles."""
+    hashes, bounds = shingle_hashes(texts, size)
+    order = np.argsort(hashes)
+    rows, starts = np.repeat(np.arange(len(texts)), np.diff(bounds))[order], np.flatnonzero(opens_run(hashes[order]))
+    first, last = np.minimum.reduceat(rows, starts), np.maximum.reduceat(rows, starts)
+    return hashes[order[starts]], np.where(first == last, first, -1), np.diff(bounds)
 
 
 def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
