@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitylink.llm.corpus import text_of
 from entitylink.llm.jaccard_join import drop_near_copies
 from entitylink.llm.line_dedup import drop_repeated_lines
 from entitylink.llm.mixing import cyclic_weights, mix
@@ -30,7 +31,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.withColumn("n_chars", F.length(text_of()).cast(docs.schema["n_chars"].dataType))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
