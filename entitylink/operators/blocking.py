@@ -14,27 +14,28 @@ from entitylink.functions.columns import column, left, right
 from entitylink.functions.scores import pairs_across, pairs_among
 from entitylink.operators.copies import COPIES
 from entitylink.operators.ordering import with_position
+from entitylink.operators.rule_blocks import per_block, with_rule_blocks
 from entitylink.operators.rules import Rule
 from entitylink.operators.skew import join_blocks, lookup
 
 BLOCK_KEYS = "_block_keys"
 NEIGHBOURHOOD_RUN = 1_000
-_RULE_BLOCK = ["rule", "block"]
 
 
 def pairs_by_rules(first: DataFrame, key: str, rules: Sequence[Rule], second: DataFrame | None = None) -> DataFrame:
     """Each pair that meets any rule, once: within `first` with the smaller key left, or across the two tables."""
     mirrored = second is None and all(rule.is_symmetric for rule in rules)
-    other = first if second is None else second
-    pairs = join_blocks(_rule_blocks(first, rules, "l"), _rule_blocks(other, rules, "r"), _RULE_BLOCK, mirrored)
+    sides = with_rule_blocks(first, rules, first if second is None else second)
+    pairs = join_blocks(*map(per_block, sides.values()), ["via", "block"], mirrored)
     if second is None:
         pairs = pairs.where(_in_order(first, key))
-    return pairs.where(first_rule_met(rules) == F.col("rule")).select("l", "r")
+    return pairs.where(first_rule_met(rules) == F.col("via")).select("l", "r")
 
 
 def pairs_in_blocks(records: DataFrame, rules: Sequence[Rule]) -> int:
     """About how many pairs `pairs_by_rules` has to look at, from the sizes of its blocks."""
-    lefts, rights = (_rule_blocks(records, rules, side).groupBy("block").agg(F.count("*").alias(side)) for side in "lr")
+    sides = with_rule_blocks(records, rules, records)
+    lefts, rights = (per_block(sides[side]).groupBy("block").agg(F.count("*").alias(side)) for side in "lr")
     if all(rule.is_symmetric for rule in rules):
         return int(lefts.agg(F.sum(pairs_among(F.col("l")))).first()[0] or 0)
     return int(lefts.join(rights, "block").agg(F.sum(pairs_across(F.col("l"), F.col("r")))).first()[0] or 0) // 2
@@ -42,7 +43,8 @@ def pairs_in_blocks(records: DataFrame, rules: Sequence[Rule]) -> int:
 
 def rule_index(records: DataFrame, key: str, rules: Sequence[Rule], side: str) -> DataFrame:
     """Each `block` that a record is in when it stands on side `l` or `r`, with its key."""
-    return _rule_blocks(records, rules, side).select("block", F.col(side)[key].alias(key))
+    blocks = per_block(with_rule_blocks(records, rules, records, lasting=True)[side])
+    return blocks.select("block", F.col(side)[key].alias(key))
 
 
 def first_rule_met(rules: Sequence[Rule]) -> Column:
@@ -93,20 +95,6 @@ def sorted_neighbours(records: DataFrame, key: str, sort_column: str, window: in
     )
 
 
-def _rule_blocks(records: DataFrame, rules: Sequence[Rule], side: str) -> DataFrame:
-    """Each record once per rule that could pair it, with a hash of its block. Pairing checks the true values."""
-    blocks = []
-    for number, rule in enumerate(rules):
-        usable = [f"{key} IS NOT NULL" for key in rule.keys(side)] + [f"({c})" for c in rule.conditions_on(side)]
-        values = [str(number)] + rule.keys(side)
-        blocks.append(f"CASE WHEN {' AND '.join(usable) or 'true'} THEN xxhash64({', '.join(values)}) END")
-    return (
-        records.selectExpr(f"struct(*) AS {side}")
-        .selectExpr(side, f"posexplode(array({', '.join(blocks)})) AS (rule, block)")
-        .where("block IS NOT NULL")
-    )
-
-
 def _in_order(records: DataFrame, key: str) -> Column:
     """Keeps one orientation of each pair, and pairs a folded profile with itself if it has copies."""
     if COPIES in records.columns:

@@ -1,11 +1,13 @@
 """Blocking rules: SQL conditions on the two records `l` and `r` of a pair.
 
-Spark evaluates the conditions. This module only recognises the equalities in them, which say what to block on.
+Spark evaluates the conditions. This module only recognises what can be blocked on: equalities and bounded differences.
 """
 
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from fractions import Fraction
+from typing import NamedTuple
 
 from entitylink.functions.columns import quoted
 
@@ -15,6 +17,16 @@ _FIELD = re.compile(rf"(?<![\w.`])([lr])\.(\w+|{_QUOTED_NAME})", re.IGNORECASE)
 _CASE = r"\bcase\b.*\bend\b"
 # What binds as loosely as an equality, or more so.
 _LOOSE_OPERATOR = re.compile(r"[<>!=]+|\b(?:not|is|in|between|[ir]?like|regexp|and|or)\b", re.IGNORECASE)
+_BOUNDED = re.compile(r"abs\s*\((_*)\)\s*<=?\s*(\d*\.?\d+(?:e[+-]?\d+)?)", re.IGNORECASE)
+_DIFFERENCE = re.compile(r"([\w\s.()\[\]*/%:]+)-([\w\s.()\[\]*/%:]+)")
+
+
+class Band(NamedTuple):
+    """Numeric expressions on `l` and on `r` that may differ by `bound` at most."""
+
+    left: str
+    right: str
+    bound: Fraction
 
 
 @dataclass(frozen=True)
@@ -64,13 +76,10 @@ class Rule:
         """Whether the rule is known not to care which record stands left."""
         return not self.conditions and all(_without_side(a) == _without_side(b) for a, b in self.equalities)
 
-    def keys(self, side: str) -> list[str]:
-        """Texts that name the block of a record on side `l` or `r`. They are equal whenever the equalities hold."""
-        keys = []
-        for first, second in self.equalities:
-            as_key = _as_text if _without_side(first) == _without_side(second) else _as_any_type
-            keys.append(as_key(first if side == "l" else second))
-        return keys
+    @property
+    def bands(self) -> list[Band]:
+        """What the conditions of the form `abs(l.x - r.x) < 5` require."""
+        return list(filter(None, map(_band, self.conditions)))
 
     def conditions_on(self, side: str) -> list[str]:
         """The conditions that one record decides alone, before it is paired."""
@@ -80,14 +89,15 @@ class Rule:
 def rules_from_sql(conditions: str | Iterable[str], allow_all_pairs: bool = False) -> tuple[Rule, ...]:
     """Rules from conditions such as `l.venue = r.venue and l.year = r.year + 1`. No conditions mean all pairs.
 
-    Alternatives joined by OR become consecutive rules, because Spark cannot shuffle on an OR. One without an equality
-    between the two records has to look at all pairs. It is refused, unless that is allowed or it is just `true`.
+    Alternatives joined by OR become consecutive rules, because Spark cannot shuffle on an OR. One with neither an
+    equality nor a band between the two records has to look at all pairs. It is refused, unless that is allowed or it is
+    just `true`.
     """
     listed = [conditions] if isinstance(conditions, str) else conditions
     rules = tuple(_rule(option) for condition in listed for option in _split(condition, "or"))
     for rule in rules:
-        if rule.conditions and not rule.equalities and not allow_all_pairs:
-            raise ValueError(f"{rule.sql} has no equality between l and r, so all pairs would be compared.")
+        if rule.conditions and not (rule.equalities or rule.bands or allow_all_pairs):
+            raise ValueError(f"{rule.sql} has no equality or band between l and r, so all pairs would be compared.")
     return rules or (Rule(),)
 
 
@@ -107,14 +117,16 @@ def _equality(condition: str) -> tuple[str, str] | None:
     return (by_side["l"], by_side["r"]) if set(by_side) == {"l", "r"} else None
 
 
-def _as_text(value: str) -> str:
-    return f"string({value})"
-
-
-def _as_any_type(value: str) -> str:
-    """SQL converts before it compares, so `1998`, `1998.0` and `'01998'` must name one block, also inside an array."""
-    text = f"btrim(string({value}), '[]')"
-    return f"coalesce(string(try_cast({text} AS double) + 0D), string(try_cast({text} AS timestamp)), {text})"
+def _band(condition: str) -> Band | None:
+    """The band of a condition that bounds the absolute difference of the two records by a number."""
+    bounded = _BOUNDED.fullmatch(_outline(condition))
+    inner = condition[slice(*bounded.span(1))] if bounded else ""
+    outline = re.sub(rf"{_CASE}|\de-\d", _blank, _outline(inner), flags=re.IGNORECASE | re.DOTALL)
+    difference = _DIFFERENCE.fullmatch(outline)
+    if not difference or _LOOSE_OPERATOR.search(outline):
+        return None
+    by_side = {"".join(_sides(each)): each.strip() for each in (inner[slice(*difference.span(n))] for n in (1, 2))}
+    return Band(by_side["l"], by_side["r"], Fraction(bounded.group(2))) if set(by_side) == {"l", "r"} else None
 
 
 def _split(text: str, connective: str) -> list[str]:
