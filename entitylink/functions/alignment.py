@@ -29,6 +29,11 @@ def jaro_winkler(first: Column, second: Column) -> Column:
     return _as_udf(_jaro_winkler, if_equal=1.0)(first.cast("string"), second.cast("string"))
 
 
+def jaro_winkler_of_arrays(first: pa.Array, second: pa.Array) -> pa.Array:
+    """`jaro_winkler` for code that runs inside a task."""
+    return _compare(_jaro_winkler, 1.0, first, second)
+
+
 def affine_gap_distance(
     first: Column, second: Column, mismatch: float = 1.0, gap_open: float = 1.0, gap_extend: float = 0.5
 ) -> Column:
@@ -49,24 +54,31 @@ class _Texts(NamedTuple):
     lengths: np.ndarray
 
 
-def _as_udf(kernel: Callable[[_Texts, _Texts], np.ndarray], if_equal: float) -> Callable[[Column, Column], Column]:
+_Kernel = Callable[[_Texts, _Texts], np.ndarray]
+
+
+def _as_udf(kernel: _Kernel, if_equal: float) -> Callable[[Column, Column], Column]:
     def compare_texts(first: pa.Array, second: pa.Array) -> pa.Array:
-        differ = pc.not_equal(first, second)
-        values = np.full(len(first), if_equal)
-        longer = pc.max_element_wise(pc.utf8_length(first), pc.utf8_length(second)).fill_null(0).to_numpy()
-        pending = np.flatnonzero(differ.fill_null(False).to_numpy(zero_copy_only=False))
-        length_class = np.ceil(2 * np.log2(np.maximum(longer[pending], 8)))
-        for each in np.unique(length_class):
-            alike = pending[length_class == each]
-            width = int(longer[alike].max())
-            for rows in np.array_split(alike, min(len(alike) * width // CELLS_PER_MATRIX + 1, len(alike))):
-                values[rows] = kernel(_lay_out(first.take(rows), width, -1), _lay_out(second.take(rows), width, -2))
-        return pa.array(values, mask=differ.is_null().to_numpy(zero_copy_only=False))
+        return _compare(kernel, if_equal, first, second)
 
     # The flag keeps Catalyst from copying the call into every filter and projection that uses its result.
     return F.arrow_udf(compare_texts, DoubleType()).asNondeterministic()
 
 
+def _compare(kernel: _Kernel, if_equal: float, first: pa.Array, second: pa.Array) -> pa.Array:
+    differ = pc.not_equal(first, second)
+    values = np.full(len(first), if_equal)
+    longer = pc.max_element_wise(pc.utf8_length(first), pc.utf8_length(second)).fill_null(0).to_numpy()
+    pending = np.flatnonzero(differ.fill_null(False).to_numpy(zero_copy_only=False))
+    length_class = np.ceil(2 * np.log2(np.maximum(longer[pending], 8)))
+    for each in np.unique(length_class):
+        alike = pending[length_class == each]
+        width = int(longer[alike].max())
+        for rows in np.array_split(alike, min(len(alike) * width // CELLS_PER_MATRIX + 1, len(alike))):
+            values[rows] = kernel(_lay_out(first.take(rows), width, -1), _lay_out(second.take(rows), width, -2))
+    return pa.array(values, mask=differ.is_null().to_numpy(zero_copy_only=False))
+
+
 def _lay_out(texts: pa.Array, width: int, padding: int) -> _Texts:
     lengths = pc.utf8_length(texts).to_numpy()
     codes = texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width)

@@ -6,7 +6,8 @@ block key. The result is exact: every pair above the threshold meets one of the
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from entitylink.functions.columns import quoted
@@ -24,26 +25,32 @@ Requirements = dict[Comparison, str]
 
 
 def narrowed_rules(
-    rules: Sequence[Rule], model: LinkageModel, weight_ranges: Mapping[str, tuple[float, float]], threshold: float
+    rules: Sequence[Rule],
+    model: LinkageModel,
+    weight_ranges: Mapping[str, tuple[float, float]],
+    threshold: float,
+    never_near: Collection[Comparison] = (),
 ) -> Sequence[Rule]:
     """Rules that admit a subset of the pairs of `rules`, including all whose probability exceeds `threshold`.
 
     Records must carry their frequency weight columns; `weight_ranges` gives the extremes of each by column name.
+    Pairs with similar but unequal values in one of the comparisons `never_near` may be missed.
     """
     reachable = min(threshold, 1.0) - 1e-6
     if reachable <= 0:
         return rules
-    bounds = _Bounds(model, weight_ranges, math.log2(reachable / (1 - reachable)))
+    bounds = _Bounds(model, weight_ranges, math.log2(reachable / (1 - reachable)), never_near)
     return [narrow for rule in rules for narrow in bounds.narrow(rule)] or [Rule(conditions=("false",))]
 
 
+@dataclass(frozen=True)
 class _Bounds:
     """Upper bounds on the weight of the pairs that meet some requirements."""
 
-    def __init__(self, model: LinkageModel, weight_ranges: Mapping[str, tuple[float, float]], needed_weight: float):
-        self.model = model
-        self.weight_ranges = weight_ranges
-        self.needed_weight = needed_weight
+    model: LinkageModel
+    weight_ranges: Mapping[str, tuple[float, float]]
+    needed_weight: float
+    never_near: Collection[Comparison]
 
     def narrow(self, rule: Rule) -> Iterator[Rule]:
         """For each record, the rules for the requirements that suffice for it while no weaker ones do."""
@@ -81,7 +88,7 @@ class _Bounds:
             rarest = self.weight_ranges[comparison.column][1] if comparison.term_frequency else 0.0
             return max(0.0, weights[-1] + rarest, *weights)
         if requirement == _ANY:
-            return max(weights) if comparison.cutoffs else weights[0]
+            return max(weights) if comparison.cutoffs and comparison not in self.never_near else weights[0]
         return weights[-1] if requirement == _EQUAL else 0.0
 
     def _spread(self, comparison: Comparison) -> float:

@@ -10,20 +10,24 @@ from entitylink.functions.text import blank_to_null, fold_accents, tidy_text
 from entitylink.operators.ordering import top_per_group
 from entitylink.runtime import union_all
 
+TextStep = Callable[[Column], Column]
+
 
 def latest_records(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     """For each non-null key, the whole row with the greatest `sequence`."""
     return top_per_group(rows.where(column(key).isNotNull()), [key], [column(sequence).desc()], 1)
 
 
-def without_accents(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Apply `fold_accents` in a projection of its own, which alone then stays outside whole-stage code generation."""
-    return records.withColumns({name: fold_accents(column(name).cast("string")) for name in fields})
+def without_accents(records: DataFrame, fields: Sequence[str], fold: TextStep = fold_accents) -> DataFrame:
+    """Apply `fold` in a projection of its own, which alone then stays outside whole-stage code generation."""
+    return records.withColumns({name: fold(column(name).cast("string")) for name in fields})
 
 
-def clean_records(records: DataFrame, fields: Sequence[str], tidy: Callable[[Column], Column] = tidy_text) -> DataFrame:
-    """Take the accents off the given fields, and `tidy` them."""
-    return without_accents(records, fields).withColumns({name: tidy(column(name)) for name in fields})
+def clean_records(
+    records: DataFrame, fields: Sequence[str], tidy: TextStep = tidy_text, fold: TextStep = fold_accents
+) -> DataFrame:
+    """Take the accents off the given fields, or `fold` them in another way, and `tidy` them."""
+    return without_accents(records, fields, fold).withColumns({name: tidy(column(name)) for name in fields})
 
 
 def blanks_as_null(records: DataFrame, fields: Sequence[str]) -> DataFrame:

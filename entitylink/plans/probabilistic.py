@@ -2,6 +2,7 @@
 
 The work is arranged so that a huge block does not cost its square:
 - if all comparisons test equality, the model is fitted from group sizes, and no pair is made for it;
+- without blocking, so it is if one comparison grades similarity: a join on its distinct values corrects the counts;
 - otherwise identical records are folded first, and pairs of profiles stand for pairs of records;
 - given a threshold, the rules are narrowed to the pairs that can reach it.
 """
@@ -24,10 +25,11 @@ from entitylink.operators.copies import COPIES, FoldedRecords, record_pair_count
 from entitylink.operators.fellegi_sunter import Iteration, LinkageModel, PatternCounts, fit_iterations
 from entitylink.operators.frequencies import TermFrequencies
 from entitylink.operators.narrowing import narrowed_rules
-from entitylink.operators.pair_counts import EQUAL, count_agreements, is_cheaper_to_count
+from entitylink.operators.near_agreement import MIN_CUTOFF, NearAgreement
+from entitylink.operators.pair_counts import DIFFERENT, EQUAL, count_agreements, is_cheaper_to_count
 from entitylink.operators.records import blanks_as_null, stack_sources
 from entitylink.operators.rules import Rule, rules_from_sql
-from entitylink.runtime import materialize
+from entitylink.runtime import materialize, small_table
 from entitylink.sources.files import exists, read_json, write_json
 from entitylink.sources.tables import write_parquet
 
@@ -151,18 +153,36 @@ class ProbabilisticLinker:
         """The exact number of admitted pairs for each combination of levels that occurs."""
         if not self._is_countable:
             return self._count_patterns(self._grade_profiles(self.settings.rules), F.sum("pair_count"))
-        comparisons, counts = self.settings.comparisons, Counter()
-        is_left = _from_first_source() if self.settings.link_type == LINK_ONLY else None
-        for states, count in count_agreements(self._records, self.settings.columns, self.settings.rules, is_left):
-            levels = [each.levels - 1 if states[each.column] == EQUAL else states[each.column] for each in comparisons]
-            counts[tuple(levels)] += count
-        return counts
+        settings, counts = self.settings, Counter()
+
+        def pattern(states: Mapping[str, int], near_level: int = 0) -> tuple[int, ...]:
+            levels = {each: states.get(each.column, DIFFERENT) for each in settings.comparisons}
+            levels |= {each: each.levels - 1 for each, state in levels.items() if state == EQUAL}
+            return tuple((levels | {self._joined: near_level} if near_level else levels).values())
+
+        for states, count in count_agreements(self._records, settings.columns, settings.rules, self._is_left):
+            counts[pattern(states)] += count
+        for level, states, count in self._near.counts(settings.columns) if self._joined else ():
+            counts[pattern(states)] -= count
+            counts[pattern(states, level)] += count
+        return +counts
+
+    def patterns(self) -> DataFrame:
+        """`pattern_counts` as a table: the gamma columns and `pair_count`."""
+        schema = ", ".join(f"{quoted(each.gamma)} int" for each in self.settings.comparisons) + ", pair_count bigint"
+        rows = [(*levels, count) for levels, count in self.pattern_counts.items()]
+        return small_table(self._records.sparkSession, rows, schema)
 
     def scored_pairs(self, threshold: float | None = None) -> DataFrame:
         """The admitted pairs with their levels, weight and probability: all, or those above `threshold`."""
-        if threshold is not None:
+        if threshold is None:
+            return self._score_all(self._grade(self._pairs(self._weighted, self.settings.rules)), F.count("*"))
+        if not self._joined:
             return self._score(self._grade(self._pairs(self._weighted, self._narrowed(threshold))), threshold)
-        return self._score_all(self._grade(self._pairs(self._weighted, self.settings.rules)), F.count("*"))
+        differs = (left(self._joined.column) != right(self._joined.column)).alias("_differs")
+        others = self._grade(self._pairs(self._weighted, self._narrowed(threshold, self._joined)), differs)
+        others = others.where((column(self._joined.gamma) <= 0) | ~F.col("_differs")).drop("_differs")
+        return self._score(others.union(self._grade(self._near.pairs(_ID, self._narrowed(threshold)))), threshold)
 
     def score_named_pairs(self, ids: DataFrame) -> DataFrame:
         """Score just the pairs named by `id_l` and `id_r`. `match_key` is null for those that no rule admits."""
@@ -242,15 +262,31 @@ class ProbabilisticLinker:
     def _adjusted(self) -> list[Comparison]:
         return [each for each in self.settings.comparisons if each.term_frequency]
 
+    @property
+    def _is_left(self) -> Column | None:
+        return _from_first_source() if self.settings.link_type == LINK_ONLY else None
+
+    @cached_property
+    def _joined(self) -> Comparison | None:
+        """The only graded comparison of a run without blocking, if its similar values are few enough to be listed."""
+        graded = [each for each in self.settings.comparisons if each.cutoffs]
+        is_alone = len(graded) == 1 and tuple(self.settings.rules) == (Rule(),)
+        return graded[0] if is_alone and MIN_CUTOFF <= graded[0].cutoffs[0] <= 1 else None
+
+    @cached_property
+    def _near(self) -> NearAgreement:
+        return NearAgreement(self._weighted, self._joined, self._is_left)
+
     @cached_property
     def _is_countable(self) -> bool:
         settings = self.settings
-        by_equality = all(each.column in settings.always_equal for each in settings.comparisons if each.cutoffs)
+        graded = [each for each in settings.comparisons if each.cutoffs and each != self._joined]
+        by_equality = all(each.column in settings.always_equal for each in graded)
         return by_equality and is_cheaper_to_count(self._records, settings.columns, settings.rules)
 
-    def _narrowed(self, threshold: float) -> Sequence[Rule]:
+    def _narrowed(self, threshold: float, *never_near: Comparison) -> Sequence[Rule]:
         ranges = {name: frequencies.weight_range for name, frequencies in self._frequencies.items()}
-        return narrowed_rules(self.settings.rules, self.model, ranges, threshold)
+        return narrowed_rules(self.settings.rules, self.model, ranges, threshold, never_near)
 
     def _pairs(self, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         if self.settings.link_type != LINK_ONLY:

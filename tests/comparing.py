@@ -9,6 +9,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     expected = sorted(expected, key=_order)

@@ -1,21 +1,23 @@
 """Blocking rules, and the shortcuts of the probabilistic linker against scoring every pair."""
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, cycle
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from entitylink.operators.blocking import pairs_by_rules
+from entitylink.operators.blocking import pairs_by_rules, pairs_in_blocks
 from entitylink.operators.comparisons import Comparison
 from entitylink.operators.pair_counts import pair_budget
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.plans.probabilistic import LINK_ONLY, FittedLinkage, LinkageSettings, ProbabilisticLinker
 from entitylink.runtime import small_table
 from tests.brute_force import basics
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 COLUMNS = ["name", "a", "b", "c", "d"]
 SCHEMA = "key int, " + ", ".join(f"{name} string" for name in COLUMNS)
@@ -68,6 +70,49 @@ def test_rules_block_on_their_equalities_and_mean_what_sql_means(spark, conditio
     assert_same_rows(pairs_by_rules(table, "key", rules).select("l.key", "r.key"), rows_of(expected))
 
 
+AWKWARD_VALUES = {
+    "n string": ["Café", "CAFE", "cafe", "cafe ", "Straße", "", None],
+    "x string": ["0.0", "-0.0", "0", "NaN", "NaN", "0.1", "0.3", "0.2", "-0.05", "1e300", "1e300", "Infinity", None],
+    "k long": [-5, -4, -1, 0, 3, 4, 5, 9, 10**18 - 1, 10**18 + 3, 10**18 + 4, None],
+}
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "l.n COLLATE UNICODE_CI_AI = r.n COLLATE UNICODE_CI_AI",
+        "l.n COLLATE UTF8_LCASE = r.n or l.n COLLATE UTF8_BINARY_RTRIM <=> r.n",
+        "double(l.x) = double(r.x)",
+        "CAST(l.k AS decimal(30, 4)) = r.k + 1 or float(l.x) = r.k",
+        "abs(l.k - r.k) < 5",
+        "ABS(r.k * 2 - (l.k - 1)) <= 4 and abs(l.key - r.key) < 20.5",
+        "abs(double(l.x) - double(r.x)) <= 1e-1 and l.n <> r.n",
+        "abs(float(l.x) - r.k / 10) <= 0",
+    ],
+)
+def test_collations_conversions_and_bands_mean_what_sql_means(spark, without_broadcasts, condition):
+    rows = zip(range(40), *map(cycle, AWKWARD_VALUES.values()))
+    table = small_table(spark, rows, ", ".join(["key int", *AWKWARD_VALUES]))
+    expected = spark.sql(f"SELECT l.key, r.key FROM {{t}} l, {{t}} r WHERE l.key < r.key AND ({condition})", t=table)
+    pairs = pairs_by_rules(table, "key", rules_from_sql(condition)).select("l.key", "r.key")
+    assert_same_rows(pairs, rows_of(expected))
+    assert rows_of(pairs) and not re.search("Cartesian|NestedLoop", plan_of(pairs))
+
+
+def test_a_band_looks_only_at_neighbouring_cells_and_splits_a_hot_one(spark):
+    records = spark.range(200_000).selectExpr("id AS key", "IF(id < 1000, -100, 10 * id) AS x")
+    rules = rules_from_sql("abs(l.x - r.x) <= 10")
+    assert pairs_in_blocks(records, rules) < 1000 * 1000 / 2 + 2 * 200_000
+    by_task = pairs_by_rules(records, "key", rules).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in by_task) == basics.pairs_of(1000) + 198_999 > 2 * max(row[1] for row in by_task)
+
+
+@pytest.mark.parametrize("condition", ["abs(l.k - r.k - 9) < 5", "abs(l.k + r.k) < 5", "abs(l.k - r.k) < 5 * l.k"])
+def test_what_only_looks_like_a_band_is_refused(condition):
+    with pytest.raises(ValueError, match="all pairs"):
+        rules_from_sql(condition)
+
+
 def test_a_rule_without_a_key_is_refused():
     with pytest.raises(ValueError, match="all pairs"):
         rules_from_sql("l.a = r.a or levenshtein(l.b, r.b) = 1")
@@ -104,6 +149,7 @@ def test_no_rules_mean_all_pairs(spark):
         ([["name", "a"], ["b"]], {"d": 2, "name": 2, "c": 2}, True),
         ([["a"]], {"name": 4, "d": 3, "b": 2}, False),
         ([[]], {"name": 3, "c": 2}, True),
+        ([[]], {"c": 2, "d": 3, "b": 2}, False),
     ],
 )
 def test_counting_folding_and_narrowing_lose_nothing(spark, rules, levels, linking):
@@ -127,6 +173,14 @@ def test_a_huge_block_is_not_enumerated(spark):
     assert linker.scored_pairs(0.5).count() == 150_000
 
 
+def test_similar_common_values_are_counted_without_their_pairs(spark):
+    """The two spellings of the common title have ten billion pairs between them."""
+    records = spark.range(200_000).selectExpr("id AS key", "IF(id % 2 = 0, 'Editorial', 'Editorail') AS name")
+    settings = settings_for([[]], {"name": 3, "a": 2})
+    counts = ProbabilisticLinker(settings, records.withColumn("a", F.expr("key DIV 2"))).pattern_counts
+    assert counts == {(2, 1): 100_000, (2, 0): basics.pairs_of(200_000) - 100_000}
+
+
 def test_a_saved_model_scores_alike(spark, tmp_path):
     settings, table = settings_for([["a"]], {"name": 3, "d": 2}), as_table(spark, people(4))
     assert FittedLinkage.load(spark, str(tmp_path)) is None
