@@ -1,7 +1,7 @@
 """Learning from labelled matches which blocking predicates to use, by greedy set cover (Bilenko et al. 2006)."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations, product
 from typing import NamedTuple
@@ -43,13 +43,14 @@ def candidate_predicates(text_columns: Sequence[str], exact_columns: Sequence[st
 class PredicateLearner:
     """Chooses among `predicates` for `matches`, which are pairs of records `l` and `r`.
 
-    Matches are counted by their pattern: the numbers of the predicates that cover them.
+    Matches are counted by their pattern: the numbers of the predicates that cover them. Predicates of another kind
+    need only a `name`, and a `coverage` function that works like `with_coverage`.
     """
 
-    def __init__(self, matches: DataFrame, predicates: Sequence[Predicate]):
+    def __init__(self, matches: DataFrame, predicates: Sequence[Predicate], coverage: Callable = with_coverage):
         self._predicates = list(predicates)
         numbers = "array_compact(transform(covered, (covers, number) -> IF(covers, number, NULL))) AS numbers"
-        self._patterns = with_coverage(matches.select("l", "r"), predicates).groupBy(F.expr(numbers)).count()
+        self._patterns = coverage(matches.select("l", "r"), predicates).groupBy(F.expr(numbers)).count()
         self._collected = self._patterns.limit(MAX_COLLECTED_PATTERNS + 1).collect()
         self.match_count = sum(count for _, count in self._collected)
         if len(self._collected) > MAX_COLLECTED_PATTERNS:

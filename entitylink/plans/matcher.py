@@ -6,12 +6,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylink.functions.columns import both_sides, column, computed_once, left, right
-from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_sharing_key, rule_index
+from entitylink.functions.columns import both_sides, computed_once, left, right
+from entitylink.operators.blocking import BLOCK_KEYS, first_rule_met, pairs_by_rules, pairs_from_ids, pairs_sharing_key
 from entitylink.operators.classifier import PairClassifier
 from entitylink.operators.copies import COPIES
 from entitylink.operators.features import field_names, prepare_records, with_ceiling_inputs
+from entitylink.operators.index_predicates import IndexPredicate, ValueIndex
 from entitylink.operators.predicates import Predicate, with_block_keys
+from entitylink.operators.rule_blocks import per_block, with_rule_blocks
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.operators.tfidf import Corpus
 from entitylink.runtime import materialize
@@ -32,6 +34,8 @@ class Matcher:
     """Whether records that are equal and non-null in every field score 1, whatever the classifier says."""
     blocking_recall: float | None = None
     """If the blocking was learned, the share of the labelled matches that it keeps together."""
+    index_predicates: tuple[IndexPredicate, ...] = ()
+    """Kinds of similar values that make candidates too, beside the `predicates`."""
 
     @property
     def columns(self) -> list[str]:
@@ -39,6 +43,7 @@ class Matcher:
         names = field_names(self.classifier.fields)
         names += [name for rule in self.rules for name in rule.columns]
         names += [name for predicate in self.predicates for name, _ in predicate.parts]
+        names += [predicate.column for predicate in self.index_predicates]
         return list(dict.fromkeys(names))
 
     def prepare(self, records: DataFrame, key: str) -> DataFrame:
@@ -50,21 +55,38 @@ class Matcher:
 
     def candidates(self, first: DataFrame, key: str, second: DataFrame | None = None) -> DataFrame:
         """The pairs `l`, `r` of prepared records to compare, within `first` or across the two tables."""
-        if self.predicates:
-            return pairs_sharing_key(first, key, second)
-        return pairs_by_rules(first, key, self.rules, second)
+        if not self.predicates:
+            return pairs_by_rules(first, key, self.rules, second)
+        by_keys = pairs_sharing_key(first, key, second)
+        if not self.index_predicates:
+            return by_keys
+        index = ValueIndex([first] if second is None else [first, second], self.index_predicates)
+        similar = pairs_from_ids(materialize(index.pairs(key, self.index_predicates)), first, key, second)
+        further = similar.where(~F.arrays_overlap(left(BLOCK_KEYS), right(BLOCK_KEYS)))
+        return by_keys.union(further.select(*[F.col(side).dropFields(BLOCK_KEYS) for side in "lr"]))
+
+    def with_blocks(self, prepared: DataFrame, side: str) -> DataFrame:
+        """Each record as the struct `l` or `r`, with `blocks` that can be stored: a hashed `block`, and `via` what."""
+        self._check_blocks_by_keys()
+        if not self.predicates:
+            return with_rule_blocks(prepared, self.rules, prepared, lasting=True)[side]
+        blocks = f"transform({BLOCK_KEYS}, key -> struct(key AS via, xxhash64(key) AS block)) AS blocks"
+        return prepared.selectExpr(f"struct(*) AS {side}", blocks)
 
     def blocks(self, prepared: DataFrame, key: str, side: str) -> DataFrame:
         """Each `block` that a record is in when it stands on side `l` or `r`, with its key."""
+        return per_block(self.with_blocks(prepared, side)).select("block", F.col(side)[key].alias(key))
+
+    def first_block(self) -> Column:
+        """The `via` of the first block that a pair of prepared records shares; null if there is none."""
+        self._check_blocks_by_keys()
         if self.predicates:
-            return prepared.select(F.explode(BLOCK_KEYS).alias("block"), column(key))
-        return rule_index(prepared, key, self.rules, side)
+            return F.array_min(F.array_intersect(left(BLOCK_KEYS), right(BLOCK_KEYS)))
+        return first_rule_met(self.rules)
 
     def is_candidate(self) -> Column:
         """Whether blocking proposes a given pair of prepared records."""
-        if self.predicates:
-            return F.arrays_overlap(left(BLOCK_KEYS), right(BLOCK_KEYS))
-        return first_rule_met(self.rules).isNotNull()
+        return self.first_block().isNotNull()
 
     def score(self) -> Column:
         """The match probability of a candidate pair, at six decimals."""
@@ -85,9 +107,12 @@ class Matcher:
         """
         first = with_ceiling_inputs(first, self.classifier.fields)
         second = None if second is None else with_ceiling_inputs(second, self.classifier.fields)
+        return self.matches_among(self.candidates(first, key, second), key, threshold)
+
+    def matches_among(self, pairs: DataFrame, key: str, threshold: float, *kept: str) -> DataFrame:
+        """As `matches`, for given pairs of prepared records that have their ceiling inputs."""
         score = F.when(self._unless_certain(self.classifier.score_ceiling()) >= threshold, self.score())
-        scored = _with_ids(self.candidates(first, key, second), key, computed_once(score))
-        return scored.where(F.col("score") >= threshold)
+        return _with_ids(pairs, key, computed_once(score), *kept).where(F.col("score") >= threshold)
 
     @classmethod
     def from_dict(cls, saved: Mapping, corpus: Corpus | None = None) -> "Matcher":
@@ -95,7 +120,8 @@ class Matcher:
         predicates = tuple(map(Predicate.from_dict, saved.get("blocking_predicates", [])))
         rules = () if predicates else rules_from_sql(saved.get("blocking_rules", []), saved.get("allow_all_pairs"))
         certain, recall = saved.get("identical_is_certain", False), saved.get("blocking_recall")
-        return cls(PairClassifier.from_dict(saved), rules, predicates, corpus, certain, recall)
+        similar = tuple(IndexPredicate(**each) for each in saved.get("index_predicates", []))
+        return cls(PairClassifier.from_dict(saved), rules, predicates, corpus, certain, recall, similar)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write to a folder. The document goes last, so that a folder with a document is complete."""
@@ -104,6 +130,7 @@ class Matcher:
             "blocking_rules": [rule.sql for rule in self.rules],
             "allow_all_pairs": not all(rule.equalities for rule in self.rules),
             "blocking_predicates": [asdict(predicate) for predicate in self.predicates],
+            "index_predicates": [asdict(predicate) for predicate in self.index_predicates],
             "identical_is_certain": self.identical_is_certain,
             "blocking_recall": self.blocking_recall,
         }
@@ -122,11 +149,15 @@ class Matcher:
             return cls.from_dict(saved)
         return cls.from_dict(saved, Corpus(spark.read.parquet(f"{location}/corpus"), saved["corpus_size"]))
 
+    def _check_blocks_by_keys(self) -> None:
+        if self.index_predicates:
+            raise ValueError("Blocking by similar values needs whole tables. Train this matcher without it.")
+
     def _unless_certain(self, score: Column) -> Column:
         identical = Rule.on(*field_names(self.classifier.fields))
         return F.when(F.expr(identical.sql), 1.0).otherwise(score) if self.identical_is_certain else score
 
 
-def _with_ids(pairs: DataFrame, key: str, score: Column) -> DataFrame:
+def _with_ids(pairs: DataFrame, key: str, score: Column, *kept: str) -> DataFrame:
     copies = both_sides(COPIES, "copies") if COPIES in pairs.schema["l"].dataType.names else []
-    return pairs.select(*both_sides(key, "id"), *copies, score.alias("score"))
+    return pairs.select(*both_sides(key, "id"), *copies, *kept, score.alias("score"))

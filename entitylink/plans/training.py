@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import quoted
 from entitylink.operators.classifier import NotEnoughLabels, PairClassifier, training_examples
 from entitylink.operators.features import Field, field_names, own_corpus, prepare_records
+from entitylink.operators.index_predicates import IndexPredicate, ValueIndex, index_predicates
 from entitylink.operators.predicate_learning import PredicateLearner, candidate_predicates
-from entitylink.operators.predicates import Predicate, estimated_costs
+from entitylink.operators.predicates import COMPARISONS_PER_KEY, Predicate, estimated_costs, with_coverage
 from entitylink.operators.rules import Rule
 from entitylink.operators.tfidf import Corpus
 from entitylink.plans.matcher import Matcher
@@ -30,6 +31,7 @@ class Blocking(NamedTuple):
 
     predicates: tuple[Predicate, ...]
     recall: float
+    index_predicates: tuple[IndexPredicate, ...] = ()
 
 
 def usable_labels(labelled: DataFrame) -> DataFrame:
@@ -38,7 +40,11 @@ def usable_labels(labelled: DataFrame) -> DataFrame:
 
 
 def train_matcher(
-    labels: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame], corpus: Corpus | None = None
+    labels: DataFrame,
+    fields: Sequence[Field],
+    tables: Sequence[DataFrame],
+    corpus: Corpus | None = None,
+    by_similarity: bool = False,
 ) -> Matcher:
     """Learn a score and cheap blocking from `usable_labels`, for one table of cleaned records or a link of two.
 
@@ -48,7 +54,7 @@ def train_matcher(
     classifier, blocking = concurrently(
         labels.sparkSession,
         lambda: _learn_score(labels, fields, corpus),
-        lambda: learn_blocking(labels.where("label = 1"), fields, tables),
+        lambda: learn_blocking(labels.where("label = 1"), fields, tables, by_similarity),
     )
     return learned_matcher(classifier, blocking, corpus)
 
@@ -58,26 +64,46 @@ def corpus_of(tables: Sequence[DataFrame], fields: Sequence[Field]) -> Corpus |
     return own_corpus(union_all(_compared_columns(tables, fields)), fields)
 
 
-def learn_blocking(matches: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame]) -> Blocking:
+def learn_blocking(
+    matches: DataFrame, fields: Sequence[Field], tables: Sequence[DataFrame], by_similarity: bool = False
+) -> Blocking:
     """Predicates that keep `BLOCKING_RECALL` of the matches together, or as many as any can.
 
     Cost decides which predicates come first, but never ends the search: a large block is tiled, not given up.
+    `by_similarity` lets index predicates compete with those on equal keys.
     """
-    exact = field_names(fields, "Exact", "Price")
-    candidates = candidate_predicates([name for name in field_names(fields) if name not in exact], exact)
-    learner, costs = concurrently(
+    exact, tables = field_names(fields, "Exact", "Price"), _compared_columns(tables, fields)
+    texts = [name for name in field_names(fields) if name not in exact]
+    keyed = candidate_predicates(texts, exact)
+    similar = [each for each in index_predicates(texts) if each.bound > 0] if by_similarity else []
+    index = ValueIndex([materialize(table.distinct()) for table in tables], similar) if similar else None
+
+    def coverage(pairs: DataFrame, _: Sequence) -> DataFrame:
+        if not index:
+            return with_coverage(pairs, keyed)
+        alike = index.with_coverage(pairs, similar).withColumnRenamed("covered", "alike")
+        return with_coverage(alike, keyed).selectExpr("covered || alike AS covered")
+
+    def index_costs() -> dict[IndexPredicate, int]:
+        counted = index.comparisons() if index else {}
+        return {each: pairs + COMPARISONS_PER_KEY * index.entries(each) for each, pairs in counted.items()}
+
+    learner, costs, further_costs = concurrently(
         matches.sparkSession,
-        lambda: PredicateLearner(matches, candidates),
-        lambda: estimated_costs(_compared_columns(tables, fields), candidates),
+        lambda: PredicateLearner(matches, keyed + similar, coverage),
+        lambda: estimated_costs(tables, keyed),
+        index_costs,
     )
+    costs |= further_costs
     chosen, recall = learner.pruned(list(learner.steps(costs, BLOCKING_RECALL)), BLOCKING_RECALL)
     log.info("Blocking keeps %.1f%% of the labelled matches: %s", 100 * recall, {p.name: costs[p] for p in chosen})
-    return Blocking(_covering_identical(chosen, fields), recall)
+    by_keys = _covering_identical([each for each in chosen if each not in similar], fields)
+    return Blocking(by_keys, recall, tuple(each for each in chosen if each in similar))
 
 
 def learned_matcher(classifier: PairClassifier, blocking: Blocking, corpus: Corpus | None) -> Matcher:
     """A matcher from its learned parts."""
-    return Matcher(classifier, (), blocking.predicates, corpus, True, blocking.recall)
+    return Matcher(classifier, (), blocking.predicates, corpus, True, blocking.recall, blocking.index_predicates)
 
 
 def shortcoming(matcher: Matcher) -> str | None:
@@ -95,6 +121,7 @@ def load_or_train(
     fields: Sequence[Field],
     tables: Sequence[DataFrame],
     corpus: Corpus | None = None,
+    by_similarity: bool = False,
 ) -> Matcher:
     """The matcher saved at `location`. If there is none, train one and save it with the labels that it used.
 
@@ -109,7 +136,7 @@ def load_or_train(
         return matcher
     labels = usable_labels(read_labels())
     try:
-        matcher = train_matcher(labels, fields, tables, corpus)
+        matcher = train_matcher(labels, fields, tables, corpus, by_similarity)
     except NotEnoughLabels as reason:
         log.warning("Matching identical records only. %s", reason)
         plain = tuple(Field(name, "Exact") for name in field_names(fields))

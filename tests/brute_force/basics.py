@@ -6,7 +6,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,6 +14,14 @@ import pyarrow.parquet as pq
 
 # The letters that share each Soundex digit, from 1.
 SOUNDEX_GROUPS = ["bfpv", "cgjkqsxz", "dt", "l", "mn", "r"]
+# ASCII spellings of the letters and quotes in the test tables that taking off accents does not give.
+SPELLINGS = {
+    **dict(zip("øłđðæœþ’ё", "o l d d ae oe th ' io".split())),
+    **dict(zip("абвгдежзийклмноп", "a b v g d e zh z i i k l m n o p".split())),
+    **dict(zip("рстуфхцчшщъыьэюя", "r s t u f kh ts ch sh shch ' y ' e iu ia".split())),
+    **dict(zip("カキクケコサシスセソ", "ka ki ku ke ko sa shi su se so".split())),
+    **dict(zip("タチツテトナニヌネノ", "ta chi tsu te to na ni nu ne no".split())),
+}
 
 
 def read(folder, name):
@@ -37,6 +45,11 @@ def clean(text):
     return spaced.strip(" \t\r\n").strip('"').strip("'").lower().strip(" \t\r\n") or None
 
 
+def clean_to_ascii(text):
+    respelled = "".join(SPELLINGS.get(c, c) for c in unicodedata.normalize("NFKC", text or "").lower())
+    return clean("".join(filter(str.isascii, fold(respelled))))
+
+
 def clean_product(text):
     plain = fold(text or "").translate(str.maketrans("\n/:", "   ", "-',"))
     return re.sub(" +", " ", plain).strip(" \t\r").strip('"').lower().strip(" \t\r") or None
@@ -62,6 +75,30 @@ def levenshtein(a, b):
     return row[-1]
 
 
+def within_edits(a, b, edits):
+    """Whether that many edits turn one text into the other, by trying each edit at each first difference."""
+    if a == b or edits == 0 or abs(len(a) - len(b)) > edits:
+        return a == b
+    n = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return any(within_edits(a[n + i :], b[n + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+
+
+def similar_values(values, measure, bound):
+    """The pairs of non-null values, in both orders and each with itself, that are within a bound."""
+    texts = [value for value in values if value is not None]
+    holders, vectors = Counter(word for text in texts for word in set(tokens(text))), {}
+    for text in texts:
+        weights = {word: n * math.log1p(len(texts) / holders[word]) for word, n in Counter(tokens(text)).items()}
+        vectors[text] = {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    def is_similar(a, b):
+        if measure == "edit":
+            return within_edits(a, b, bound)
+        return round(sum(weight * vectors[b].get(word, 0) for word, weight in vectors[a].items()), 6) >= bound / 100
+
+    return {pair for a in vectors for b in vectors if a <= b and is_similar(a, b) for pair in ((a, b), (b, a))}
+
+
 def edit_similarity(a, b):
     return 0.0 if a is None or b is None else 1 - levenshtein(a, b) / max(len(a), len(b))
 
@@ -188,6 +225,22 @@ def average_linkage(nodes, scores, floor):
     return {node: name for name, members in groups.items() for node in members}
 
 
+def centroid_merges(nodes, scores, limit=Fraction(1, 4)):
+    """`scores` are whole millionths by ordered pair; yields number, names, size, squared distance and if applied."""
+
+    @cache
+    def mean(first, second):
+        gaps = [1_000_000 - scores.get((min(x, y), max(x, y)), 0) for x, y in product(first, second) if x != y]
+        return Fraction(sum(gap**2 for gap in gaps), len(first) * len(second) * 10**12)
+
+    groups, applied = [(node,) for node in sorted(nodes)], True
+    for number in range(1, len(nodes)):
+        options = combinations(sorted(groups), 2)
+        distance, low, high = min((mean(x, y) - mean(x, x) / 2 - mean(y, y) / 2, x, y) for x, y in options)
+        groups, applied = [low + high, *set(groups) - {low, high}], applied and distance <= limit
+        yield number, low[0], high[0], len(low + high), float(distance), applied
+
+
 def greedy_links(links, both_sides):
     used_l, used_r, kept = set(), set(), []
     for a, b, score in sorted(links, key=lambda link: (-link[2], link[0], link[1])):
@@ -285,11 +338,14 @@ def frequency_weights(values):
 
 
 class Linkage:
-    """All admitted pairs, graded and scored. The first comparison has the frequency term."""
+    """All admitted pairs, graded and scored. The first comparison has the frequency term.
+
+    `rules` are lists of equal columns, or else the admitted pairs with the number of their rule.
+    """
 
     def __init__(self, first, rules, comparisons, second=None, fitted=None, **fit):
         other = first if second is None else second
-        rule_of = blocked(first, rules, second)
+        rule_of = rules if isinstance(rules, dict) else blocked(first, rules, second)
         gammas = {
             (a, b): tuple(level(getattr(first[a], name), getattr(other[b], name), n) for name, n in comparisons.items())
             for a, b in rule_of
