@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import column
 from entitylink.functions.scores import MILLION, millionths
 from entitylink.operators.copies import FoldedRecords
+from entitylink.operators.medoids import medoids
 from entitylink.operators.ordering import with_position
-from entitylink.operators.skew import HeavyKeys, hubs_of, join_blocks, lookup
+from entitylink.operators.skew import HeavyKeys, hubs_of, lookup
 from entitylink.runtime import materialize, stored
 
 SINGLE_RECORD_LAYOUTS = ("null", "zero", "drop")
@@ -96,28 +97,13 @@ def canonical_records(members: DataFrame, fields: Sequence[str]) -> DataFrame:
     cluster without any value gives no row.
     """
     texts = F.array(*[column(name).cast("string") for name in fields])
-    values = materialize(
-        members.select("cluster_id", F.posexplode(texts).alias("field", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("cluster_id", "field", "value")
-        .count()
-    )
-    block = ["cluster_id", "field"]
-    sides = [values.select(*block, F.struct("value", "count").alias(side)) for side in "lr"]
-    distances = (
-        join_blocks(*sides, block, mirrored=True)
-        .where("l.value <= r.value")
-        .withColumn("edits", F.expr("IF(l.value = r.value, 0, levenshtein(l.value, r.value))"))
-        .selectExpr(*block, "stack(2, l.value, edits * r.count, r.value, edits * l.count)")
-        .toDF("cluster_id", "field", "value", "edits")
-        .groupBy("cluster_id", "field", "value")
-        .agg(F.sum("edits").alias("distance"))
-    )
+    cells = members.select("cluster_id", F.posexplode(texts).alias("field", "value")).where("value IS NOT NULL")
+    values = materialize(cells.groupBy(F.struct("cluster_id", "field").alias("group"), "value").count())
     closest = [
-        F.expr(f"min(IF(field = {number}, struct(distance, value), NULL)).value").alias(f"canonical_{name}")
+        F.expr(f"min(IF(group.field = {number}, value, NULL))").alias(f"canonical_{name}")
         for number, name in enumerate(fields)
     ]
-    return distances.groupBy("cluster_id").agg(*closest)
+    return medoids(values).groupBy(F.col("group.cluster_id").alias("cluster_id")).agg(*closest)
 
 
 def _alone_if_unlabelled(members: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from entitylink.functions.columns import column, quoted
 from entitylink.functions.text import fold_accents, parse_price, tidy_product_text, tidy_text
 from entitylink.operators.assignment import MANY_TO_MANY, MANY_TO_ONE, constrain, one_to_one_contenders
-from entitylink.operators.clusters import members_of_profiles, with_confidence
+from entitylink.operators.centroid_linkage import merge_trees
+from entitylink.operators.clusters import members_of_profiles, pairs_inside, with_confidence
 from entitylink.operators.components import components_by_level, connected_components
 from entitylink.operators.copies import FoldedRecords, first_copies, record_pair_count
 from entitylink.operators.evaluation import best_thresholds
 from entitylink.operators.features import Field, field_names
 from entitylink.operators.hierarchy import average_linkage
-from entitylink.operators.records import without_accents
+from entitylink.operators.records import TextStep, without_accents
 from entitylink.operators.skew import hubs_of
 from entitylink.plans.matcher import Matcher
 from entitylink.runtime import materialize, stored
@@ -26,22 +27,27 @@ DEFAULT_THRESHOLD = 0.5
 # Up to this many copies of a record, linking them one by one is cheaper than folding and numbering them.
 FEW_COPIES = 100
 
-Tidying = Callable[[Column], Column]
 
-
-def cleaned_fields(records: DataFrame, key: str, fields: Sequence[Field], tidy: Tidying = tidy_text) -> DataFrame:
+def cleaned_fields(
+    records: DataFrame, key: str, fields: Sequence[Field], tidy: TextStep = tidy_text, fold: TextStep = fold_accents
+) -> DataFrame:
     """The key and the compared fields of raw records, each without accents and tidied as its type requires."""
-    folded = without_accents(records, field_names(fields))
+    folded = without_accents(records, field_names(fields), fold)
     return materialize(folded.select(column(key), *_tidied(fields, tidy, column)))
 
 
-def cleaned_labels(labelled: DataFrame, fields: Sequence[Field], tidy: Tidying = tidy_text) -> DataFrame:
-    """Labelled pairs with the records `l` and `r` cleaned as in `cleaned_fields`."""
+def cleaned_record(
+    side: str, fields: Sequence[Field], tidy: TextStep = tidy_text, fold: TextStep = fold_accents
+) -> Column:
+    """The record `l` or `r` of a pair, cleaned as in `cleaned_fields`."""
+    return F.struct(*_tidied(fields, tidy, lambda name: fold(F.col(side)[name].cast("string"))))
 
-    def record(side: str) -> Column:
-        return F.struct(*_tidied(fields, tidy, lambda name: fold_accents(F.col(side)[name].cast("string")))).alias(side)
 
-    return labelled.select("label", *map(record, "lr"))
+def cleaned_labels(
+    labelled: DataFrame, fields: Sequence[Field], tidy: TextStep = tidy_text, fold: TextStep = fold_accents
+) -> DataFrame:
+    """Labelled pairs with both records cleaned."""
+    return labelled.select("label", *[cleaned_record(side, fields, tidy, fold).alias(side) for side in "lr"])
 
 
 class Deduplication:
@@ -95,6 +101,13 @@ class Deduplication:
             labels = with_confidence(stored(labels), inner, hubs)
         return members_of_profiles(self._folded, labels, ["component_id", "cluster_id"])
 
+    def merge_trees(self, linked_from: float, threshold: float) -> DataFrame:
+        """The merges, by centroid linkage, of each of the `components` at `linked_from`. See `merge_trees`."""
+        components = stored(connected_components(self._links(linked_from)))
+        inner = self._inner_pairs(components)
+        members = self._folded.unfold(components.withColumn("profile", F.col("id")))
+        return merge_trees(members, pairs_inside(inner, components, hubs_of(inner)), threshold)
+
     def _links(self, threshold: float) -> DataFrame:
         if self._kept is not None:
             return self._kept.where(F.col("score") >= threshold)
@@ -137,7 +150,7 @@ def _has_few_copies(records: DataFrame, columns: Sequence[str]) -> bool:
     return sizes.where(F.col("count") > FEW_COPIES).isEmpty()
 
 
-def _tidied(fields: Sequence[Field], tidy: Tidying, text_of: Callable[[str], Column]) -> list[Column]:
+def _tidied(fields: Sequence[Field], tidy: TextStep, text_of: Callable[[str], Column]) -> list[Column]:
     values = {}
     for field in fields:
         text = text_of(field.name)

@@ -1,9 +1,12 @@
 """Resolution by shared words, which needs no rules, labels or model. All functions take `term_sets` of records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.operators.assignment import best_partners
+from entitylink.operators.block_schedule import BlockSchedule
 from entitylink.operators.clusters import members_of, with_cluster_size
 from entitylink.operators.components import connected_components
 from entitylink.operators.ordering import with_position, with_running_totals
@@ -15,7 +18,7 @@ from entitylink.operators.token_blocking import (
     weighted_pairs,
     with_term_similarity,
 )
-from entitylink.runtime import materialize
+from entitylink.runtime import materialize, small_table, stored
 
 MAX_BLOCK_SIZE = 20
 MIN_SIMILARITY = 0.5
@@ -46,6 +49,32 @@ def resolve_progressively(
     return counted.selectExpr("place + 1 AS emit_rank", "id_l", "id_r", "block_jaccard", "is_match", "matches_so_far")
 
 
+def resolve_block_by_block(terms: DataFrame, budget: int, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Compare `budget` pairs, rarest shared term first. Unlike `resolve_progressively`, the work follows the budget."""
+    pairs = BlockSchedule(terms).first_pairs(budget)
+    return stored(pairs.withColumns({"place": F.col("place") + 1, "is_match": F.col("similarity") >= min_similarity}))
+
+
+def recall_by_budget(compared: DataFrame, budgets: Sequence[int], labelled: DataFrame) -> DataFrame:
+    """What the first pairs of `resolve_block_by_block` find, for each of `budgets` by its `number` in the list.
+
+    `labelled` holds the known matches, each once with `id_l` < `id_r`.
+    """
+    marked = compared.join(labelled.selectExpr("id_l", "id_r", "true AS is_labelled"), ["id_l", "id_r"], "left")
+    limits = small_table(compared.sparkSession, enumerate(budgets), "number int, budget bigint")
+    within = marked.select("*", F.posexplode(F.lit(list(budgets))).alias("number", "budget")).where("place <= budget")
+    counts = {
+        "comparisons": "true",
+        "matches_found": "is_match",
+        "labelled_compared": "is_labelled",
+        "labelled_found": "is_labelled AND is_match",
+    }
+    figures = [F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()]
+    found = within.groupBy("number").agg(F.max_by("term", "place").alias("last_term"), *figures)
+    recall = F.try_divide("labelled_found", F.lit(labelled.count()))
+    return limits.join(found, "number", "left").fillna(0, list(counts)).withColumn("pair_recall", recall)
+
+
 def link_by_terms(
     first: DataFrame, second: DataFrame, max_block_size: int = MAX_BLOCK_SIZE, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
