@@ -68,6 +68,13 @@ def write_json(spark: SparkSession, location: str, document: dict) -> None:
     hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, options)
 
 
+def rename(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished folder its name, which must be free."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, draft)[1], path):
+        raise FileExistsError(f"Could not rename {draft} to {location}.")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

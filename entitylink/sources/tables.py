@@ -37,11 +37,15 @@ def read_table(spark: SparkSession, location: str, multi_line: bool | None = Non
 def read_records(
     spark: SparkSession, location: str, key: str, sequence: str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
-    """`read_table` with one row per key: the greatest by the column `sequence`, or else the last in the files.
+    """`read_table` reduced to its `current_rows`."""
+    return current_rows(read_table(spark, location, multi_line), key, sequence)
+
+
+def current_rows(rows: DataFrame, key: str, sequence: str | None = None) -> DataFrame:
+    """Of a table as read, one row per key: the greatest by the column `sequence`, or else the last in the files.
 
     A sequence that was read as text is ordered by its numeric value where it has one.
     """
-    rows = read_table(spark, location, multi_line)
     if sequence is None:
         arrival = _place_in_files()
     elif dict(rows.dtypes).get(sequence) == "string":
