@@ -37,11 +37,11 @@ def settled_store_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return unanimous(count_votes(store_judgements(spark, data_dir, DEDUPE)))
 
 
-def judged_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_store_records(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     """The records `l` and `r` as they were shown for each definite judgement, with its `task` and `label`."""
     definite = table(spark, data_dir, "store_labels").where(F.col("verdict").isin(*VERDICTS))
     shown = definite.where("record_l IS NOT NULL AND record_r IS NOT NULL")
-    return shown.selectExpr("task", "record_l AS l", "record_r AS r", f"int(verdict = '{MATCH}') AS label")
+    return shown.selectExpr(*kept, "task", "record_l AS l", "record_r AS r", f"int(verdict = '{MATCH}') AS label")
 
 
 def parsed_label_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from entitylink.plans.probabilistic import LINK_ONLY, SOURCE_TAGS, FittedLinkage
 from entitylink.plans.similarity_rule import SimilarityRule
 from entitylink.plans.supervised import Deduplication, cleaned_fields
 from entitylink.plans.training import load_or_train
-from entitylink.runtime import materialize, small_table
+from entitylink.runtime import materialize
+from entitylink.sources.files import write_json
 from entitylink.sources.tables import write_csv
 
 SAME_PAPER = SimilarityRule(equal=("venue", "pub_year"), similar="title", threshold=0.80)
@@ -78,9 +79,26 @@ def unblocked_linkage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all pairs, with no blocking, and score each pattern of agreement. The pairs are counted, not made."""
     comparisons = tuple(map(Comparison, ["title", "pub_year", "venue"]))
     linker = ProbabilisticLinker(LinkageSettings(KEY, (Rule(),), comparisons), table(spark, data_dir, "publications"))
-    rows = [(*levels, count) for levels, count in linker.pattern_counts.items()]
-    schema = "gamma_title int, gamma_pub_year int, gamma_venue int, pair_count bigint"
-    return linker.model.score(small_table(spark, rows, schema))
+    return linker.model.score(linker.patterns())
+
+
+@job
+def unblocked_fuzzy_dedupe(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings_file: str | None = None,
+    threshold: float = 0.9,
+) -> DataFrame:
+    """Likely duplicates among all pairs, with titles graded by similarity, and how many pairs share their levels."""
+    settings = linkage_settings(spark, "unblocked_linkage", settings_file)
+    linker = ProbabilisticLinker(settings, table(spark, data_dir, "publications"))
+    summary = {"pairs_scored": sum(linker.pattern_counts.values()), "match_share": linker.model.match_share}
+    write_json(spark, f"{output_folder(spark, output)}/summary.json", summary)
+    gammas, patterns = [each.gamma for each in settings.comparisons], F.broadcast(linker.patterns())
+    likely = linker.scored_pairs(threshold).join(patterns.withColumnRenamed("pair_count", "pattern_pairs"), gammas)
+    columns = *PAIR_KEYS, *gammas, "pattern_pairs", "match_weight", "match_probability"
+    return likely.select(*columns).withColumnsRenamed(PAIR_KEYS)
 
 
 @job

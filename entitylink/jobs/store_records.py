@@ -1,7 +1,9 @@
 """Store listings before matching: cleaning, profiling, and the cost of blocking them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from entitylink.functions.transliteration import transliterate
 from entitylink.jobs.inputs import KEY, table
 from entitylink.jobs.registry import job
 from entitylink.operators.frequencies import TermFrequencies
@@ -34,6 +36,15 @@ def clean_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(current_listings(spark, data_dir), STORE_FIELDS).select(KEY, SEQUENCE, *STORE_FIELDS)
 
 
+@job
+def transliterate_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned listings spelled in plain ASCII, other alphabets included, and whether that changed anything."""
+    plain = {f"plain_{name}": F.col(name) for name in STORE_FIELDS}
+    cleaned = clean_records(current_listings(spark, data_dir).withColumns(plain), list(plain))
+    respelled = (F.array(*STORE_FIELDS) != F.array(*plain)).alias("respelled")
+    return clean_records(cleaned, STORE_FIELDS, fold=transliterate).select(KEY, SEQUENCE, *STORE_FIELDS, respelled)
+
+
 @job
 def profile_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the commonest value of each column of both store sources, as they were sent."""

@@ -1,5 +1,7 @@
 """Resolution by shared words, and other ways of proposing and comparing pairs that need no blocking rule."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,14 @@ from entitylink.operators.token_blocking import (
     top_neighbours,
     weighted_pairs,
 )
-from entitylink.plans.token_resolution import MAX_BLOCK_SIZE, link_by_terms, resolve_by_terms, resolve_progressively
+from entitylink.plans.token_resolution import (
+    MAX_BLOCK_SIZE,
+    link_by_terms,
+    recall_by_budget,
+    resolve_block_by_block,
+    resolve_by_terms,
+    resolve_progressively,
+)
 from entitylink.runtime import map_concurrently, materialize, small_table
 from entitylink.sources.tables import write_csv
 
@@ -80,6 +89,22 @@ def progressive_resolution(spark: SparkSession, data_dir: str, output: str | Non
     return _written(resolve_progressively(terms, terms.count()).withColumnsRenamed(PAIR_KEYS), output, "comparisons")
 
 
+@job
+def progressive_recall_by_budget(
+    spark: SparkSession, data_dir: str, output: str | None = None, budgets: Sequence[int] = (1, 2, 5, 10, 20)
+) -> DataFrame:
+    """Compare publications by their rarest shared word, write the pairs, and report what each budget finds."""
+    terms = _paper_terms(table(spark, data_dir, "publications"))
+    records = terms.count()
+    compared = resolve_block_by_block(terms, max(budgets) * records)
+    write_csv(compared.withColumnsRenamed(PAIR_KEYS), f"{output_folder(spark, output)}/comparisons")
+    labelled = materialize(pairs_from_ids(clerical_labels(spark, data_dir).where("is_match"), terms.select("id"), "id"))
+    report = recall_by_budget(compared, [each * records for each in budgets], labelled)
+    budget = F.get(F.lit(list(budgets)), "number").alias("budget_per_record")
+    found = "matches_found", "labelled_compared", "labelled_found", "pair_recall"
+    return report.select(budget, "comparisons", F.col("last_term").alias("last_token"), *found)
+
+
 @job
 def token_link_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citation with the publication whose words are most like its own, if any is close enough."""

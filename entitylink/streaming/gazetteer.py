@@ -1,4 +1,8 @@
-"""Matching arriving records against a gazetteer that is fixed, or that grows by what fails to match."""
+"""Matching arriving records against a gazetteer that grows by what fails to match.
+
+What one delivery adds decides what the next one finds, under other keys than its own. Spark's state store cannot feed a
+result back like that, so the gazetteer is a set of tables that change together.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,17 +16,17 @@ from entitylink.operators.copies import first_copies
 from entitylink.plans.gazetteer import block_index, search_prepared
 from entitylink.plans.matcher import Matcher
 from entitylink.runtime import materialize
-from entitylink.sources.table_set import Change, TableSet, append, replace
+from entitylink.sources.table_set import Change, TableSet, append
 from entitylink.streaming.runner import listed_in, matching, unseen
 
-CANONICAL, BLOCK_INDEX, OUTCOMES, COUNTS = "canonical", "block_index", "outcomes", "counts"
+CANONICAL, BLOCK_INDEX, OUTCOMES = "canonical", "block_index", "outcomes"
 _ID = "_id"
 
 
 def set_up_gazetteer(tables: TableSet, matcher: Matcher, canonical: DataFrame, key: str) -> None:
     """Store the matcher with its token weights, the prepared canonical records and their block index.
 
-    The searches below use only what is stored, so a record scores the same whenever it arrives.
+    The search below uses only what is stored, so a record scores the same whenever it arrives.
     """
     matcher.save(tables.spark, tables.location)
     prepared = matcher.prepare(_identified(canonical, key, matcher, promoted=False), _ID)
@@ -30,21 +34,37 @@ def set_up_gazetteer(tables: TableSet, matcher: Matcher, canonical: DataFrame, k
 
 
 @dataclass(frozen=True)
-class GazetteerSearch:
-    """Appends each arriving record's best match to the table `outcomes`, once.
+class GrowingGazetteer:
+    """Appends each record's best match to the table `outcomes`, once, and promotes unmatched records to the gazetteer.
+
+    An outcome has the record's key and delivery, and `match` and `score`, which are null without a match. `match` is a
+    struct of the canonical record's `key` and whether it is a `promoted` arrival.
 
-    An outcome has the record's key, and `match` and `score`, which are null without a match. `match` is a struct of
-    the canonical record's `key` and whether it is a `promoted` arrival.
+    The whole-number column `delivery` orders the deliveries. Records see the gazetteer as it was when their
+    delivery began, even if the delivery is split over micro-batches or shares one with others. Outcomes are final:
+    a delivery that arrives after a later one does not revise that one.
     """
 
     tables: TableSet
     key: str
     clean: Callable[[DataFrame], DataFrame]
     threshold: float
+    delivery: str
 
     def absorb(self, rows: DataFrame) -> None:
-        """Match the records that have no outcome yet."""
-        self.tables.commit({OUTCOMES: append(self._outcomes(self._arrivals(rows)), self.key)})
+        """Match delivery by delivery. The outcomes and additions of each take effect together."""
+        delivery = column(self.delivery)
+        arrivals = self._arrivals(rows, delivery)
+        numbers = sorted(number for (number,) in arrivals.select(delivery).distinct().collect())
+        # An empty batch still passes once, so that the table of outcomes exists afterwards.
+        for number in numbers or [0]:
+            delivered = arrivals.where(delivery == number)
+            earlier = f"added_in IS NULL OR added_in < {number}"
+            outcomes = materialize(self._outcomes(delivered, delivery, visible=earlier))
+            unmatched = outcomes.where("match IS NULL").select(column(self.key).alias("_unmatched"))
+            promoted = delivered.join(unmatched, F.expr(f"{_ID}.key = _unmatched"), "left_semi").drop(self.delivery)
+            additions = _additions(materialize(promoted), self._matcher, number)
+            self.tables.commit({OUTCOMES: append(outcomes, self.key), **additions})
 
     @cached_property
     def _matcher(self) -> Matcher:
@@ -55,7 +75,7 @@ class GazetteerSearch:
         records = _identified(cleaned, self.key, self._matcher, *kept, promoted=True)
         return self._matcher.prepare(materialize(records), _ID)
 
-    def _outcomes(self, arrivals: DataFrame, *kept: Column, visible: str = "true") -> DataFrame:
+    def _outcomes(self, arrivals: DataFrame, *kept: Column, visible: str) -> DataFrame:
         entries = matching(self.tables, BLOCK_INDEX, block_index(arrivals)).where(visible)
         canonical = materialize(listed_in(entries, _ID, self.tables, CANONICAL))
         best = search_prepared(self._matcher, arrivals, canonical, _ID, self.threshold)
@@ -63,51 +83,6 @@ class GazetteerSearch:
         return matched.select(F.col(f"{_ID}.key").alias(self.key), *kept, "match", "score")
 
 
-@dataclass(frozen=True)
-class CountedGazetteerSearch(GazetteerSearch):
-    """Also keeps the table `counts`: `matched_count` and `unmatched_count` per value of the cleaned column `group`."""
-
-    group: str
-
-    def absorb(self, rows: DataFrame) -> None:
-        """Match the new records and add them to the counts of their groups, however old those are."""
-        group = column(self.group)
-        outcomes = materialize(self._outcomes(self._arrivals(rows, group), group))
-        tests = {"matched_count": F.isnotnull("match"), "unmatched_count": F.isnull("match")}
-        counts = outcomes.select(group, *[test.cast("bigint").alias(name) for name, test in tests.items()])
-        if COUNTS in self.tables:
-            counts = counts.unionByName(self.tables.read(COUNTS))
-        totals = counts.groupBy(group).agg(*[F.sum(name).alias(name) for name in tests])
-        self.tables.commit({OUTCOMES: append(outcomes, self.key), COUNTS: replace(totals)})
-
-
-@dataclass(frozen=True)
-class GrowingGazetteer(GazetteerSearch):
-    """Promotes unmatched records to the gazetteer, where later deliveries can find them.
-
-    The whole-number column `delivery` orders the deliveries. Records see the gazetteer as it was when their
-    delivery began, even if the delivery is split over micro-batches or shares one with others. Outcomes are final:
-    a delivery that arrives after a later one does not revise that one.
-    """
-
-    delivery: str
-
-    def absorb(self, rows: DataFrame) -> None:
-        """Match delivery by delivery. The outcomes and additions of each take effect together."""
-        delivery = column(self.delivery)
-        arrivals = self._arrivals(rows, delivery)
-        numbers = sorted(number for (number,) in arrivals.select(delivery).distinct().collect())
-        # An empty batch still passes once, so that the table of outcomes exists afterwards.
-        for number in numbers or [0]:
-            delivered = arrivals.where(delivery == number)
-            earlier = f"added_in IS NULL OR added_in < {number}"
-            outcomes = materialize(self._outcomes(delivered, delivery, visible=earlier))
-            unmatched = outcomes.where("match IS NULL").select(column(self.key).alias("_unmatched"))
-            promoted = delivered.join(unmatched, F.expr(f"{_ID}.key = _unmatched"), "left_semi").drop(self.delivery)
-            additions = _additions(materialize(promoted), self._matcher, number)
-            self.tables.commit({OUTCOMES: append(outcomes, self.key), **additions})
-
-
 def _identified(records: DataFrame, key: str, matcher: Matcher, *kept: Column, promoted: bool) -> DataFrame:
     """Records under an id that keeps the two sources apart and puts original canonical records first in a tie."""
     identity = F.struct(F.lit(promoted).alias("promoted"), column(key).alias("key"))

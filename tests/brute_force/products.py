@@ -91,6 +91,8 @@ class Products:
         for offer, options in self.ranked.items():
             yield from ((offer, rank, p, value) for rank, (value, p) in enumerate(options[:2], 1) if value >= 0.5)
 
+    search_catalog_index = search_catalog
+
     def gazetteer_evaluation(self):
         true = {row[:2] for row in self.known_product_links()}
         matches = [(offer, product) for offer, _, product, _ in self.search_catalog()]

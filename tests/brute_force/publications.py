@@ -21,6 +21,15 @@ def rare_blocks(word_sets):
     return [ids for ids in blocks.values() if 2 <= len(ids) <= 20]
 
 
+def scheduled_pairs(word_sets):
+    """Each pair that shares a word, with the first such word, in the order of the smallest blocks."""
+    blocks, first_word = b.grouped((word, id_) for id_ in sorted(word_sets) for word in word_sets[id_]), {}
+    for word in sorted(blocks, key=lambda word: (len(blocks[word]), word)):
+        for pair in combinations(blocks[word], 2):
+            first_word.setdefault(pair, word)
+    return list(first_word.items())
+
+
 class Publications:
     def __init__(self, folder):
         self.stored = {row.unique_id: row for row in b.read(folder, "publications")}
@@ -66,6 +75,11 @@ class Publications:
         model = b.FellegiSunter(patterns, [2, 2, 2])
         return [(*g, count, model.weight(g), b.probability(model.weight(g))) for g, count in patterns.items()]
 
+    def unblocked_fuzzy_dedupe(self):
+        linkage = b.Linkage(self.papers, [[]], {"title": 3, "pub_year": 2, "venue": 2})
+        patterns = Counter(p.gamma for p in linkage.pairs)
+        return [(p.a, p.b, *p.gamma, patterns[p.gamma], p.weight, p.p) for p in linkage.above(0.9)]
+
     def link_and_dedupe_publications(self):
         return [(*p.a, *p.b, p.rule, *p.gamma, p.weight, p.p) for p in self.stacked_linkage.pairs]
 
@@ -131,6 +145,14 @@ class Publications:
             matches += self._alike(x, y)
             yield rank, x, y, float(-minus_weight), self._alike(x, y), matches
 
+    def progressive_recall_by_budget(self):
+        labelled = {row[:2] for row in self.publication_label_scores() if row[3]}
+        for budget in (1, 2, 5, 10, 20):
+            taken = dict(scheduled_pairs(self.words)[: budget * len(self.papers)])
+            found, last = {pair for pair in taken if self._alike(*pair)}, [None, *taken.values()][-1]
+            counts = len(found), len(labelled & taken.keys()), len(labelled & found)
+            yield budget, len(taken), last, *counts, b.ratio(counts[-1], len(labelled))
+
     def token_link_citations(self):
         sets = {id_: words(row) for id_, row in self.stacked.items()}
         pairs = {(x, y) for ids in rare_blocks(sets) for x, y in combinations(ids, 2) if x[0] != y[0]}

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from functools import cached_property
+from itertools import combinations
 
 from tests.brute_force import basics as b
 
@@ -82,6 +83,11 @@ class Stores:
     def clean_store_records(self):
         return [(id_, row.row_no, *self._values(id_)) for id_, row in self.records.items()]
 
+    def transliterate_store_records(self):
+        for id_, row in self.raw.items():
+            values = [b.clean_to_ascii(getattr(row, name)) for name in FIELDS]
+            yield id_, row.row_no, *values, values != self._values(id_)
+
     def profile_store_fields(self):
         for table, rows in (("stores", self.rows), ("registry_stores", self.registry_rows)):
             for name in ["unique_id", *FIELDS]:
@@ -156,6 +162,25 @@ class Stores:
             gained, left, step = len(covered[name] & left), left - covered[name], step + 1
             yield step, name, gained, costs[name], 1 - len(left) / len(matches)
 
+    def learn_similarity_blocking(self):
+        covered, listed = {}, {}
+        for name in FIELDS:
+            ids = b.grouped((getattr(row, name), id_) for id_, row in self.records.items())
+            kinds = [("edit", 0), ("edit", 1), ("edit", 2), ("cosine", 60), ("cosine", 80)]
+            for measure, bound in kinds if name in FIELDS[:2] else kinds[:2]:
+                alike = b.similar_values([getattr(row, name) for row in self.records.values()], measure, bound)
+                pairs = {(x, y) for first, second in alike for x in ids[first] for y in ids[second] if x < y}
+                covered[f"{name}:{measure}{bound}"] = pairs
+        matches = {pair for pair, is_match in self.settled().items() if is_match}
+        for step in range(1, len(covered) + 1):
+            left = matches - listed.keys()
+            useful = {name: pairs for name, pairs in covered.items() if len(pairs) <= 100 * len(self.records)}
+            gains = [(-Fraction(len(pairs & left), len(pairs)), name) for name, pairs in useful.items() if pairs & left]
+            if gains and 100 * len(left) > 3 * len(matches):
+                _, name = min(gains)
+                listed = dict.fromkeys(covered[name], (step, name, len(covered[name]))) | listed
+        return [(*pair, *step) for pair, step in listed.items()]
+
     def store_pair_features(self):
         return [(x, y, *features(self.records[x], self.records[y])) for x, y in self.scores]
 
@@ -182,6 +207,11 @@ class Stores:
         for row in self.rows:
             yield row.row_no, row.unique_id, row.store_name, *best.get(row.unique_id, (None, None))
 
+    def stream_registry_links(self):
+        links = b.greedy_links(self.link_many_to_many(), both_sides=False)
+        best = {x: (y, self.registry[y].row_no, value) for x, y, value in links}
+        return [(id_, row.row_no, *best.get(id_, [None] * 3)) for id_, row in self.records.items()]
+
     def link_one_to_one(self):
         return b.greedy_links(self.link_many_to_many(), both_sides=True)
 
@@ -201,6 +231,10 @@ class Stores:
             groups = b.with_sizes(b.average_linkage(members, scores, 500_000))
             yield from ((id_, component, cluster, size) for id_, cluster, size in groups)
 
+    def centroid_merge_tree(self):
+        scores = {pair: b.micro(value) for pair, value in self.scores.items()}
+        return [(name, *merge) for name, ids in self._sets().items() for merge in b.centroid_merges(ids, scores)]
+
     def canonical_store_records(self):
         return [(name, len(ids), *self.canonical(ids)) for name, ids in self._sets().items() if len(ids) > 1]
 
@@ -220,6 +254,14 @@ class Stores:
     def probabilistic_dedupe_stores(self):
         return [(p.a, p.b, *p.gamma, p.weight, p.p) for p in self.linkage.above(0.5)]
 
+    def range_rule_dedupe_stores(self):
+        digits = {id_: "".join(re.findall("[0-9]", row.phone or "")) for id_, row in self.raw.items()}
+        numbers = {id_: int(own) for id_, own in sorted(digits.items()) if 1 <= len(own) <= 18}
+        near = [(x, y) for x, y in combinations(numbers, 2) if abs(numbers[x] - numbers[y]) < 1000]
+        lowered = {id_: b.changed(row, str.lower, ["store_name"]) for id_, row in self.raw.items() if row.store_name}
+        admitted = dict.fromkeys(b.blocked(lowered, [["zip_code", "store_name"]]), 1) | dict.fromkeys(near, 0)
+        return [(p.a, p.b, p.rule, *p.gamma, p.weight, p.p) for p in b.Linkage(self.raw, admitted, COMPARISONS).pairs]
+
     def probabilistic_link_stores(self):
         linkage = b.Linkage(self.raw, [["store_name"]], COMPARISONS, self.raw_registry)
         return [(p.a, p.b, *p.gamma, p.weight, p.p) for p in linkage.above(0.5)]

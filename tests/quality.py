@@ -209,3 +209,28 @@ def run_linkage_request(rows, stores: Stores):
         "Probabilistic record linkage": ("SUCCEEDED", len(stores.probabilistic_dedupe_stores())),
         "Schema Based": ("SUCCEEDED", len(stores.records)),
     }
+
+
+def resolve_invoice_articles(rows, files: Files):
+    assert Counter(row[:8] for row in rows) == Counter(tuple(vars(line).values()) for line in files.lines)
+    judged = Counter((row.cluster_id, row.stock_code) for row in rows if row.stock_code and b.clean(row.description))
+    totals = [Counter(cell[side] for cell in judged.elements()) for side in (0, 1)]
+    precision, recall = (sum(n * n / totals[side][cell[side]] for cell, n in judged.items()) for side in (0, 1))
+    assert precision >= 0.9 * judged.total() and recall >= 0.97 * judged.total()
+
+    cleaned = b.grouped((tuple(map(b.clean, (row.description, row.country, row.quantity))), row) for row in rows)
+    assert all(len({row.cluster_id for row in equal}) == 1 for values, equal in cleaned.items() if all(values))
+    for members in _numbered_sets(rows):
+        texts = [b.clean(row.description) for row in members]
+        if len(members) == 1:
+            assert members[0][-2:] == (None, None)
+        else:
+            _, central = min((sum(b.levenshtein(text, other) for other in texts), text) for text in set(texts))
+            assert all(row.canonical_description == central and 0 <= row.confidence_score <= 1 for row in members)
+
+
+def score_with_saved_pipeline(rows, stores: Stores):
+    definite = [row for row in stores.labels if row.verdict in ("match", "distinct") and row.record_l and row.record_r]
+    assert sorted(row.label_id for row in rows) == sorted(row.label_id for row in definite)
+    unseen = [row.prediction == row.label for row in rows if row.task == "link"]
+    assert sum(unseen) >= 0.9 * len(unseen) and all(row.prediction == (row.score >= 0.5) for row in rows)

@@ -11,6 +11,7 @@ from tests.brute_force import basics as b
 # The results that a run has to replace, by job.
 REPLACED = {
     "build_catalog_index": "block_index",
+    "centroid_merge_tree": "clusters",
     "dedupe_with_canonical_records": "clusters",
     "export_label_files": "labels",
     "gazetteer_evaluation": "matches",
@@ -22,7 +23,10 @@ REPLACED = {
     "probabilistic_dedupe_stores": "stores/probabilistic_record_linkage",
     "probabilistic_dedupe_titles": "scored_pairs",
     "probabilistic_link_stores": "stores/probabilistic_record_linkage",
+    "progressive_recall_by_budget": "comparisons",
+    "range_rule_dedupe_stores": "stores/probabilistic_record_linkage",
     "read_label_files": "skipped_files",
+    "resolve_invoice_articles": "clusters",
     "run_linkage_request": "stores/schema_based",
     "supervised_dedupe_publications": "clusters",
     "supervised_dedupe_stores": "stores/supervised_deduplication",
@@ -60,7 +64,7 @@ def probabilistic_dedupe_stores(folder, rows):
     _assert_holds(folder / "stores/probabilistic_record_linkage", rows, "unique_id_l", "unique_id_r")
 
 
-probabilistic_link_stores = probabilistic_dedupe_stores
+probabilistic_link_stores = range_rule_dedupe_stores = probabilistic_dedupe_stores
 
 
 def probabilistic_dedupe_publications(folder, rows):
@@ -138,3 +142,28 @@ def ingest_csv_uploads(folder, rows):
             header, *records = csv.reader(file)
         found.update(tuple(zip(header, record, strict=True)) for record in records)
     assert found == Counter(map(tuple, cells.values()))
+
+
+def unblocked_fuzzy_dedupe(folder, rows):
+    assert _document(folder / "summary.json")["pairs_scored"] in map(b.pairs_of, range(100, 1000))
+
+
+def learn_similarity_blocking(folder, rows):
+    saved = _document(folder / "predicates.json")["index_predicates"]
+    assert {row[2:4] for row in rows} == set(enumerate(map("{column}:{measure}{bound}".format_map, saved), start=1))
+
+
+def resolve_invoice_articles(folder, rows):
+    _assert_holds(folder / "clusters", rows, "invoice_no", "description", "cluster_id", "canonical_description")
+    _assert_trained(folder / "model")
+
+
+def progressive_recall_by_budget(folder, rows):
+    pairs = csv_rows(folder / "comparisons")
+    assert sorted(int(pair["place"]) for pair in pairs) == list(range(1, max(rows).comparisons + 1))
+    assert sum(pair["is_match"] == "true" for pair in pairs) == max(rows).matches_found
+
+
+def centroid_merge_tree(folder, rows):
+    clusters = {int(row["unique_id"]): int(row["cluster_id"]) for row in csv_rows(folder / "clusters")}
+    assert clusters == b.components(clusters, [(row.group_l, row.group_r) for row in rows if row.applied])
