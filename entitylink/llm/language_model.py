@@ -138,11 +138,12 @@ def _trained(docs: DataFrame, tokens: int, listed: WordList, training: Training)
     encoded = docs.select("doc_id", map_texts(partial(_encoded, shared_list), "text", BinaryType()).alias("symbols"))
     encoded = stored(encoded.select("symbols", F.xxhash64("doc_id", "symbols", F.lit(training.seed)).alias("lot")))
     copies = min(max(tokens // (AVERAGINGS * TOKENS_PER_COPY), 1), parallelism(spark))
+    copy_number = F.expr(f"int(pmod(lot DIV {AVERAGINGS}, {copies}))")
 
     network = LogBilinear.untrained(sizes.symbols, sizes.context_symbols, training)
     names = [f"value_{number}" for number in range(network.table.shape[1])]
     for turn in range(AVERAGINGS):
-        dealt = encoded.where(F.pmod("lot", F.lit(AVERAGINGS)) == turn).repartition(copies, "lot")
+        dealt = encoded.where(F.pmod("lot", F.lit(AVERAGINGS)) == turn).repartitionById(copies, copy_number)
         train = partial(_train_copy, shared_list, spark.sparkContext.broadcast(network), training, names)
         tables = dealt.sortWithinPartitions("lot").mapInArrow(train, " long, ".join(["row", *names]) + " long")
         means = tables.groupBy("row").agg(*[F.avg(name).alias(name) for name in names]).toArrow().sort_by("row")

@@ -56,7 +56,12 @@ class LogBilinear:
 
     def gains(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The gain of each symbol after its context, which is a column of `contexts`."""
-        return np.einsum("nd,nd->n", _predictions(self._contributions(), contexts), self._targets[symbols])
+        contributions, gains = self._contributions(), np.empty(len(symbols), dtype=self.table.dtype)
+        for first in range(0, len(symbols), _SYMBOLS_PER_PRODUCT):
+            block = slice(first, first + _SYMBOLS_PER_PRODUCT)
+            predictions = _predictions(contributions, contexts[:, block])
+            gains[block] = np.einsum("nd,nd->n", predictions, self._targets[symbols[block]])
+        return gains
 
     def log_normalisers(self, shares: np.ndarray) -> np.ndarray:
         """For all pairs of context symbols, the log of the sum of every symbol's share times its exponential gain.
