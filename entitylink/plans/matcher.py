@@ -13,7 +13,7 @@ from entitylink.operators.copies import COPIES
 from entitylink.operators.features import field_names, prepare_records, with_ceiling_inputs
 from entitylink.operators.index_predicates import IndexPredicate, ValueIndex
 from entitylink.operators.predicates import Predicate, with_block_keys
-from entitylink.operators.rule_blocks import per_block, with_rule_blocks
+from entitylink.operators.rule_blocks import with_rule_blocks
 from entitylink.operators.rules import Rule, rules_from_sql
 from entitylink.operators.tfidf import Corpus
 from entitylink.runtime import materialize
@@ -73,10 +73,6 @@ class Matcher:
         blocks = f"transform({BLOCK_KEYS}, key -> struct(key AS via, xxhash64(key) AS block)) AS blocks"
         return prepared.selectExpr(f"struct(*) AS {side}", blocks)
 
-    def blocks(self, prepared: DataFrame, key: str, side: str) -> DataFrame:
-        """Each `block` that a record is in when it stands on side `l` or `r`, with its key."""
-        return per_block(self.with_blocks(prepared, side)).select("block", F.col(side)[key].alias(key))
-
     def first_block(self) -> Column:
         """The `via` of the first block that a pair of prepared records shares; null if there is none."""
         self._check_blocks_by_keys()
