@@ -9,14 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from entitylink.llm import queries
-from entitylink.llm.encoding import TOKEN_ID
+from entitylink.llm.encoding import TOKEN_ID, tokenizer_file
 from entitylink.llm.packing import sequences
 from entitylink.runtime import stored
 from tests.comparing import assert_same_rows
-from tests.llm.brute_force import all_links, without_repeated_runs, without_repeated_windows
+from tests.llm.brute_force import all_links, without_repeated_runs, without_repeated_windows, words_of
 from tests.llm.samples import ODD_TEXTS, by_id, numbered, prose, table
 
 
@@ -66,6 +67,69 @@ def test_quality_verdicts_agree_with_held_out_labels(spark, folder):
     assert sum(rows[label["doc_id"]].predicted == label["quality"] for label in labels) >= 0.95 * len(labels)
 
 
+def test_held_out_labels_have_no_effect_on_scores(spark, folder, tmp_path):
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
+    held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    labels.assign(quality=labels.quality.mask(held_out, 1 - labels.quality)).to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{folder}/documents.parquet"), tmp_path / "documents.parquet")
+    assert by_id(queries.document_quality(spark, str(tmp_path))) == by_id(queries.document_quality(spark, folder))
+
+
+def library_ids(vocabulary, texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
+    return [each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+
+
+def test_token_reports_equal_the_library_in_every_column(spark, folder, texts):
+    def checksum(ids):
+        return zlib.crc32(np.array(ids, "<u4"))
+
+    ended = [[*ids, 1] for ids in library_ids(queries.TRAINING_VOCABULARY, texts)]
+    starts = np.cumsum([0, *map(len, ended)])
+    in_files = [(row.start, row.n_tokens, row.ids_crc32) for row in by_id(queries.token_file_contents(spark, folder))]
+    assert in_files == [(start, len(ids), checksum(ids)) for start, ids in zip(starts, ended)]
+
+    pieces = [(start, ids[start : start + 4096]) for ids in ended for start in range(0, len(ids), 4096)]
+    packed = queries.packed_documents(spark, folder).orderBy("doc_id", "piece")
+    found = [(row.piece, row.start, row.length, row.ids_crc32) for row in packed.collect()]
+    assert found == [(start // 4096, start, len(ids), checksum(ids)) for start, ids in pieces]
+
+    counts = map(len, library_ids(queries.COUNTING_VOCABULARY, texts))
+    expected = [(len((text or "").encode()), count, count > 1024) for text, count in zip(texts, counts)]
+    assert [row[1:] for row in by_id(queries.document_token_counts(spark, folder))] == expected
+
+
+def test_the_mix_report_follows_plain_water_filling(spark, folder):
+    docs = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()
+    sizes, taken = Counter(), Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights = {name: 1 + n % 3 for n, name in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    targets = dict.fromkeys(sizes, 0)
+    while (excess := sizes.total() - sum(targets.values())) > 1e-6:
+        level = excess / sum(weights[name] for name in sizes if targets[name] < 3 * sizes[name])
+        targets = {name: min(target + level * weights[name], 3 * sizes[name]) for name, target in targets.items()}
+    rows = by_id(queries.source_mix(spark, folder))
+    for row, doc in zip(rows, docs, strict=True):
+        assert (row.size, row.source_size) == (len(words_of(doc["text"])), sizes[doc["source"]])
+        assert row.target == pytest.approx(targets[doc["source"]]) and row.taken <= 3 * row.size
+        taken[doc["source"]] += row.taken
+    assert all(abs(taken[name] - target) <= max(row.size for row in rows) for name, target in targets.items())
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_awkward_and_very_long_texts_directly(spark, folder, stage):
+    long_text = " ".join(prose(100_000, 2))
+    docs = table(spark, [(-1, long_text, "a"), *enumerate(ODD_TEXTS), (4, "a"), (None, "no id")])
+    docs = docs.selectExpr("*", "coalesce(length(text), 0) AS n_chars")
+    rows = stage(spark, docs, folder).collect()
+    if stage is corpus_pipeline.pack_sequences:
+        assert sum(row.piece == 0 for row in rows) == docs.count()
+    else:
+        assert all(list(row.asDict()) == docs.columns and row.n_chars == len(row.text or "") for row in rows)
+        assert stage is corpus_pipeline.filter_by_quality or long_text in {row.text for row in rows}
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, texts):
     rows = [(n, text, "abc"[n % 3]) for n, text in enumerate(texts[:150] + ODD_TEXTS)]
     long_text = max(texts[:150], key=lambda text: text.count(". ") * ("!" not in text))
