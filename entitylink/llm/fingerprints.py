@@ -16,6 +16,8 @@ from entitylink.llm.neighbourhoods import MAX_TABLES, DistinctTexts, Neighbourho
 # Near copies differ in at most this share of the longer text. Short texts may take `FEW_EDITS` all the same.
 EDIT_SHARE = 0.2
 FEW_EDITS = 16
+# An edit can put one walk out of step for good, so a search needs more walks and narrower bands than a comparison.
+SEARCH = EditEmbedding(walks=15, bands_per_walk=4, band_width=8)
 _BLOCK = 512
 
 
@@ -24,13 +26,19 @@ def fingerprinted(text: Column | str, embedding: EditEmbedding = EditEmbedding()
     return F.struct(text_of(text).alias("text"), embedding.fingerprint(text).alias("fingerprint"))
 
 
-def comparison(
+def comparison(first: Column, second: Column, embedding: EditEmbedding = EditEmbedding()) -> Column:
+    """How near two `fingerprinted` texts are by their fingerprints alone: `likeness` and `shared_bands`."""
+    prints = first["fingerprint"], second["fingerprint"]
+    likeness, bands = embedding.likeness(*prints), embedding.shared_bands(*prints)
+    return F.struct(likeness.alias("likeness"), bands.alias("shared_bands"))
+
+
+def verified_edits(
     first: Column, second: Column, max_edits: int | None = None, embedding: EditEmbedding = EditEmbedding()
 ) -> Column:
-    """How near two `fingerprinted` texts are: their `likeness`, `shared_bands`, and verified number of `edits`.
+    """The exact edit distance of two `fingerprinted` texts that share a band. This is the costly step.
 
-    Edits are counted only if a band is shared, and are null otherwise or beyond `max_edits`. By default that
-    bound grows with the texts, as `EDIT_SHARE` of the longer one.
+    It is null without a shared band, or beyond `max_edits`. By default that bound is `EDIT_SHARE` of the longer text.
     """
     bands = embedding.shared_bands(first["fingerprint"], second["fingerprint"])
 
@@ -39,14 +47,10 @@ def comparison(
         pairs = zip(firsts.to_pylist(), seconds.to_pylist())
         return pa.array([None if a is None else edit_distance(a, b, max_edits) for a, b in pairs], pa.int32())
 
-    edits = F.arrow_udf(verified, "int")(*[F.when(bands > 0, side["text"]) for side in (first, second)])
-    likeness = embedding.likeness(first["fingerprint"], second["fingerprint"])
-    return F.struct(likeness.alias("likeness"), bands.alias("shared_bands"), edits.alias("edits"))
+    return F.arrow_udf(verified, "int")(*[F.when(bands > 0, side["text"]) for side in (first, second)])
 
 
-def edited_copies(
-    docs: DataFrame, max_edits: int | None = None, embedding: EditEmbedding = EditEmbedding()
-) -> DataFrame:
+def edited_copies(docs: DataFrame, max_edits: int | None = None, embedding: EditEmbedding = SEARCH) -> DataFrame:
     """Group documents that steps of at most `max_edits` character edits connect, by default `EDIT_SHARE` of a text.
 
     Per row: `doc_id`, the smallest id of its class as `class_id`, `class_size`, and whether it is `kept` as the first
@@ -70,6 +74,9 @@ def edit_distance(first: str, second: str, limit: int | None = None) -> int | No
     shorter, longer = sorted((first, second), key=len)
     if limit is None:
         limit = max(FEW_EDITS, int(EDIT_SHARE * len(longer)))
+    for _ in ("start", "end"):
+        common = _common_prefix(shorter, 0, longer, 0)
+        shorter, longer = shorter[common:][::-1], longer[common:][::-1]
     # Following diagonals costs the square of the edits, so ever wider strips take over where that exceeds the length.
     tried = min(limit, isqrt(len(longer)) + 1)
     edits = _diagonal_distance(longer, shorter, tried)

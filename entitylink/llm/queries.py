@@ -8,6 +8,7 @@ from entitylink.llm.boosted_trees import BoostedTrees
 from entitylink.llm.corpus import text_of
 from entitylink.llm.encoding import Encoder, tokenizer_file
 from entitylink.llm.exact_dedup import exact_copies
+from entitylink.llm.fingerprints import edited_copies
 from entitylink.llm.jaccard_join import similar_documents
 from entitylink.llm.language_model import LanguageModel
 from entitylink.llm.line_dedup import repeated_line_runs
@@ -139,8 +140,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(documents(spark, data_dir))
 
 
+def edited_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies that differ in up to a fifth of their characters, found by fingerprint bands."""
+    return edited_copies(documents(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred earlier, and where those runs were."""
+    """Each document without the runs of lines that occurred earlier, and where each run was and came from."""
     return repeated_line_runs(documents(spark, data_dir))
 
 
