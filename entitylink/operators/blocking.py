@@ -41,12 +41,6 @@ def pairs_in_blocks(records: DataFrame, rules: Sequence[Rule]) -> int:
     return int(lefts.join(rights, "block").agg(F.sum(pairs_across(F.col("l"), F.col("r")))).first()[0] or 0) // 2
 
 
-def rule_index(records: DataFrame, key: str, rules: Sequence[Rule], side: str) -> DataFrame:
-    """Each `block` that a record is in when it stands on side `l` or `r`, with its key."""
-    blocks = per_block(with_rule_blocks(records, rules, records, lasting=True)[side])
-    return blocks.select("block", F.col(side)[key].alias(key))
-
-
 def first_rule_met(rules: Sequence[Rule]) -> Column:
     """The number of the first rule that admits a pair, from 0; null if none does."""
     return F.expr("CASE " + " ".join(f"WHEN {rule.sql} THEN {number}" for number, rule in enumerate(rules)) + " END")

@@ -32,6 +32,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def bytes_in(spark: SparkSession, *folders: str) -> int:
+    """The size of all files in and below these folders."""
+    resolved = (_resolve(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in resolved)
+
+
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether a location is the folder or lies below it."""
     return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")

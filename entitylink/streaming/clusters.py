@@ -1,62 +1,158 @@
-"""Keeping clusters current while records arrive."""
+"""Keeping clusters current while records arrive.
 
-from collections.abc import Callable
+Links never leave a block, so a block's records and their clusters are one entry of Spark's state store. An arrival
+reads that entry and no table. An entry is bounded: a block that outgrows it, at whatever time, is marked as crowded for
+good. Its arrivals are then linked to its stored members by a tiled join across many tasks, with the same result.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from entitylink.functions.columns import column, quoted
-from entitylink.operators.blocking import rule_index
+from entitylink.functions.alignment import jaro_winkler_of_arrays
+from entitylink.functions.columns import column
 from entitylink.operators.clusters import members_of_profiles
-from entitylink.operators.components import connected_components
+from entitylink.operators.components import connected_components, smallest_connected
 from entitylink.operators.copies import FoldedRecords
 from entitylink.operators.skew import lookup
 from entitylink.plans.similarity_rule import SimilarityRule
-from entitylink.runtime import materialize
-from entitylink.sources.table_set import TableSet, append, upsert
-from entitylink.streaming.runner import listed_in, matching, unseen
+from entitylink.runtime import stored
+from entitylink.streaming.state import BatchTable
+
+# What one entry of the state holds at most.
+MAX_HELD_RECORDS, MAX_HELD_CHARACTERS = 500, 100_000
+_MEMBER = ["id", "block", "text", "cluster_id"]
 
 
 @dataclass(frozen=True)
 class CurrentClusters:
-    """Keeps `members`: each record's key, the rule's columns, and the smallest key in its cluster as `cluster_id`.
+    """Gives each record the smallest key that chains of links lead to, however the stream is cut or ordered.
 
-    A stored cluster enters the graph of a micro-batch as a single node, so earlier links are neither kept nor
-    recomputed. Only new records, and members of clusters that got a new name, are written. `blocks` indexes the
-    members by block, one of several copies only, and `rosters` by every cluster name they have had.
+    Rows with equal keys are taken to be copies, and rows without a key are ignored. A record that lacks a value of the
+    rule stays alone. `clean` works row by row. Two queries do the work: `admit` stores the records that are new, and
+    `cluster` upserts them, and the members of clusters that got a new name, into the table of members.
     """
 
-    tables: TableSet
+    spark: SparkSession
+    location: str
     rule: SimilarityRule
     key: str
     clean: Callable[[DataFrame], DataFrame]
 
-    def absorb(self, rows: DataFrame) -> None:
-        """Link the new records to each other and to stored ones, and merge the clusters that they connect."""
-        key, columns = self.key, [quoted(name) for name in self.rule.columns]
-        arrivals = materialize(self.clean(unseen(rows, key, self.tables, "members")).select(column(key), *columns))
-        folded = FoldedRecords(arrivals, key, self.rule.columns)
-        links = self.rule.links(folded.profiles, key)
-        has_members = "members" in self.tables
-        if has_members:
-            touched = rule_index(folded.profiles, key, self.rule.blocking, "l").select("block")
-            neighbours = self._members("blocks", touched).select(F.col("cluster_id").alias(key), *columns)
-            links = links.unionByName(self.rule.links(folded.profiles, key, materialize(neighbours.distinct())))
-
-        labels = materialize(connected_components(links))
-        changed = arrivals.join(members_of_profiles(folded, labels).withColumnRenamed("id", key), key)
-        if has_members:
-            renames = labels.where("id <> cluster_id").toDF("cluster_id", "_new_name")
-            renamed = lookup(self._members("rosters", renames.select("cluster_id")), renames, ["cluster_id"])
-            changed = changed.unionByName(renamed.drop("cluster_id").withColumnRenamed("_new_name", "cluster_id"))
-        changed = materialize(changed)
-        changes = {
-            "members": upsert(changed, key),
-            "blocks": append(rule_index(folded.profiles, key, self.rule.blocking, "r"), "block"),
-            "rosters": append(changed.select("cluster_id", column(key)), "cluster_id"),
-        }
-        self.tables.commit(changes)
-
-    def _members(self, index: str, wanted: DataFrame) -> DataFrame:
-        return listed_in(matching(self.tables, index, wanted), self.key, self.tables, "members")
+    def admit(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the first query on a stream of a `state_session`. Its state is the keys seen."""
+        return self._arrivals.follow(self._records(rows).dropDuplicates(["id"]), _with_routes, interval)
+
+    def cluster(self, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the second query, once the first has stored a batch."""
+        threshold, limits = self.rule.threshold, (MAX_HELD_RECORDS, MAX_HELD_CHARACTERS)
+
+        def update(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            yield _update_block(state, pd.concat(batches), threshold, *limits)
+
+        arrivals = self._arrivals.as_stream().withColumn("cluster_id", F.expr("IF(block IS NULL, id, NULL)"))
+        passing = arrivals.where("block IS NULL OR NOT visits_state").select(_MEMBER)
+        visiting = arrivals.where("block IS NOT NULL AND visits_state").select("id", "block", "text", "crowded")
+        entry = visiting.selectExpr("array(id) AS ids", "array(text) AS texts", "array(id) AS names", "crowded")
+        held = visiting.groupBy("block").applyInPandasWithState(
+            update, passing.schema, entry.schema, "update", GroupStateTimeout.NoTimeout
+        )
+        return self._members.follow(held.union(passing), self._settled, interval)
+
+    def catch_up(self, rows: DataFrame) -> None:
+        """Absorb all that has arrived since the last run."""
+        self.admit(rows).awaitTermination()
+        self.cluster().awaitTermination()
+
+    def members(self) -> DataFrame:
+        """Each record's key and `cluster_id`."""
+        return self._members.current().select(F.col("id").alias(self.key), "cluster_id")
+
+    @property
+    def _arrivals(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.location}/arrivals")
+
+    @property
+    def _members(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.location}/members", ["id"])
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        """Each row's `id`, `text` and, unless it lacks a value, its equal columns spelled out as `block`."""
+        is_whole = sum(column(name).isNull().cast("int") for name in self.rule.columns) == 0
+        block = F.to_json(F.array(*[column(name).cast("string") for name in self.rule.equal]))
+        values = column(self.key), F.when(is_whole, block), column(self.rule.similar).cast("string")
+        return self.clean(rows).select(*values).toDF("id", "block", "text").where("id IS NOT NULL")
+
+    def _settled(self, changes: DataFrame) -> DataFrame:
+        """Complete what the state gave: arrivals in crowded blocks have no `cluster_id` yet."""
+        changes = stored(changes)
+        pending = changes.where("cluster_id IS NULL").drop("cluster_id")
+        if pending.isEmpty():
+            return changes
+        earlier = changes.limit(0)
+        if self._members.has_batches():
+            blocks = stored(pending.select("block").distinct())
+            earlier = stored(self._members.current(lambda rows: lookup(rows, blocks, ["block"], "semi")))
+        joined = _joined_clusters(pending, earlier, SimilarityRule(("block",), "text", self.rule.threshold))
+        return changes.where("cluster_id IS NOT NULL").unionByName(joined)
+
+
+def _with_routes(records: DataFrame) -> DataFrame:
+    """Mark the blocks that this batch alone makes `crowded`. Only one record of each `visits_state`, to say so."""
+    records = stored(records)
+    sizes = records.groupBy("block").agg(F.count("*").alias("count"), F.min("id").alias("first"))
+    crowded = sizes.where(f"block IS NOT NULL AND count > {MAX_HELD_RECORDS}").drop("count")
+    if crowded.isEmpty():
+        return records.selectExpr("*", "false AS crowded", "true AS visits_state")
+    routes = "first IS NOT NULL AS crowded", "coalesce(id = first, true) AS visits_state"
+    return lookup(records, crowded, ["block"], "left").selectExpr(*records.columns, *routes)
+
+
+def _update_block(
+    state: GroupState, arrivals: pd.DataFrame, threshold: float, max_records: int, max_characters: int
+) -> pd.DataFrame:
+    """The arrivals and the held records that they rename. A crowded block holds nothing, and names no cluster."""
+    held_ids, held_texts, held_names, was_crowded = state.get if state.exists else ([], [], [], False)
+    ids, texts = [*held_ids, *arrivals["id"].tolist()], [*held_texts, *arrivals["text"].tolist()]
+    if was_crowded or arrivals["crowded"].any() or len(ids) > max_records or sum(map(len, texts)) > max_characters:
+        names = [*held_names, *[None] * len(arrivals)]
+        state.update(([], [], [], True))
+    else:
+        names = _cluster_names([*held_names, *ids[len(held_ids) :]], texts, len(set(held_texts)), threshold)
+        state.update((ids, texts, names, False))
+    block, unchanged = arrivals["block"].iat[0], set(zip(held_ids, held_names))
+    changed = [(key, block, text, name) for key, text, name in zip(ids, texts, names) if (key, name) not in unchanged]
+    return pd.DataFrame(changed, columns=_MEMBER, dtype=object)
+
+
+def _cluster_names(names: list, texts: list[str], compared: int, threshold: float) -> list:
+    """Merge the named clusters that have similar texts. The first `compared` distinct texts have met already."""
+    distinct = pa.array(texts, pa.string()).dictionary_encode()
+    known, clusters = np.unique(np.array(names, dtype=object), return_inverse=True)
+    cluster_of_text = np.empty(len(distinct.dictionary), dtype=np.int64)
+    cluster_of_text[distinct.indices] = clusters
+    pairs = np.array(np.triu_indices(len(cluster_of_text), 1))
+    pairs = pairs[:, pairs[1] >= compared]
+    if pairs.size:
+        similarity = jaro_winkler_of_arrays(*map(distinct.dictionary.take, pairs))
+        pairs = pairs[:, similarity.to_numpy().round(6) >= threshold]
+    links = np.hstack([cluster_of_text[pairs], [clusters, cluster_of_text[distinct.indices]]])
+    return known[smallest_connected(*links, len(known))[clusters]].tolist()
+
+
+def _joined_clusters(arrivals: DataFrame, earlier: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """The arrivals and the `earlier` members that they rename. A stored cluster enters the graph as a single node."""
+    folded = FoldedRecords(arrivals, "id", rule.columns)
+    neighbours = stored(earlier.selectExpr("cluster_id AS id", *rule.columns).distinct())
+    links = rule.links(folded.profiles, "id").unionByName(rule.links(folded.profiles, "id", neighbours))
+    labels = stored(connected_components(links))
+    renames = labels.where("id <> cluster_id").toDF("cluster_id", "new_name")
+    renamed = lookup(earlier, renames, ["cluster_id"]).drop("cluster_id").withColumnRenamed("new_name", "cluster_id")
+    return arrivals.join(members_of_profiles(folded, labels), "id").unionByName(renamed)

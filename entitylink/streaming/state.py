@@ -1,11 +1,12 @@
 """Streams that remember through Spark's state store, and the tables that they write.
 
 State is looked up by key, so a micro-batch costs as much as the keys that it touches, however many are held. Spark
-commits it together with the position in the stream. Tables are only outputs: each batch adds a folder and reads none.
+commits it together with the position in the stream. Tables are outputs: each batch adds a folder of its changes, and
+snapshots spare readers the history.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from entitylink.functions.columns import column
 from entitylink.operators.ordering import top_per_group
-from entitylink.sources.files import exists, rename
+from entitylink.runtime import union_all
+from entitylink.sources.files import bytes_in, exists, names_in, rename
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
@@ -24,6 +27,8 @@ STATE_SETTINGS = {
     # Spark refuses chains of stateful steps lest a watermark drop rows between them. These streams have no watermark.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+# A snapshot is due after the fewest batches if they are as large as the last snapshot, and after the most in any case.
+FEWEST_BATCHES_PER_SNAPSHOT, MOST_BATCHES_PER_SNAPSHOT = 8, 1_000
 _BATCH = "micro_batch"
 
 
@@ -42,10 +47,15 @@ class BatchTable:
     """A Parquet table with one partition per micro-batch. The state of its stream lies in the same folder.
 
     A partition is written under a draft name and then renamed, so it appears whole and only once.
+
+    With a `key`, the rows are upserts, of which the one with the greatest `version` counts: by default, the last added.
+    Such a table takes snapshots as it grows. Old partitions stay, since other streams may still have to read them.
     """
 
     spark: SparkSession
     location: str
+    key: Sequence[str] = ()
+    version: Sequence[str] = (_BATCH,)
 
     def follow(
         self, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, interval: str | None = None
@@ -56,13 +66,13 @@ class BatchTable:
         """
 
         def add(rows: DataFrame, number: int) -> None:
-            partition, draft = f"{self.location}/{_BATCH}={number}", f"{self.location}/_drafts/{uuid.uuid4().hex}"
-            if exists(self.spark, partition):
+            if exists(self.spark, partition := self._partition(number)):
                 # A replayed batch still has to pass through the state.
                 rows.write.format("noop").mode("append").save()
             else:
-                (finish(rows) if finish else rows).write.parquet(draft)
-                rename(self.spark, draft, partition)
+                self._publish(finish(rows) if finish else rows, partition)
+            if self.key and self._is_snapshot_due():
+                self._publish(self._latest(self._recent()), f"{self._snapshots}/{_BATCH}={number}")
 
         writer = stream.writeStream.outputMode("update").foreachBatch(add)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -72,11 +82,51 @@ class BatchTable:
         """All rows that were added."""
         return self.spark.read.parquet(self.location).drop(_BATCH)
 
-    def current(self, *key: str) -> DataFrame:
-        """The row that was added last for each key."""
-        return top_per_group(self.spark.read.parquet(self.location), key, [F.desc(_BATCH)], 1).drop(_BATCH)
+    def has_batches(self) -> bool:
+        """Whether there is anything to read yet."""
+        return bool(self._numbers_in(self.location))
+
+    def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The row that counts for each key. `narrow` may drop whole keys before their rows are shuffled."""
+        return self._latest(narrow(self._recent())).drop(_BATCH)
 
     def as_stream(self, schema: StructType | None = None) -> DataFrame:
         """The rows as they are added, in a `state_session`. Until there is a first batch, this needs the `schema`."""
         reader = state_session(self.spark).readStream.schema(schema or self.rows().schema)
         return reader.option("recursiveFileLookup", True).parquet(self.location)
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.location}/_snapshots"
+
+    def _partition(self, number: int) -> str:
+        return f"{self.location}/{_BATCH}={number}"
+
+    def _publish(self, rows: DataFrame, location: str) -> None:
+        draft = f"{location.rsplit('/', 1)[0]}/_drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        rename(self.spark, draft, location)
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        names = names_in(self.spark, folder) if exists(self.spark, folder) else []
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{_BATCH}="))
+
+    def _recent_folders(self) -> tuple[list[str], list[str]]:
+        """The last snapshot, if there is one, and the partitions that it does not cover."""
+        last = self._numbers_in(self._snapshots)[-1:]
+        later = [number for number in self._numbers_in(self.location) if number > max(last, default=-1)]
+        return [f"{self._snapshots}/{_BATCH}={number}" for number in last], list(map(self._partition, later))
+
+    def _recent(self) -> DataFrame:
+        snapshot, partitions = self._recent_folders()
+        later = [self.spark.read.option("basePath", self.location).parquet(*partitions)] if partitions else []
+        return union_all([*map(self.spark.read.parquet, snapshot), *later])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.key, [column(name).desc() for name in self.version], 1)
+
+    def _is_snapshot_due(self) -> bool:
+        snapshot, partitions = self._recent_folders()
+        if not FEWEST_BATCHES_PER_SNAPSHOT <= len(partitions) < MOST_BATCHES_PER_SNAPSHOT:
+            return len(partitions) >= MOST_BATCHES_PER_SNAPSHOT
+        return bytes_in(self.spark, *partitions) >= bytes_in(self.spark, *snapshot)
