@@ -93,12 +93,21 @@ def unblocked_fuzzy_dedupe(
     """Likely duplicates among all pairs, with titles graded by similarity, and how many pairs share their levels."""
     settings = linkage_settings(spark, "unblocked_linkage", settings_file)
     linker = ProbabilisticLinker(settings, table(spark, data_dir, "publications"))
-    summary = {"pairs_scored": sum(linker.pattern_counts.values()), "match_share": linker.model.match_share}
-    write_json(spark, f"{output_folder(spark, output)}/summary.json", summary)
-    gammas, patterns = [each.gamma for each in settings.comparisons], F.broadcast(linker.patterns())
-    likely = linker.scored_pairs(threshold).join(patterns.withColumnRenamed("pair_count", "pattern_pairs"), gammas)
-    columns = *PAIR_KEYS, *gammas, "pattern_pairs", "match_weight", "match_probability"
-    return likely.select(*columns).withColumnsRenamed(PAIR_KEYS)
+    return _likely_among_all(spark, linker, output, threshold)
+
+
+@job
+def unblocked_fuzzy_link(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings_file: str | None = None,
+    threshold: float = 0.9,
+) -> DataFrame:
+    """Likely links among all pairs of a publication and a citation, with titles and authors graded by similarity."""
+    settings = linkage_settings(spark, "unblocked_citation_linkage", settings_file)
+    linker = ProbabilisticLinker(settings, table(spark, data_dir, "publications"), citations(spark, data_dir))
+    return _likely_among_all(spark, linker, output, threshold)
 
 
 @job
@@ -189,3 +198,14 @@ def supervised_dedupe_publications(spark: SparkSession, data_dir: str, output: s
 def _bibliography_linker(spark: SparkSession, data_dir: str) -> ProbabilisticLinker:
     settings = linkage_settings(spark, "bibliography_linkage")
     return ProbabilisticLinker(settings, table(spark, data_dir, "publications"), citations(spark, data_dir))
+
+
+def _likely_among_all(
+    spark: SparkSession, linker: ProbabilisticLinker, output: str | None, threshold: float
+) -> DataFrame:
+    summary = {"pairs_scored": sum(linker.pattern_counts.values()), "match_share": linker.model.match_share}
+    write_json(spark, f"{output_folder(spark, output)}/summary.json", summary)
+    gammas, patterns = [each.gamma for each in linker.settings.comparisons], F.broadcast(linker.patterns())
+    likely = linker.as_result(linker.scored_pairs(threshold))
+    counted = likely.join(patterns.withColumnRenamed("pair_count", "pattern_pairs"), gammas)
+    return counted.select(*PAIR_KEYS.values(), *gammas, "pattern_pairs", "match_weight", "match_probability")

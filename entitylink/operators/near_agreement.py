@@ -1,10 +1,15 @@
-"""The pairs of records that agree nearly, but not exactly, in a column graded by similarity.
+"""The pairs of records that agree nearly, but not exactly, in columns graded by similarity.
 
 Every other pair has the lowest level or the highest there, which equality tells apart. A model can thus be fitted on
 all pairs of a table from counts of equal values, corrected by the counts found here.
+
+Two similar values form a *couple*. A record is repeated for every couple that its value is in, which makes each couple
+a block with two sides, whose pairs can be counted from group sizes. Couples of several columns make a block together,
+and inclusion and exclusion over the sets of columns sees to it that every pair is corrected once.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,46 +25,88 @@ from entitylink.runtime import map_concurrently, stored
 
 # Below this similarity, so many unrelated texts are near each other that listing them costs more than grading them.
 MIN_CUTOFF = 0.8
-_SAME_COUPLE = Rule.on("_couple")
+# Every combination of their levels takes a count of its own.
+MAX_GRADED_COLUMNS = 3
+_SAME_COUPLES = Rule.on("_couples")
+
+Levels = dict[Comparison, int]
 
 
 class NearAgreement:
-    """Each record once for every *couple* of similar values that its value is in, so that a couple is a block.
+    """Pairs lie within `records`, or between those that meet `is_left` and the rest."""
+
+    def __init__(self, records: DataFrame, comparisons: Sequence[Comparison], is_left: Column | None = None):
+        self._spark, self._comparisons, self._is_left = records.sparkSession, tuple(comparisons), is_left
+
+        def join(comparison: Comparison) -> tuple[DataFrame, DataFrame]:
+            ends = self._couple_ends(records, comparison)
+            return ends, self._in_couples(records, comparison, ends)
+
+        joined = dict(zip(comparisons, map_concurrently(self._spark, join, comparisons)))
+        self._ends = {each: ends for each, (ends, _) in joined.items()}
+        self._members = {(each,): members for each, (_, members) in joined.items()}
 
-    Pairs lie within `records`, or between those that meet `is_left` and the rest.
-    """
+    def corrections(self, columns: Sequence[str]) -> Iterator[tuple[Levels, dict[str, int], int]]:
+        """What to add to counts in which similar values are merely different ones.
 
-    def __init__(self, records: DataFrame, comparison: Comparison, is_left: Column | None = None):
-        self._comparison, self._across = comparison, is_left is not None
-        valued = records.withColumn("_value", column(comparison.column).cast("string")).where("_value IS NOT NULL")
-        couples = jaro_winkler_join(stored(valued.selectExpr("_value AS value").distinct()), comparison.cutoffs[0])
-        if self._across:
+        Each is some levels, the states of other `columns` as in `count_agreements`, and a number that may be negative.
+        The values differ in a column that has neither a level nor a state.
+        """
+        for *earlier, last in (chosen for chosen in _subsets(self._comparisons) if len(chosen) > 1):
+            self._members[*earlier, last] = self._in_couples(self._members[tuple(earlier)], last, self._ends[last])
+
+        def count_at(levels: Levels) -> list[tuple[dict[str, int], int]]:
+            members = self._members[tuple(levels)].where(F.col("_levels") == F.lit(list(levels.values())))
+            others = [name for name in columns if all(name != each.column for each in levels)]
+            return count_agreements(members, others, [_SAME_COUPLES], F.col("_is_first"))
+
+        cases = [
+            dict(zip(chosen, levels))
+            for chosen in self._members
+            for levels in product(*[range(1, each.levels) for each in chosen])
+        ]
+        for levels, counted in zip(cases, map_concurrently(self._spark, count_at, cases)):
+            for kept, (states, count) in product(_subsets(list(levels)), counted):
+                yield {each: levels[each] for each in kept}, states, (-1) ** (len(levels) - len(kept)) * count
+
+    def pairs(self, comparison: Comparison, key: str, rules: Sequence[Rule]) -> DataFrame:
+        """The pairs near in one column that meet any rule. The rules together must not care which record is left."""
+        firsts, seconds = (self._members[(comparison,)].where(side) for side in ("_is_first", "NOT _is_first"))
+        pairs = pairs_by_rules(firsts, key, [_SAME_COUPLES & rule for rule in rules], seconds)
+        if self._is_left is not None:
+            return pairs
+        in_order = pairs.withColumn("in_order", left(key) < right(key))
+        return in_order.selectExpr("IF(in_order, l, r) AS l", "IF(in_order, r, l) AS r")
+
+    def _couple_ends(self, records: DataFrame, comparison: Comparison) -> DataFrame:
+        """Both ends of each `_couple` as `_value`, with its `_level`. One of them `_leads`."""
+        values = stored(records.select(column(comparison.column).cast("string").alias("value")).distinct())
+        couples = jaro_winkler_join(values, comparison.cutoffs[0])
+        if self._is_left is not None:
             both_ways = "stack(2, value_l, value_r, value_r, value_l) AS (value_l, value_r)"
             couples = couples.selectExpr(both_ways, "similarity")
         level = similarity_level(F.col("similarity"), comparison.cutoffs)
-        ends = stored(couples.withColumns({"_couple": F.monotonically_increasing_id(), "_level": level})).selectExpr(
-            "_couple", "_level", "stack(2, value_l, true, value_r, false) AS (_value, _is_first)"
+        return stored(couples.withColumns({"_couple": F.monotonically_increasing_id(), "_level": level})).selectExpr(
+            "_couple", "_level", "stack(2, value_l, true, value_r, false) AS (_value, _leads)"
         )
-        members = join_blocks(valued, ends, ["_value"]).drop("_value")
-        self._members = stored(members.where(F.col("_is_first") == is_left) if self._across else members)
-
-    def counts(self, columns: Sequence[str]) -> Iterator[tuple[int, dict[str, int], int]]:
-        """The level, the states of the other `columns` as in `count_agreements`, and the number of such pairs."""
-        others = [name for name in columns if name != self._comparison.column]
-
-        def count_at(level: int) -> list[tuple[dict[str, int], int]]:
-            members = self._members.where(F.col("_level") == level)
-            return count_agreements(members, others, [_SAME_COUPLE], F.col("_is_first"))
-
-        levels = range(1, self._comparison.levels)
-        for level, counted in zip(levels, map_concurrently(self._members.sparkSession, count_at, levels)):
-            yield from ((level, states, count) for states, count in counted)
-
-    def pairs(self, key: str, rules: Sequence[Rule]) -> DataFrame:
-        """Those of the pairs that meet any rule. The rules together must not care which record stands left."""
-        firsts, seconds = self._members.where("_is_first"), self._members.where("NOT _is_first")
-        pairs = pairs_by_rules(firsts, key, [_SAME_COUPLE & rule for rule in rules], seconds)
-        if self._across:
-            return pairs
-        in_order = pairs.withColumn("in_order", left(key) < right(key))
-        return in_order.selectExpr("IF(in_order, l, r) AS l", "IF(in_order, r, l) AS r")
+
+    def _in_couples(self, rows: DataFrame, comparison: Comparison, ends: DataFrame) -> DataFrame:
+        """Each row once per couple of one more column, which is added to its `_couples` and `_levels`.
+
+        The first column says which side a row is on. For each further one, the block also says which side leads.
+        """
+        valued = rows.withColumn("_value", column(comparison.column).cast("string")).where("_value IS NOT NULL")
+        members = join_blocks(valued, ends, ["_value"])
+        if self._is_left is not None:
+            members = members.where(F.col("_leads") == self._is_left)
+        if "_couples" in rows.columns:
+            couples = "_couples || array(_couple, IF(_leads = _is_first, 1, 0))"
+            added = {"_couples": couples, "_levels": "_levels || array(_level)"}
+        else:
+            added = {"_couples": "array(_couple)", "_levels": "array(_level)", "_is_first": "_leads"}
+        return stored(members.withColumns({name: F.expr(value) for name, value in added.items()}).drop(*ends.columns))
+
+
+def _subsets(items: Sequence[Comparison]) -> Iterator[tuple[Comparison, ...]]:
+    """Smaller ones first."""
+    return chain.from_iterable(combinations(items, size) for size in range(len(items) + 1))

@@ -2,7 +2,7 @@
 
 The work is arranged so that a huge block does not cost its square:
 - if all comparisons test equality, the model is fitted from group sizes, and no pair is made for it;
-- without blocking, so it is if one comparison grades similarity: a join on its distinct values corrects the counts;
+- without blocking, so it is if comparisons grade similarity: joins on their distinct values correct the counts;
 - otherwise identical records are folded first, and pairs of profiles stand for pairs of records;
 - given a threshold, the rules are narrowed to the pairs that can reach it.
 """
@@ -25,11 +25,11 @@ from entitylink.operators.copies import COPIES, FoldedRecords, record_pair_count
 from entitylink.operators.fellegi_sunter import Iteration, LinkageModel, PatternCounts, fit_iterations
 from entitylink.operators.frequencies import TermFrequencies
 from entitylink.operators.narrowing import narrowed_rules
-from entitylink.operators.near_agreement import MIN_CUTOFF, NearAgreement
+from entitylink.operators.near_agreement import MAX_GRADED_COLUMNS, MIN_CUTOFF, Levels, NearAgreement
 from entitylink.operators.pair_counts import DIFFERENT, EQUAL, count_agreements, is_cheaper_to_count
 from entitylink.operators.records import blanks_as_null, stack_sources
 from entitylink.operators.rules import Rule, rules_from_sql
-from entitylink.runtime import materialize, small_table
+from entitylink.runtime import materialize, small_table, union_all
 from entitylink.sources.files import exists, read_json, write_json
 from entitylink.sources.tables import write_parquet
 
@@ -155,16 +155,15 @@ class ProbabilisticLinker:
             return self._count_patterns(self._grade_profiles(self.settings.rules), F.sum("pair_count"))
         settings, counts = self.settings, Counter()
 
-        def pattern(states: Mapping[str, int], near_level: int = 0) -> tuple[int, ...]:
+        def pattern(states: Mapping[str, int], near: Levels) -> tuple[int, ...]:
             levels = {each: states.get(each.column, DIFFERENT) for each in settings.comparisons}
             levels |= {each: each.levels - 1 for each, state in levels.items() if state == EQUAL}
-            return tuple((levels | {self._joined: near_level} if near_level else levels).values())
+            return tuple((levels | near).values())
 
         for states, count in count_agreements(self._records, settings.columns, settings.rules, self._is_left):
-            counts[pattern(states)] += count
-        for level, states, count in self._near.counts(settings.columns) if self._joined else ():
-            counts[pattern(states)] -= count
-            counts[pattern(states, level)] += count
+            counts[pattern(states, {})] += count
+        for near, states, count in self._near.corrections(settings.columns) if self._joined else ():
+            counts[pattern(states, near)] += count
         return +counts
 
     def patterns(self) -> DataFrame:
@@ -177,12 +176,13 @@ class ProbabilisticLinker:
         """The admitted pairs with their levels, weight and probability: all, or those above `threshold`."""
         if threshold is None:
             return self._score_all(self._grade(self._pairs(self._weighted, self.settings.rules)), F.count("*"))
-        if not self._joined:
-            return self._score(self._grade(self._pairs(self._weighted, self._narrowed(threshold))), threshold)
-        differs = (left(self._joined.column) != right(self._joined.column)).alias("_differs")
-        others = self._grade(self._pairs(self._weighted, self._narrowed(threshold, self._joined)), differs)
-        others = others.where((column(self._joined.gamma) <= 0) | ~F.col("_differs")).drop("_differs")
-        return self._score(others.union(self._grade(self._near.pairs(_ID, self._narrowed(threshold)))), threshold)
+        others = self._pairs(self._weighted, self._narrowed(threshold, *self._joined))
+        graded = [self._grade_unless_near(others, self._joined)]
+        for place, each in enumerate(self._joined):
+            earlier = self._joined[:place]
+            near = self._near.pairs(each, _ID, self._narrowed(threshold, *earlier))
+            graded.append(self._grade_unless_near(near, earlier))
+        return self._score(union_all(graded), threshold)
 
     def score_named_pairs(self, ids: DataFrame) -> DataFrame:
         """Score just the pairs named by `id_l` and `id_r`. `match_key` is null for those that no rule admits."""
@@ -267,11 +267,11 @@ class ProbabilisticLinker:
         return _from_first_source() if self.settings.link_type == LINK_ONLY else None
 
     @cached_property
-    def _joined(self) -> Comparison | None:
-        """The only graded comparison of a run without blocking, if its similar values are few enough to be listed."""
+    def _joined(self) -> list[Comparison]:
+        """The graded comparisons of a run without blocking, if their similar values are few enough to be listed."""
         graded = [each for each in self.settings.comparisons if each.cutoffs]
-        is_alone = len(graded) == 1 and tuple(self.settings.rules) == (Rule(),)
-        return graded[0] if is_alone and MIN_CUTOFF <= graded[0].cutoffs[0] <= 1 else None
+        are_listable = len(graded) <= MAX_GRADED_COLUMNS and all(MIN_CUTOFF <= each.cutoffs[0] <= 1 for each in graded)
+        return graded if are_listable and tuple(self.settings.rules) == (Rule(),) else []
 
     @cached_property
     def _near(self) -> NearAgreement:
@@ -280,7 +280,7 @@ class ProbabilisticLinker:
     @cached_property
     def _is_countable(self) -> bool:
         settings = self.settings
-        graded = [each for each in settings.comparisons if each.cutoffs and each != self._joined]
+        graded = [each for each in settings.comparisons if each.cutoffs and each not in self._joined]
         by_equality = all(each.column in settings.always_equal for each in graded)
         return by_equality and is_cheaper_to_count(self._records, settings.columns, settings.rules)
 
@@ -302,6 +302,14 @@ class ProbabilisticLinker:
             columns.append(F.when(identical, left(each.frequency_weight)).otherwise(0.0).alias(each.frequency_weight))
         return with_levels(pairs, self.settings.comparisons, self.settings.always_equal).select(*columns)
 
+    def _grade_unless_near(self, pairs: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
+        """Leaves out the pairs whose values are similar but unequal in one of these comparisons."""
+        differ = F.array(*[left(each.column) != right(each.column) for each in comparisons])
+        graded = self._grade(pairs, differ.alias("_differ"))
+        for place, each in enumerate(comparisons):
+            graded = graded.where((column(each.gamma) <= 0) | ~F.col("_differ")[place])
+        return graded.drop("_differ")
+
     def _grade_profiles(self, rules: Sequence[Rule]) -> DataFrame:
         graded = self._grade(self._pairs(self._folded.profiles, rules), *both_sides(COPIES, "copies"))
         return graded.withColumn("pair_count", record_pair_count())

@@ -80,6 +80,11 @@ class Publications:
         patterns = Counter(p.gamma for p in linkage.pairs)
         return [(p.a, p.b, *p.gamma, patterns[p.gamma], p.weight, p.p) for p in linkage.above(0.9)]
 
+    def unblocked_fuzzy_link(self):
+        linkage = b.Linkage(self.papers, [[]], {"title": 3, "authors": 3, "pub_year": 2}, self.citations)
+        patterns = Counter(p.gamma for p in linkage.pairs)
+        return [(p.a, p.b, *p.gamma, patterns[p.gamma], p.weight, p.p) for p in linkage.above(0.9)]
+
     def link_and_dedupe_publications(self):
         return [(*p.a, *p.b, p.rule, *p.gamma, p.weight, p.p) for p in self.stacked_linkage.pairs]
 

@@ -150,6 +150,8 @@ def test_no_rules_mean_all_pairs(spark):
         ([["a"]], {"name": 4, "d": 3, "b": 2}, False),
         ([[]], {"name": 3, "c": 2}, True),
         ([[]], {"c": 2, "d": 3, "b": 2}, False),
+        ([[]], {"name": 3, "d": 3, "b": 2}, True),
+        ([[]], {"d": 3, "name": 3, "a": 3, "c": 2}, False),
     ],
 )
 def test_counting_folding_and_narrowing_lose_nothing(spark, rules, levels, linking):
@@ -181,6 +183,16 @@ def test_similar_common_values_are_counted_without_their_pairs(spark):
     assert counts == {(2, 1): 100_000, (2, 0): basics.pairs_of(200_000) - 100_000}
 
 
+def test_two_graded_columns_are_counted_without_their_pairs(spark, monkeypatch):
+    """Each of four combinations of spellings has 50,000 records. Only the two authors are less than 0.94 alike."""
+    monkeypatch.delattr(ProbabilisticLinker, "_pairs")
+    spellings = "IF(id % 2 = 0, 'Editorial', 'Editorail') AS name", "IF(id % 4 < 2, 'Martha', 'Marthe') AS a"
+    records = spark.range(200_000).selectExpr("id AS key", *spellings, "id DIV 4 AS b")
+    counts = ProbabilisticLinker(settings_for([[]], {"name": 3, "a": 3, "b": 2}), records).pattern_counts
+    same_author, near_author = 2 * basics.pairs_of(100_000) - 100_000, 100_000**2 - 200_000
+    assert counts == {(2, 2, 1): 100_000, (2, 1, 1): 200_000, (2, 2, 0): same_author, (2, 1, 0): near_author}
+
+
 def test_a_saved_model_scores_alike(spark, tmp_path):
     settings, table = settings_for([["a"]], {"name": 3, "d": 2}), as_table(spark, people(4))
     assert FittedLinkage.load(spark, str(tmp_path)) is None
