@@ -4,23 +4,29 @@ A block is a hash, so pairing still has to check the rule itself. What is hashed
 - the two sides of an equality are converted to the types in which Spark compares them;
 - texts under a collation are replaced by one spelling of all those that Spark groups together;
 - a bounded difference cuts the numbers into cells as wide as the bound. A left record takes its own cell, and a right
-  record also the two beside it.
+  record also the two beside it;
+- an edit bound splits blocks that would be large. A left record takes the block of its own text, and a right record
+  that of every text near its own, which an exact join on the distinct texts finds.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from entitylink.operators.rules import Band, Rule
-from entitylink.operators.skew import lookup
-from entitylink.runtime import materialize, union_all
+from entitylink.operators.edit_join import edit_join
+from entitylink.operators.rules import Band, EditBound, Rule
+from entitylink.operators.skew import join_blocks, lookup
+from entitylink.runtime import materialize, stored, union_all
 
 # Each band triples the blocks of a right record. Further bands of a rule are only checked.
 MAX_BANDS = 2
+# While a rule's blocks have no more pairs per record than this, checking its edit bound is cheaper than indexing it.
+MAX_CHECKED_PAIRS_PER_RECORD = 100
 # Cells of inexact numbers are this much wider than the bound, which covers rounding up to the last cell on either side.
 _CELL_MARGIN = 1.001
 _LAST_CELL = 2.0**40
@@ -32,8 +38,8 @@ Keys = dict[tuple[str, str], dict[str, Column]]
 def with_rule_blocks(first: DataFrame, rules: Sequence[Rule], second: DataFrame, lasting: bool = False) -> Sides:
     """For sides `l` and `r`, the records as a struct of that name, with `blocks`: each `block` and its rule as `via`.
 
-    `lasting` blocks depend on nothing but the record, so they can be stored. They leave collated texts out, and are
-    larger for it.
+    `lasting` blocks depend on nothing but the record, so they can be stored. They leave collated texts and edit
+    bounds out, and are larger for it. Otherwise a record's blocks may be spread over several rows.
     """
     sides = {"l": first.selectExpr("struct(*) AS l"), "r": second.selectExpr("struct(*) AS r")}
     nulls = [F.lit(None).cast(rows.schema[side].dataType).alias(side) for side, rows in sides.items()]
@@ -45,19 +51,29 @@ def with_rule_blocks(first: DataFrame, rules: Sequence[Rule], second: DataFrame,
         spelling = F.lit("") if lasting else F.col(f"_spelling_{number}")
         keys[equality] = {side: F.when(value.isNotNull(), spelling) for side, value in keys[equality].items()}
 
-    def blocks(side: str) -> Column:
+    def in_blocks(rows: DataFrame, side: str, numbers: Iterable[int], *further: Column) -> DataFrame:
         found = []
-        for number, rule in enumerate(rules):
-            values = [keys[equality][side] for equality in rule.equalities]
+        for number in numbers:
+            rule = rules[number]
+            values = [*(keys[equality][side] for equality in rule.equalities), *further]
             for cells in product(*[_cells(no_pairs, band, side) for band in rule.bands[:MAX_BANDS]]):
                 is_usable = F.expr(Rule(conditions=tuple(rule.conditions_on(side))).sql)
                 for value in (*values, *cells):
                     is_usable &= value.isNotNull()
                 block = F.when(is_usable, F.xxhash64(F.lit(number), *values, *cells))
                 found.append(F.struct(F.lit(number).alias("via"), block.alias("block")))
-        return F.array(*found).alias("blocks")
+        return rows.select(side, F.array(*found).alias("blocks"))
 
-    return {side: rows.select(side, blocks(side)) for side, rows in sides.items()}
+    def blocked(records: Sides, numbers: Sequence[int], *further: Column) -> Sides:
+        return {side: in_blocks(rows, side, numbers, *further) for side, rows in records.items()}
+
+    without_index = blocked(sides, range(len(rules)))
+    if lasting or not (indexed := _bounds_to_index(without_index, rules)):
+        return without_index
+    parts = [blocked(_with_near_texts(sides, bound), numbers, F.col("near")) for bound, numbers in indexed.items()]
+    if others := sorted(set(range(len(rules))).difference(*indexed.values())):
+        parts.append(blocked(sides, others))
+    return {side: union_all(part[side] for part in parts) for side in "lr"}
 
 
 def per_block(records: DataFrame) -> DataFrame:
@@ -88,6 +104,32 @@ def _with_common_spelling(sides: Sides, values: dict[str, Column], name: str) ->
     return {side: lookup(rows, classes.drop("count"), ["own"], demand=classes) for side, rows in spelled.items()}
 
 
+def _bounds_to_index(blocked: Sides, rules: Sequence[Rule]) -> dict[EditBound, list[int]]:
+    """Each edit bound with the numbers of its rules whose blocks are too large without it."""
+    bounded, indexed = [number for number, rule in enumerate(rules) if rule.edit_bound], defaultdict(list)
+    if bounded:
+        entries = union_all(per_block(blocked[side]).select("via", "block", F.lit(side).alias("side")) for side in "lr")
+        counts = [F.count_if(F.col("side") == side).alias(side) for side in "lr"]
+        sizes = entries.where(F.col("via").isin(bounded)).groupBy("via", "block").agg(*counts)
+        for number, pairs in sorted(sizes.groupBy("via").agg(F.expr("sum(double(l) * r) / sum(l + r)")).collect()):
+            if pairs > MAX_CHECKED_PAIRS_PER_RECORD:
+                indexed[rules[number].edit_bound].append(number)
+    return indexed
+
+
+def _with_near_texts(sides: Sides, bound: EditBound) -> Sides:
+    """Add `near`: to a left record its text, and to a right one each left text within the bound, in a row each."""
+    texts = {side: F.expr(text).cast("string") for side, text in zip("lr", (bound.left, bound.right))}
+    both = union_all(sides[side].select(texts[side].alias("value"), F.lit(side == "l").alias("left")) for side in "lr")
+    values = stored(both.where("value IS NOT NULL").groupBy("value").agg(F.max("left").alias("is_left")))
+    both_ways = "stack(2, value_l, value_r, value_r, value_l) AS (value, near)"
+    lefts = values.where("is_left").selectExpr("value", "value AS near")
+    couples = edit_join(values, bound.edits).selectExpr(both_ways).join(lefts, "near", "semi")
+    rights = sides["r"].withColumn("value", texts["r"]).where("value IS NOT NULL")
+    near = stored(couples.unionByName(lefts))
+    return {"l": sides["l"].withColumn("near", texts["l"]), "r": join_blocks(rights, near, ["value"])}
+
+
 def _cells(no_pairs: DataFrame, band: Band, side: str) -> list[Column]:
     value = band.left if side == "l" else band.right
     if isinstance(no_pairs.selectExpr(f"({band.left}) - ({band.right})").schema[0].dataType, IntegralType):

@@ -1,6 +1,7 @@
 """Blocking rules: SQL conditions on the two records `l` and `r` of a pair.
 
-Spark evaluates the conditions. This module only recognises what can be blocked on: equalities and bounded differences.
+Spark evaluates the conditions. This module only recognises what can be blocked on: equalities, and bounds on a
+difference or an edit distance.
 """
 
 import re
@@ -19,6 +20,9 @@ _CASE = r"\bcase\b.*\bend\b"
 _LOOSE_OPERATOR = re.compile(r"[<>!=]+|\b(?:not|is|in|between|[ir]?like|regexp|and|or)\b", re.IGNORECASE)
 _BOUNDED = re.compile(r"abs\s*\((_*)\)\s*<=?\s*(\d*\.?\d+(?:e[+-]?\d+)?)", re.IGNORECASE)
 _DIFFERENCE = re.compile(r"([\w\s.()\[\]*/%:]+)-([\w\s.()\[\]*/%:]+)")
+_EDITS = re.compile(r"levenshtein\s*\((_*)\)\s*(<=?)\s*(\d+)", re.IGNORECASE)
+# The index of an edit bound grows with this power of a text's length.
+MAX_EDITS = 2
 
 
 class Band(NamedTuple):
@@ -29,6 +33,14 @@ class Band(NamedTuple):
     bound: Fraction
 
 
+class EditBound(NamedTuple):
+    """Text expressions on `l` and on `r` that may be so many `edits` apart at most."""
+
+    left: str
+    right: str
+    edits: int
+
+
 @dataclass(frozen=True)
 class Rule:
     """Admits the pairs that meet all its parts. A rule without parts admits every pair."""
@@ -81,6 +93,11 @@ class Rule:
         """What the conditions of the form `abs(l.x - r.x) < 5` require."""
         return list(filter(None, map(_band, self.conditions)))
 
+    @property
+    def edit_bound(self) -> EditBound | None:
+        """What the tightest condition of the form `levenshtein(l.x, r.x) <= 2` requires."""
+        return min(filter(None, map(_edit_bound, self.conditions)), key=lambda bound: bound.edits, default=None)
+
     def conditions_on(self, side: str) -> list[str]:
         """The conditions that one record decides alone, before it is paired."""
         return [condition for condition in self.conditions if _sides(condition) <= {side}]
@@ -89,15 +106,15 @@ class Rule:
 def rules_from_sql(conditions: str | Iterable[str], allow_all_pairs: bool = False) -> tuple[Rule, ...]:
     """Rules from conditions such as `l.venue = r.venue and l.year = r.year + 1`. No conditions mean all pairs.
 
-    Alternatives joined by OR become consecutive rules, because Spark cannot shuffle on an OR. One with neither an
-    equality nor a band between the two records has to look at all pairs. It is refused, unless that is allowed or it is
+    Alternatives joined by OR become consecutive rules, because Spark cannot shuffle on an OR. One with no equality,
+    band or edit bound between the two records has to look at all pairs. It is refused, unless that is allowed or it is
     just `true`.
     """
     listed = [conditions] if isinstance(conditions, str) else conditions
     rules = tuple(_rule(option) for condition in listed for option in _split(condition, "or"))
     for rule in rules:
-        if rule.conditions and not (rule.equalities or rule.bands or allow_all_pairs):
-            raise ValueError(f"{rule.sql} has no equality or band between l and r, so all pairs would be compared.")
+        if rule.conditions and not (rule.equalities or rule.bands or rule.edit_bound or allow_all_pairs):
+            raise ValueError(f"{rule.sql} has no equality, band or edit bound, so all pairs would be compared.")
     return rules or (Rule(),)
 
 
@@ -129,6 +146,18 @@ def _band(condition: str) -> Band | None:
     return Band(by_side["l"], by_side["r"], Fraction(bounded.group(2))) if set(by_side) == {"l", "r"} else None
 
 
+def _edit_bound(condition: str) -> EditBound | None:
+    """The bound of a condition that allows the two records `MAX_EDITS` edits or fewer."""
+    bounded = _EDITS.fullmatch(_outline(condition))
+    inner = condition[slice(*bounded.span(1))] if bounded else ""
+    if _outline(inner).count(",") != 1:
+        return None
+    comma, edits = _outline(inner).index(","), int(bounded.group(3)) - (bounded.group(2) == "<")
+    by_side = {"".join(_sides(each)): each.strip() for each in (inner[:comma], inner[comma + 1 :])}
+    is_usable = set(by_side) == {"l", "r"} and 0 <= edits <= MAX_EDITS
+    return EditBound(by_side["l"], by_side["r"], edits) if is_usable else None
+
+
 def _split(text: str, connective: str) -> list[str]:
     """The parts of `text` between top-level ANDs or ORs. Text that cannot be split safely stays whole."""
     text = text.strip()

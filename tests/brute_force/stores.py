@@ -262,6 +262,16 @@ class Stores:
         admitted = dict.fromkeys(b.blocked(lowered, [["zip_code", "store_name"]]), 1) | dict.fromkeys(near, 0)
         return [(p.a, p.b, p.rule, *p.gamma, p.weight, p.p) for p in b.Linkage(self.raw, admitted, COMPARISONS).pairs]
 
+    def typo_rule_dedupe_stores(self):
+        def one_typo_apart(pairs, texts):
+            return [(x, y) for x, y in pairs if texts[x] and texts[y] and b.within_edits(texts[x], texts[y], 1)]
+
+        digits = {id_: "".join(re.findall("[0-9]", row.phone or "")) for id_, row in self.raw.items()}
+        addresses = {id_: row.address for id_, row in self.raw.items()}
+        admitted = dict.fromkeys(one_typo_apart(b.blocked(self.raw, [["store_name"]]), addresses), 1)
+        admitted |= dict.fromkeys(one_typo_apart(combinations(sorted(digits), 2), digits), 0)
+        return [(p.a, p.b, p.rule, *p.gamma, p.weight, p.p) for p in b.Linkage(self.raw, admitted, COMPARISONS).pairs]
+
     def probabilistic_link_stores(self):
         linkage = b.Linkage(self.raw, [["store_name"]], COMPARISONS, self.raw_registry)
         return [(p.a, p.b, *p.gamma, p.weight, p.p) for p in linkage.above(0.5)]
