@@ -64,6 +64,15 @@ def with_ranks(rows: DataFrame, index: DataFrame) -> DataFrame:
     return found.selectExpr(*rows.columns, *added)
 
 
+def indexed_ids(index: DataFrame) -> DataFrame:
+    """The inverse of `with_ranks`: `group`, `doc_id`, `group_no` and `rank` of each set bit outside the tied words."""
+    words = index.withColumn("entry", F.explode("words")).where("entry.count = bit_count(entry.bits)")
+    set_bits = "filter(sequence(0, 63), bit -> getbit(entry.bits, bit) = 1)"
+    doc_id = "shiftleft(nullif(container, shiftleft(1L, 52)), 12) | shiftleft(entry.word, 6) | bit AS doc_id"
+    bits = words.selectExpr("*", f"posexplode({set_bits}) AS (place, bit)")
+    return bits.selectExpr("group", doc_id, "group_no", "before + entry.before + place AS rank")
+
+
 def _addressed(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(part) for name, part in _ADDRESS.items()})
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from entitylink.llm.batches import binary_array, bounds_of, flat_bytes, list_rows, map_texts
+from entitylink.llm.corpus import MAX_BROADCAST_KEYS, keyed
 from entitylink.llm.log_bilinear import LogBilinear, Training
 from entitylink.llm.vocabulary import SYMBOL, VocabularySizes, WordList, tokenised, word_counts
 from entitylink.operators.skew import lookup
@@ -89,6 +90,14 @@ class LanguageModel:
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def drop_improbable(self, docs: DataFrame, max_perplexity: float) -> DataFrame:
+        """The rows of `docs`, with all their columns, whose `perplexity` is at most this. Each row is judged alone."""
+        rows = keyed(docs)
+        scored = self.score(rows.selectExpr("key AS doc_id", "text"))
+        rejected = stored(scored.where(F.col("perplexity") > max_perplexity).selectExpr("doc_id AS key"))
+        strategy = "broadcast" if rejected.count() <= MAX_BROADCAST_KEYS else "merge"
+        return rows.select("key", "doc").join(rejected.hint(strategy), "key", "anti").select("doc.*")
+
     def save(self, location: str) -> None:
         """Write to a folder. The description goes last, so that a folder with one is complete."""
         spark, table = self.counts.sparkSession, self.network.table

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import column
-from entitylink.llm.bitmap_rank import rank_index, with_ranks
+from entitylink.llm.bitmap_rank import indexed_ids, rank_index, with_ranks
 from entitylink.operators.ordering import with_group_position
 from entitylink.operators.skew import lookup
 from entitylink.runtime import stored, union_all
@@ -108,12 +108,54 @@ class Manifest:
         verified = "(folded_root = root) IS TRUE AS verified"
         return folded.selectExpr("doc_id", "leaf", "top AS subroot", "root", "proof", "folded_root", verified)
 
+    def audit(self, docs: DataFrame) -> DataFrame:
+        """How a whole dataset differs from the recorded one. Unlike `verify`, this also finds lost and doubled rows.
+
+        Per `doc_id` that differs, null ids counting as one: the recorded rows that are gone as `n_removed`, the
+        unrecorded ones as `n_added`, and the `change`, which is "removed", "added" or, with both, "altered".
+        """
+        return _differences(self._recorded(self._groups(docs.sparkSession)), self.layout.leaves(docs))
+
+    def changes_since(self, spark: SparkSession, earlier: "Manifest") -> DataFrame:
+        """What `earlier.audit` would say of this dataset, without its rows. Groups with equal subroots are skipped."""
+        if (*self.layout.fields, self.layout.group) != (*earlier.layout.fields, earlier.layout.group):
+            raise ValueError("The two manifests commit to different columns.")
+        old, new = earlier._groups(spark), self._groups(spark)
+        old, new = (stored(own.join(other, ["group", "top"], "anti")) for own, other in ((old, new), (new, old)))
+        return _differences(earlier._recorded(old), self._recorded(new))
+
+    def _groups(self, spark: SparkSession) -> DataFrame:
+        """Each `group` with the number of its `tree` and its subroot as `top`."""
+        firsts = spark.read.parquet(f"{self.location}/index").where("before = 0")
+        tops = spark.read.parquet(f"{self.location}/runs").where("run = 0").select("tree", "top")
+        return stored(firsts.selectExpr("group", "group_no AS tree").join(tops, "tree"))
+
+    def _recorded(self, groups: DataFrame) -> DataFrame:
+        """The `group`, `doc_id` and `digest` of each leaf of some of the `_groups`."""
+
+        def part(name: str, tree: str) -> DataFrame:
+            rows = groups.sparkSession.read.parquet(f"{self.location}/{name}")
+            return lookup(rows, groups.select(F.col("tree").alias(tree)), [tree], "semi")
+
+        slots = part("runs", "tree").select("*", F.posexplode("slots").alias("slot", "digest"))
+        digests = slots.selectExpr("tree AS group_no", f"run * {self.layout.fan_out} + slot AS rank", "digest")
+        untied = indexed_ids(part("index", "group_no")).join(digests.hint("merge"), ["group_no", "rank"])
+        return union_all(rows.select("group", "doc_id", "digest") for rows in (untied, part("ties", "group_no")))
+
 
 def fold(leaf: Column, proof: Column) -> Column:
     """The root that a proof leads to from a leaf."""
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    surplus = signed.groupBy("group", "doc_id", "digest").agg(F.sum("sign").alias("more")).where("more <> 0")
+    counts = "sum(greatest(-more, 0)) AS n_removed", "sum(greatest(more, 0)) AS n_added"
+    change = "CASE WHEN n_added = 0 THEN 'removed' WHEN n_removed = 0 THEN 'added' ELSE 'altered' END"
+    return surplus.groupBy("doc_id").agg(*map(F.expr, counts)).withColumn("change", F.expr(change))
+
+
 def _untied(tied: DataFrame) -> DataFrame:
     """The rows that share a rank, with consecutive ranks. Only these are ever sorted."""
     if tied.isEmpty():

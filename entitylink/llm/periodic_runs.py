@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from entitylink.llm.basic_factors import maximal_runs
-from entitylink.llm.batches import bounds_of, map_texts, terminated_words
+from entitylink.llm.batches import binary_array, bounds_of, flat_bytes, map_texts, terminated_words
 
 MIN_RUN_WORDS = 12
 _FINDINGS = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
@@ -32,6 +33,15 @@ def periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     return docs.select("doc_id", findings.alias("findings")).select("doc_id", "findings.*")
 
 
+def cut_loops(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """`docs` with all their columns, and in each text only the words of its `collapsed` form.
+
+    A word is cut out together with the white space before it, so lines and indents survive. A text without runs, also
+    a null or blank one, stays exactly as it is.
+    """
+    return docs.withColumn("text", F.coalesce(map_texts(partial(_shortened, min_words), "text", StringType()), "text"))
+
+
 def _findings(min_words: int, texts: pa.Array) -> pa.Array:
     words, bounds = terminated_words(texts)
     starts, lengths, periods = maximal_runs(words.dictionary_encode().indices.to_numpy(), bounds, min_words)
@@ -45,3 +55,18 @@ def _findings(min_words: int, texts: pa.Array) -> pa.Array:
     kept = pa.ListArray.from_arrays(bounds_of(is_kept)[bounds], words.filter(is_kept))
     columns = np.diff(bounds) - 1, pa.ListArray.from_arrays(run_bounds, runs), pc.binary_join(kept, " ")
     return pa.StructArray.from_arrays(columns, ["n_words", "runs", "collapsed"])
+
+
+def _shortened(min_words: int, texts: pa.Array) -> pa.Array:
+    """Null where there is nothing to cut."""
+    words, word_bounds = terminated_words(texts)
+    starts, lengths, periods = maximal_runs(words.dictionary_encode().indices.to_numpy(), word_bounds, min_words)
+    data, bounds = flat_bytes(texts)
+    # Laid end to end, the words are the bytes of the texts that are not white space.
+    places, letters_before = np.flatnonzero(~np.isin(data, list(b" \t\n\v\f\r"))), flat_bytes(words)[1]
+    cuts = (places[letters_before[starts + offsets] - 1] + 1 for offsets in (periods, lengths))
+    entered, exited = (np.bincount(cut, minlength=len(data) + 1) for cut in cuts)
+    is_kept = np.cumsum(entered - exited)[:-1] == 0
+    kept_bounds = bounds_of(is_kept)[bounds]
+    kept = binary_array(data[is_kept], kept_bounds).cast(pa.string())
+    return pc.if_else(np.diff(kept_bounds) < np.diff(bounds), kept, None)

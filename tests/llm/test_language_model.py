@@ -74,6 +74,16 @@ def test_word_order_is_learned(spark, model):
     assert garbled.score < natural.base_score < natural.score and natural.perplexity < 6
 
 
+def test_garbled_rows_are_dropped_and_fluent_ones_of_the_same_id_stay(spark, model):
+    text = counting_text(2001)
+    garbled = " ".join(sorted(text.split()))
+    fluent = [(1, text), (1, text), (2, f"{text} " * 1000), (None, text)]
+    docs = table(spark, [*fluent, (1, garbled), (3, garbled), (None, garbled)])
+    assert by_id(model.drop_improbable(docs, 10)) == by_id(table(spark, fluent))
+    assert model.drop_improbable(table(spark, []), 10).collect() == []
+    assert [row.text for row in by_id(model.drop_improbable(numbered(spark, [None, ""]), math.inf))] == [None, ""]
+
+
 def test_a_context_ends_with_its_text(model):
     _, symbols = model.listed.look_up(pa.array(["word9", "", "word1", "word2", ""]))
     assert model.listed.contexts(symbols)[:, 2:].tolist() == [[0, symbols[2], symbols[3]], [0, 0, symbols[2]]]

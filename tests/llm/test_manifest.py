@@ -62,6 +62,23 @@ def test_a_reloaded_manifest_tells_changed_and_foreign_rows_from_intact_ones(spa
     assert found[2].folded_root == folded(leaf_digest(shown[2]), found[2].proof) != manifest.root
 
 
+def test_lost_doubled_and_altered_rows_are_found_with_and_without_the_data(spark, dataset, tmp_path):
+    rows, manifest = dataset
+    moved, added = rows[3], [(6, "alone", "ties"), (-(2**63), None, "new"), (2**63 - 1, "", None)]
+    later = [*rows, *added, (5, "forged", "ties"), (*moved[:2], "a")]
+    for gone in (rows[0], moved, (None, "same", "ties"), (5, "same", "ties"), (-1, "alone", "ties")):
+        later.remove(gone)
+    expected = {key: (1, 0, "removed") for key in (rows[0][0], None, -1)} | {row[0]: (0, 1, "added") for row in added}
+    expected |= {key: (1, 1, "altered") for key in (5, moved[0])}
+    newer = Manifest.write(table(spark, later), str(tmp_path), LAYOUT)
+    for found in (manifest.audit(table(spark, later)), newer.changes_since(spark, manifest)):
+        assert {row.doc_id: row[1:] for row in found.collect()} == expected
+    assert newer.changes_since(spark, newer).isEmpty()
+    assert manifest.audit(table(spark, [])).agg(F.sum("n_removed")).first()[0] == len(rows)
+    with pytest.raises(ValueError, match="different columns"):
+        newer.changes_since(spark, Manifest(manifest.location, Layout(), manifest.root))
+
+
 def test_the_only_row_is_the_root(spark, tmp_path):
     docs = table(spark, [(1, "text", None)])
     manifest = Manifest.write(docs, str(tmp_path), LAYOUT)
@@ -73,3 +90,4 @@ def test_an_empty_dataset_has_no_root_and_verifies_nothing(spark, tmp_path):
     manifest = Manifest.write(table(spark, []), str(tmp_path), LAYOUT)
     assert manifest.root is None and manifest.verify(table(spark, [])).collect() == []
     assert [row.verified for row in manifest.verify(table(spark, [(1, "text")])).collect()] == [False]
+    assert manifest.audit(table(spark, [(1, "text")])).collect() == [(1, 0, 1, "added")]

@@ -1,3 +1,5 @@
+import random
+import re
 from itertools import product
 
 import numpy as np
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from entitylink.llm.basic_factors import maximal_runs
 from entitylink.llm.batches import bounds_of
-from entitylink.llm.periodic_runs import periodic_runs
+from entitylink.llm.periodic_runs import cut_loops, periodic_runs
 from tests.llm.brute_force import all_runs, collapsed, words_of
 from tests.llm.samples import ODD_TEXTS, by_id, numbered, prose, table
 
@@ -67,5 +69,27 @@ def test_very_long_texts_and_repeated_or_missing_ids(spark):
     ]
 
 
+def test_cutting_loops_keeps_white_space_other_columns_and_clean_texts(spark):
+    def cut(text):
+        runs = all_runs(words_of(text))
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        return text and "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    draw = random.Random(4)
+    texts = [*ODD_TEXTS, "  Menu:\n" + "\tbuy it now\n" * 9 + "\nThe end. ", "go " * 11 + "go", "go"]
+    texts += ["".join(draw.choices(["é ", "é\r\n", "b\t", "é b "], [9, 3, 1, 2], k=80)) for _ in range(40)]
+    docs = numbered(spark, texts)
+    rows = by_id(cut_loops(docs))
+    assert [row.text for row in rows] == list(map(cut, texts))
+    assert rows[len(ODD_TEXTS)].text == "  Menu:\n\tbuy it now\n\nThe end. "
+    assert [row[2:] for row in rows] == [row[2:] for row in by_id(docs)]
+
+
+def test_loops_are_cut_from_very_long_texts_under_any_id(spark):
+    docs = table(spark, [(1, "go " * 300_000), (1, "go " * 300_000), (None, None)])
+    assert [row[:2] for row in by_id(cut_loops(docs))] == [(1, "go "), (1, "go "), (None, None)]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
-    assert periodic_runs(table(spark, [])).collect() == []
+    assert periodic_runs(table(spark, [])).collect() == cut_loops(table(spark, [])).collect() == []
