@@ -52,7 +52,8 @@ def test_clusters_stay_current_while_blocks_get_crowded(spark, tmp_path, monkeyp
     monkeypatch.setattr(clusters, "MAX_HELD_RECORDS", 5)
     monkeypatch.setattr(clusters, "MAX_HELD_CHARACTERS", 200)
     keys = iter(random.Random(1).sample(range(2**62, 2**62 + 99), 99))
-    ends, bridge, venues = ["abcdefghijkl", "abcdefghwxyz"], "abcdefghijyz", ["small", "sudden", "gradual", "long", None]
+    ends, bridge = ["abcdefghijkl", "abcdefghwxyz"], "abcdefghijyz"
+    venues = ["small", "sudden", "gradual", "long", None]
     first = [(venue, title) for venue in venues for title in [*ends, ends[0], None]] + [("sudden", "editorial")] * 4
     second = [("gradual", "editorial")] * 2 + [("long", "very " * 50)] + [(venue, bridge) for venue in venues]
     deliveries = [[(next(keys), *row) for row in rows] for rows in (first, second)]

@@ -11,7 +11,8 @@ from entitylink.operators.rules import rules_from_sql
 from entitylink.runtime import small_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
-NAMES = ["Café", "cafe", "CAFE", "caffe", "cfae", "a", "", None, "🛒a", "a, b", "long " * 20, "lung " + "long " * 19, "7"]
+NAMES = ["Café", "cafe", "CAFE", "caffe", "cfae", "a", "", None, "🛒a", "a, b"]
+NAMES += ["long " * 20, "lung " + "long " * 19, "7"]
 
 
 @pytest.mark.parametrize(
@@ -26,7 +27,8 @@ def test_indexed_edit_bounds_mean_what_sql_means(spark, without_broadcasts, monk
     monkeypatch.setattr(rule_blocks, "MAX_CHECKED_PAIRS_PER_RECORD", 0)
     first = small_table(spark, zip(range(40), cycle(NAMES)), "key int, name string")
     second, order = (first.where("key % 3 = 1"), "true") if across else (first, "l.key < r.key")
-    expected = spark.sql(f"SELECT l.key, r.key FROM {{a}} l, {{b}} r WHERE {order} AND ({condition})", a=first, b=second)
+    query = f"SELECT l.key, r.key FROM {{first}} l, {{second}} r WHERE {order} AND ({condition})"
+    expected = spark.sql(query, first=first, second=second)
     pairs = pairs_by_rules(first, "key", rules_from_sql(condition), second if across else None).select("l.key", "r.key")
     assert_same_rows(pairs, rows_of(expected))
     assert rows_of(pairs) and not re.search("Cartesian|NestedLoop", plan_of(pairs))
