@@ -74,6 +74,12 @@ def write_json(spark: SparkSession, location: str, document: dict) -> None:
     hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, options)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def rename(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished folder its name, which must be free."""
     file_system, path = _resolve(spark, location)

@@ -1,36 +1,31 @@
 """Matching arriving records against a gazetteer that grows by what fails to match.
 
-What one delivery adds decides what the next one finds, under other keys than its own. Spark's state store cannot feed a
-result back like that, so the gazetteer is a set of tables that change together.
+The keys seen and the gazetteer's blocks are held in Spark's state store, so a delivery costs as much as the blocks that
+it touches. The tables are only outputs, and change together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from entitylink.functions.columns import column, quoted
+from entitylink.operators.blocking import BLOCK_KEYS
 from entitylink.operators.copies import first_copies
 from entitylink.plans.gazetteer import block_index, search_prepared
 from entitylink.plans.matcher import Matcher
-from entitylink.runtime import materialize
-from entitylink.sources.table_set import Change, TableSet, append
-from entitylink.streaming.runner import listed_in, matching, unseen
+from entitylink.runtime import small_table, stored
+from entitylink.sources.table_set import Change, TableSet, append, replace
+from entitylink.streaming.state import for_each_batch
+from entitylink.streaming.state_index import StateIndex
 
-CANONICAL, BLOCK_INDEX, OUTCOMES = "canonical", "block_index", "outcomes"
+CANONICAL, BLOCK_INDEX, OUTCOMES, PROGRESS = "canonical", "block_index", "outcomes", "progress"
 _ID = "_id"
-
-
-def set_up_gazetteer(tables: TableSet, matcher: Matcher, canonical: DataFrame, key: str) -> None:
-    """Store the matcher with its token weights, the prepared canonical records and their block index.
-
-    The search below uses only what is stored, so a record scores the same whenever it arrives.
-    """
-    matcher.save(tables.spark, tables.location)
-    prepared = matcher.prepare(_identified(canonical, key, matcher, promoted=False), _ID)
-    tables.commit(_additions(prepared, matcher, delivery=None))
+_BEFORE_ALL_DELIVERIES = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -38,9 +33,10 @@ class GrowingGazetteer:
     """Appends each record's best match to the table `outcomes`, once, and promotes unmatched records to the gazetteer.
 
     An outcome has the record's key and delivery, and `match` and `score`, which are null without a match. `match` is a
-    struct of the canonical record's `key` and whether it is a `promoted` arrival.
+    struct of the canonical record's `key` and whether it is a `promoted` arrival. Rows with equal keys are taken to be
+    copies, and only the first counts, however late the others come.
 
-    The whole-number column `delivery` orders the deliveries. Records see the gazetteer as it was when their
+    The whole-number column `delivery` orders the deliveries, null first. Records see the gazetteer as it was when their
     delivery began, even if the delivery is split over micro-batches or shares one with others. Outcomes are final:
     a delivery that arrives after a later one does not revise that one.
     """
@@ -51,36 +47,80 @@ class GrowingGazetteer:
     threshold: float
     delivery: str
 
-    def absorb(self, rows: DataFrame) -> None:
-        """Match delivery by delivery. The outcomes and additions of each take effect together."""
-        delivery = column(self.delivery)
-        arrivals = self._arrivals(rows, delivery)
-        numbers = sorted(number for (number,) in arrivals.select(delivery).distinct().collect())
-        # An empty batch still passes once, so that the table of outcomes exists afterwards.
-        for number in numbers or [0]:
-            delivered = arrivals.where(delivery == number)
-            earlier = f"added_in IS NULL OR added_in < {number}"
-            outcomes = materialize(self._outcomes(delivered, delivery, visible=earlier))
-            unmatched = outcomes.where("match IS NULL").select(column(self.key).alias("_unmatched"))
-            promoted = delivered.join(unmatched, F.expr(f"{_ID}.key = _unmatched"), "left_semi").drop(self.delivery)
-            additions = _additions(materialize(promoted), self._matcher, number)
-            self.tables.commit({OUTCOMES: append(outcomes, self.key), **additions})
+    @property
+    def is_set_up(self) -> bool:
+        """Whether `set_up` has finished, in this run or an earlier one."""
+        return PROGRESS in self.tables
+
+    def set_up(self, matcher: Matcher, canonical: DataFrame, key: str) -> None:
+        """Store the matcher with its token weights, and the first canonical records, whose types arrivals must share.
+
+        The search uses only what is stored, so a record scores the same whenever it arrives.
+        """
+        if CANONICAL in self.tables:
+            raise FileExistsError(f"{self.tables.location} already holds a gazetteer.")
+        matcher.save(self.tables.spark, self.tables.location)
+        prepared = matcher.prepare(_identified(canonical, key, matcher, promoted=False), _ID)
+        with self._index(prepared) as index:
+            self.tables.commit(self._additions(index, prepared, step=0, batch=None, delivery=None))
+
+    @contextmanager
+    def running(self, arrivals: DataFrame, interval: str | None = None) -> Iterator[StreamingQuery]:
+        """Start or resume matching a stream of a `state_session`, for as long as the `with` block lasts."""
+        with self._index(self.tables.read(CANONICAL)) as index:
+            unseen = arrivals.dropDuplicates([self.key])
+            query = for_each_batch(unseen, partial(self._absorb, index), self.tables.location, interval)
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        """Match all that has arrived since the last run, and return all outcomes so far."""
+        with self.running(arrivals) as query:
+            query.awaitTermination()
+        return self.tables.read(OUTCOMES)
 
     @cached_property
     def _matcher(self) -> Matcher:
         return Matcher.load(self.tables.spark, self.tables.location)
 
-    def _arrivals(self, rows: DataFrame, *kept: Column) -> DataFrame:
-        cleaned = self.clean(unseen(rows, self.key, self.tables, OUTCOMES))
-        records = _identified(cleaned, self.key, self._matcher, *kept, promoted=True)
-        return self._matcher.prepare(materialize(records), _ID)
-
-    def _outcomes(self, arrivals: DataFrame, *kept: Column, visible: str) -> DataFrame:
-        entries = matching(self.tables, BLOCK_INDEX, block_index(arrivals)).where(visible)
-        canonical = materialize(listed_in(entries, _ID, self.tables, CANONICAL))
-        best = search_prepared(self._matcher, arrivals, canonical, _ID, self.threshold)
-        matched = arrivals.join(best.selectExpr(f"id_l AS {_ID}", "id_r AS match", "score"), _ID, "left")
-        return matched.select(F.col(f"{_ID}.key").alias(self.key), *kept, "match", "score")
+    def _index(self, prepared: DataFrame) -> StateIndex:
+        return StateIndex(self.tables.spark, f"{self.tables.location}/blocks", _entries(prepared, None).schema)
+
+    def _absorb(self, index: StateIndex, rows: DataFrame, batch: int) -> None:
+        """Match and commit delivery by delivery. A replayed batch goes on after its last committed delivery."""
+        records = _identified(self.clean(rows), self.key, self._matcher, column(self.delivery), promoted=True)
+        arrivals = self._matcher.prepare(stored(records), _ID)
+        order = F.coalesce(column(self.delivery).cast("long"), F.lit(_BEFORE_ALL_DELIVERIES))
+        step, last_batch, delivery = self.tables.read(PROGRESS).first()
+        waiting = arrivals.where(order > delivery) if batch == last_batch else arrivals
+        # An empty first batch still passes once, so that the table of outcomes exists afterwards.
+        while (delivery := waiting.agg(F.min(order)).first()[0]) is not None or OUTCOMES not in self.tables:
+            step, waiting = step + 1, arrivals.where(order > delivery)
+            matched = self._matched(index, arrivals.where(order == delivery), step, delivery)
+            promoted = matched.where("_match IS NULL").drop(self.delivery, "_match", "_score")
+            outcomes = matched.select(f"{_ID}.key", column(self.delivery), "_match", "_score")
+            additions = self._additions(index, promoted, step, batch, delivery)
+            self.tables.commit({OUTCOMES: append(outcomes.toDF(self.key, self.delivery, "match", "score"))} | additions)
+
+    def _matched(self, index: StateIndex, delivered: DataFrame, step: int, delivery: int | None) -> DataFrame:
+        """The delivered records with their best `_match` and its `_score`."""
+        held = index.get(step, block_index(delivered).toDF("key")).select("record.*")
+        visible = held.where(F.isnull("_added_in") | (F.col("_added_in") < delivery)).drop("_added_in")
+        canonical = stored(visible.dropDuplicates([_ID]))
+        best = search_prepared(self._matcher, delivered, canonical, _ID, self.threshold).select("id_l", "id_r", "score")
+        return stored(delivered.join(best.toDF(_ID, "_match", "_score"), _ID, "left"))
+
+    def _additions(
+        self, index: StateIndex, prepared: DataFrame, step: int, batch: int | None, delivery: int | None
+    ) -> dict[str, Change]:
+        """All records join the gazetteer, but of identical ones only the first is indexed, as it wins every tie."""
+        entries = stored(_entries(first_copies(prepared, _ID, self._matcher.columns, 1), delivery))
+        index.add(step, entries)
+        progress = small_table(self.tables.spark, [(step, batch, delivery)], "step long, batch long, delivery long")
+        listed = entries.selectExpr("key AS block_key", f"record.{_ID}", "record._added_in AS added_in")
+        return {CANONICAL: append(prepared), BLOCK_INDEX: append(listed), PROGRESS: replace(progress)}
 
 
 def _identified(records: DataFrame, key: str, matcher: Matcher, *kept: Column, promoted: bool) -> DataFrame:
@@ -89,8 +129,6 @@ def _identified(records: DataFrame, key: str, matcher: Matcher, *kept: Column, p
     return records.select(identity.alias(_ID), *map(quoted, matcher.columns), *kept)
 
 
-def _additions(prepared: DataFrame, matcher: Matcher, delivery: int | None) -> dict[str, Change]:
-    """All records join the gazetteer, but of identical ones only the first is indexed, as it wins every tie."""
-    index = block_index(first_copies(prepared, _ID, matcher.columns, 1), _ID)
-    dated = index.withColumn("added_in", F.lit(delivery).cast("bigint"))
-    return {CANONICAL: append(prepared, _ID), BLOCK_INDEX: append(dated, "block_key")}
+def _entries(prepared: DataFrame, delivery: int | None) -> DataFrame:
+    dated = prepared.withColumn("_added_in", F.lit(delivery).cast("long"))
+    return dated.selectExpr("struct(*) AS record").selectExpr(f"explode(record.{BLOCK_KEYS}) AS key", "record")

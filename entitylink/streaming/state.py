@@ -2,7 +2,7 @@
 
 State is looked up by key, so a micro-batch costs as much as the keys that it touches, however many are held. Spark
 commits it together with the position in the stream. Tables are outputs: each batch adds a folder of its changes, and
-snapshots spare readers the history.
+snapshots spare readers the history. There is no watermark, because no row may be dropped for being late.
 """
 
 import uuid
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from entitylink.functions.columns import column
 from entitylink.operators.ordering import top_per_group
 from entitylink.runtime import union_all
-from entitylink.sources.files import bytes_in, exists, names_in, rename
+from entitylink.sources.files import bytes_in, exists, make_folder, names_in, rename
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
@@ -42,6 +42,28 @@ def state_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def read_file_stream(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file, or the files arriving in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark streams a single file only if it is named by a pattern.
+    parent, name = location.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def for_each_batch(
+    stream: DataFrame, work: Callable[[DataFrame, int], None], location: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start or resume `work` on the new and updated rows of each micro-batch, keeping the state under `location`.
+
+    It runs for ever, every `interval` such as "1 minute", or else until it has caught up.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(work)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{location}/_progress").trigger(**trigger).start()
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with one partition per micro-batch. The state of its stream lies in the same folder.
@@ -58,15 +80,19 @@ class BatchTable:
     version: Sequence[str] = (_BATCH,)
 
     def follow(
-        self, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, interval: str | None = None
+        self,
+        stream: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        interval: str | None = None,
+        numbering: Callable[[int], int] = int,
     ) -> StreamingQuery:
-        """Start or resume adding the stream's new and updated rows, after the batch step `finish` if there is one.
+        """Add the stream's new and updated rows `for_each_batch`, after the batch step `finish` if there is one.
 
-        It runs for ever, every `interval` such as "1 minute", or else until it has caught up.
+        `numbering` names a micro-batch's partition, and must do so alike when the batch is replayed.
         """
 
-        def add(rows: DataFrame, number: int) -> None:
-            if exists(self.spark, partition := self._partition(number)):
+        def add(rows: DataFrame, batch: int) -> None:
+            if exists(self.spark, partition := self._partition(number := numbering(batch))):
                 # A replayed batch still has to pass through the state.
                 rows.write.format("noop").mode("append").save()
             else:
@@ -74,9 +100,20 @@ class BatchTable:
             if self.key and self._is_snapshot_due():
                 self._publish(self._latest(self._recent()), f"{self._snapshots}/{_BATCH}={number}")
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(add)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.location}/_progress").trigger(**trigger).start()
+        return for_each_batch(stream, add, self.location, interval)
+
+    def add(self, number: int, rows: DataFrame) -> None:
+        """Add a partition by hand, unless it is there."""
+        if not exists(self.spark, partition := self._partition(number)):
+            self._publish(rows, partition)
+
+    def numbers(self) -> list[int]:
+        """The numbers of the partitions, ascending."""
+        return self._numbers_in(self.location)
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one partition."""
+        return self.spark.read.parquet(self._partition(number))
 
     def rows(self) -> DataFrame:
         """All rows that were added."""
@@ -84,7 +121,7 @@ class BatchTable:
 
     def has_batches(self) -> bool:
         """Whether there is anything to read yet."""
-        return bool(self._numbers_in(self.location))
+        return bool(self.numbers())
 
     def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The row that counts for each key. `narrow` may drop whole keys before their rows are shuffled."""
@@ -92,6 +129,7 @@ class BatchTable:
 
     def as_stream(self, schema: StructType | None = None) -> DataFrame:
         """The rows as they are added, in a `state_session`. Until there is a first batch, this needs the `schema`."""
+        make_folder(self.spark, self.location)
         reader = state_session(self.spark).readStream.schema(schema or self.rows().schema)
         return reader.option("recursiveFileLookup", True).parquet(self.location)
 
@@ -114,7 +152,7 @@ class BatchTable:
     def _recent_folders(self) -> tuple[list[str], list[str]]:
         """The last snapshot, if there is one, and the partitions that it does not cover."""
         last = self._numbers_in(self._snapshots)[-1:]
-        later = [number for number in self._numbers_in(self.location) if number > max(last, default=-1)]
+        later = [number for number in self.numbers() if number > max(last, default=-1)]
         return [f"{self._snapshots}/{_BATCH}={number}" for number in last], list(map(self._partition, later))
 
     def _recent(self) -> DataFrame:

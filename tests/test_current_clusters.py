@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 
 from entitylink.plans.similarity_rule import SimilarityRule
 from entitylink.streaming import clusters, state
-from entitylink.streaming.runner import read_file_stream
-from entitylink.streaming.state import BatchTable, state_session
+from entitylink.streaming.state import BatchTable, read_file_stream, state_session
 from tests.brute_force import basics as b
 from tests.comparing import assert_same_rows
 

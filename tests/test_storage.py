@@ -112,14 +112,15 @@ def test_table_set_applies_changes_in_order_and_compacts(spark, tmp_path, monkey
     assert len(json.loads((tmp_path / "manifest.json").read_text())["t"]["segments"]) == 1
 
 
-def test_a_small_change_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+def test_appends_never_rewrite_what_is_stored(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_set, "MAX_SEGMENTS", 1)
-    tables, change = TableSet(spark, str(tmp_path)), small_table(spark, [(7, "new")], "id bigint, v string")
-    tables.commit({"t": upsert(spark.range(300).withColumn("v", F.lit("old")), "id")})
-    before, touched = (set(tables.read("t", near).inputFiles()) for near in (None, change))
-    tables.commit({"t": upsert(change, "id")})
-    assert len(before) == 3 and len(touched) == 1 and before - set(tables.read("t").inputFiles()) == touched
-    assert_same_rows(tables.read("t"), [(n, "new" if n == 7 else "old") for n in range(300)])
+    tables = TableSet(spark, str(tmp_path))
+    tables.commit({"t": replace(spark.range(300))})
+    before = set(tables.read("t").inputFiles())
+    for start in (300, 301):
+        tables.commit({"t": append(spark.range(start, start + 1))})
+    assert before < set(tables.read("t").inputFiles())
+    assert_same_rows(tables.read("t"), [(n,) for n in range(302)])
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
