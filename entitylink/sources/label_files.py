@@ -55,7 +55,7 @@ def parse_documents(documents: DataFrame, record: StructType, strict: bool = Tru
     a number in a text field of `record`, or the reverse, also makes it unreadable; without, such values are converted.
     Of a key that is repeated, the last value counts.
     """
-    parsed = documents.withColumn("json", F.try_parse_json(F.arrow_udf(_plain_json, StringType())("json_text")))
+    parsed = _with_json(documents)
 
     def has_declared_types(side: Column) -> Column:
         return reduce(and_, [_is_null_or(_member(side, field.name), _json_types(field)) for field in record])
@@ -99,12 +99,26 @@ def write_label_files(pairs: DataFrame, location: str, groups: Sequence[str] = (
     replacing(texts, location).option("maxRecordsPerFile", 1).partitionBy(*groups).text(location)
 
 
-def _plain_json(texts: pa.Array) -> pa.Array:
-    """Spark's parser ignores what follows the first value and refuses repeated keys. This leaves it neither case."""
+def _with_json(documents: DataFrame) -> DataFrame:
+    """Add `json_text` as the variant `json`, which is null unless the text is one complete value.
+
+    Spark's parser ignores what follows the first value. So the text is parsed as the first element of a list, and the
+    second must be its digest, which the text cannot hold itself. Only what Spark refuses gets a second try in Python.
+    """
+    text, digest = F.col("json_text"), F.sha2("json_text", 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    listed = documents.withColumn("json", F.try_parse_json(sealed))
+    is_whole = F.try_variant_get("json", "$[1]", "string") == digest
+    retried = F.try_parse_json(F.arrow_udf(_without_repeated_keys, StringType())(F.when(F.isnull("json"), text)))
+    return listed.withColumn("json", F.when(is_whole, F.variant_get("json", "$[0]", "variant")).otherwise(retried))
+
+
+def _without_repeated_keys(texts: pa.Array) -> pa.Array:
+    """Each JSON text with only the last value of a repeated key, or null if it is no JSON."""
 
     def rewritten(text: str | None) -> str | None:
         try:
-            return json.dumps(json.loads(text or ""), allow_nan=False)
+            return text and json.dumps(json.loads(text), allow_nan=False)
         except (ValueError, RecursionError):
             return None
 

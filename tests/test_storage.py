@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entitylink.jobs.catalog_matching import gazetteer_match_offers
 from entitylink.jobs.inputs import packaged
@@ -21,7 +22,7 @@ from entitylink.plans.matcher import Matcher
 from entitylink.plans.request import SCHEMA_BASED
 from entitylink.plans.runner import run_request
 from entitylink.runtime import materialize, shared_folder, small_table, stored
-from entitylink.sources import table_set
+from entitylink.sources import label_files, table_set
 from entitylink.sources.csv_uploads import read_uploads, upload_cells, write_upload_records
 from entitylink.sources.database import Database
 from entitylink.sources.files import qualified
@@ -96,6 +97,22 @@ def test_unreadable_label_files_are_reported(spark, odd_dir, brute_force, tmp_pa
     assert {row.file_id for row in reported.collect()} == brute_force(Files, odd_dir).skipped_files
 
 
+def test_only_label_files_that_spark_refuses_reach_python(spark, monkeypatch):
+    whole = '{"match": [{"__value__": [{"name": "a"}, {"name": "b"}]}]}'
+
+    def watched(texts, retry=label_files._without_repeated_keys):
+        assert whole not in texts.to_pylist()
+        return retry(texts)
+
+    monkeypatch.setattr(label_files, "_without_repeated_keys", lambda texts: watched(texts))
+    # These endings are broken on purpose, some so as to close the list that a file is parsed in.
+    broken = [None, "", whole[:-1], *(whole + ending for ending in ("x", "]", ", {}", ',"0"]', whole))]
+    readable = [whole, f"\n{whole}\n", '{"match": [], ' + whole[1:]]
+    documents = small_table(spark, enumerate(readable + broken), "number int, json_text string")
+    parsed = label_files.parse_documents(documents, StructType.fromDDL("name string"))
+    assert_same_rows(label_files.labelled_pairs(parsed, ["number"]).select("number", "r.name"), enumerate("bbb"))
+
+
 def test_table_set_applies_changes_in_order_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_set, "MAX_SEGMENTS", 2)
 
