@@ -90,9 +90,10 @@ class BatchTable:
 
         `numbering` names a micro-batch's partition, and must do so alike when the batch is replayed.
         """
+        first = self._starts()[-1]
 
         def add(rows: DataFrame, batch: int) -> None:
-            if exists(self.spark, partition := self._partition(number := numbering(batch))):
+            if exists(self.spark, partition := self._partition(number := first + numbering(batch))):
                 # A replayed batch still has to pass through the state.
                 rows.write.format("noop").mode("append").save()
             else:
@@ -100,7 +101,18 @@ class BatchTable:
             if self.key and self._is_snapshot_due():
                 self._publish(self._latest(self._recent()), f"{self._snapshots}/{_BATCH}={number}")
 
-        return for_each_batch(stream, add, self.location, interval)
+        return for_each_batch(stream, add, self.state_folder(), interval)
+
+    def start_over(self) -> None:
+        """Have the next `follow` read its stream from the beginning, with empty state.
+
+        What is `current` stays so until the first batch of that run appears and replaces all of it.
+        """
+        make_folder(self.spark, f"{self.location}/_starts/{_BATCH}={max(self.numbers(), default=-1) + 1}")
+
+    def state_folder(self) -> str:
+        """Where the state is kept since the last `start_over`. Files put there need names with a leading underscore."""
+        return f"{self.location}/_starts/{_BATCH}={first}" if (first := self._starts()[-1]) else self.location
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Add a partition by hand, unless it is there."""
@@ -149,10 +161,15 @@ class BatchTable:
         names = names_in(self.spark, folder) if exists(self.spark, folder) else []
         return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{_BATCH}="))
 
+    def _starts(self) -> list[int]:
+        return [0, *self._numbers_in(f"{self.location}/_starts")]
+
     def _recent_folders(self) -> tuple[list[str], list[str]]:
-        """The last snapshot, if there is one, and the partitions that it does not cover."""
-        last = self._numbers_in(self._snapshots)[-1:]
-        later = [number for number in self.numbers() if number > max(last, default=-1)]
+        """The last snapshot, if there is one, and the partitions that it does not cover, since the last start."""
+        numbers = self.numbers()
+        first = max(set(self._starts()).intersection(numbers), default=0)
+        last = [number for number in self._numbers_in(self._snapshots)[-1:] if number >= first]
+        later = [number for number in numbers if number > max(last, default=first - 1)]
         return [f"{self._snapshots}/{_BATCH}={number}" for number in last], list(map(self._partition, later))
 
     def _recent(self) -> DataFrame:

@@ -59,7 +59,7 @@ class StateIndex:
         counts = entries.selectExpr("key", "0L AS held", "1L AS count")
         if (asked := _number(step, _FIRST_PAGES)) in self._answers.numbers():
             counts = counts.union(self._answers.batch(asked).selectExpr("key", "size", "0L"))
-        sizes = stored(counts.groupBy("key").agg(F.sum("held"), F.sum("count")).toDF(*counts.columns).where("count > 0"))
+        sizes = stored(counts.groupBy("key").sum("held", "count").toDF(*counts.columns).where("count > 0"))
         # A hash stands in for a record's rank among the new ones, so no task has to see all those of a hot key.
         page = f"(held + pmod(xxhash64(to_json(record)), count)) DIV {RECORDS_PER_PAGE} AS page"
         filed = lookup(entries, sizes, ["key"], demand=sizes).selectExpr("key", "record", page)
