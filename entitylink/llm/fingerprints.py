@@ -1,24 +1,21 @@
 """Documents within a few edits of each other: fingerprint bands propose pairs, and the edit distance decides."""
 
 from functools import partial
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitylink.llm.batches import matrix_of
 from entitylink.llm.corpus import keyed, text_of
+from entitylink.llm.edit_distance import are_near, edit_distance
 from entitylink.llm.edit_embedding import EditEmbedding
 from entitylink.llm.neighbourhoods import MAX_TABLES, DistinctTexts, Neighbourhoods, named_classes, own_pairs
 
-# Near copies differ in at most this share of the longer text. Short texts may take `FEW_EDITS` all the same.
-EDIT_SHARE = 0.2
-FEW_EDITS = 16
 # An edit can put one walk out of step for good, so a search needs more walks and narrower bands than a comparison.
 SEARCH = EditEmbedding(walks=15, bands_per_walk=4, band_width=8)
-_BLOCK = 512
 
 
 def fingerprinted(text: Column | str, embedding: EditEmbedding = EditEmbedding()) -> Column:
@@ -64,95 +61,33 @@ def edited_copies(docs: DataFrame, max_edits: int | None = None, embedding: Edit
     bands = F.posexplode(embedding.band_values(F.col("signature"))).alias("table", "bucket")
     entries = distinct.profiles.select("key", bands, F.lit(0).alias("level"), F.lit(True).alias("searching"))
     verify = partial(_verify, embedding.bands, max_edits)
-    around = Neighbourhoods.of(entries, distinct.profiles, rows.select("key", "text"))
-    members = distinct.classes(around.connect(verify, "key long, centre long").withColumn("links", F.lit(0)))
+    around = Neighbourhoods.gathered(entries, distinct.profiles, rows.select("key", "text"))
+    findings = around.connect_from_leaders(partial(_are_linked, max_edits), verify)
+    members = distinct.classes(findings.withColumn("links", F.lit(0)))
     return named_classes(members).select("doc_id", "class_id", "class_size", "kept")
 
 
-def edit_distance(first: str, second: str, limit: int | None = None) -> int | None:
-    """The edit distance, or None beyond `limit`, which by default is what near copies of this length may differ by."""
-    shorter, longer = sorted((first, second), key=len)
-    if limit is None:
-        limit = max(FEW_EDITS, int(EDIT_SHARE * len(longer)))
-    for _ in ("start", "end"):
-        common = _common_prefix(shorter, 0, longer, 0)
-        shorter, longer = shorter[common:][::-1], longer[common:][::-1]
-    # Following diagonals costs the square of the edits, so ever wider strips take over where that exceeds the length.
-    tried = min(limit, isqrt(len(longer)) + 1)
-    edits = _diagonal_distance(longer, shorter, tried)
-    while edits is None and tried < limit:
-        tried = min(limit, 8 * tried)
-        edits = _strip_distance(longer, shorter, tried)
-    return edits
+def _are_linked(max_edits: int | None, first: Column, second: Column) -> Column:
+    def linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = zip(firsts, seconds)
+        return pa.array([are_near(one.as_py(), [other.as_py()], max_edits)[0] for one, other in pairs], pa.bool_())
 
-
-def _strip_distance(longer: str, shorter: str, limit: int) -> int | None:
-    """The edit distance, or None beyond `limit`, from bit vectors (Myers 1999) over a strip around the diagonal.
-
-    A column is its value `top` in row `low`, and one bit per row up to `high` for where it `rises` or `falls`.
-    """
-    surplus = edits = len(longer) - len(shorter)
-    codes = np.frombuffer(longer.encode("utf-32-le"), "<u4")
-    top = low = high = rises = falls = 0
-
-    def value_in(row: int) -> int:
-        above = (1 << (row - low)) - 1
-        return top + (rises & above).bit_count() - (falls & above).bit_count()
-
-    for start in range(0, len(shorter), _BLOCK):
-        if edits > limit:
-            break
-        block = shorter[start : start + _BLOCK]
-        next_low, next_high = max(start - limit, 0), min(start + len(block) + limit, len(longer))
-        rises |= (1 << (next_high - low)) - (1 << (high - low))
-        top, rises, falls = value_in(next_low), rises >> (next_low - low), falls >> (next_low - low)
-        low, high, ones = next_low, next_high, (1 << (next_high - next_low)) - 1
-        places = {
-            character: int.from_bytes(np.packbits(codes[low:high] == ord(character), bitorder="little"), "little")
-            for character in set(block)
-        }
-        for equal in map(places.get, block):
-            level = (((equal & rises) + rises) ^ rises | equal | falls) & ones
-            gains = (falls | ones ^ (level | rises)) << 1 | 1
-            rises, falls = ((rises & level) << 1 | ones ^ (level | gains)) & ones, gains & level
-        top += len(block)
-        # Values never fall along the diagonal that ends in the result.
-        edits = value_in(start + len(block) + surplus)
-    return edits if edits <= limit else None
-
-
-def _diagonal_distance(first: str, second: str, limit: int) -> int | None:
-    """The edit distance, or None beyond `limit`, from how far each diagonal reaches per edit (Ukkonen 1985)."""
-    goal, reach = len(second) - len(first), {}
-    if abs(goal) > limit:
-        return None
-    for edits in range(limit + 1):
-        before, reach = reach, {}
-        for shift in range(max(-edits, -len(first)), min(edits, len(second)) + 1):
-            at = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
-            at = min(at, len(first), len(second) - shift)
-            reach[shift] = at + _common_prefix(first, at, second, at + shift)
-        if reach.get(goal) == len(first):
-            return edits
-    return None
-
-
-def _common_prefix(first: str, first_at: int, second: str, second_at: int) -> int:
-    """Compares ever longer stretches while they agree, and ever shorter ones after that."""
-    most, common, stride = min(len(first) - first_at, len(second) - second_at), 0, 1
-    while stride := min(stride, most - common):
-        if first.startswith(second[second_at + common : second_at + common + stride], first_at + common):
-            common, stride = common + stride, stride * 2
-        else:
-            stride //= 2
-    return common
+    return F.arrow_udf(linked, "boolean")(first, second)
 
 
 def _verify(bands: int, max_edits: int | None, tile: pa.RecordBatch) -> pa.Table:
-    """Tie each text of a tile to the first of its class there. Pairs that are connected already need no check."""
-    texts, centres = tile["text"].to_pylist(), np.arange(tile.num_rows)
-    for left, right in zip(*own_pairs(tile, matrix_of(tile["signature"]).reshape(tile.num_rows, bands, -1))):
-        if centres[left] != centres[right] and edit_distance(texts[left], texts[right], max_edits) is not None:
-            earlier, later = sorted(centres[[left, right]])
-            centres[centres == later] = earlier
-    return pa.table({"key": tile["key"], "centre": tile["key"].take(centres)})
+    """Tie the groups of a tile to the first of their class there. Pairs that are connected already need no check.
+
+    A text first tries one partner of each class, and the others only where that fails.
+    """
+    texts = tile["text"].to_numpy(zero_copy_only=False)
+    groups, classes = np.unique(tile["group"], return_inverse=True)
+    lefts, rights = own_pairs(tile, matrix_of(tile["signature"]).reshape(tile.num_rows, bands, -1))
+    distinct, starts = np.unique(lefts, return_index=True)
+    for left, partners in zip(distinct, np.split(rights, starts[1:])):
+        firsts = np.unique(classes[partners], return_index=True)[1]
+        for tried in (partners[firsts], np.delete(partners, firsts)):
+            if len(apart := tried[classes[tried] != classes[left]]):
+                merged = classes[[left, *apart[are_near(texts[left], texts[apart], max_edits)]]]
+                classes[np.isin(classes, merged)] = merged.min()
+    return pa.table({"key": tile["group"], "centre": groups[classes]}).filter(pc.field("key") != pc.field("centre"))

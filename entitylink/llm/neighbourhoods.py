@@ -95,8 +95,15 @@ class Neighbourhoods:
 
         Buckets in which no entry is `searching` are passed over.
         """
-        alone = {"group": F.col("key"), "settled": F.lit(False)}
-        return cls(_members(entries).join(profiles, "key").withColumns(alone), texts)
+        return cls(_ungrouped(_members(entries).join(profiles, "key")), texts)
+
+    @classmethod
+    def gathered(cls, entries: DataFrame, profiles: DataFrame, texts: DataFrame) -> "Neighbourhoods":
+        """As `of`, for members with many leaders each. Their texts and signatures are set aside once, by key."""
+        members = stored(_members(entries))
+        needed = stored(profiles.join(members.select("key"), "key", "semi"))
+        signed_texts = stored(narrowed(texts, needed).join(needed.select("key", "signature"), "key"))
+        return cls(_ungrouped(members.join(needed.select("key", "n_bytes"), "key")), signed_texts)
 
     def search(self, work: TileWork, schema: str) -> DataFrame:
         """What `work` finds in all tiles."""
@@ -138,6 +145,19 @@ class Neighbourhoods:
             return self.search(work, schema)
         return first.union(self.grouped(_components(first)).search(work, schema))
 
+    def connect_from_leaders(self, are_linked: Callable[[Column, Column], Column], work: TileWork) -> DataFrame:
+        """As `connect`, but each text is first held against that of the leader with which it shares most buckets.
+
+        That is one check per text and joins up most of each family, so that only the rest needs tiles.
+        """
+        nearest = F.expr("max_by(leader, struct(bit_count(tables), ~leader)) AS centre")
+        chosen = stored(self._members.where("key <> leader").groupBy("key").agg(nearest))
+        texts, demand = self._texts.select("key", "text").hint("merge"), chosen.groupBy("centre").count()
+        pairs = lookup(chosen.join(texts, "key"), texts.toDF("centre", "centre_text"), ["centre"], demand=demand)
+        checked = spread(pairs, "key").select("key", "centre", are_linked(F.col("text"), F.col("centre_text")))
+        first = stored(checked.toDF("key", "centre", "linked")).where("linked").drop("linked")
+        return first.union(self.grouped(_components(first)).search(work, "key long, centre long"))
+
     def _on_tiles(self, members: DataFrame, grids: DataFrame, partners: str, work: TileWork, schema: str) -> DataFrame:
         """Each member visits the tiles that its piece forms with the first `partners` pieces."""
         placed = lookup(members, grids.drop("count"), _PLACE, "left", demand=grids).fillna(1, ["pieces", "open_pieces"])
@@ -180,6 +200,10 @@ def _members(entries: DataFrame) -> DataFrame:
     return led.groupBy("key", "level", "leader").agg(F.expr("bit_or(shiftleft(1L, table)) AS tables"))
 
 
+def _ungrouped(members: DataFrame) -> DataFrame:
+    return members.withColumns({"group": F.col("key"), "settled": F.lit(False)})
+
+
 def _grids(members: DataFrame) -> DataFrame:
     """Per neighbourhood, the `count` of members and the `pieces`. The first, `open_pieces`, hold the unsettled."""
 
