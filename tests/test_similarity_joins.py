@@ -15,6 +15,7 @@ from entitylink.plans.training import learn_blocking, train_matcher
 from entitylink.runtime import small_table
 from tests.brute_force import basics as b
 from tests.comparing import assert_same_rows, rows_of
+from tests.costs import with_bytes_left
 from tests.odd_tables import ODD_TEXTS
 
 
@@ -61,6 +62,20 @@ def test_the_edit_join_misses_nothing_on_either_side_of_the_long_texts(spark, ma
     assert_same_rows(edit_join.edit_join(as_values(spark, texts), max_edits), expected)
 
 
+def test_the_edit_join_misses_nothing_among_the_holders_of_a_crowded_variant(spark):
+    crowd = [f"shop {chr(0x4E00 + number)}" for number in range(edit_join.MAX_PAIRED_HOLDERS + 1)]
+    expected = [(x, y, 1) for x, y in combinations(crowd, 2)] + [("mart", "marts", 1)]
+    assert_same_rows(edit_join.edit_join(as_values(spark, [*crowd, "mart", "marts"]), 1), expected)
+
+
+def test_the_edit_join_does_not_shuffle_the_variants_of_a_text(spark):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(string.ascii_lowercase, k=40)) for _ in range(1_000)]
+    values = as_values(spark, [*texts, f"{texts[0]}xy"])
+    found, size = with_bytes_left(spark, lambda: rows_of(edit_join.edit_join(values, 2)))
+    assert found == [(texts[0], f"{texts[0]}xy", 2)] and size < 2_000 * len(texts)
+
+
 def test_predicates_between_two_tables_cover_and_count_exactly_their_pairs(spark):
     draw, words = random.Random(6), ["the", "the", "the", "shop", "shop", "shops", "mart", "deli", "north", "7", "!"]
     sides = [[None, "!", *(" ".join(draw.choices(words, k=draw.randint(1, 4))) for _ in range(50))] for _ in "lr"]
