@@ -6,16 +6,20 @@ so a budget needs somewhat more slots than pairs. Slots are opened in ranges of
 a range may end anywhere inside a block, however large that is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylink.functions.columns import computed_once
 from entitylink.functions.scores import pairs_among
 from entitylink.operators.ordering import with_position, with_running_totals
 from entitylink.operators.skew import join_blocks, lookup
-from entitylink.runtime import stored, union_all
+from entitylink.runtime import spread, stored, union_all
 
 FIRST_SLOTS_PER_PAIR = 1.5
+# A block up to this size is gathered into one row, so its records are shuffled once. Larger ones are tiled.
+MAX_GATHERED_RECORDS = 500
+# Pairs are numbered within runs of slots, whose starts follow from their counts.
+SLOTS_PER_RUN = 100_000
 
 
 class BlockSchedule:
@@ -38,29 +42,59 @@ class BlockSchedule:
             end = min(max(2 * start, round(FIRST_SLOTS_PER_PAIR * budget)), all_slots)
             waves.append(stored(self._new_pairs(start, end)))
             found, self.formed, start = found + waves[-1].count(), self.formed + end - start, end
-        placed = with_position(union_all(waves), ["slot"], "place").where(F.col("place") < budget)
-        return placed.select("place", "term", "id_l", "id_r", "similarity")
+        return self._numbered(union_all(waves), budget, start).select("place", "term", "id_l", "id_r", "similarity")
+
+    @staticmethod
+    def _numbered(pairs: DataFrame, budget: int, slots: int) -> DataFrame:
+        """The first `budget` of the pairs that were found in so many `slots`, each with its `place`."""
+        pairs = pairs.withColumn("run", F.expr(f"slot DIV {SLOTS_PER_RUN}"))
+        runs = with_running_totals(pairs.groupBy("run").count(), ["run"], {"through": F.col("count")})
+        starts = runs.selectExpr("run", "through - count AS before").where(F.col("before") < budget)
+        needed = spread(pairs.join(F.broadcast(starts), "run"), "run", row_count=min(budget, slots))
+        place = F.col("before") + F.row_number().over(Window.partitionBy("run").orderBy("slot")) - 1
+        return needed.withColumn("place", place).where(F.col("place") < budget)
 
     def _new_pairs(self, start: int, end: int) -> DataFrame:
         """The pairs in a range of slots that no earlier block holds."""
-        through = F.col("slots_through")
-        blocks = self._blocks.where(through - pairs_among(F.col("count")) < end)
+        through, is_small = F.col("slots_through"), F.col("count") <= MAX_GATHERED_RECORDS
+        blocks = self._blocks.where((through > start) & (through - pairs_among(F.col("count")) < end))
+        pairs = self._gathered_pairs(blocks.where(is_small))
+        if not blocks.where(~is_small).isEmpty():
+            pairs = pairs.unionByName(self._tiled_pairs(blocks.where(~is_small), start, end))
+        return (
+            pairs.where(f"l.id < r.id AND slot >= {start} AND slot < {end}")
+            .withColumn("shared", computed_once(F.array_intersect("l.blocks", "r.blocks")))
+            .where("block = array_min(shared)")
+            .withColumn("similarity", F.expr("size(shared) / (l.n_terms + r.n_terms - size(shared))"))
+            .selectExpr("slot", "term", "l.id AS id_l", "r.id AS id_r", "similarity")
+        )
+
+    def _members(self, blocks: DataFrame) -> tuple[DataFrame, int, int]:
+        """Each record `r` of some consecutive blocks with its `block`; how many such rows there are, and lie before."""
+        extent = blocks.selectExpr("min(block)", "max(block)", "sum(count)", "min(members_through - count)").first()
+        first, last, count, before = (each or 0 for each in extent)
         entries = self._records.selectExpr("explode(blocks) AS block", "struct(id, n_terms, blocks) AS r")
+        return entries.where(F.col("block").between(first, last)), count, before
+
+    def _gathered_pairs(self, blocks: DataFrame) -> DataFrame:
+        entries, count, _ = self._members(blocks)
+        gathered = spread(entries, "block", row_count=count).groupBy("block")
+        members = gathered.agg(F.sort_array(F.collect_list("r")).alias("members")).join(blocks, "block")
+        first_slot = (F.col("slots_through") - pairs_among(F.expr("count - place"))).cast("long")
+        lefts = members.selectExpr("*", "posexplode(members) AS (place, l)").withColumn("first_slot", first_slot)
+        pairs = lefts.selectExpr("*", "posexplode(slice(members, place + 2, size(members))) AS (step, r)")
+        return pairs.selectExpr("block", "term", "l", "r", "first_slot + step AS slot")
+
+    def _tiled_pairs(self, blocks: DataFrame, start: int, end: int) -> DataFrame:
+        entries, _, before = self._members(blocks)
         opened = stored(lookup(entries, blocks, ["block"], demand=blocks))
-        members = with_position(opened, ["block", "r.id"], "position").where(through > start)
+        members = with_position(opened, ["block", "r.id"], "position")
 
         # A member pairs with those after it, and these pairs come just before all the pairs among those.
-        later = F.expr("members_through - position - 1")
+        through, later = F.col("slots_through"), F.expr(f"members_through - {before} - position - 1")
         first_slot, next_slot = through - pairs_among(later + 1), through - pairs_among(later)
         lefts = members.where((later > 0) & (first_slot < end) & (next_slot > start)).select(
             "block", "term", F.col("r").alias("l"), (first_slot.cast("long") - F.col("position") - 1).alias("shift")
         )
-        return (
-            join_blocks(lefts, members.select("block", "r", "position"), ["block"])
-            .withColumn("slot", F.expr("shift + position"))
-            .where(f"l.id < r.id AND slot >= {start} AND slot < {end}")
-            .withColumn("shared", computed_once(F.array_intersect("l.blocks", "r.blocks")))
-            .where("block = array_min(shared)")
-            .withColumn("similarity", F.expr("size(shared) / (l.n_terms + r.n_terms - size(shared))"))
-            .selectExpr("slot", "term", "l.id AS id_l", "r.id AS id_r", "similarity")
-        )
+        pairs = join_blocks(lefts, members.select("block", "r", "position"), ["block"])
+        return pairs.selectExpr("block", "term", "l", "r", "shift + position AS slot")

@@ -8,12 +8,14 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 
 from entitylink.operators import medoids
+from entitylink.operators import block_schedule
 from entitylink.operators.block_schedule import BlockSchedule
 from entitylink.operators.centroid_linkage import merge_trees
 from entitylink.runtime import small_table, stored
 from tests.brute_force import basics as b
 from tests.brute_force.publications import scheduled_pairs
 from tests.comparing import assert_same_rows, rows_of
+from tests.costs import with_bytes_left
 from tests.test_similarity_joins import misspelled
 
 VALUES = "group int, value string, count long"
@@ -72,6 +74,18 @@ def test_a_schedule_stops_at_its_budget(spark, budget):
     assert_same_rows(BlockSchedule(terms).first_pairs(budget), expected)
 
 
+def test_a_schedule_is_the_same_across_gathered_blocks_tiled_blocks_and_runs(spark, monkeypatch):
+    monkeypatch.setattr(block_schedule, "MAX_GATHERED_RECORDS", 7)
+    monkeypatch.setattr(block_schedule, "SLOTS_PER_RUN", 16)
+    test_a_schedule_stops_at_its_budget(spark, 150)
+
+
+def test_a_schedule_leaves_little_on_disk_for_each_pair(spark):
+    schedule = BlockSchedule(spark.range(3_000).selectExpr("id", "array(string(id DIV 100)) AS terms"))
+    last, size = with_bytes_left(spark, lambda: rows_of(schedule.first_pairs(99_000).where("place = 98999")))
+    assert last == [(98_999, "26", 2_698, 2_699, 1.0)] and size < 70 * 99_000
+
+
 def test_a_huge_block_is_opened_only_as_far_as_the_budget_reaches(spark):
     """The block of the common word has five billion pairs."""
     schedule = BlockSchedule(spark.range(100_000).selectExpr("id", "array('common', string(id DIV 2)) AS terms"))
