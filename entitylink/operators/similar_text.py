@@ -1,6 +1,6 @@
 """Finding similar texts where no blocking rule brings them together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylink.functions.alignment import jaro_winkler
@@ -11,7 +11,7 @@ from entitylink.functions.similarity import cosine
 from entitylink.operators.assignment import best_partners
 from entitylink.operators.blocking import BLOCK_KEYS, pairs_sharing_key
 from entitylink.operators.skew import lookup
-from entitylink.runtime import materialize, spread
+from entitylink.runtime import materialize, spread, stored
 
 # Two typos change about twelve shingles, all of which a band then misses one time in nine.
 SAMPLING_RATE = 1 / 6
@@ -25,14 +25,27 @@ def similar_texts(texts: DataFrame, threshold: float, bands: int = 20, band_widt
     of them. Each is checked, so a pair may be missed but none is wrong. More `bands` miss fewer pairs; a greater
     `band_width` makes fewer candidates.
     """
-    distinct = spread(texts.select("text").where("text IS NOT NULL").distinct(), "text")
+    distinct = stored(spread(texts.select("text").where("text IS NOT NULL").distinct(), "text"))
     text = F.col("text")
     keys = F.array_union(minhash_bands(text, bands, band_width), sampled_bands(text, 2 * bands, SAMPLING_RATE, seed=1))
-    pairs = pairs_sharing_key(materialize(distinct.withColumn(BLOCK_KEYS, keys)), "text")
+    pairs = pairs_sharing_key(materialize(_with_distinct_blocks(distinct, keys, 3 * bands)), "text")
     scored = pairs.select(*both_sides("text"), jaro_winkler(left("text"), right("text")).alias("similarity"))
     return scored.where(rounded(F.col("similarity")) >= threshold)
 
 
+def _with_distinct_blocks(texts: DataFrame, keys: Column, keys_per_text: int) -> DataFrame:
+    """The texts that share any of their `keys`, with far fewer `BLOCK_KEYS` that bring the same pairs together.
+
+    Most keys have one holder, and near copies share dozens. Naming a block after its members makes those dozens one.
+    """
+    named = texts.withColumn("id", F.xxhash64("text"))
+    postings = spread(named.select("id", F.explode(keys).alias("key")), "key", row_count=texts.count() * keys_per_text)
+    holders = Window.partitionBy("key")
+    blocks = postings.withColumns({"block": F.bit_xor("id").over(holders), "size": F.count("*").over(holders)})
+    shared = blocks.where("size > 1").select("id", "block").distinct()
+    return named.join(shared.groupBy("id").agg(F.collect_list("block").alias(BLOCK_KEYS)), "id").drop("id")
+
+
 def nearest_by_cosine(queries: DataFrame, targets: DataFrame, key: str, vector: str, threshold: float) -> DataFrame:
     """For each query (`id_l`), the target (`id_r`) with the highest cosine `score`, if that reaches the threshold.
 

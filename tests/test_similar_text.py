@@ -9,6 +9,7 @@ import pytest
 from entitylink.operators.similar_text import similar_texts
 from entitylink.runtime import small_table
 from tests.brute_force.basics import jaro_winkler
+from tests.costs import with_bytes_left
 
 
 def misspelled(text, rng):
@@ -26,3 +27,11 @@ def test_a_crowd_of_misspellings(spark, title):
     table = small_table(spark, [(text,) for text in [*texts, texts[0], "", None]], "text string")
     found = {row[:2] for row in similar_texts(table, 0.94).collect()}
     assert found <= true and len(found) >= 0.9 * len(true)
+
+
+def test_a_text_is_not_shuffled_with_all_its_keys_for_each_of_them(spark):
+    rng = random.Random(13)
+    titles = ["".join(rng.choices(string.ascii_lowercase, k=60)) for _ in range(500)]
+    table = small_table(spark, [(title + ending,) for title in titles for ending in ("", "s")], "text string")
+    found, size = with_bytes_left(spark, lambda: {row[:2] for row in similar_texts(table, 0.94).collect()})
+    assert found == {(title, f"{title}s") for title in titles} and size < 1_800 * 2 * len(titles)
