@@ -28,3 +28,13 @@ def test_the_pairs_of_a_large_component_are_not_stored(spark):
     found, size = with_bytes_left(spark, members)
     assert_same_rows(found, [(key, 0, EQUAL_NAMES) for key in range(RECORDS)])
     assert size < 10 * PAIRS
+
+
+def test_refining_stores_no_pairs_between_components(spark):
+    def members():
+        deduplication = on_one_shelf(spark, "md5(string(id DIV 2))")
+        return rows_of(deduplication.refined(deduplication.best_threshold(2), confidence=True).select(*SHOWN))
+
+    found, size = with_bytes_left(spark, members)
+    assert_same_rows(found, [(key, key - key % 2, EQUAL_NAMES) for key in range(RECORDS)])
+    assert size < 10 * PAIRS
