@@ -1,9 +1,11 @@
 """The filters of the Jaro-Winkler join lose no pair. All texts are made up for the tests."""
 
 import random
-from itertools import product
+import string
+from itertools import combinations, product
 
 import pyarrow as pa
+import pytest
 
 from entitylink.functions.alignment import jaro_winkler_of_arrays
 from entitylink.operators import jaro_winkler_join as joins
@@ -30,6 +32,26 @@ def misspelled(seed):
     return sorted(texts)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.88, 0.94])
+def test_no_pair_is_lost_at_any_length(spark, threshold):
+    texts = misspelled(0)
+    found = joins.jaro_winkler_join(as_values(spark, texts), threshold).collect()
+    assert sorted(row[:2] for row in found) == reaching(list(combinations(texts, 2)), threshold)
+
+
+def test_the_same_characters_in_another_order_are_seldom_measured(monkeypatch):
+    draw, measured = random.Random(0), []
+
+    def counting(first, second):
+        measured.append(len(first))
+        return jaro_winkler_of_arrays(first, second)
+
+    monkeypatch.setattr(joins, "jaro_winkler_of_arrays", counting)
+    texts = ["".join(draw.sample(string.ascii_letters, 52)) for _ in range(300)]
+    joins._compare_tile(0.94, pa.table({"value": texts} | dict.fromkeys(("piece", "low", "high"), [0] * len(texts))))
+    assert sum(measured) < len(texts)
+
+
 def test_a_join_of_two_tables_pairs_no_texts_of_the_same_table(spark):
     texts = misspelled(1)
     firsts, seconds = texts[::2], texts[::3]
