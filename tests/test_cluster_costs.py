@@ -38,3 +38,12 @@ def test_refining_stores_no_pairs_between_components(spark):
     found, size = with_bytes_left(spark, members)
     assert_same_rows(found, [(key, key - key % 2, EQUAL_NAMES) for key in range(RECORDS)])
     assert size < 10 * PAIRS
+
+
+def test_refining_a_small_component_moves_none_of_its_pairs(spark):
+    def members():
+        return rows_of(on_one_shelf(spark, "'red kettle'").refined(0.5, confidence=True).select(*SHOWN))
+
+    found, size = with_bytes_left(spark, members)
+    assert_same_rows(found, [(key, 0, EQUAL_NAMES) for key in range(RECORDS)])
+    assert size < 5 * PAIRS
